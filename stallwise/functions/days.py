@@ -43,10 +43,19 @@ def day_of(column: str) -> Column:
     return F.col(column).cast("date")
 
 
+def stamp_of(column: str) -> Column:
+    """A timestamp's day as ``yyyyMMdd``. ``date_format`` would pass through the session's zone."""
+    return F.replace(day_of(column).cast("string"), F.lit("-"))
+
+
 def month_of(column: str) -> Column:
     return F.trunc(day_of(column), "month")
 
 
+def month_name_of(month_no: Column | str) -> Column:
+    return F.try_element_at(F.lit(list(MONTH_NAMES)), month_no)
+
+
 def hour_of(column: str) -> Column:
     """A timestamp cut to the hour. ``date_trunc`` would pass through the session's zone."""
     return F.timestamp_add("HOUR", F.hour(column), day_of(column).cast("timestamp_ntz"))
@@ -98,9 +107,12 @@ class DayRange:
     def holds_stamp(self, column: str = "ds") -> Column:
         return F.col(column).between(stamp(self.first), stamp(self.last))
 
+    def as_array(self) -> Column:
+        return F.sequence(F.lit(self.first), F.lit(self.last))
+
     def each_day(self) -> Column:
         """Repeats a row once for every day of the range."""
-        return F.explode(F.sequence(F.lit(self.first), F.lit(self.last)))
+        return F.explode(self.as_array())
 
     def each_month(self) -> Column:
         """Repeats a row once for every month that the range touches."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +30,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def add_up(values: Iterable[Column]) -> Column:
+    """The sum of several columns within a row."""
+    return reduce(add, values)
+
+
 def total(value: Column | str, data_type: str | None = None) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     summed = or_zero(F.sum(value))

@@ -21,7 +21,9 @@ _LARGEST_LONG = 2.0**63
 
 def clean_text(text: Column | str) -> Column:
     """Remove parentheses, apostrophes and commas, then leading white space. Null stays null."""
-    return F.ltrim(F.translate(text, REMOVED_PUNCTUATION, ""), F.lit(ASCII_WHITE_SPACE))
+    for mark in REMOVED_PUNCTUATION:
+        text = F.replace(text, F.lit(mark))
+    return F.ltrim(text, F.lit(ASCII_WHITE_SPACE))
 
 
 def name_or_none(name: Column | str) -> Column:

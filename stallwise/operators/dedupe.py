@@ -20,8 +20,8 @@ def top_rows(
     position: str,
 ) -> DataFrame:
     """The first ``count`` rows of every group, numbered from 1 in ``position``."""
-    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    return numbered.where(F.col(position) <= count)
+    number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn(position, number).where(F.col(position) <= count)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,6 +37,11 @@ def distinct_lines(snapshot: DataFrame, *columns: Column | str) -> DataFrame:
     return snapshot.select("line_id", *columns).distinct()
 
 
+def lines_by_id(snapshot: DataFrame) -> DataFrame:
+    """Each line of one snapshot once, partitioned so that a join on line_id needs no shuffle."""
+    return first_rows(snapshot, ["line_id"], ["line_id"])
+
+
 def latest_lines(loads: DataFrame) -> DataFrame:
     """Each line of the hourly feed once, in the state of its last load.
 
@@ -45,12 +50,12 @@ def latest_lines(loads: DataFrame) -> DataFrame:
     return first_rows(loads, ["line_id"], [F.desc("loaded_at")])
 
 
-def latest_lines_where(loads: DataFrame, condition: Column, *columns: str) -> DataFrame:
+def latest_lines_where(loads: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
     """The lines whose last load meets ``condition``, as ``line_id`` and ``columns``.
 
     A load that fails the condition can still hide an earlier one, so it has to be shuffled,
     but it travels without its values.
     """
-    values = F.when(condition, F.struct("line_id", *columns)).alias("line")
+    values = F.when(condition, F.struct(*columns)).alias("line")
     latest = latest_lines(loads.select("line_id", "loaded_at", values))
-    return latest.where(F.col("line").isNotNull()).select("line.*")
+    return latest.where(F.col("line").isNotNull()).select("line_id", "line.*")

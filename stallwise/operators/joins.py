@@ -1,7 +1,7 @@
 """Joins that spread a hot key over many tasks.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. A side
-that was just aggregated on the join key doesn't, and that is the usual case in these jobs.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and
+only by their size before the join. These joins count their keys and salt the hot ones instead.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.sources.scratch import stage, stage_at
+from stallwise.sources.scratch import stage, stage_and_measure
 
 # A key is hot when one side has more rows for it than this, and is then cut into such blocks.
 BLOCK_ROWS = 2_000
@@ -22,6 +22,8 @@ BLOCK_ROWS = 2_000
 # less than 1/5000 of the rows and is joined in the ordinary way.
 MAX_HOT_KEYS = 5_000
 
+_BLOCKS = ["_left_block", "_right_block"]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,50 +35,40 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """The hot keys, with the number of blocks that each side's rows are cut into."""
-    most_blocks = 4 * shuffle_partitions(left.sparkSession)
-    sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("is_left"))
+    most_blocks = F.lit(4 * shuffle_partitions(left.sparkSession))
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
+        right.select(*keys, F.lit(False).alias("_is_left"))
     )
-    counts = (
-        sides.dropna(subset=keys)
-        .groupBy(keys)
-        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+    counts = sides.groupBy(keys).agg(
+        F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
     )
-    size = F.greatest("left", "right")
-    blocks = {
-        f"_{side}_blocks": F.least(F.floor(F.col(side) / BLOCK_ROWS) + 1, F.lit(most_blocks))
-        for side in ("left", "right")
-    }
+    size = F.greatest("_left", "_right")
     hottest = counts.where(size > BLOCK_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS)
-    return stage(hottest.withColumns(blocks).drop("left", "right"))
+    blocks = [
+        F.least(F.floor(F.col(side) / BLOCK_ROWS) + 1, most_blocks).alias(f"{side}_blocks")
+        for side in ("_left", "_right")
+    ]
+    return stage(hottest.select(*keys, *blocks))
 
 
-def _in_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], side: str, other: str) -> DataFrame:
+def _in_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Put each row into one block of its own side and repeat it for every block of the other."""
-
-    def block_count(name: str) -> Column:
-        return F.coalesce(f"_{name}_blocks", F.lit(1))
-
     # A hash of the row, unlike a random number, picks the same block when a lost task is rerun.
     row_hash = F.xxhash64(*rows.columns)
-    has_null_key = reduce(or_, [F.col(key).isNull() for key in keys])
-    own_block = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, block_count(side)))
+    own_blocks = F.col(f"{own}_blocks")
+    own_block = (
+        F.when(reduce(or_, [F.col(key).isNull() for key in keys]), row_hash)
+        .when(own_blocks > 1, F.pmod(row_hash, own_blocks))
+        .otherwise(0)
+    )
+    other_blocks = F.sequence(F.lit(0), F.coalesce(F.col(f"{other}_blocks") - 1, F.lit(0)))
     return rows.join(F.broadcast(hot), keys, "left").select(
         *rows.columns,
-        own_block.alias(f"_{side}_block"),
-        F.explode(F.sequence(F.lit(0), block_count(other) - 1)).alias(f"_{other}_block"),
+        own_block.alias(f"{own}_block"),
+        F.explode(other_blocks).alias(f"{other}_block"),
     )
 
 
-def _join_in_blocks(left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame, how: str) -> DataFrame:
-    on = [*keys, "_left_block", "_right_block"]
-    # A fixed number of tasks: adaptive execution would merge blocks by their size before the join.
-    tasks = shuffle_partitions(left.sparkSession)
-    left = _in_blocks(left, hot, keys, "left", "right").repartition(tasks, *on)
-    right = _in_blocks(right, hot, keys, "right", "left").repartition(tasks, *on)
-    return left.join(right, on, how).drop("_left_block", "_right_block")
-
-
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may have very many rows for a key.
 
@@ -84,13 +76,15 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """
     keys = list(keys)
     hot = _hot_keys(left, right, keys)
-    if hot.isEmpty():
-        return left.join(right, keys)
-    return _join_in_blocks(left, right, keys, hot, "inner")
+    # A fixed number of tasks: adaptive execution would merge blocks by their size before the join.
+    tasks = shuffle_partitions(left.sparkSession)
+    left = _in_blocks(left, hot, keys, "_left", "_right").repartition(tasks, *keys, *_BLOCKS)
+    right = _in_blocks(right, hot, keys, "_right", "_left").repartition(tasks, *keys, *_BLOCKS)
+    return left.join(right.hint("merge"), keys + _BLOCKS).drop(*_BLOCKS)
 
 
 class Lookup:
-    """A table with one row per key, to be joined to rows among which some keys are hot.
+    """A table with few rows per key, to be joined to rows among which some keys are hot.
 
     The table is staged and measured. If it is within ``spark.sql.autoBroadcastJoinThreshold``,
     it is broadcast; if not, the join is shuffled with the hot keys salted.
@@ -98,19 +92,30 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.rows, folder = stage_at(rows)
-        self.is_small = folder.size() <= _broadcast_limit(rows.sparkSession)
-
-    def attach(self, facts: DataFrame, how: str = "inner", names: Mapping[str, str] | None = None) -> DataFrame:
-        """Join the table to ``facts``, after renaming its columns as ``names`` says."""
-        names = dict(names or {})
-        table = self.rows.select([F.col(name).alias(names.get(name, name)) for name in self.rows.columns])
+        self.rows, size = stage_and_measure(rows)
+        self.is_small = size <= _broadcast_limit(rows.sparkSession)
+
+    def attach(
+        self, facts: DataFrame, how: str = "inner", names: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Join the table to ``facts``, after renaming its columns as ``names`` says.
+
+        ``how`` is an inner, left, left semi or left anti join.
+        """
+        names = names or {}
+        table = self.rows.toDF(*[names.get(name, name) for name in self.rows.columns])
         keys = [names.get(key, key) for key in self.keys]
         if self.is_small:
             return facts.join(F.broadcast(table), keys, how)
-        return _join_in_blocks(facts, table, keys, _hot_keys(facts, table, keys), how)
+        # Only the facts are cut into blocks, so each of them still meets all its matches at once.
+        hot = _hot_keys(facts, table.limit(0), keys)
+        facts = _in_blocks(facts, hot, keys, "_left", "_right")
+        table = _in_blocks(table, hot, keys, "_right", "_left")
+        return facts.join(table, keys + _BLOCKS, how).drop(*_BLOCKS)
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join a :class:`Lookup` that is needed only once."""
     return Lookup(table, keys).attach(facts, how)

@@ -2,18 +2,25 @@
 
 Joining on the key alone would compare every order line of a sku with every one of its periods.
 Instead each period is tiled exactly with aligned cells of time, using the widest that fit: a
-week from midnight to midnight is seven day cells. A moment lies in a period exactly when it lies
-in one of its cells, so either side can be aggregated per cell before the two are joined.
+week from midnight to midnight is a four-day cell and three day cells. A moment lies in a period
+exactly when it lies in one of its cells, so either side can be aggregated per cell before the
+two are joined.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.functions.days import microseconds
 from stallwise.functions.measures import whole_quotient
 from stallwise.operators.joins import Lookup
-from stallwise.sources.scratch import stage
+from stallwise.sources.literals import literal_rows
+
+CELL = ("cell_width", "cell_no")
 
 _SECOND = 10**6
 _MINUTE = 60 * _SECOND
@@ -30,7 +37,8 @@ _WIDTHS = (
     10 * _MINUTE,
     _HOUR,
     6 * _HOUR,
-    *(_DAY * 8**power for power in range(9)),
+    *(_DAY * 4**power for power in range(4)),
+    *(_DAY * 8**power for power in range(3, 9)),
 )
 
 
@@ -39,13 +47,20 @@ def _cell_of(time: Column, width: Column) -> Column:
 
 
 def _numbers(start: Column, stop: Column) -> Column:
-    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<bigint>"))
+    nothing = F.array().cast("array<bigint>")
+    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(nothing)
+
 
+def tile(periods: DataFrame, start: str, end: str) -> DataFrame:
+    """Each period, from ``start`` up to but excluding ``end``, once for every one of its cells.
 
-def _tile(periods: DataFrame, start: Column, end: Column) -> DataFrame:
-    ladder = ", ".join(f"struct({width}L, {wider}L)" for width, wider in zip(_WIDTHS, _WIDTHS[1:]))
-    bounded = periods.withColumns({"_start": start, "_end": end}).where(F.col("_start") < F.col("_end"))
-    levels = bounded.select("*", F.expr(f"inline(array({ladder}))").alias("cell_width", "_wider"))
+    Periods that are empty or lack a bound have no cells.
+    """
+    steps = [{"cell_width": width, "_wider": wider} for width, wider in pairwise(_WIDTHS)]
+    bounded = periods.where(F.col(start) < F.col(end)).withColumns(
+        {"_start": microseconds(start), "_end": microseconds(end)}
+    )
+    levels = bounded.select("*", F.inline(literal_rows(steps, "cell_width bigint, _wider bigint")))
 
     def cells_inside(width: Column) -> tuple[Column, Column]:
         return _cell_of(F.col("_start") + width - 1, width), _cell_of(F.col("_end"), width)
@@ -53,31 +68,50 @@ def _tile(periods: DataFrame, start: Column, end: Column) -> DataFrame:
     first, stop = cells_inside(F.col("cell_width"))
     wider_first, wider_stop = cells_inside(F.col("_wider"))
     step = whole_quotient(F.col("_wider"), F.col("cell_width"))
-    beside_wider_cells = F.concat(_numbers(first, wider_first * step), _numbers(wider_stop * step, stop))
-    cells = F.when(wider_first < wider_stop, beside_wider_cells).otherwise(_numbers(first, stop))
+    beside_wider = F.concat(_numbers(first, wider_first * step), _numbers(wider_stop * step, stop))
+    cells = F.when(wider_first < wider_stop, beside_wider).otherwise(_numbers(first, stop))
     return levels.select(*periods.columns, "cell_width", F.explode(cells).alias("cell_no"))
 
 
 class PeriodIndex:
-    """Periods from ``start`` up to but excluding ``end``, both in microseconds, per ``key``.
+    """The result of :func:`tile`, or an aggregate of it per cell, ready to be matched to events.
 
-    ``cells`` holds each period's row once per cell. Join it to the result of :meth:`locate` on
-    ``cell_keys``. Periods that are empty or lack a bound have no cells.
+    Events meet the cells that have the same value in ``key``.
     """
 
-    def __init__(self, periods: DataFrame, key: str, start: Column, end: Column) -> None:
-        self.cell_keys = [key, "cell_width", "cell_no"]
-        self.cells = stage(_tile(periods, start, end))
-        spans = self.cells.groupBy(key, "cell_width").agg(
+    def __init__(self, cells: DataFrame, key: str) -> None:
+        self.cell_keys = [key, *CELL]
+        self.cells = Lookup(cells, self.cell_keys)
+        spans = self.cells.rows.groupBy(key, "cell_width").agg(
             F.min("cell_no").alias("_first_cell"), F.max("cell_no").alias("_last_cell")
         )
         # At most one entry per width, whatever the number of periods.
         widths = F.collect_list(F.struct("cell_width", "_first_cell", "_last_cell"))
         self._widths = Lookup(spans.groupBy(key).agg(widths.alias("_widths")), [key])
 
-    def locate(self, events: DataFrame, time: Column) -> DataFrame:
+    def locate(self, events: DataFrame, time: str) -> DataFrame:
         """Each event with the cell that holds it, once for every width that its key uses."""
-        per_width = self._widths.attach(events).select(*events.columns, F.inline("_widths"))
-        located = per_width.withColumn("cell_no", _cell_of(time, F.col("cell_width")))
-        in_span = F.col("cell_no").between(F.col("_first_cell"), F.col("_last_cell"))
-        return located.where(in_span).drop("_first_cell", "_last_cell")
+        timed = self._widths.attach(events).withColumn("_time", microseconds(time))
+        cell_no = _cell_of(F.col("_time"), F.col("cell_width"))
+        return (
+            timed.select("*", F.inline("_widths"))
+            .where(cell_no.between(F.col("_first_cell"), F.col("_last_cell")))
+            .select(*events.columns, "cell_width", cell_no.alias("cell_no"))
+        )
+
+    def match(self, events: DataFrame, time: str) -> DataFrame:
+        """Each event joined to every row of the index whose cell holds it."""
+        return self.cells.attach(self.locate(events, time)).drop(*CELL)
+
+    def totals(
+        self, events: DataFrame, time: str, by: Sequence[str], amounts: Mapping[str, Column]
+    ) -> DataFrame:
+        """Sum the events' ``amounts`` per value of the index columns ``by``.
+
+        Events are summed per cell first, so they aren't repeated for every period that holds them.
+        """
+        sums = [F.sum(name).alias(name) for name in amounts]
+        named = [amount.alias(name) for name, amount in amounts.items()]
+        located = self.locate(events.select(self.cell_keys[0], time, *named), time)
+        per_cell = Lookup(located.groupBy(self.cell_keys).agg(*sums), self.cell_keys)
+        return per_cell.attach(self.cells.rows).groupBy(*by).agg(*sums)

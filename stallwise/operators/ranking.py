@@ -1,4 +1,4 @@
-"""Running totals and ranks over groups of any size, including one group of all rows.
+"""Running totals, ranks and medians over groups of any size, including one group of all rows.
 
 A window sends each group to a single task. Here the rows are range-partitioned into slices
 instead, each slice is ranked by itself, and the totals of the slices before it are added.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stallwise.functions.measures import or_zero
@@ -16,6 +16,10 @@ from stallwise.operators.joins import lookup
 from stallwise.sources.scratch import stage
 
 
+def _sum_before(amount: Column | str, window: WindowSpec) -> Column:
+    return or_zero(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+
 def running_totals(
     rows: DataFrame,
     groups: Sequence[str],
@@ -28,25 +32,25 @@ def running_totals(
     group, and the group columns must not be null.
     """
     # Staging fixes the slice of every row; the ranges come from a sample and vary between runs.
-    sliced = stage(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*groups, *order)
+    sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*groups, "_slice"]
 
-    # One row per slice and group, so these windows see at most one row per shuffle partition.
-    whole_group = Window.partitionBy(*groups)
-    earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice and group, so this window sees at most one row per shuffle partition.
+    slices = Window.partitionBy(*groups)
     offsets = (
         sliced.groupBy(slice_keys)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
             *slice_keys,
-            *[or_zero(F.sum(name).over(earlier_slices)).alias(f"{name}_before") for name in amounts],
-            *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts],
+            *[_sum_before(n, slices.orderBy("_slice")).alias(f"{n}_before") for n in amounts],
+            *[F.sum(name).over(slices).alias(f"{name}_total") for name in amounts],
         )
     )
 
-    earlier_rows = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     before = {
-        f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(amount).over(earlier_rows))
+        f"{name}_before": F.col(f"{name}_before") + _sum_before(amount, in_slice)
         for name, amount in amounts.items()
     }
     return sliced.join(offsets, slice_keys).withColumns(before).drop("_slice")
@@ -71,3 +75,19 @@ def rank_descending(rows: DataFrame, groups: Sequence[str], value: str, rank: st
     counted = running_totals(ties, groups, [F.desc(value)], {"_rows": F.col("_tied")})
     ranks = counted.select(*groups, value, (F.col("_rows_before") + 1).alias(rank))
     return lookup(rows, ranks, [*groups, value]).select(*rows.columns, rank)
+
+
+def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Per group, the ``median`` of a non-null ``value`` and the number of rows in ``group_size``.
+
+    The built-in median keeps all values of a group in the memory of one task.
+    """
+    counts = rows.groupBy(*groups, value).agg(F.count("*").alias("_count"))
+    counted = running_totals(counts, groups, [value], {"_rows": F.col("_count")})
+    before, size = F.col("_rows_before"), F.col("_rows_total")
+    touches_middle = (2 * before <= size) & (2 * (before + F.col("_count")) >= size)
+    return (
+        counted.where(touches_middle)
+        .groupBy(*groups)
+        .agg(F.avg(value).alias("median"), F.max(size).alias("group_size"))
+    )

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.measures import as_column, or_zero
+from stallwise.functions.measures import add_up, as_column, or_zero
 
 
 def deviation(value: Column | str) -> Column:
@@ -52,4 +50,4 @@ def standard_scores(rows: DataFrame, metrics: Sequence[str]) -> dict[str, Column
 
 
 def weighted_sum(scores: Mapping[str, Column], weights: Mapping[str, float | Column]) -> Column:
-    return reduce(add, [score * weights[metric] for metric, score in scores.items()])
+    return add_up(score * weights[metric] for metric, score in scores.items())

@@ -1,0 +1,198 @@
+"""How sales react to price, and which campaign price follows from that."""
+
+from __future__ import annotations
+
+from datetime import date
+from decimal import Decimal
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallwise.functions.days import DayRange, day_of, moment
+from stallwise.functions.measures import (
+    CENTS,
+    converted,
+    from_minor_units,
+    in_whole_units,
+    or_zero,
+    ratio,
+    rounded_quotient,
+)
+from stallwise.functions.text import clean_text, named
+from stallwise.operators.dedupe import distinct_lines
+from stallwise.plans.campaigns.performance import (
+    before_and_during,
+    finished_periods,
+    start_of_period_before,
+)
+from stallwise.plans.conditions import is_retail_sale, is_sellable
+from stallwise.plans.deals.report import DealScores
+from stallwise.plans.deals.shortlists import best_listings, mark_top_skus
+from stallwise.settings import DEFAULT_AS_OF, DealRule
+from stallwise.sources.scratch import stage
+from stallwise.sources.warehouse import Warehouse
+
+# A unit price below this share of the list price, or above the list price, is taken for a typo.
+LOWEST_PLAUSIBLE_SHARE = Decimal("0.4")
+
+# A category's response starts from the marketplace's, which counts as much as the evidence of
+# 500 items at 20% off.
+PRIOR_EXPOSURE = 100.0
+
+
+def _has_plausible_price() -> Column:
+    lowest = F.col("list_price") * F.lit(LOWEST_PLAUSIBLE_SHARE)
+    return (F.col("unit_price") > 0) & F.col("unit_price").between(lowest, F.col("list_price"))
+
+
+def price_elasticity(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Estimate per category how strongly weekly unit sales react to price.
+
+    The elasticity is the slope of log units on log price, with an intercept for each sku. Such a
+    fit needs only each sku's sums of squares about its own means, which add up per category.
+    """
+    sales = Warehouse(spark, data_dir).latest_snapshot(as_of)
+    lines = distinct_lines(
+        sales.where(is_retail_sale() & (F.col("net_item") > 0) & _has_plausible_price()),
+        *named("cat1"),
+        "sku",
+        F.trunc(day_of("order_create_date"), "week").alias("week"),
+        "unit_price",
+        "net_item",
+    )
+    mean_cents = rounded_quotient(in_whole_units(F.sum("unit_price"), 2), F.count("*"))
+    weeks = lines.groupBy("cat1", "sku", "week").agg(
+        mean_cents.alias("cents"), F.log(F.sum("net_item")).alias("log_units")
+    )
+    log_price = F.log(F.col("cents") / 100)
+    skus = weeks.groupBy("cat1", "sku").agg(
+        (F.min("cents") < F.max("cents")).alias("has_two_prices"),
+        F.count("*").alias("weeks"),
+        F.regr_sxy("log_units", log_price).alias("products"),
+        F.regr_sxx("log_units", log_price).alias("squares"),
+    )
+    return (
+        skus.where("has_two_prices")
+        .groupBy("cat1")
+        .agg(
+            F.count("*").alias("sku_count"),
+            F.sum("weeks").alias("week_count"),
+            F.round(ratio(F.sum("products"), F.sum("squares")), 6).alias("elasticity"),
+        )
+    )
+
+
+def _ordinary_items(lines: DataFrame, days: DayRange) -> Column:
+    """A line's items, scaled from the marketplace's activity on its day to that of a median day."""
+    day = day_of("order_create_date")
+    counts = dict(lines.groupBy(day).count().collect())
+    usual = np.median(list(counts.values()) or [1])
+    scales = np.array([usual / counts.get(each_day, usual) for each_day in days.days()])
+    return F.col("net_item") * F.lit(scales)[F.date_diff(day, F.lit(days.first))]
+
+
+def _with_response(skus: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Add each category's ``response``: its extra items over its usual items times the discount."""
+    discount = 1 - ratio(from_minor_units("promo_price_minor"), "regular_price")
+    evidence = stage(
+        campaigns.join(skus, "sku")
+        .where((discount > 0) & (discount < 1))
+        .groupBy("cat1")
+        .agg(
+            F.sum(F.col("items_during") - F.col("items_before")).alias("extra"),
+            F.greatest(F.sum(F.col("items_before") * discount), F.lit(0.0)).alias("exposure"),
+        )
+    )
+    overall = evidence.agg(or_zero(ratio(F.sum("extra"), F.sum("exposure")))).first()[0]
+    blended = (or_zero("extra") + overall * PRIOR_EXPOSURE) / (or_zero("exposure") + PRIOR_EXPOSURE)
+    joined = skus.join(evidence, "cat1", "left")
+    return joined.select(*skus.columns, F.greatest(blended, F.lit(0.0)).alias("response"))
+
+
+def best_discount(response: Column, demand: Column, stock: Column, max_discount: float) -> Column:
+    """The discount ``d`` that maximizes ``(1 - d) * min(stock, demand * (1 + response * d))``.
+
+    That is the top of a parabola, unless a smaller discount already sells the whole stock.
+    """
+    top = F.try_divide(response - 1, 2 * response)
+    sells_out = F.try_divide(stock - demand, demand * response)
+    best = F.least(top, sells_out, F.lit(max_discount))
+    return F.when((response > 1) & (demand > 0) & (best > 0), best).otherwise(0.0)
+
+
+def campaign_price_recommendation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rule: DealRule = DealRule(),
+    top_percent: int = 10,
+    campaign_days: int = 7,
+    history_days: int = 120,
+    max_discount: float = 0.6,
+) -> DataFrame:
+    """Recommend for each top candidate the campaign price with the most net sales within its stock.
+
+    Demand is taken to grow in proportion to the discount, and net sales per item to shrink with
+    it. How much a category responds is learnt from the candidates' finished campaigns, by
+    comparing each with the time before it after evening out marketplace-wide sale days. Where a
+    discount wouldn't pay, or stock sells out anyway, the regular price is recommended. A sku
+    without a plausible price on any line gets no price.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    history = DayRange.before(as_of, history_days)
+    spelt_as_ranked = clean_text("sku").alias("sku")
+    sales = warehouse.latest_snapshot(as_of).where(
+        is_retail_sale() & history.holds("order_create_date")
+    )
+    lines = stage(
+        distinct_lines(
+            sales,
+            spelt_as_ranked,
+            "order_create_date",
+            F.when(_has_plausible_price(), F.col("unit_price")).alias("unit_price"),
+            F.col("net_item").cast("double"),
+            converted("nmv").cast("double").alias("nmv"),
+        ).drop("line_id")
+    )
+    lines = lines.withColumn("items", _ordinary_items(lines, history))
+    usual = lines.groupBy("sku").agg(
+        F.avg("unit_price").cast(CENTS).alias("regular_price"),
+        ratio(F.sum("nmv"), F.sum("net_item")).alias("item_value"),
+        (F.sum("items") * campaign_days / history_days).alias("demand"),
+    )
+    on_offer = warehouse.table("sku_dim").where(is_sellable())
+    stocks = on_offer.groupBy(spelt_as_ranked).agg(F.min("stock_available").alias("stock_available"))
+    ranked = mark_top_skus(best_listings(DealScores(warehouse, as_of, rule)), top_percent)
+    skus = stage(ranked.join(stocks, "sku").join(usual, "sku", "left"))
+
+    periods = finished_periods(warehouse, as_of).withColumn("sku", spelt_as_ranked)
+    periods = periods.where(start_of_period_before() >= moment(history.first))
+    by_offer = ["campaign_id", "sku", "promo_price_minor"]
+    campaigns = before_and_during(periods, lines, by_offer, {"items": F.col("items")})
+
+    response, stock = F.col("response"), F.col("stock_available")
+    demand = F.greatest("demand", F.lit(0.0))
+    discount = F.col("discount")
+    expected_items = F.least(stock, demand * (1 + response * discount))
+    return (
+        _with_response(skus, campaigns)
+        .where("is_top")
+        .withColumn("discount", best_discount(response, demand, stock, max_discount))
+        .select(
+            "sku",
+            "cat1",
+            "deal_rank",
+            "stock_available",
+            "regular_price",
+            "response",
+            "discount",
+            (F.col("regular_price") * (1 - discount)).cast(CENTS).alias("recommended_price"),
+            expected_items.alias("expected_items"),
+            (expected_items * or_zero("item_value") * (1 - discount)).alias("expected_nmv"),
+            (F.least(stock, demand) * or_zero("item_value")).alias("regular_nmv"),
+        )
+    )

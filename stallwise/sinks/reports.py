@@ -7,15 +7,18 @@ stopped run left half written is never taken for a finished one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwise.functions.days import stamp
+from stallwise.sinks.tables import no_rows, replace_partitions, replace_table
 from stallwise.sources.files import Location
+from stallwise.sources.scratch import stage
 
 # The name of the sheet in a report that has only one.
 MAIN_SHEET = "Output"
@@ -30,11 +33,11 @@ class ReportFolder:
     def __init__(self, output: Location, report_name: str) -> None:
         self.folder = output / report_name
 
-    def sheet_folder(self, day: date, sheet: str) -> Location:
-        return self.folder / f"run_date={stamp(day)}" / f"sheet={sheet}"
+    def day_folder(self, day: date) -> Location:
+        return self.folder / f"run_date={stamp(day)}"
 
-    def _status(self, day: date) -> Location:
-        return self.folder / f"run_date={stamp(day)}" / "_STATUS"
+    def sheet_folder(self, day: date, sheet: str) -> Location:
+        return self.day_folder(day) / f"sheet={sheet}"
 
     def is_published(self, day: date) -> bool:
         return self._status(day).read_note() == _PUBLISHED
@@ -50,21 +53,38 @@ class ReportFolder:
         for note in notes:
             note.write_note(_PUBLISHED)
 
-    def write_sheet(self, day: date, sheet: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.sheet_folder(day, sheet).path)
+    def write_sheet(self, day: date, sheet: str, rows: DataFrame) -> DataFrame:
+        """Replace one sheet and return it as stored."""
+        return replace_table(rows, self.sheet_folder(day, sheet))
 
-    def publish(self, day: date, sheets: Mapping[str, DataFrame]) -> None:
-        """Replace one day's sheets and leave all other days as they are."""
+    def publish(self, day: date, sheets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace one day's sheets, leaving all other days as they are; return them as stored."""
         with self.publishing([day]):
-            for sheet, rows in sheets.items():
-                self.write_sheet(day, sheet, rows)
-
-    def read_sheet(self, day: date, sheet: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.folder.spark.read
-        return (reader.schema(schema) if schema else reader).parquet(self.sheet_folder(day, sheet).path)
-
-    def read_days(self, days: Iterable[date], sheet: str, schema: StructType) -> DataFrame:
-        """One sheet of several days, with each row's day in ``run_date``."""
+            return {sheet: self.write_sheet(day, sheet, rows) for sheet, rows in sheets.items()}
+
+    def publish_days(self, days: Sequence[date], sheet: str, rows: DataFrame) -> None:
+        """Publish one sheet for each of ``days`` in a single write.
+
+        ``rows`` names each row's day in ``run_date``. A day without rows gets an empty sheet.
+        """
+        rows = stage(rows.where(F.col("run_date").isin([stamp(day) for day in days])))
+        filled_days = {row.run_date for row in rows.select("run_date").distinct().collect()}
+        empty = no_rows(rows.sparkSession, rows.drop("run_date").schema)
+        with self.publishing(days):
+            # Rebalancing gives few files per day and still splits a large day over many tasks.
+            by_day = rows.hint("rebalance", "run_date").withColumn("sheet", F.lit(sheet))
+            replace_partitions(by_day, self.folder, "run_date", "sheet")
+            for day in days:
+                if stamp(day) not in filled_days:
+                    self.write_sheet(day, sheet, empty)
+
+    def read(self, days: Iterable[date], sheets: Sequence[str], schema: StructType) -> DataFrame:
+        """The columns in ``schema`` of the given sheets, with ``run_date`` and ``sheet``."""
         dated = StructType(list(schema)).add("run_date", "string").add("sheet", "string")
         reader = self.folder.spark.read.schema(dated).option("basePath", self.folder.path)
-        return reader.parquet(*[self.sheet_folder(day, sheet).path for day in days]).drop("sheet")
+        return reader.parquet(
+            *[self.sheet_folder(day, sheet).path for day in days for sheet in sheets]
+        )
+
+    def _status(self, day: date) -> Location:
+        return self.day_folder(day) / "_STATUS"

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallwise.functions.measures import total
 from stallwise.sources.files import Location
-from stallwise.sources.scratch import stage
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Merge = Callable[[DataFrame], DataFrame]
 
-_PENDING = "pending"
-_APPLIED = "applied"
+_WHOLE_TABLE = "whole table"
+_CHANGES = "changes"
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).where(F.lit(False))
+
+
+def read_table(folder: Location, schema: StructType) -> DataFrame:
+    """The stored rows in the column order of ``schema``; none if nothing has been written yet."""
+    if not folder.exists():
+        return no_rows(folder.spark, schema)
+    return folder.spark.read.schema(schema).parquet(folder.path).select(schema.names)
 
 
 def replace_table(rows: DataFrame, folder: Location) -> DataFrame:
     """Write ``rows`` in place of what the folder held, and return them as stored."""
     rows.write.mode("overwrite").parquet(folder.path)
-    return read_table(folder, rows.schema)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def replace_partitions(rows: DataFrame, folder: Location, *columns: str) -> None:
@@ -29,66 +41,80 @@ def replace_partitions(rows: DataFrame, folder: Location, *columns: str) -> None
     writer.partitionBy(*columns).parquet(folder.path)
 
 
-def read_table(folder: Location, schema: StructType) -> DataFrame:
-    """The stored rows in the column order of ``schema``; none if nothing has been written yet."""
-    if not folder.exists():
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return folder.spark.range(0).select(nulls)
-    return folder.spark.read.schema(schema).parquet(folder.path).select(schema.names)
+def sums_by(*keys: str) -> Merge:
+    """A merge that adds up all other columns per key."""
 
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = [total(name).alias(name) for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*sums)
 
-def hash_bucket(*columns: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
-
-
-def replace_by_key(keys: Sequence[str]) -> Merge:
-    """A merge in which a change takes the place of the stored row with the same key."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+    return merge
 
 
 class UpsertTable:
-    """A partitioned table that takes changes by rewriting only the partitions they touch.
+    """A table that takes numbered batches of changes, each exactly once.
 
-    Spark swaps partitions one by one, so a stop at that moment could lose one. The merged
-    partitions are therefore saved beside the table first, and the next use of the table finishes
-    an interrupted swap from that copy. There must be only one writer at a time.
+    ``merge`` reduces any rows of ``schema`` to the table's rows, for example to the newest one or
+    the sum per key. Its result must not depend on how the rows were split into batches.
+
+    Parquet can't change a row, and rewriting the table for every batch would cost far more than
+    the batch. So batch ``n`` goes to the folder ``batch=n`` and :meth:`read` merges the folders.
+    When ``max_folders`` have piled up, the next one takes the whole table, and the folders before
+    it are no longer read. There must be only one writer at a time.
     """
 
-    def __init__(self, folder: Location, schema: StructType, partition: str) -> None:
+    def __init__(
+        self, folder: Location, schema: StructType, merge: Merge, max_folders: int = 24
+    ) -> None:
+        self.folder = folder
         self.schema = schema
-        self.partition = partition
-        self.rows_folder = folder / "rows"
-        self._merged_folder = folder / "last_merge"
-        self._status = folder / "_STATUS"
-
-    def read(self) -> DataFrame:
-        if self._status.read_note() == _PENDING:
-            self._swap_in_merged()
-        return read_table(self.rows_folder, self.schema)
+        self.merge = merge
+        self.max_folders = max_folders
 
-    def upsert(self, changes: DataFrame, merge: Merge) -> Column:
-        """Store ``merge(stored rows, changes)`` and return a filter for the touched partitions.
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Apply ``changes`` as batch number ``batch``, by default the next one.
 
-        ``merge`` sees only the touched partitions and has to give the same rows when it is
-        applied twice. The partition column must follow from the key and have few values.
+        A batch that is applied again takes the place of its first attempt.
         """
-        changes = stage(changes.select(self.schema.names))
-        partitions = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        is_touched = F.col(self.partition).isin(partitions)
-        if not partitions:
-            return is_touched
-        merged = merge(self.read().where(is_touched), changes).select(self.schema.names)
-        # Rebalancing gives few files per partition and still splits a large one over many tasks.
-        merged = merged.hint("rebalance", self.partition)
-        if self.rows_folder.exists():
-            merged.write.mode("overwrite").parquet(self._merged_folder.path)
-            self._status.write_note(_PENDING)
-            self._swap_in_merged()
-        else:
-            replace_partitions(merged, self.rows_folder, self.partition)
-        return is_touched
-
-    def _swap_in_merged(self) -> None:
-        merged = read_table(self._merged_folder, self.schema)
-        replace_partitions(merged, self.rows_folder, self.partition)
-        self._status.write_note(_APPLIED)
+        newest = max(self._batch_numbers(), default=-1)
+        if batch is None:
+            batch = newest + 1
+        if batch < newest:
+            raise ValueError(f"{self.folder.path} is at batch {newest} and can't take {batch}")
+        earlier = self._current_folders(before=batch)
+        is_whole = not earlier or len(earlier) >= self.max_folders
+        if is_whole and earlier:
+            changes = self._scan(earlier).unionByName(changes)
+        folder = self._batch_folder(batch)
+        self.merge(changes).to(self.schema.toNullable()).write.parquet(folder.path, "overwrite")
+        (folder / "_CONTENT").write_note(_WHOLE_TABLE if is_whole else _CHANGES)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows, or those that it had before the given batch."""
+        folders = self._current_folders(before)
+        if not folders:
+            return no_rows(self.folder.spark, self.schema)
+        return self._scan(folders) if len(folders) == 1 else self.merge(self._scan(folders))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(*folders)
+
+    def _batch_folder(self, batch: int) -> Location:
+        return self.folder / f"batch={batch}"
+
+    def _batch_numbers(self) -> list[int]:
+        names = [name for name in self.folder.names() if name.startswith("batch=")]
+        return [int(name.removeprefix("batch=")) for name in names]
+
+    def _current_folders(self, before: int | None) -> list[str]:
+        """The completed folders back to the newest that holds the whole table."""
+        folders = []
+        for batch in sorted(self._batch_numbers(), reverse=True):
+            if before is not None and batch >= before:
+                continue
+            content = (self._batch_folder(batch) / "_CONTENT").read_note()
+            if content in (_WHOLE_TABLE, _CHANGES):
+                folders.append(self._batch_folder(batch).path)
+            if content == _WHOLE_TABLE:
+                break
+        return folders

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +19,7 @@ class Location:
 
     def resolve(self):
         """The Hadoop file system that holds this location, and the path within it."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def exists(self) -> bool:
@@ -33,21 +35,22 @@ class Location:
         file_system, path = self.resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it doesn't exist."""
+        file_system, path = self.resolve()
+        if not file_system.exists(path):
+            return []
+        return [status.getPath().getName() for status in file_system.listStatus(path)]
+
     def write_note(self, text: str) -> None:
         """Store a short status text, replacing the one before."""
         file_system, path = self.resolve()
-        stream = file_system.create(path, True)
-        try:
+        with closing(file_system.create(path, True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_note(self) -> str | None:
         file_system, path = self.resolve()
         if not file_system.exists(path):
             return None
-        stream = file_system.open(path)
-        try:
+        with closing(file_system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()

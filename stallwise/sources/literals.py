@@ -1,16 +1,28 @@
-"""Small tables that a job states itself, such as fitted coefficients or a calendar."""
+"""Small tables that pass between Python and a plan, such as a calendar or fitted coefficients."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
+def literal_rows(rows: Iterable[Mapping], schema: str) -> Column:
+    """``rows`` as one constant array of structs."""
+    text = json.dumps(list(rows), default=str)
+    return F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """``rows`` as a constant in the plan; ``createDataFrame`` would start Python workers."""
-    text = json.dumps(list(rows), default=str)
-    parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_rows(rows, schema)))
+
+
+def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All of ``rows``, which stem from a hand-kept table. More than ``limit`` is an error."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise ValueError(f"expected at most {limit:,} {what}")
+    return collected

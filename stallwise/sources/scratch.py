@@ -2,6 +2,7 @@
 
 A result that is read more than once, or that ends a step of a loop, is written there as Parquet.
 That cuts its lineage, survives the loss of any executor, and tells the planner its true size.
+Every table gets a new folder with a random name, and only such folders are ever removed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.sources.files import Location
 
-_staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged_in_scope", default=None)
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -32,18 +33,21 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
-    """Where a job publishes: the given folder, or else a new one in the shared folder."""
+    """Where a job publishes. Without ``output_dir``, its output lasts until the application ends."""
     if output_dir:
         return Location(spark, output_dir)
-    return shared_folder(spark) / f"stallwise-output-{uuid.uuid4().hex}"
+    folder = shared_folder(spark) / f"stallwise-output-{uuid.uuid4().hex}"
+    file_system, path = folder.resolve()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
-def stage_at(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, Location]:
-    """Like :func:`stage`, and also return the new folder. ``spark`` reads the table back."""
-    spark = spark or rows.sparkSession
+def _write_new_table(rows: DataFrame) -> tuple[DataFrame, Location]:
+    spark = rows.sparkSession
     folder = shared_folder(spark) / f"stallwise-stage-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(folder.path)
-    scope = _staged_in_scope.get()
+    scope = _made_in_scope.get()
     if scope is None:
         file_system, path = folder.resolve()
         file_system.deleteOnExit(path)
@@ -52,20 +56,26 @@ def stage_at(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFr
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a new folder that lasts until the application ends."""
-    return stage_at(rows, spark)[0]
+    return _write_new_table(rows)[0]
+
+
+def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, and also return the table's size in bytes."""
+    staged, folder = _write_new_table(rows)
+    return staged, folder.size()
 
 
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Remove the tables staged inside the block when it ends, as an endless stream has to."""
     folders: list[Location] = []
-    token = _staged_in_scope.set(folders)
+    token = _made_in_scope.set(folders)
     try:
         yield
     finally:
-        _staged_in_scope.reset(token)
+        _made_in_scope.reset(token)
         for folder in folders:
             file_system, path = folder.resolve()
             file_system.delete(path, True)

@@ -32,13 +32,13 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
 
-    def snapshot(self, day: date) -> DataFrame:
-        """The order lines as they stood after ``day``. Some lines come more than once."""
-        return self.table("trade_daily").where(F.col("ds") == stamp(day))
+    def snapshots(self, *days: date) -> DataFrame:
+        """The order lines as they stood after each of ``days``. Some lines come more than once."""
+        return self.table("trade_daily").where(F.col("ds").isin([stamp(day) for day in days]))
 
     def latest_snapshot(self, as_of: date) -> DataFrame:
         """The newest snapshot that exists on ``as_of``, which is that of the day before."""
-        return self.snapshot(days_before(as_of, 1))
+        return self.snapshots(days_before(as_of, 1))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up every file that is added to it."""
