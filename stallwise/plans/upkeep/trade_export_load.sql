@@ -12,13 +12,13 @@ judged AS (
     SELECT *,
         CASE
             WHEN regexp_full_match(raw_line, nine_fields) IS NOT TRUE THEN 'shape'
-            WHEN (fields[1] ~ '[0-9]{1,18}') IS NOT TRUE OR fields[2] IS NULL THEN 'key'
+            WHEN (fields[1] SIMILAR TO '[0-9]{1,18}') IS NOT TRUE OR fields[2] IS NULL THEN 'key'
             WHEN (
-                fields[5] ~ '[0-9]{4}.{15}' AND fields[5] >= '0001'
+                fields[5] SIMILAR TO '[0-9]{4}.{15}' AND fields[5] >= '0001'
                 AND try_cast(fields[5] AS TIMESTAMP)::VARCHAR = fields[5]
             ) IS NOT TRUE THEN 'time'
-            WHEN fields[6] !~ '-?[0-9]{1,16}(\.[0-9]{1,2})?' THEN 'amount'
-            WHEN fields[7] !~ '-?[0-9]{1,16}(\.[0-9]{1,2})?' THEN 'amount'
+            WHEN fields[6] NOT SIMILAR TO '-?[0-9]{1,16}(\.[0-9]{1,2})?' THEN 'amount'
+            WHEN fields[7] NOT SIMILAR TO '-?[0-9]{1,16}(\.[0-9]{1,2})?' THEN 'amount'
             WHEN fields[9] NOT IN ('0', '1') THEN 'flag'
         END AS reject_reason
     FROM split

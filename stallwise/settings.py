@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+import tomllib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
@@ -39,7 +40,7 @@ class AlertRule:
     """Which order lines count as sold at a suspiciously deep discount."""
 
     threshold: Decimal = Decimal("0.4")
-    excluded_categories: tuple[str, ...] = ("Packaging Material",)
+    excluded_categories: Sequence[str] = ("Packaging Material",)
     referral_prefix: str = "REF"
 
     def __post_init__(self) -> None:
@@ -68,7 +69,7 @@ class DealRule:
     sales_days: int = 60
     traffic_days: int = 7
     master_campaign_id: int = 10215
-    dropped_categories: tuple[str, ...] = NO_DEAL_CATEGORIES
+    dropped_categories: Sequence[str] = NO_DEAL_CATEGORIES
     weights: Mapping[str, float] = field(default_factory=lambda: dict(DEAL_WEIGHTS))
 
     def __post_init__(self) -> None:
@@ -83,3 +84,19 @@ class DealRule:
         if not math.isclose(weight_sum, 1, abs_tol=1e-9):
             raise ValueError(f"weights must sum to 1, not {weight_sum}")
         object.__setattr__(self, "weights", weights)
+
+
+# The section of a rules file that sets each rule.
+RULE_SECTIONS = {"alert": AlertRule, "targets": TargetRule, "deals": DealRule}
+
+
+def parse_rules(text: str) -> dict[type, object]:
+    """The three rules by their class, with the values that a TOML text sets."""
+    sections = tomllib.loads(text)
+    unknown = sorted(set(sections) - set(RULE_SECTIONS))
+    if unknown:
+        raise ValueError(f"unknown sections in the rules: {', '.join(unknown)}")
+    try:
+        return {rule: rule(**sections.get(name, {})) for name, rule in RULE_SECTIONS.items()}
+    except TypeError as problem:
+        raise ValueError(f"invalid rules: {problem}") from problem
