@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from stallwise.plans import daily_run
 from stallwise.plans.alerts import anomalies, discounts, follow_up, fulfillment, tuning, vouchers
 from stallwise.plans.alerts import report as alert_report
-from stallwise.plans.campaigns import performance, price_checks, pricing
+from stallwise.plans.campaigns import elasticity, performance, price_checks, recommendation
 from stallwise.plans.deals import (
     bundles,
     candidates,
@@ -102,8 +102,8 @@ TOPICS: dict[str, list[Job]] = {
         price_checks.campaign_price_conflicts,
         performance.campaign_uplift,
         performance.campaign_stock_cover,
-        pricing.price_elasticity,
-        pricing.campaign_price_recommendation,
+        elasticity.price_elasticity,
+        recommendation.campaign_price_recommendation,
     ],
     "Table upkeep": [
         exports.trade_export_load,

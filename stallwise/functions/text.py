@@ -1,12 +1,16 @@
-"""How the reports spell names and print numbers."""
+"""How the reports spell names and print numbers.
+
+Cleaning and printing apply to dozens of columns at once. They are written as SQL text, which
+reaches the JVM in one call per column and not in one per operator.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallwise.functions.measures import as_column
-
 # What a report shows for a missing category or seller.
 MISSING_NAME = "None"
 
@@ -15,15 +19,20 @@ REMOVED_PUNCTUATION = "()',"
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 # From here on a double has at most twelve binary places, which a decimal holds exactly.
-_LARGE_DOUBLE = 2.0**40
-_LARGEST_LONG = 2.0**63
+_LARGE_DOUBLE = 2**40
+_LARGEST_LONG = 2**63 - 1
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(column: str) -> Column:
     """Remove parentheses, apostrophes and commas, then leading white space. Null stays null."""
+    text = f"`{column}`"
     for mark in REMOVED_PUNCTUATION:
-        text = F.replace(text, F.lit(mark))
-    return F.ltrim(text, F.lit(ASCII_WHITE_SPACE))
+        text = f"replace({text}, {_quoted(mark)})"
+    return F.expr(f"trim(LEADING {_quoted(ASCII_WHITE_SPACE)} FROM {text})")
 
 
 def name_or_none(name: Column | str) -> Column:
@@ -35,29 +44,32 @@ def named(*columns: str) -> list[Column]:
     return [name_or_none(column).alias(column) for column in columns]
 
 
-def clean_name(name: Column | str) -> Column:
-    return name_or_none(clean_text(name))
+def clean_name(column: str) -> Column:
+    return name_or_none(clean_text(column))
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order and separated by commas."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
 
 
-def thousands_text(value: Column | str) -> Column:
-    """A number like ``1,234,567.00``, rounded from the double's exact value with ties to even."""
-    value = as_column(value).cast("double")
+def _with_two_decimals(value: str) -> str:
     # format_number starts from a double's shortest digits, which lack the cents of a large one.
-    exact = value.cast("bigint").cast("decimal(19,0)") + (value % 1).cast("decimal(13,12)")
-    is_large = (F.abs(value) >= _LARGE_DOUBLE) & (F.abs(value) < _LARGEST_LONG)
-    return (
-        F.when(value == 0, "0.00")
-        .when(is_large, F.format_number(exact, 2))
-        .otherwise(F.format_number(value, 2))
-    )
+    exact = f"cast(bigint({value}) AS decimal(19,0)) + cast({value} % 1 AS decimal(13,12))"
+    is_large = f"abs({value}) >= {_LARGE_DOUBLE} AND abs({value}) < {_LARGEST_LONG}"
+    return f"""CASE
+        WHEN {value} = 0 THEN '0.00'
+        WHEN {is_large} THEN format_number({exact}, 2)
+        ELSE format_number({value}, 2)
+    END"""
+
+
+def thousands_text(column: str) -> Column:
+    """A number like ``1,234,567.00``, rounded from the double's exact value with ties to even."""
+    return F.expr(_with_two_decimals(f"double(`{column}`)"))
 
 
-def percent_text(share: Column | str) -> Column:
+def percent_text(column: str) -> Column:
     """A share like ``12.35%``, without separators between thousands."""
-    digits = thousands_text(as_column(share).cast("double") * 100)
-    return F.concat(F.translate(digits, ",", ""), F.lit("%"))
+    digits = _with_two_decimals(f"(double(`{column}`) * 100)")
+    return F.expr(f"replace({digits}, ',') || '%'")

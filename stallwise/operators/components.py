@@ -1,10 +1,10 @@
 """Connected components by randomized contraction.
 
-In every step each node picks the neighbor, or itself, with the smallest hash as its leader, and
-the graph is rewritten in terms of leaders. That removes a constant share of the nodes whatever
-the shape of the graph, so even a long chain needs only a logarithmic number of steps, each on
-less data than the one before (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+In every step each node points to the neighbor, or itself, with the smallest hash. Two such
+pointers lead to its leader, and the graph is rewritten in terms of leaders. That removes a
+constant share of the nodes whatever the shape of the graph, so even a long chain needs only a
+logarithmic number of steps, each on less data than the one before (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ def _simple_edges(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
 def _leaders(edges: DataFrame, step: int) -> Lookup:
     ends = F.array("low", "high")
     choices = edges.withColumn("node", F.explode(ends)).withColumn("choice", F.explode(ends))
-    leader = F.min_by("choice", F.xxhash64(F.lit(step), "choice"))
-    return Lookup(choices.groupBy("node").agg(leader.alias("leader")), ["node"])
+    pointer = F.min_by("choice", F.xxhash64(F.lit(step), "choice"))
+    pointers = Lookup(choices.groupBy("node").agg(pointer.alias("next")), ["node"])
+    followed = pointers.attach(pointers.rows, names={"node": "next", "next": "leader"})
+    return Lookup(followed.select("node", "leader"), ["node"])
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -34,18 +36,18 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     Nodes are whole numbers, and edges have no direction.
     """
     edges = _simple_edges(edges, one_end, other_end)
-    steps: list[Lookup] = []
+    steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
         leaders = _leaders(edges, len(steps))
-        steps.append(leaders)
+        steps.append(leaders.rows)
         for end in ("low", "high"):
             edges = leaders.attach(edges, names={"node": end, "leader": f"{end}_leader"})
         edges = _simple_edges(edges, "low_leader", "high_leader")
 
-    # Going back from the last step keeps the large first table out of all joins but one.
-    final = steps.pop()
-    while steps:
-        later = final.attach(steps.pop().rows, "left", {"node": "leader", "leader": "last_leader"})
-        resolved = later.select("node", F.coalesce("last_leader", "leader").alias("leader"))
-        final = Lookup(resolved, ["node"])
-    return final.rows.withColumnRenamed("leader", "component")
+    # Going back from the last step keeps the large first table out of all joins but one. Both
+    # sides of each join come straight from a shuffle, so adaptive execution splits a hot leader.
+    components = steps.pop().toDF("node", "component")
+    for earlier in reversed(steps):
+        joined = earlier.join(components.toDF("leader", "component"), "leader", "left")
+        components = joined.select("node", F.coalesce("component", "leader").alias("component"))
+    return components

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stallwise.functions.measures import or_zero
+from stallwise.sources.scratch import stage
 
 
 def fill_with_zeros(
@@ -29,7 +30,9 @@ def fill_with_zeros(
     )
 
 
-def by_level(leaves: DataFrame, path: Sequence[str], levels: Sequence[int], name: str) -> GroupedData:
+def by_level(
+    leaves: DataFrame, path: Sequence[str], levels: Sequence[int], name: str
+) -> GroupedData:
     """Group by the first ``level`` columns of ``path``, for each level; deeper columns are null.
 
     The level is in the column ``name``. Unlike in a rollup, level 0 has a row even without input:
@@ -44,3 +47,14 @@ def by_level(leaves: DataFrame, path: Sequence[str], levels: Sequence[int], name
         for depth, column in enumerate(path, start=1)
     ]
     return repeated.groupBy(name, *keys)
+
+
+def with_level_totals(rows: DataFrame, level: str, *columns: str) -> DataFrame:
+    """Add the struct ``level_total``: each column's sum over all rows of the same ``level``.
+
+    A window would send a whole level to one task. The sums are one row per level of a fixed
+    hierarchy, so they are broadcast instead.
+    """
+    rows = stage(rows)
+    sums = F.struct(*[F.sum(column).alias(column) for column in columns])
+    return rows.join(F.broadcast(rows.groupBy(level).agg(sums.alias("level_total"))), level)

@@ -6,6 +6,7 @@ only by their size before the join. These joins count their keys and salt the ho
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -29,8 +30,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold, a text such as ``10MB`` or ``-1``, in bytes."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -93,7 +97,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self.rows, size = stage_and_measure(rows)
-        self.is_small = size <= _broadcast_limit(rows.sparkSession)
+        self.is_small = size <= broadcast_limit(rows.sparkSession)
 
     def attach(
         self, facts: DataFrame, how: str = "inner", names: Mapping[str, str] | None = None

@@ -28,6 +28,11 @@ class Quota:
         """The rows that would be selected if this were the only quota, with their ``_place``."""
         return top_rows(rows, self.columns, ["_priority"], self.limit, "_place")
 
+    def overfull_groups(self, rows: DataFrame) -> DataFrame:
+        """The ``count`` of every group that has more rows than it may."""
+        counts = rows.groupBy(*self.columns).count().select("count")
+        return counts.where(F.col("count") > self.limit)
+
 
 def _without_outranked(rows: DataFrame, quota: Quota, other: Quota) -> DataFrame:
     """Remove the rows whose group under ``quota`` is sure to be full when their turn comes.
@@ -41,19 +46,22 @@ def _without_outranked(rows: DataFrame, quota: Quota, other: Quota) -> DataFrame
     return lookup(rows, cutoffs, quota.columns, "left").where(in_time).select(rows.columns)
 
 
+def _break_a_quota(rows: DataFrame, first: Quota, second: Quota) -> bool:
+    return not first.overfull_groups(rows).union(second.overfull_groups(rows)).isEmpty()
+
+
 def select_within_quotas(
     rows: DataFrame, priority: Column, first: Quota, second: Quota
 ) -> DataFrame:
     """The rows that are accepted when each in turn is taken if both its quotas still have room.
 
     Rows take turns by ascending ``priority``, which must be unique. Every pass removes rows that
-    are sure to be refused. When a pass removes none, the rest break no quota and are the result.
+    are sure to be refused, among them the first that breaks a quota. When the rest break none,
+    they are the result.
     """
     both = Quota([*first.columns, *second.columns], min(first.limit, second.limit))
     remaining = stage(both.leaders(rows.withColumn("_priority", priority)).drop("_place"))
-    count_before, count = None, remaining.count()
-    while count != count_before:
+    while _break_a_quota(remaining, first, second):
         remaining = _without_outranked(remaining, second, first)
         remaining = stage(_without_outranked(remaining, first, second))
-        count_before, count = count, remaining.count()
     return remaining.drop("_priority")

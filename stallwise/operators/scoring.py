@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from stallwise.functions.measures import add_up, as_column, or_zero
 
 
-def deviation(value: Column | str) -> Column:
+def deviation(column: str) -> Column:
     """The sample standard deviation: null for fewer than two values, 0 if all are equal.
 
     Merging partial aggregates can leave rounding noise, which standard scores would blow up.
     """
-    is_constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(is_constant, 0.0).otherwise(F.stddev_samp(value))
+    value = f"double(`{column}`)"
+    return F.expr(f"stddev_samp({value}) * if(min({value}) < max({value}), 1, 0)")
 
 
 def moment_columns(metrics: Iterable[str]) -> list[Column]:
     """The aggregates ``<metric>_mean`` and ``<metric>_std`` of every metric."""
     columns = []
     for metric in metrics:
-        value = F.col(metric).cast("double")
-        columns += [F.avg(value).alias(f"{metric}_mean"), deviation(value).alias(f"{metric}_std")]
+        mean = F.expr(f"avg(double(`{metric}`))")
+        columns += [mean.alias(f"{metric}_mean"), deviation(metric).alias(f"{metric}_std")]
     return columns
 
 

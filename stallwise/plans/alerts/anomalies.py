@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from stallwise.functions.days import DayRange
 from stallwise.functions.measures import add_up, or_zero, ratio
 from stallwise.operators.dedupe import distinct_lines, latest_lines_where
-from stallwise.operators.joins import lookup
+from stallwise.operators.joins import Lookup
 from stallwise.plans.alerts.rule import is_alerting, price_gap
 from stallwise.plans.conditions import is_retail
 from stallwise.settings import DEFAULT_AS_OF, AlertRule
 from stallwise.sources.schemas import DISCOUNTS
-from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
 SHARES = (*DISCOUNTS, "unexplained")
@@ -48,27 +47,46 @@ def _mix() -> list[Column]:
     ]
 
 
-def _profile() -> list[Column]:
-    return [
-        F.count("*").alias("lines"),
-        *[F.sum(share).alias(f"{share}_sum") for share in SHARES],
-        *[F.sum(F.col(share) * F.col(share)).alias(f"{share}_squares") for share in SHARES],
-    ]
+def _per_profile(lines: DataFrame) -> DataFrame:
+    """Each line once under every one of its profiles, such as ``voucher_code=SAVE``."""
+    names = [F.concat_ws("=", F.lit(column), column) for column in PROFILES.values()]
+    return lines.select("*", F.posexplode(F.array(*names)).alias("position", "profile"))
+
+
+def _profiles(history: DataFrame) -> DataFrame:
+    """Per profile, its number of ``lines`` and the sum and sum of squares of every share."""
+    return (
+        _per_profile(history)
+        .groupBy("profile")
+        .agg(
+            F.count("*").alias("lines"),
+            *[F.sum(share).alias(f"{share}_sum") for share in SHARES],
+            *[F.sum(F.expr(f"{share} * {share}")).alias(f"{share}_squares") for share in SHARES],
+        )
+    )
 
 
-def _squared_scores(marketplace: Mapping[str, float | None]) -> Column:
-    """A line's squared standard scores under the profile that is joined to it, as an array."""
+def _marketplace_means(profiles: DataFrame) -> dict[str, float]:
+    """What an average line adds to each of a profile's sums."""
+    sums = [name for name in profiles.columns if name not in ("profile", "lines")]
+    means = [F.expr(f"coalesce(sum({name}) / sum(lines), 0) AS {name}") for name in sums]
+    return profiles.agg(*means).first().asDict()
+
+
+def _squared_scores(marketplace: Mapping[str, float]) -> dict[str, Column]:
+    """Each share's squared standard score under the profile that is joined to the line."""
+    weight = or_zero("lines") + PRIOR_LINES
 
     def blended_mean(name: str) -> Column:
-        prior = (marketplace[name] or 0.0) / (marketplace["lines"] or 1)
-        return (or_zero(name) + PRIOR_LINES * prior) / (or_zero("lines") + PRIOR_LINES)
+        return (or_zero(name) + PRIOR_LINES * marketplace[name]) / weight
 
-    scores = []
+    scores = {}
     for share in SHARES:
         mean = blended_mean(f"{share}_sum")
-        variance = blended_mean(f"{share}_squares") - mean**2 + MIN_VARIANCE
-        scores.append((F.col(share) - mean) ** 2 / variance)
-    return F.array(*scores)
+        variance = blended_mean(f"{share}_squares") - mean * mean + MIN_VARIANCE
+        gap = F.col(share) - mean
+        scores[share] = gap * gap / variance
+    return scores
 
 
 def discount_anomaly_scores(
@@ -86,11 +104,11 @@ def discount_anomaly_scores(
     without both prices have no mix and aren't scored.
     """
     warehouse = Warehouse(spark, data_dir)
+    mix = _mix()
     has_mix = is_retail() & (F.col("unit_price") > 0) & F.col("paid_price").isNotNull()
     in_history = DayRange.before(as_of, history_days).holds("order_create_date")
     past = warehouse.latest_snapshot(as_of).where(has_mix & in_history)
-    history = stage(distinct_lines(past, *PROFILES.values(), *_mix()).drop("line_id"))
-    marketplace = history.agg(*_profile()).first().asDict()
+    profiles = Lookup(_profiles(distinct_lines(past, *PROFILES.values(), *mix)), ["profile"])
 
     shown = ["order_id", *PROFILES.values(), "unit_price", "paid_price"]
     lines = latest_lines_where(
@@ -98,31 +116,23 @@ def discount_anomaly_scores(
         has_mix & DayRange(as_of, as_of).holds("order_create_date"),
         *shown,
         is_alerting(rule).eqNullSafe(True).alias("is_alerting"),
-        *_mix(),
+        *mix,
+    )
+    compared = (
+        profiles.attach(_per_profile(lines), "left")
+        .withColumns(_squared_scores(_marketplace_means(profiles.rows)))
+        .withColumn("distance", F.sqrt(add_up(map(F.col, SHARES)) / len(SHARES)))
     )
-    for score, column in PROFILES.items():
-        key = {"is_missing": F.col(column).isNull(), "value": F.coalesce(column, F.lit(""))}
-        profiles = history.withColumns(key).groupBy(*key).agg(*_profile())
-        compared = lookup(lines.withColumns(key), profiles, list(key), "left")
-        lines = compared.select(*lines.columns, _squared_scores(marketplace).alias(score))
-
-    positions = range(len(SHARES))
-    distances = {
-        score: F.sqrt(add_up(F.col(score)[position] for position in positions) / len(SHARES))
-        for score in PROFILES
-    }
+    distances = [
+        F.max(F.when(F.col("position") == position, F.col("distance"))).alias(score)
+        for position, score in enumerate(PROFILES)
+    ]
     causes = [
-        F.struct(
-            F.round(add_up(F.col(score)[position] for score in PROFILES), 6).alias("size"),
-            F.lit(share).alias("share"),
-        )
-        for position, share in enumerate(SHARES)
+        F.struct(F.round(F.sum(share), 6).alias("size"), F.lit(share).alias("share"))
+        for share in SHARES
     ]
-    return lines.select(
-        "line_id",
-        *shown,
-        "is_alerting",
-        *[distance.alias(score) for score, distance in distances.items()],
-        (add_up(distances.values()) / len(distances)).alias("anomaly_score"),
+    return compared.groupBy("line_id", *shown, "is_alerting").agg(
+        *distances,
+        F.avg("distance").alias("anomaly_score"),
         F.greatest(*causes)["share"].alias("main_cause"),
     )

@@ -117,7 +117,8 @@ def discount_alert_backfill(
     missing = [day for day in days if redo or not report.is_published(day)]
     for some_days in batched(missing, days_per_pass):
         rows = dated_alerts(loads, DayRange(some_days[0], some_days[-1]), rule)
-        report.publish_days(some_days, MAIN_SHEET, rows)
+        with report.publishing(some_days):
+            report.write_days(some_days, MAIN_SHEET, rows)
 
     # An otherwise empty row per day keeps the days without alerts; order_id is never null.
     calendar = literal_table(spark, [{"run_date": stamp(day)} for day in days], "run_date string")

@@ -2,63 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.days import DayRange, day_of, microseconds, moment
 from stallwise.functions.measures import ITEMS, MONEY, converted, or_zero, ratio, total
 from stallwise.operators.dedupe import distinct_lines
 from stallwise.operators.periods import PeriodIndex, tile
-from stallwise.plans.conditions import is_approved, is_approved_for, is_retail_sale
+from stallwise.plans.conditions import has_period, is_approved, is_approved_for, is_retail_sale
 from stallwise.settings import DEFAULT_AS_OF, DealRule
 from stallwise.sources.warehouse import Warehouse
 
 
-def finished_periods(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """Per campaign and sku, the span and the lowest price of its approved entries, once over."""
-    entries = warehouse.table("campaign_sku_dim")
+def _finished_periods(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Per campaign and sku, the span of its approved entries, if that is over."""
     return (
-        entries.where(is_approved() & (F.col("starts_at") < F.col("ends_at")))
+        warehouse.table("campaign_sku_dim")
+        .where(is_approved() & has_period())
         .groupBy("campaign_id", "sku")
-        .agg(
-            F.min("starts_at").alias("starts_at"),
-            F.max("ends_at").alias("ends_at"),
-            F.min("promo_price_minor").alias("promo_price_minor"),
-        )
+        .agg(F.min("starts_at").alias("starts_at"), F.max("ends_at").alias("ends_at"))
         .where(F.col("ends_at") <= moment(as_of))
     )
 
 
-def start_of_period_before() -> Column:
+def _phases(periods: DataFrame) -> DataFrame:
+    """Each period as the ``phase`` 'during', and the equally long one before it as 'before'."""
     length = microseconds("ends_at") - microseconds("starts_at")
-    return F.timestamp_add("MICROSECOND", -length, "starts_at")
-
-
-def before_and_during(
-    periods: DataFrame, lines: DataFrame, by: Sequence[str], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Sum the sku's lines in each period and in the equally long one before it, grouped ``by``.
-
-    The sums are ``<name>_before`` and ``<name>_during``. Groups without lines are left out.
-    """
-    earlier = periods.withColumns(
-        {"starts_at": start_of_period_before(), "ends_at": F.col("starts_at")}
-    )
-    phases = periods.withColumn("phase", F.lit("during")).unionByName(
-        earlier.withColumn("phase", F.lit("before"))
-    )
-    cells = tile(phases, "starts_at", "ends_at").drop("starts_at", "ends_at")
-    sums = PeriodIndex(cells, "sku").totals(lines, "order_create_date", [*by, "phase"], amounts)
-    return sums.groupBy(*by).agg(
-        *[
-            total(F.when(F.col("phase") == phase, F.col(name))).alias(f"{name}_{phase}")
-            for name in amounts
-            for phase in ("before", "during")
-        ]
-    )
+    start, end = F.col("starts_at"), F.col("ends_at")
+    bounds = {
+        "before": (F.timestamp_add("MICROSECOND", -length, start), start),
+        "during": (start, end),
+    }
+    phases = [
+        F.struct(F.lit(phase).alias("phase"), first.alias("starts_at"), last.alias("ends_at"))
+        for phase, (first, last) in bounds.items()
+    ]
+    return periods.select("campaign_id", "sku", F.inline(F.array(*phases)))
 
 
 def campaign_uplift(
@@ -69,23 +50,30 @@ def campaign_uplift(
     A line counts for every campaign whose period holds its order time.
     """
     warehouse = Warehouse(spark, data_dir)
-    periods = finished_periods(warehouse, as_of).drop("promo_price_minor")
+    periods = _finished_periods(warehouse, as_of)
+    cells = tile(_phases(periods), "starts_at", "ends_at").drop("starts_at", "ends_at")
     sales = warehouse.latest_snapshot(as_of).where(is_retail_sale())
-    lines = distinct_lines(sales, "sku", "order_create_date", "net_item", "nmv", "exchange_rate")
-    amounts = {"items": F.col("net_item"), "nmv": converted("nmv")}
-    sums = before_and_during(periods, lines, ["campaign_id"], amounts)
-    types = {"items_before": ITEMS, "items_during": ITEMS, "nmv_before": MONEY, "nmv_during": MONEY}
+    sums = PeriodIndex(cells, "sku").totals(
+        distinct_lines(sales, "sku", "order_create_date", "net_item", "nmv", "exchange_rate"),
+        "order_create_date",
+        ["campaign_id", "phase"],
+        {"items": F.col("net_item"), "nmv": converted("nmv")},
+    )
+    figures = [
+        total(F.when(F.col("phase") == phase, F.col(name)), data_type).alias(f"{name}_{phase}")
+        for name, data_type in {"items": ITEMS, "nmv": MONEY}.items()
+        for phase in ("before", "during")
+    ]
     return (
-        periods.groupBy("campaign_id")
-        .agg(F.count("*").alias("sku_count"))
-        .join(sums, "campaign_id", "left")
-        .withColumns({name: or_zero(name).cast(data_type) for name, data_type in types.items()})
+        sums.unionByName(periods.select("campaign_id", "sku"), allowMissingColumns=True)
+        .groupBy("campaign_id")
+        .agg(F.count("sku").alias("sku_count"), *figures)
         .withColumn("item_lift", ratio("items_during", "items_before"))
         .withColumn("nmv_lift", ratio("nmv_during", "nmv_before"))
     )
 
 
-def lowest_stock(warehouse: Warehouse) -> DataFrame:
+def _lowest_stock(warehouse: Warehouse) -> DataFrame:
     """Each sku's stock, taking the most cautious figure where the dimension has several."""
     stock = F.min("stock_available").alias("stock_available")
     return warehouse.table("sku_dim").groupBy("sku").agg(stock)
@@ -123,7 +111,7 @@ def campaign_stock_cover(
         .otherwise("ok")
     )
     return (
-        running.join(lowest_stock(warehouse), "sku", "left")
+        running.join(_lowest_stock(warehouse), "sku", "left")
         .join(sold, "sku", "left")
         .withColumn("items_sold", or_zero(items).cast(ITEMS))
         .withColumn("cover_days", F.when(items > 0, ratio(stock_days, items)))

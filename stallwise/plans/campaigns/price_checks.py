@@ -11,7 +11,7 @@ from stallwise.functions.measures import CENTS, from_minor_units
 from stallwise.operators.dedupe import first_rows
 from stallwise.operators.joins import spread_join
 from stallwise.operators.periods import CELL, PeriodIndex, tile
-from stallwise.plans.conditions import is_approved, is_retail
+from stallwise.plans.conditions import has_period, is_approved, is_retail
 from stallwise.settings import DEFAULT_AS_OF
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
@@ -19,9 +19,9 @@ from stallwise.sources.warehouse import Warehouse
 _OFFER = ("promo_price_minor", "campaign_id", "starts_at", "ends_at")
 
 
-def _offers(warehouse: Warehouse) -> DataFrame:
+def approved_offers(warehouse: Warehouse) -> DataFrame:
     """The distinct approved prices with their periods, under any master campaign."""
-    entries = warehouse.table("campaign_sku_dim").where(is_approved())
+    entries = warehouse.table("campaign_sku_dim").where(is_approved() & has_period())
     return entries.select("sku", *_OFFER).dropna().distinct()
 
 
@@ -34,7 +34,7 @@ def campaign_price_breaches(
     """
     warehouse = Warehouse(spark, data_dir)
     cheapest_first = ["promo_price_minor", "campaign_id"]
-    cells = tile(_offers(warehouse), "starts_at", "ends_at").select("sku", *CELL, *cheapest_first)
+    cells = tile(approved_offers(warehouse), "starts_at", "ends_at").drop("starts_at", "ends_at")
     index = PeriodIndex(first_rows(cells, ["sku", *CELL], cheapest_first), "sku")
 
     lines = (
@@ -65,7 +65,7 @@ def campaign_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     other prices in force at that moment, and only then to the offers that have those prices. So
     the work grows with the conflicts that exist, not with the square of a sku's offers.
     """
-    offers = _offers(Warehouse(spark, data_dir))
+    offers = approved_offers(Warehouse(spark, data_dir))
     index = PeriodIndex(tile(offers, "starts_at", "ends_at"), "sku")
     price_keys = [*index.cell_keys, "promo_price_minor"]
     running = index.cells.rows.select(*price_keys, F.struct(*_OFFER).alias("running"))

@@ -30,5 +30,10 @@ def is_approved() -> Column:
     return F.col("sku_status") == APPROVED
 
 
+def has_period() -> Column:
+    """Whether a campaign entry starts before it ends."""
+    return F.col("starts_at") < F.col("ends_at")
+
+
 def is_approved_for(master_campaign_id: int) -> Column:
     return is_approved() & (F.col("master_campaign_id") == master_campaign_id)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,11 @@ from stallwise.functions.days import stamp
 from stallwise.plans.alerts import report as alerts
 from stallwise.plans.deals import report as deals
 from stallwise.plans.targets import report as targets
+from stallwise.session import concurrently
 from stallwise.settings import DEFAULT_AS_OF, AlertRule, DealRule, TargetRule
 from stallwise.sinks.reports import MAIN_SHEET, ReportFolder
 from stallwise.sinks.tables import replace_table
+from stallwise.sources.files import Location
 from stallwise.sources.literals import literal_table
 from stallwise.sources.scratch import output_folder
 from stallwise.sources.warehouse import Warehouse
@@ -24,6 +28,32 @@ log = logging.getLogger(__name__)
 
 SOURCES = ("trade_hourly", "trade_daily", "sku_traffic_daily", "sku_dim", "campaign_sku_dim")
 
+SHEETS = {
+    alerts.REPORT_NAME: [MAIN_SHEET],
+    targets.REPORT_NAME: targets.SHEETS,
+    deals.REPORT_NAME: [MAIN_SHEET],
+}
+
+
+def _manifest(output: Location, day: date) -> DataFrame:
+    """The number of rows in each stored sheet of the day."""
+    # Every sheet starts with a zero, so that an empty one is listed too.
+    zeros = [
+        {"report_name": name, "sheet": sheet, "run_date": stamp(day), "row_count": 0}
+        for name, sheets in SHEETS.items()
+        for sheet in sheets
+    ]
+    counts = literal_table(
+        output.spark, zeros, "report_name string, sheet string, run_date string, row_count bigint"
+    )
+    for name, sheets in SHEETS.items():
+        stored = ReportFolder(output, name).read([day], sheets, StructType())
+        ones = stored.withColumns({"report_name": F.lit(name), "row_count": F.lit(1)})
+        counts = counts.unionByName(ones)
+    return counts.groupBy("report_name", "sheet", "run_date").agg(
+        F.sum("row_count").alias("row_count")
+    )
+
 
 def daily_report_run(
     spark: SparkSession,
@@ -38,39 +68,25 @@ def daily_report_run(
 ) -> DataFrame:
     """Publish the alert, the target file and the deal ranking, and return the run's manifest.
 
-    The sources are checked before anything is written. Reports that are already published for
-    the day are skipped unless ``redo`` is set. The manifest is written last and has one row per
-    sheet, with the number of rows that the stored sheet holds.
+    The sources are checked before anything is written. The reports then run side by side, and
+    one that fails doesn't hold up the others. Those already published for the day are skipped
+    unless ``redo`` is set. The manifest is written last and has one row per sheet, with the
+    number of rows that the stored sheet holds.
     """
     Warehouse(spark, data_dir).check(*SOURCES)
     output = output_folder(spark, output_dir)
-    reports = [
-        (alerts.REPORT_NAME, [MAIN_SHEET], alerts.discount_alert_report, alert_rule),
-        (targets.REPORT_NAME, targets.SHEETS, targets.category_target_report, target_rule),
-        (deals.REPORT_NAME, [MAIN_SHEET], deals.deal_ranking_report, deal_rule),
-    ]
 
-    # Every sheet starts with a zero, so that an empty one is listed too.
-    zeros = [
-        {"report_name": name, "sheet": sheet, "run_date": stamp(as_of), "row_count": 0}
-        for name, sheets, _, _ in reports
-        for sheet in sheets
-    ]
-    counts = literal_table(
-        spark, zeros, "report_name string, sheet string, run_date string, row_count bigint"
-    )
-    for name, sheets, job, rule in reports:
-        folder = ReportFolder(output, name)
-        if folder.is_published(as_of) and not redo:
+    def publish(name: str, job: Callable[..., DataFrame], rule: object) -> None:
+        if ReportFolder(output, name).is_published(as_of) and not redo:
             log.info("skipping %s, which is already published for %s", name, as_of)
         else:
             job(spark, data_dir, output_dir=output.path, as_of=as_of, rule=rule)
             log.info("published %s for %s", name, as_of)
-        stored = folder.read([as_of], sheets, StructType())
-        ones = stored.withColumns({"report_name": F.lit(name), "row_count": F.lit(1)})
-        counts = counts.unionByName(ones)
 
-    manifest = counts.groupBy("report_name", "sheet", "run_date").agg(
-        F.sum("row_count").alias("row_count")
+    concurrently(
+        spark,
+        partial(publish, alerts.REPORT_NAME, alerts.discount_alert_report, alert_rule),
+        partial(publish, targets.REPORT_NAME, targets.category_target_report, target_rule),
+        partial(publish, deals.REPORT_NAME, deals.deal_ranking_report, deal_rule),
     )
-    return replace_table(manifest, output / "manifest" / stamp(as_of))
+    return replace_table(_manifest(output, as_of), output / "manifest" / stamp(as_of))

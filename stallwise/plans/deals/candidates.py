@@ -89,7 +89,7 @@ def sellable_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_offers(
     spark: SparkSession, data_dir: str, *, rule: DealRule = DealRule()
 ) -> DataFrame:
-    """The distinct campaign names and prices under which skus are approved for the current event."""
+    """The distinct campaign names and prices at which skus are approved for the current event."""
     entries = Warehouse(spark, data_dir).table("campaign_sku_dim")
     price = from_minor_units("promo_price_minor").alias("campaign_price")
     approved = entries.where(is_approved_for(rule.master_campaign_id))
@@ -126,7 +126,7 @@ def find_candidates(
     warehouse: Warehouse, as_of: date, rule: DealRule, traffic: DataFrame
 ) -> DataFrame:
     """One row per listing with enough volume and campaign offer of its sku, with clean texts."""
-    spark, data_dir = warehouse.spark, warehouse.folder.path
+    spark, data_dir = warehouse.spark, warehouse.data_dir
     sales = warehouse.latest_snapshot(as_of).where(is_recent_sale(as_of, rule))
     skus = sellable_skus(spark, data_dir).join(page_views_per_sku(traffic), "sku")
     listings = sales_per_listing(sales).join(skus, "sku").withColumns(as_reported())

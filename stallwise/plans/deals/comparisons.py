@@ -14,6 +14,7 @@ from stallwise.operators.ranking import number_rows, rank_descending
 from stallwise.operators.scoring import moment_columns, standard_score, weighted_sum
 from stallwise.plans.deals.candidates import CAMPAIGN_COLUMNS, recent_traffic
 from stallwise.plans.deals.report import DealScores, best_first, comparable
+from stallwise.session import concurrently
 from stallwise.settings import DEAL_METRICS, DEFAULT_AS_OF, DealRule
 from stallwise.sinks.tables import replace_table
 from stallwise.sources.literals import collect_small, literal_rows
@@ -63,8 +64,11 @@ def deal_rank_movement(
     warehouse = Warehouse(spark, data_dir)
     yesterday = days_before(as_of, 1)
     old_traffic = recent_traffic(warehouse, yesterday, rule).where(F.col("ds") <= stamp(yesterday))
-    old = DealScores(warehouse, yesterday, rule, old_traffic).per_sku()
-    new = DealScores(warehouse, as_of, rule).per_sku()
+    old, new = concurrently(
+        spark,
+        lambda: DealScores(warehouse, yesterday, rule, old_traffic).per_sku(),
+        lambda: DealScores(warehouse, as_of, rule).per_sku(),
+    )
     both = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
 
     side_by_side = [

@@ -25,7 +25,7 @@ from stallwise.sources.warehouse import Warehouse
 
 
 def _metric_values(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per input row and metric, as its ``position`` in the metric list and its ``value``."""
+    """One row per input row and metric: its ``position`` in the metric list and its ``value``."""
     values = F.array([F.col(metric).cast("double") for metric in DEAL_METRICS])
     return rows.select(*kept, F.posexplode(values).alias("position", "value"))
 

@@ -94,4 +94,5 @@ def deal_ranking_report(
     """
     sheet = deal_ranking(spark, data_dir, as_of=as_of, rule=rule)
     report = ReportFolder(output_folder(spark, output_dir), REPORT_NAME)
-    return report.publish(as_of, {MAIN_SHEET: sheet})[MAIN_SHEET]
+    with report.publishing([as_of]):
+        return report.write_sheet(as_of, MAIN_SHEET, sheet)

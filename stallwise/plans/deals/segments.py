@@ -41,7 +41,8 @@ def sku_segments(
     with_logs = skus.withColumns(logs)
     standardized = with_logs.withColumns(standard_scores(with_logs, list(logs)))
     points = VectorAssembler(inputCols=list(logs), outputCol="features").transform(standardized)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
 
     revenues = [center[FEATURES.index("nmv")] for center in model.clusterCenters()]
     by_revenue = sorted(range(len(revenues)), key=lambda cluster: -revenues[cluster])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.measures import ratio, whole_quotient
-from stallwise.functions.text import clean_text, name_or_none
+from stallwise.functions.text import clean_text, named
 from stallwise.operators.dedupe import first_rows, top_rows
 from stallwise.operators.quotas import Quota, select_within_quotas
 from stallwise.operators.ranking import number_rows
@@ -40,7 +40,7 @@ def top_deals_per_category(
     rule: DealRule = DealRule(),
     top: int = 10,
 ) -> DataFrame:
-    """List each top category's best-scoring skus that aren't in the campaign yet, to invite them."""
+    """List each top category's best skus that aren't in the campaign yet, to invite them."""
     rows = DealScores(Warehouse(spark, data_dir), as_of, rule).scored_rows()
     has_offer = (F.col("campaign_name") != NO_CAMPAIGN) | (F.col("campaign_price") != NO_CAMPAIGN)
     outsiders = (
@@ -84,6 +84,14 @@ def campaign_deal_coverage(
     )
 
 
+def _sellers(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Each sku, spelt as in the ranking, with the first of its sellers by name."""
+    pairs = warehouse.latest_snapshot(as_of).select("sku", "seller_name").distinct()
+    cleaned = pairs.withColumn("sku", clean_text("sku"))
+    firsts = first_rows(cleaned, ["sku"], [F.asc_nulls_last("seller_name")])
+    return firsts.select("sku", *named("seller_name"))
+
+
 def deal_slot_selection(
     spark: SparkSession,
     data_dir: str,
@@ -99,15 +107,8 @@ def deal_slot_selection(
     several sellers have sold counts for the first of them by name.
     """
     warehouse = Warehouse(spark, data_dir)
-    sellers = (
-        warehouse.latest_snapshot(as_of)
-        .select("sku", "seller_name")
-        .distinct()
-        .groupBy(clean_text("sku").alias("sku"))
-        .agg(name_or_none(F.min("seller_name")).alias("seller_name"))
-    )
     accepted = select_within_quotas(
-        best_listings(DealScores(warehouse, as_of, rule)).join(sellers, "sku"),
+        best_listings(DealScores(warehouse, as_of, rule)).join(_sellers(warehouse, as_of), "sku"),
         F.struct((F.lit(0.0) - F.col("score")).alias("shortfall"), "sku"),
         Quota(PATH, per_category),
         Quota(["seller_name"], per_seller),

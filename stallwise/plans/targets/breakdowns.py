@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.days import month_name_of
 from stallwise.functions.measures import MONEY, ratio
 from stallwise.functions.text import named
-from stallwise.operators.grids import by_level, fill_with_zeros
+from stallwise.operators.grids import by_level, fill_with_zeros, with_level_totals
 from stallwise.operators.ranking import running_totals
 from stallwise.plans.targets.sales import (
     MEASURE_TYPES,
@@ -44,11 +44,10 @@ def category_rollup(
     level = F.col("cat_level")
     parent = [F.when(level > depth, F.col(name)) for depth, name in enumerate(PATH[:-1], start=1)]
     parent_gmv = F.sum("gmv").over(Window.partitionBy(level, *parent))
-    return tree.withColumns(
-        {
-            "gmv_parent_share": F.when(level > 0, ratio("gmv", parent_gmv)),
-            "gmv_total_share": ratio("gmv", F.sum("gmv").over(Window.partitionBy(level))),
-        }
+    return with_level_totals(tree, "cat_level", "gmv").select(
+        *tree.columns,
+        F.when(level > 0, ratio("gmv", parent_gmv)).alias("gmv_parent_share"),
+        ratio("gmv", "level_total.gmv").alias("gmv_total_share"),
     )
 
 

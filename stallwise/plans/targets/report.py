@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stallwise.functions.days import month_name, month_name_of
-from stallwise.functions.measures import add_up, ratio, total
+from stallwise.functions.measures import ratio, total
 from stallwise.functions.text import clean_name, percent_text, thousands_text
-from stallwise.operators.grids import by_level
+from stallwise.operators.grids import by_level, with_level_totals
 from stallwise.plans.targets.sales import (
     MEASURE_TYPES,
     PATH,
@@ -28,7 +28,7 @@ from stallwise.plans.targets.sales import (
 from stallwise.settings import DEFAULT_AS_OF, TargetRule
 from stallwise.sinks.csv_files import read_csv, write_csv
 from stallwise.sinks.reports import ReportFolder
-from stallwise.sources.scratch import output_folder, stage
+from stallwise.sources.scratch import output_folder
 from stallwise.sources.warehouse import Warehouse
 
 REPORT_NAME = "targets"
@@ -70,34 +70,43 @@ def target_base(
     )
 
 
-def category_sheets(base: DataFrame, months: Sequence[date], levels: Sequence[int]) -> DataFrame:
-    """The rows of the sheets for the given category levels, from :func:`target_base` rows."""
-    names = sorted(month_name(month).lower() for month in months)
-    cells = {measure: [f"{measure}_{name}" for name in names] for measure in _MEASURES}
-    wide = (
+def _month_columns(base: DataFrame, months: Sequence[str], levels: Sequence[int]) -> DataFrame:
+    """A row per category of each level, with a column like ``gmv_nov`` per measure and month."""
+    cells = {f"{month}_{name}": f"{name}_{month}" for name in _MEASURES for month in months}
+    return (
         by_level(base.withColumn("month", F.lower("month_name")), PATH, levels, "level")
-        .pivot("month", names)
-        .agg(*[F.sum(measure).alias(measure) for measure in _MEASURES])
+        .pivot("month", months)
+        .agg(*[F.sum(name).alias(name) for name in _MEASURES])
+        .select(F.element_at(F.lit(list(SHEETS)), F.col("level")), *PATH, *cells)
+        .toDF("sheet", *PATH, *cells.values())
         .fillna(0)
-        .select(
-            F.element_at(F.lit(list(SHEETS)), F.col("level")).alias("sheet"),
-            *PATH,
-            *[F.col(f"{name}_{m}").alias(f"{m}_{name}") for m in _MEASURES for name in names],
-        )
     )
 
-    namesakes = Window.partitionBy("sheet", F.coalesce(*reversed(PATH)))
-    totals = {m: F.sum(add_up(map(F.col, cells[m]))).over(namesakes) for m in _MEASURES}
-    sheet = Window.partitionBy("sheet")
+
+def _namesakes(level: str) -> WindowSpec:
+    """The rows of a level that share their deepest name."""
+    return Window.partitionBy(level, F.coalesce(*reversed(PATH)))
+
+
+def category_sheets(base: DataFrame, months: Sequence[date], levels: Sequence[int]) -> DataFrame:
+    """The rows of the sheets for the given category levels, from :func:`target_base` rows."""
+    names = sorted(month_name(month).lower() for month in months)
+    namesakes = _namesakes("sheet")
+    totals = {
+        measure: F.sum(F.expr(" + ".join(f"{measure}_{name}" for name in names))).over(namesakes)
+        for measure in _MEASURES
+    }
     ratios = {
-        "gmv_catmix": ratio("gmv", F.sum("gmv").over(sheet)),
-        "nmv_catmix": ratio("nmv", F.sum("nmv").over(sheet)),
+        "gmv_catmix": ratio("gmv", "level_total.gmv"),
+        "nmv_catmix": ratio("nmv", "level_total.nmv"),
         "g2n": ratio("nmv", "gmv"),
-        "nis_catmix": ratio("net_items", F.sum("net_items").over(sheet)),
+        "nis_catmix": ratio("net_items", "level_total.net_items"),
         "aiv": ratio("nmv", "net_items"),
         "aov": ratio("nmv", "orders"),
     }
-    return wide.withColumns(totals).withColumns(ratios)
+    rows = _month_columns(base, names, levels).withColumns(totals)
+    rows = with_level_totals(rows, "sheet", "gmv", "nmv", "net_items")
+    return rows.withColumns(ratios).drop("level_total")
 
 
 def formatted(sheets: DataFrame) -> DataFrame:
@@ -118,8 +127,10 @@ def _sheets(
     return category_sheets(base, target_window(as_of, rule).months(), levels)
 
 
-def _one_sheet(sheets: DataFrame, level: int) -> DataFrame:
-    rows = sheets.where(F.col("sheet") == SHEETS[level - 1])
+def _one_sheet(
+    spark: SparkSession, data_dir: str, as_of: date, rule: TargetRule, level: int
+) -> DataFrame:
+    rows = _sheets(spark, data_dir, as_of, rule, level)
     return rows.drop("sheet", *PATH[level:]).orderBy(*PATH[:level])
 
 
@@ -136,10 +147,10 @@ def category_target_report(
     The written sheets are formatted and ordered by category. The rows that are returned hold the
     same figures as numbers.
     """
-    sheets = stage(_sheets(spark, data_dir, as_of, rule, 1, 2, 3))
-    texts = formatted(sheets)
+    sheets = _sheets(spark, data_dir, as_of, rule, 1, 2, 3)
     report = ReportFolder(output_folder(spark, output_dir), REPORT_NAME)
-    report.publish(as_of, {name: _one_sheet(texts, level) for level, name in enumerate(SHEETS, 1)})
+    with report.publishing([as_of]):
+        report.write_sheets(as_of, SHEETS, formatted(sheets.orderBy("sheet", *PATH)))
     return sheets
 
 
@@ -151,7 +162,7 @@ def target_level1(
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """The target file's sheet of top-level categories, as numbers and without publishing it."""
-    return _one_sheet(_sheets(spark, data_dir, as_of, rule, 1), 1)
+    return _one_sheet(spark, data_dir, as_of, rule, 1)
 
 
 def target_level2(
@@ -162,7 +173,7 @@ def target_level2(
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """The target file's sheet of second-level categories, as numbers and without publishing it."""
-    return _one_sheet(_sheets(spark, data_dir, as_of, rule, 2), 2)
+    return _one_sheet(spark, data_dir, as_of, rule, 2)
 
 
 def target_level3(
@@ -173,7 +184,7 @@ def target_level3(
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """The target file's sheet of full category paths, as numbers and without publishing it."""
-    return _one_sheet(_sheets(spark, data_dir, as_of, rule, 3), 3)
+    return _one_sheet(spark, data_dir, as_of, rule, 3)
 
 
 def category_sheet_formatted(
@@ -217,17 +228,16 @@ def category_leaf_totals(
     """
     base = target_base(spark, data_dir, as_of=as_of, rule=rule)
     own = by_level(base, PATH, [2, 3], "cat_level").agg(total("gmv").alias("own_gmv"))
-    namesakes = Window.partitionBy("cat_level", F.coalesce(*reversed(PATH)))
-    level = Window.partitionBy("cat_level")
-    return own.select(
+    namesakes = _namesakes("cat_level")
+    leaves = own.select(
         "cat_level",
         *PATH,
         F.count("*").over(namesakes).alias("path_count"),
         "own_gmv",
         F.sum("own_gmv").over(namesakes).alias("leaf_gmv"),
-    ).withColumns(
-        {
-            "own_share": ratio("own_gmv", F.sum("own_gmv").over(level)),
-            "sheet_share": ratio("leaf_gmv", F.sum("leaf_gmv").over(level)),
-        }
+    )
+    return with_level_totals(leaves, "cat_level", "own_gmv", "leaf_gmv").select(
+        *leaves.columns,
+        ratio("own_gmv", "level_total.own_gmv").alias("own_share"),
+        ratio("leaf_gmv", "level_total.leaf_gmv").alias("sheet_share"),
     )

@@ -43,7 +43,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def parse_export_lines(raw_lines: DataFrame) -> DataFrame:
-    """Each line after its file's header as typed fields, or as raw text with a ``reject_reason``."""
+    """Each line below a file's header as typed fields, or as raw text with a ``reject_reason``."""
     fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(_FIELD))
     is_whole_line = F.array_join("fields", ",") == F.col("raw_line")
     texts = (

@@ -16,7 +16,7 @@ from stallwise.operators.dedupe import first_rows
 from stallwise.operators.joins import lookup
 from stallwise.plans.conditions import is_sellable
 from stallwise.settings import DEFAULT_AS_OF
-from stallwise.sinks.tables import UpsertTable
+from stallwise.sinks.upserts import UpsertTable
 from stallwise.sources.scratch import output_folder, stage
 from stallwise.sources.warehouse import Warehouse
 
@@ -116,7 +116,7 @@ def missing_category_prediction(
         hasher = HashingTF(
             inputCol="words", outputCol="features", numFeatures=MODEL_NUMBERS // len(labels)
         )
-        model = Pipeline(stages=[hasher, NaiveBayes(smoothing=0.02)]).fit(indexer.transform(examples))
-        predicted = model.transform(others)
+        classifier = Pipeline(stages=[hasher, NaiveBayes(smoothing=0.02)])
+        predicted = classifier.fit(indexer.transform(examples)).transform(others)
     label = F.get(F.lit(labels).cast("array<string>"), F.col("prediction").cast("int"))
     return predicted.select("sku", "known_cat1", label.alias("predicted_cat1"))

@@ -12,7 +12,6 @@ from stallwise.functions.days import DayRange, day_of, moment, stamp, stamp_of
 from stallwise.functions.measures import MONEY, add_up, or_zero, ratio, total
 from stallwise.functions.text import names_where
 from stallwise.operators.dedupe import latest_lines, lines_by_id
-from stallwise.operators.joins import lookup
 from stallwise.plans.conditions import is_fulfilled, is_sellable
 from stallwise.plans.upkeep.snapshots import differs, nmv_change, side_by_side
 from stallwise.settings import DEFAULT_AS_OF
@@ -25,13 +24,16 @@ from stallwise.sources.warehouse import Warehouse
 # A snapshot shows the order lines as they stood at this hour of the next morning.
 SNAPSHOT_HOUR = 6
 
+# The rule that every row of a line beyond its first breaks.
+REPEATED_LINE = "repeated_line"
+
 
 def _stacked(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
 def _breaches() -> dict[str, Column]:
-    """For each rule, whether a line with its number of ``copies`` breaks it. Null means no."""
+    """For each rule that looks at a single row, whether the row breaks it. Null means no."""
 
     def is_not(condition: Column) -> Column:
         return ~condition.eqNullSafe(True)
@@ -39,7 +41,6 @@ def _breaches() -> dict[str, Column]:
     fulfilled_at = F.col("fulfillment_create_date")
     explained_price = F.col("unit_price") - add_up(map(or_zero, DISCOUNTS))
     return {
-        "repeated_line": F.col("copies") > 1,
         "missing_category": F.isnull("cat1") | F.isnull("cat2") | F.isnull("cat3"),
         "bad_rate": is_not(F.col("exchange_rate") > 0),
         "bad_unit_price": is_not(F.col("unit_price") > 0),
@@ -55,29 +56,28 @@ def trade_quality_checks(
 ) -> DataFrame:
     """Count per snapshot the rows that break each of eight rules, and quarantine those rows.
 
-    ``trade_quarantine`` holds each offending line once, with its number of ``copies`` and its
-    ``broken_rules``. Of a repeated line, only the rows beyond the first count as repeated.
+    ``trade_quarantine`` gets every row with a bad value as it is, with its ``broken_rules``. The
+    surplus copies of a line equal the one that stays, so they are recorded once, by ds and
+    line_id, with their ``row_count``. That way no whole row has to be shuffled.
     """
     snapshots = Warehouse(spark, data_dir).table("trade_daily")
-    line_key = ["ds", "line_id"]
-    repeated = snapshots.groupBy(line_key).agg(F.count("*").alias("copies")).where("copies > 1")
     breaches = _breaches()
-    offenders = (
-        lookup(snapshots, repeated, line_key, "left")
-        .select(*snapshots.columns, F.coalesce("copies", F.lit(1)).alias("copies"))
-        .where(F.greatest(*breaches.values()))
-        .distinct()
-        .withColumn("broken_rules", F.split(names_where(breaches), ","))
+    bad_values = snapshots.where(F.greatest(*breaches.values())).withColumns(
+        {"broken_rules": F.split(names_where(breaches), ","), "row_count": F.lit(1)}
     )
-    quarantine = replace_table(offenders, output_folder(spark, output_dir) / "trade_quarantine")
-
-    spared_rows = (F.col("rule_name") == "repeated_line").cast("int")
-    failed = quarantine.withColumn("rule_name", F.explode("broken_rules")).select(
-        "ds", "rule_name", (F.col("copies") - spared_rows).alias("failed_rows")
+    copies = (
+        snapshots.groupBy("ds", "line_id")
+        .agg(F.lit([REPEATED_LINE]).alias("broken_rules"), (F.count("*") - 1).alias("row_count"))
+        .where(F.col("row_count") > 0)
+    )
+    folder = output_folder(spark, output_dir) / "trade_quarantine"
+    failed = replace_table(_stacked(bad_values, copies), folder).select(
+        "ds", F.explode("broken_rules").alias("rule_name"), F.col("row_count").alias("failed_rows")
     )
     sizes = snapshots.groupBy("ds").agg(F.count("*").alias("checked_rows"))
+    each_rule = F.explode(F.lit([REPEATED_LINE, *breaches]))
     return (
-        _stacked(sizes.withColumn("rule_name", F.explode(F.lit(list(breaches)))), failed)
+        _stacked(sizes.withColumn("rule_name", each_rule), failed)
         .groupBy("ds", "rule_name")
         .agg(*[total(name).alias(name) for name in ("checked_rows", "failed_rows")])
         .withColumn("failed_share", ratio("failed_rows", "checked_rows"))

@@ -34,7 +34,7 @@ def side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def differs(column: str) -> Column:
-    return ~F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}"))
+    return F.expr(f"old.{column} IS DISTINCT FROM new.{column}")
 
 
 def nmv_change() -> Column:
@@ -44,8 +44,7 @@ def nmv_change() -> Column:
 
 
 def _newest(column: str) -> Column:
-    value = F.when(F.col("in_new"), F.col(f"new.{column}")).otherwise(F.col(f"old.{column}"))
-    return value.alias(column)
+    return F.expr(f"if(in_new, new.{column}, old.{column}) AS {column}")
 
 
 def trade_snapshot_publish(
@@ -114,6 +113,25 @@ def trade_snapshot_merge(
     )
 
 
+def _differing_lines(snapshots: DataFrame, is_new: Column) -> DataFrame:
+    """The lines that differ between two snapshots, in the form of :func:`side_by_side`.
+
+    One aggregate on whole rows removes copies and unchanged lines alike, without sorting or
+    joining the snapshots. Only the few rows that are left get paired by line_id.
+    """
+    one_sided = (
+        snapshots.groupBy(*ORDER_LINE_COLUMNS)
+        .agg(F.bool_or(~is_new).alias("in_old"), F.bool_or(is_new).alias("in_new"))
+        .where(F.col("in_old") != F.col("in_new"))
+        .select("line_id", "in_old", "in_new", F.struct(*_VALUE_COLUMNS).alias("line"))
+    )
+    sides = []
+    for side in ("old", "new"):
+        version = F.any_value(F.when(F.col(f"in_{side}"), F.col("line")), ignoreNulls=True)
+        sides += [version.alias(side), F.bool_or(f"in_{side}").alias(f"in_{side}")]
+    return one_sided.groupBy("line_id").agg(*sides)
+
+
 def trade_snapshot_changes(
     spark: SparkSession,
     data_dir: str,
@@ -125,23 +143,18 @@ def trade_snapshot_changes(
 
     The feed is stored under the newer snapshot's ds. Updates name the columns that differ.
     """
-    warehouse = Warehouse(spark, data_dir)
     old_day, new_day = days_before(as_of, 2), days_before(as_of, 1)
-    old, new = (lines_by_id(warehouse.snapshots(day)) for day in (old_day, new_day))
+    snapshots = Warehouse(spark, data_dir).snapshots(old_day, new_day)
     differences = {name: differs(name) for name in sorted(_VALUE_COLUMNS)}
     in_both = F.col("in_old") & F.col("in_new")
     kind = F.when(in_both, "update").when(F.col("in_new"), "insert").otherwise("delete")
-    changes = (
-        side_by_side(old, new)
-        .where(~in_both | F.greatest(*differences.values()))
-        .select(
-            "line_id",
-            kind.alias("change_kind"),
-            _newest("order_id"),
-            _newest("sku"),
-            F.when(in_both, names_where(differences)).alias("changed_columns"),
-            nmv_change().alias("nmv_delta"),
-        )
+    changes = _differing_lines(snapshots, F.col("ds") == stamp(new_day)).select(
+        "line_id",
+        kind.alias("change_kind"),
+        _newest("order_id"),
+        _newest("sku"),
+        F.when(in_both, names_where(differences)).alias("changed_columns"),
+        nmv_change().alias("nmv_delta"),
     )
     feed = output_folder(spark, output_dir) / "trade_changes"
     return replace_table(changes, feed / f"ds={stamp(new_day)}")

@@ -1,9 +1,12 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and steps that share it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,11 +18,14 @@ STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# These only make the jobs faster. No result depends on them.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes only a few partitions needn't sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,3 +37,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that one's small stages don't leave the cluster idle.
+
+    All steps run to their end, and the first one's failure is raised after that. They inherit
+    the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        outcomes = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [outcome.result() for outcome in outcomes]

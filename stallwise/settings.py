@@ -35,6 +35,12 @@ NO_DEAL_CATEGORIES = ("Groceries", "Digital Goods", "Stationery & Craft", "Motor
 APPROVED = 2
 
 
+def _check_names(setting: str, names: Sequence[str]) -> None:
+    """A single text would pass for a list of its characters."""
+    if isinstance(names, str):
+        raise ValueError(f"{setting} must be a list of names, not {names!r}")
+
+
 @dataclass(frozen=True)
 class AlertRule:
     """Which order lines count as sold at a suspiciously deep discount."""
@@ -44,6 +50,7 @@ class AlertRule:
     referral_prefix: str = "REF"
 
     def __post_init__(self) -> None:
+        _check_names("excluded_categories", self.excluded_categories)
         object.__setattr__(self, "threshold", Decimal(str(self.threshold)))
         if self.threshold <= 0:
             raise ValueError(f"threshold must be positive, not {self.threshold}")
@@ -73,6 +80,7 @@ class DealRule:
     weights: Mapping[str, float] = field(default_factory=lambda: dict(DEAL_WEIGHTS))
 
     def __post_init__(self) -> None:
+        _check_names("dropped_categories", self.dropped_categories)
         missing = [metric for metric in DEAL_METRICS if self.weights.get(metric) is None]
         if missing:
             raise ValueError(f"weights are missing for: {', '.join(missing)}")

@@ -7,7 +7,7 @@ stopped run left half written is never taken for a finished one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwise.functions.days import stamp
-from stallwise.sinks.tables import no_rows, replace_partitions, replace_table
+from stallwise.sinks.tables import replace_partitions, replace_table
 from stallwise.sources.files import Location
-from stallwise.sources.scratch import stage
 
 # The name of the sheet in a report that has only one.
 MAIN_SHEET = "Output"
@@ -27,6 +26,19 @@ _WRITING = "writing"
 _PUBLISHED = "published"
 
 
+@contextmanager
+def _emptying_unwritten(sheets: Sequence[Location], rows: DataFrame) -> Iterator[None]:
+    """Store an empty sheet wherever the block's partitioned write of ``rows`` had none for it.
+
+    Every write gives its files new names, so a folder with the same names wasn't written.
+    """
+    old_files = [set(sheet.names()) for sheet in sheets]
+    yield
+    for sheet, names in zip(sheets, old_files):
+        if set(sheet.names()) == names:
+            replace_table(rows.drop("run_date", "sheet").limit(0), sheet)
+
+
 class ReportFolder:
     """All days of one report."""
 
@@ -57,26 +69,18 @@ class ReportFolder:
         """Replace one sheet and return it as stored."""
         return replace_table(rows, self.sheet_folder(day, sheet))
 
-    def publish(self, day: date, sheets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace one day's sheets, leaving all other days as they are; return them as stored."""
-        with self.publishing([day]):
-            return {sheet: self.write_sheet(day, sheet, rows) for sheet, rows in sheets.items()}
-
-    def publish_days(self, days: Sequence[date], sheet: str, rows: DataFrame) -> None:
-        """Publish one sheet for each of ``days`` in a single write.
-
-        ``rows`` names each row's day in ``run_date``. A day without rows gets an empty sheet.
-        """
-        rows = stage(rows.where(F.col("run_date").isin([stamp(day) for day in days])))
-        filled_days = {row.run_date for row in rows.select("run_date").distinct().collect()}
-        empty = no_rows(rows.sparkSession, rows.drop("run_date").schema)
-        with self.publishing(days):
-            # Rebalancing gives few files per day and still splits a large day over many tasks.
-            by_day = rows.hint("rebalance", "run_date").withColumn("sheet", F.lit(sheet))
-            replace_partitions(by_day, self.folder, "run_date", "sheet")
-            for day in days:
-                if stamp(day) not in filled_days:
-                    self.write_sheet(day, sheet, empty)
+    def write_sheets(self, day: date, sheets: Sequence[str], rows: DataFrame) -> None:
+        """Replace several sheets of a day in one write. ``rows`` names each row's ``sheet``."""
+        with _emptying_unwritten([self.sheet_folder(day, sheet) for sheet in sheets], rows):
+            replace_partitions(rows, self.day_folder(day), "sheet")
+
+    def write_days(self, days: Sequence[date], sheet: str, rows: DataFrame) -> None:
+        """Replace a sheet of several days in one write. ``rows`` names each row's ``run_date``."""
+        rows = rows.where(F.col("run_date").isin([stamp(day) for day in days]))
+        # Rebalancing gives few files per day and still splits a large day over many tasks.
+        rows = rows.hint("rebalance", "run_date").withColumn("sheet", F.lit(sheet))
+        with _emptying_unwritten([self.sheet_folder(day, sheet) for day in days], rows):
+            replace_partitions(rows, self.folder, "run_date", "sheet")
 
     def read(self, days: Iterable[date], sheets: Sequence[str], schema: StructType) -> DataFrame:
         """The columns in ``schema`` of the given sheets, with ``run_date`` and ``sheet``."""

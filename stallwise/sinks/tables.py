@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallwise.functions.measures import total
 from stallwise.sources.files import Location
 
-Merge = Callable[[DataFrame], DataFrame]
-
-_WHOLE_TABLE = "whole table"
-_CHANGES = "changes"
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -39,82 +31,3 @@ def replace_partitions(rows: DataFrame, folder: Location, *columns: str) -> None
     """Replace the partitions that ``rows`` fall into, and no others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).parquet(folder.path)
-
-
-def sums_by(*keys: str) -> Merge:
-    """A merge that adds up all other columns per key."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = [total(name).alias(name) for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*sums)
-
-    return merge
-
-
-class UpsertTable:
-    """A table that takes numbered batches of changes, each exactly once.
-
-    ``merge`` reduces any rows of ``schema`` to the table's rows, for example to the newest one or
-    the sum per key. Its result must not depend on how the rows were split into batches.
-
-    Parquet can't change a row, and rewriting the table for every batch would cost far more than
-    the batch. So batch ``n`` goes to the folder ``batch=n`` and :meth:`read` merges the folders.
-    When ``max_folders`` have piled up, the next one takes the whole table, and the folders before
-    it are no longer read. There must be only one writer at a time.
-    """
-
-    def __init__(
-        self, folder: Location, schema: StructType, merge: Merge, max_folders: int = 24
-    ) -> None:
-        self.folder = folder
-        self.schema = schema
-        self.merge = merge
-        self.max_folders = max_folders
-
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Apply ``changes`` as batch number ``batch``, by default the next one.
-
-        A batch that is applied again takes the place of its first attempt.
-        """
-        newest = max(self._batch_numbers(), default=-1)
-        if batch is None:
-            batch = newest + 1
-        if batch < newest:
-            raise ValueError(f"{self.folder.path} is at batch {newest} and can't take {batch}")
-        earlier = self._current_folders(before=batch)
-        is_whole = not earlier or len(earlier) >= self.max_folders
-        if is_whole and earlier:
-            changes = self._scan(earlier).unionByName(changes)
-        folder = self._batch_folder(batch)
-        self.merge(changes).to(self.schema.toNullable()).write.parquet(folder.path, "overwrite")
-        (folder / "_CONTENT").write_note(_WHOLE_TABLE if is_whole else _CHANGES)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, or those that it had before the given batch."""
-        folders = self._current_folders(before)
-        if not folders:
-            return no_rows(self.folder.spark, self.schema)
-        return self._scan(folders) if len(folders) == 1 else self.merge(self._scan(folders))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*folders)
-
-    def _batch_folder(self, batch: int) -> Location:
-        return self.folder / f"batch={batch}"
-
-    def _batch_numbers(self) -> list[int]:
-        names = [name for name in self.folder.names() if name.startswith("batch=")]
-        return [int(name.removeprefix("batch=")) for name in names]
-
-    def _current_folders(self, before: int | None) -> list[str]:
-        """The completed folders back to the newest that holds the whole table."""
-        folders = []
-        for batch in sorted(self._batch_numbers(), reverse=True):
-            if before is not None and batch >= before:
-                continue
-            content = (self._batch_folder(batch) / "_CONTENT").read_note()
-            if content in (_WHOLE_TABLE, _CHANGES):
-                folders.append(self._batch_folder(batch).path)
-            if content == _WHOLE_TABLE:
-                break
-        return folders

@@ -20,7 +20,7 @@ class Location:
     def resolve(self):
         """The Hadoop file system that holds this location, and the path within it."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         file_system, path = self.resolve()

@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
-    """Where a job publishes. Without ``output_dir``, its output lasts until the application ends."""
+    """Where a job publishes. Without ``output_dir``, that lasts until the application ends."""
     if output_dir:
         return Location(spark, output_dir)
     folder = shared_folder(spark) / f"stallwise-output-{uuid.uuid4().hex}"

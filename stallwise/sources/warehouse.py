@@ -1,6 +1,8 @@
-"""Reads the source tables from a folder that holds each as ``<name>.parquet``.
+"""Reads the source tables, each with its declared schema.
 
-A table may be one file or a folder of files, and a folder may be partitioned by ``ds``.
+``data_dir`` is a folder that holds each table as ``<name>.parquet``, which may be one file or a
+folder of files, partitioned by ``ds`` or not. It may also be ``catalog:<database>``, for tables
+that the session's catalog knows, in whatever format they have there.
 """
 
 from __future__ import annotations
@@ -14,22 +16,24 @@ from stallwise.functions.days import days_before, stamp
 from stallwise.sources.files import Location
 from stallwise.sources.schemas import SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 
 class SourceError(ValueError):
     """A source table is absent or doesn't have its declared columns."""
 
 
 class Warehouse:
-    """The source tables under ``data_dir``, each read with its declared schema."""
+    """The source tables that ``data_dir`` names."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
-        self.folder = Location(spark, data_dir)
-
-    def _location(self, name: str) -> Location:
-        return self.folder / f"{name}.parquet"
+        self.data_dir = str(data_dir)
+        self._is_catalog = self.data_dir.startswith(CATALOG_PREFIX)
 
     def table(self, name: str) -> DataFrame:
+        if self._is_catalog:
+            return self.spark.table(self._identifier(name)).to(SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
 
     def snapshots(self, *days: date) -> DataFrame:
@@ -42,16 +46,15 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up every file that is added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # Loads can be delivered at any later time, so no file is too old to be read.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Loads can be delivered at any later time, so no file is too old to be read.
-        reader = reader.option("maxFileAge", "36500d")
-        location = self._location(name)
-        if location.is_file():
-            # The file source takes a folder or a pattern, so a single file is named by a pattern.
-            location = self.folder / f"{{{name}.parquet}}"
-        return reader.parquet(location.path)
+        if self._is_catalog:
+            return reader.table(self._identifier(name)).to(SCHEMAS[name])
+        # The file source takes a folder or a pattern, so a single file is named by a pattern.
+        location = self._location(f"{{{name}}}" if self._location(name).is_file() else name)
+        return reader.schema(SCHEMAS[name]).parquet(location.path)
 
     def check(self, *names: str) -> None:
         """Raise :class:`SourceError` unless the tables have all declared columns and types.
@@ -62,15 +65,31 @@ class Warehouse:
         if problems:
             raise SourceError("; ".join(problems))
 
-    def _problems(self, name: str) -> list[str]:
-        location = self._location(name)
-        if not location.exists():
-            return [f"{name} is missing at {location.path}"]
-        stored = self.spark.read.parquet(location.path)
-        found = {field.name: field.dataType.simpleString() for field in stored.schema}
-        if found.get("ds") == "int" and "/ds=" in stored.inputFiles()[0]:
+    def _identifier(self, name: str) -> str:
+        return f"{self.data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
+
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, self.data_dir) / f"{name}.parquet"
+
+    def _exists(self, name: str) -> bool:
+        if self._is_catalog:
+            return self.spark.catalog.tableExists(self._identifier(name))
+        return self._location(name).exists()
+
+    def _stored_types(self, name: str) -> dict[str, str]:
+        if self._is_catalog:
+            return dict(self.spark.table(self._identifier(name)).dtypes)
+        stored = self.spark.read.parquet(self._location(name).path)
+        types = dict(stored.dtypes)
+        if types.get("ds") == "int" and "/ds=" in stored.inputFiles()[0]:
             # Folder names have no type, and the declared schema reads them as text.
-            found["ds"] = "string"
+            types["ds"] = "string"
+        return types
+
+    def _problems(self, name: str) -> list[str]:
+        if not self._exists(name):
+            return [f"{name} is missing from {self.data_dir}"]
+        found = self._stored_types(name)
         problems = []
         for field in SCHEMAS[name]:
             declared = field.dataType.simpleString()

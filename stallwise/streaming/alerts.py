@@ -15,8 +15,9 @@ from stallwise.plans.alerts.report import ALERT_COLUMNS
 from stallwise.plans.alerts.rule import is_alerting
 from stallwise.plans.conditions import is_retail
 from stallwise.settings import AlertRule
-from stallwise.sinks.tables import UpsertTable, read_table, replace_partitions, sums_by
-from stallwise.sources.scratch import output_folder
+from stallwise.sinks.tables import read_table, replace_partitions
+from stallwise.sinks.upserts import UpsertTable, sums_by
+from stallwise.sources.scratch import output_folder, stage
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming.runner import Pace, first_arrivals, run_streams
 
@@ -40,7 +41,9 @@ def stream_discount_alert(
     folder = output_folder(spark, output_dir) / "live_alerts"
 
     def store(rows: DataFrame, batch: int) -> None:
-        numbered = rows.withColumn("batch", F.lit(batch))
+        # With ranges, a task writes to few days and a busy day is still shared by many tasks.
+        by_day = stage(rows).repartitionByRange("order_day", "order_id", "sku")
+        numbered = by_day.withColumn("batch", F.lit(batch))
         replace_partitions(numbered, folder / "alerts", "order_day", "batch")
 
     run_streams(folder, pace, alerts=(alerts, store))

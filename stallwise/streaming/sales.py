@@ -11,10 +11,11 @@ from stallwise.functions.measures import ITEMS, MONEY, converted
 from stallwise.functions.text import named
 from stallwise.operators.dedupe import latest_lines
 from stallwise.operators.periods import PeriodIndex, tile
-from stallwise.plans.conditions import is_approved_for, is_retail
+from stallwise.plans.conditions import has_period, is_approved_for, is_retail
 from stallwise.settings import DealRule
-from stallwise.sinks.tables import UpsertTable, replace_table, sums_by
-from stallwise.sources.scratch import output_folder, stage
+from stallwise.sinks.tables import replace_table
+from stallwise.sinks.upserts import UpsertTable, sums_by
+from stallwise.sources.scratch import output_folder
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming.runner import Pace, first_arrivals, run_streams
 
@@ -28,6 +29,17 @@ _LINE_STATE = (
     "is_fulfilled",
 )
 
+_SOLD_LINE = (
+    "line_id",
+    "loaded_at",
+    "sku",
+    "order_create_date",
+    "b2b",
+    "net_item",
+    "nmv",
+    "exchange_rate",
+)
+
 
 def _newest_states(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy("line_id").agg(
@@ -95,7 +107,7 @@ def stream_hourly_category_gmv(
 def _campaign_index(entries: DataFrame, master_campaign_id: int) -> PeriodIndex:
     """When each sku is in each campaign, with overlaps cut away so that a line counts once."""
     periods = (
-        entries.where(is_approved_for(master_campaign_id) & (F.col("starts_at") < F.col("ends_at")))
+        entries.where(is_approved_for(master_campaign_id) & has_period())
         .groupBy("campaign_id", "sku", "starts_at")
         .agg(F.max("ends_at").alias("ends_at"))
     )
@@ -105,6 +117,28 @@ def _campaign_index(entries: DataFrame, master_campaign_id: int) -> PeriodIndex:
     return PeriodIndex(tile(disjoint, "starts_at", "ends_at").drop("starts_at", "ends_at"), "sku")
 
 
+def _signed_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived versions that are news, with ``sign`` 1, and those they replace, with -1.
+
+    Both sides hold each line_id once. Ids rise over time, so their range spares reading most of
+    the stored lines.
+    """
+    lowest, highest = arrived.agg(F.min("line_id"), F.max("line_id")).first()
+    nearby = stored.where(F.col("line_id").between(lowest, highest))
+
+    def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
+        version = F.struct(*rows.columns, F.lit(sign).alias("sign"))
+        return rows.select("line_id", version.alias(name))
+
+    return (
+        signed(arrived, 1, "new")
+        .join(signed(nearby, -1, "old"), "line_id", "left")
+        .where(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at")))
+        .select(F.inline(F.array("new", "old")))
+        .where(F.col("sign").isNotNull())
+    )
+
+
 def stream_campaign_sell_through(
     spark: SparkSession,
     data_dir: str,
@@ -120,9 +154,7 @@ def stream_campaign_sell_through(
     """
     warehouse = Warehouse(spark, data_dir)
     index = _campaign_index(warehouse.table("campaign_sku_dim"), rule.master_campaign_id)
-    loads = warehouse.stream("trade_hourly", pace.files_per_batch).select(
-        "line_id", "loaded_at", "sku", "order_create_date", "b2b", "net_item", "nmv", "exchange_rate"
-    )
+    loads = warehouse.stream("trade_hourly", pace.files_per_batch).select(*_SOLD_LINE)
     keys = ["campaign_id", "sku"]
     schema = f"campaign_id bigint, sku string, line_count bigint, net_items {ITEMS}, nmv {MONEY}"
     folder = output_folder(spark, output_dir) / "campaign_sell_through"
@@ -136,12 +168,9 @@ def stream_campaign_sell_through(
     }
 
     def store(rows: DataFrame, batch: int) -> None:
-        arrived = stage(latest_lines(rows))
-        stored = stage(lines.read(before=batch).join(arrived, "line_id", "left_semi"))
-        added = latest_lines(stored.unionByName(arrived)).withColumn("sign", F.lit(1))
-        changes = added.unionByName(stored.withColumn("sign", F.lit(-1))).where(is_retail())
-        totals.upsert(index.totals(changes, "order_create_date", keys, amounts), batch)
-        lines.upsert(arrived, batch)
+        changes = _signed_changes(lines.upsert(rows, batch), lines.read(before=batch))
+        sums = index.totals(changes.where(is_retail()), "order_create_date", keys, amounts)
+        totals.upsert(sums, batch)
 
     run_streams(folder, pace, totals=(loads, store))
     return totals.read().where(F.col("line_count") > 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallwise.functions.days import DayRange, days_before, stamp
 from stallwise.functions.measures import ratio, total
 from stallwise.settings import DEFAULT_AS_OF, DealRule
-from stallwise.sinks.tables import UpsertTable
+from stallwise.sinks.upserts import UpsertTable
 from stallwise.sources.scratch import output_folder
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming.runner import Pace, run_streams

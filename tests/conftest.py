@@ -6,8 +6,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from stallwise.session import build_session
+from stallwise.sources.literals import literal_table
 from tests.messy import messy_tables
 from tests.tables import write_tables
 
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries finish before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -51,6 +55,17 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def frame(spark):
+    """Makes a DataFrame of tuples, with columns declared as in SQL."""
+
+    def build(rows, schema: str):
+        names = StructType.fromDDL(schema).names
+        return literal_table(spark, [dict(zip(names, row)) for row in rows], schema)
+
+    return build
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -14,6 +14,7 @@ from decimal import Decimal
 
 from stallwise.settings import DEAL_WEIGHTS
 from stallwise.sources.schemas import DISCOUNTS
+from tests.tables import product, views
 
 AS_OF = datetime(2024, 3, 15)
 TICK = timedelta(microseconds=1)
@@ -88,7 +89,8 @@ class _Maker(random.Random):
 
     def changed(self, row: dict) -> dict:
         other = self.order_line(row["line_id"], 3)
-        return row | {name: other[name] for name in self.sample(list(other), self.choice([0, 2, 9]))}
+        names = self.sample(list(other), self.choice([0, 2, 9]))
+        return row | {name: other[name] for name in names}
 
     def snapshots(self) -> list[dict]:
         lines = [self.order_line(line_id, 170 if line_id % 2 else 60) for line_id in range(1500)]
@@ -206,8 +208,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "trade_daily": snapshots,
         "trade_hourly": make.loads(snapshots),
-        "sku_traffic_daily": [make.traffic() for _ in range(500)],
-        "sku_dim": [make.product() for _ in range(130)],
+        "sku_traffic_daily": [make.traffic() for _ in range(500)] + [views("unsold")],
+        "sku_dim": [make.product() for _ in range(130)] + [product("unsold")],
         "campaign_sku_dim": [make.campaign_entry() for _ in range(150)] * 2,
         "trade_export": [
             {"file_name": name, "line_no": number, "raw_line": make.export_line()}

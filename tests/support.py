@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from stallwise.definitions import definition
@@ -54,7 +57,36 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
             assert all(is_close), f"in {key}: {left} is not {right}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def values(rows: DataFrame, *columns: str) -> list:
+    """The given columns as sorted tuples, or one column as sorted values. Nulls come first."""
+    found = sorted(
+        map(tuple, rows.select(*columns).collect()),
+        key=lambda row: [(value is not None, value) for value in row],
+    )
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
+def stored_rows(folder: Path | str) -> list[dict]:
+    """The rows of a Parquet folder in the order in which they are stored, read without Spark."""
+    parts = sorted(Path(folder).glob("*.parquet"))
+    assert parts, f"{folder} holds no table"
+    return [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+
+
+def file_names(folder: Path | str) -> set[str]:
+    """The data files below a folder. Every write gives its files new names."""
+    return {str(path) for path in Path(folder).rglob("part-*")}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """Compare a result with its SQL definition, and return how many rows both have."""
     columns, rows = run_sql(definition(name), data_dir)
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
+    return len(rows)
