@@ -11,6 +11,7 @@ from stallwise.plans.alerts import anomalies, discounts, follow_up, fulfillment,
 from stallwise.plans.alerts import report as alert_report
 from stallwise.plans.campaigns import elasticity, performance, price_checks, recommendation
 from stallwise.plans.deals import (
+    backtest,
     bundles,
     candidates,
     comparisons,
@@ -53,6 +54,7 @@ TOPICS: dict[str, list[Job]] = {
     "Alerts and discounts": [
         tuning.alert_filter_funnel,
         tuning.alert_blind_spots,
+        tuning.alert_delay_profile,
         tuning.alert_threshold_sweep,
         tuning.approx_discount_quantiles,
         follow_up.alert_seller_summary,
@@ -88,6 +90,7 @@ TOPICS: dict[str, list[Job]] = {
         metrics.deal_metric_moments,
         metrics.clipped_metric_moments,
         metrics.deal_weight_fit,
+        backtest.deal_ranking_backtest,
         comparisons.deal_score_within_category,
         comparisons.deal_rank_movement,
         comparisons.deal_weight_scenarios,

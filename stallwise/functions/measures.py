@@ -52,7 +52,7 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
 
 def from_minor_units(price: Column | str) -> Column:
     """A price in hundredths as an amount with two decimals."""
-    return (as_column(price).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(CENTS)
+    return (as_column(price).cast("decimal(35,0)") * F.lit(Decimal("0.01"))).cast(CENTS)
 
 
 def in_whole_units(amount: Column | str, places: int) -> Column:
@@ -64,12 +64,15 @@ def in_whole_units(amount: Column | str, places: int) -> Column:
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """The quotient of two whole numbers without its fraction."""
-    return F.call_function("div", dividend, divisor)
+    """The quotient of two whole decimals without its fraction.
+
+    Spark's ``div`` returns a long, and wraps around without an error if the result is larger.
+    """
+    return ((dividend - dividend % divisor) / divisor).cast(WHOLE)
 
 
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
-    """The exact quotient by a positive whole number, rounded with halves away from zero."""
+    """A whole decimal divided by a positive one, rounded with halves away from zero."""
     magnitude = whole_quotient(F.abs(dividend) * 2 + divisor, divisor * 2)
     return F.when(dividend < 0, -magnitude).otherwise(magnitude)
 

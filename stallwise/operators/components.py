@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.operators.joins import Lookup
+from stallwise.operators.joins import Lookup, lookup
 from stallwise.sources.scratch import stage
 
 
@@ -36,18 +36,22 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     Nodes are whole numbers, and edges have no direction.
     """
     edges = _simple_edges(edges, one_end, other_end)
-    steps: list[DataFrame] = []
+    steps: list[Lookup] = []
     while not steps or not edges.isEmpty():
         leaders = _leaders(edges, len(steps))
-        steps.append(leaders.rows)
+        steps.append(leaders)
         for end in ("low", "high"):
             edges = leaders.attach(edges, names={"node": end, "leader": f"{end}_leader"})
         edges = _simple_edges(edges, "low_leader", "high_leader")
 
-    # Going back from the last step keeps the large first table out of all joins but one. Both
-    # sides of each join come straight from a shuffle, so adaptive execution splits a hot leader.
-    components = steps.pop().toDF("node", "component")
-    for earlier in reversed(steps):
-        joined = earlier.join(components.toDF("leader", "component"), "leader", "left")
+    # Going back from the last step keeps the large first table out of all joins but one. Only a
+    # large step can have enough nodes under one leader to overload a task.
+    components = steps.pop().rows.toDF("node", "component")
+    for step in reversed(steps):
+        later = components.toDF("leader", "component")
+        if step.is_small:
+            joined = step.rows.join(later, "leader", "left")
+        else:
+            joined = lookup(step.rows, later, ["leader"], "left")
         components = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return components

@@ -23,6 +23,10 @@ BLOCK_ROWS = 2_000
 # less than 1/5000 of the rows and is joined in the ordinary way.
 MAX_HOT_KEYS = 5_000
 
+# Spark holds its broadcast threshold against compressed files. Plain values are measured here,
+# and may take this many times as much: 80 MB by default.
+PLAIN_SIZE_FACTOR = 8
+
 _BLOCKS = ["_left_block", "_right_block"]
 
 
@@ -57,8 +61,9 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 def _in_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Put each row into one block of its own side and repeat it for every block of the other."""
-    # A hash of the row, unlike a random number, picks the same block when a lost task is rerun.
-    row_hash = F.xxhash64(*rows.columns)
+    # A hash, unlike a random number, picks the same block when a lost task is rerun. Including
+    # the task's number spreads even the copies of one row.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
     own_blocks = F.col(f"{own}_blocks")
     own_block = (
         F.when(reduce(or_, [F.col(key).isNull() for key in keys]), row_hash)
@@ -90,14 +95,14 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 class Lookup:
     """A table with few rows per key, to be joined to rows among which some keys are hot.
 
-    The table is staged and measured. If it is within ``spark.sql.autoBroadcastJoinThreshold``,
-    it is broadcast; if not, the join is shuffled with the hot keys salted.
+    The table is staged and measured. If ``spark.sql.autoBroadcastJoinThreshold`` allows its
+    size, it is broadcast; if not, the join is shuffled with the hot keys salted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self.rows, size = stage_and_measure(rows)
-        self.is_small = size <= broadcast_limit(rows.sparkSession)
+        self.is_small = size <= PLAIN_SIZE_FACTOR * broadcast_limit(rows.sparkSession)
 
     def attach(
         self, facts: DataFrame, how: str = "inner", names: Mapping[str, str] | None = None

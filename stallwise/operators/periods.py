@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.days import microseconds
-from stallwise.functions.measures import whole_quotient
 from stallwise.operators.joins import Lookup
 from stallwise.sources.literals import literal_rows
 
@@ -43,7 +42,7 @@ _WIDTHS = (
 
 
 def _cell_of(time: Column, width: Column) -> Column:
-    return whole_quotient(time - F.pmod(time, width), width)
+    return F.call_function("div", time - F.pmod(time, width), width)
 
 
 def _numbers(start: Column, stop: Column) -> Column:
@@ -67,7 +66,7 @@ def tile(periods: DataFrame, start: str, end: str) -> DataFrame:
 
     first, stop = cells_inside(F.col("cell_width"))
     wider_first, wider_stop = cells_inside(F.col("_wider"))
-    step = whole_quotient(F.col("_wider"), F.col("cell_width"))
+    step = _cell_of(F.col("_wider"), F.col("cell_width"))
     beside_wider = F.concat(_numbers(first, wider_first * step), _numbers(wider_stop * step, stop))
     cells = F.when(wider_first < wider_stop, beside_wider).otherwise(_numbers(first, stop))
     return levels.select(*periods.columns, "cell_width", F.explode(cells).alias("cell_no"))

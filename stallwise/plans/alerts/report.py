@@ -14,7 +14,6 @@ from stallwise.functions.measures import CENTS, total
 from stallwise.functions.text import clean_text
 from stallwise.plans.alerts.rule import is_alerting
 from stallwise.settings import DEFAULT_AS_OF, AlertRule
-from stallwise.sinks.csv_files import write_csv
 from stallwise.sinks.reports import MAIN_SHEET, ReportFolder
 from stallwise.sources.literals import literal_table
 from stallwise.sources.schemas import SCHEMAS
@@ -86,11 +85,10 @@ def discount_alert_report(
 ) -> DataFrame:
     """Publish the day's deeply discounted retail lines as a dated sheet and as CSV."""
     rows = alert_lines(spark, data_dir, as_of=as_of, rule=rule)
-    output = output_folder(spark, output_dir)
-    report = ReportFolder(output, REPORT_NAME)
+    report = ReportFolder(output_folder(spark, output_dir), REPORT_NAME)
     with report.publishing([as_of]):
         sheet = report.write_sheet(as_of, MAIN_SHEET, rows)
-        write_csv(sheet, output / "alert_csv" / f"run_date={stamp(as_of)}")
+        report.write_csv_copy(as_of, sheet)
     return sheet
 
 

@@ -6,14 +6,20 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallwise.functions.days import DayRange, month_of
+from stallwise.functions.days import DayRange, day_of, month_of
 from stallwise.functions.measures import CENTS, MONEY, converted, is_below_share, ratio, total
 from stallwise.functions.text import named, names_where
-from stallwise.operators.dedupe import distinct_lines, latest_lines_where
-from stallwise.plans.alerts.rule import is_deep_discount, is_in_scope, price_gap, scope_tests
+from stallwise.operators.dedupe import distinct_lines, first_rows, latest_lines_where
+from stallwise.plans.alerts.rule import (
+    is_alerting,
+    is_deep_discount,
+    is_in_scope,
+    price_gap,
+    scope_tests,
+)
 from stallwise.plans.conditions import is_retail
 from stallwise.settings import DEFAULT_AS_OF, AlertRule
 from stallwise.sources.warehouse import Warehouse
@@ -83,6 +89,41 @@ def alert_blind_spots(
     )
 
 
+def alert_delay_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rule: AlertRule = AlertRule(),
+    order_days: int = 29,
+    max_hours: int = 48,
+) -> DataFrame:
+    """Show how long alerting lines took to reach the feed, to tell when a day is worth replaying.
+
+    Each line of the past ``order_days`` counts at its first alerting load, under its business
+    type and the whole hours since its order; ``max_hours`` stands for all longer delays too.
+    ``missed_lines`` came after their order day was over, so no alert on that day could show them,
+    and ``missed_gap`` is the money given away on them.
+    """
+    in_range = DayRange.before(as_of, order_days).holds("order_create_date")
+    loads = Warehouse(spark, data_dir).table("trade_hourly").where(in_range & is_alerting(rule))
+    hours = F.timestamp_diff("HOUR", "order_create_date", "loaded_at")
+    delay = F.least(F.greatest(hours, F.lit(0)), F.lit(max_hours))
+    is_missed = day_of("loaded_at") > day_of("order_create_date")
+    delays = (
+        first_rows(loads, ["line_id"], ["loaded_at"])
+        .groupBy(*named("business_type"), delay.alias("delay_hours"))
+        .agg(
+            F.count("*").alias("alert_lines"),
+            F.count_if(is_missed).alias("missed_lines"),
+            total(F.when(is_missed, converted(price_gap())), MONEY).alias("missed_gap"),
+        )
+    )
+    lines, business_type = F.sum("alert_lines"), Window.partitionBy("business_type")
+    share = ratio(lines.over(business_type.orderBy("delay_hours")), lines.over(business_type))
+    return delays.withColumn("arrived_share", share)
+
+
 def alert_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

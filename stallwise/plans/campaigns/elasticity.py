@@ -44,7 +44,7 @@ def price_elasticity(
     )
     mean_cents = rounded_quotient(in_whole_units(F.sum("unit_price"), 2), F.count("*"))
     weeks = lines.groupBy("cat1", "sku", "week").agg(
-        mean_cents.alias("cents"), F.log(F.sum("net_item")).alias("log_units")
+        mean_cents.cast("bigint").alias("cents"), F.log(F.sum("net_item")).alias("log_units")
     )
     log_price = F.log(F.col("cents") / 100)
     skus = weeks.groupBy("cat1", "sku").agg(

@@ -21,7 +21,7 @@ from stallwise.operators.joins import lookup
 from stallwise.plans.campaigns.elasticity import has_plausible_price
 from stallwise.plans.campaigns.price_checks import approved_offers
 from stallwise.plans.conditions import is_retail_sale, is_sellable
-from stallwise.plans.deals.report import DealScores
+from stallwise.plans.deals.report import score_deals
 from stallwise.plans.deals.shortlists import mark_top_skus
 from stallwise.session import concurrently
 from stallwise.settings import DEFAULT_AS_OF, DealRule
@@ -170,7 +170,7 @@ def campaign_price_recommendation(
     skus, ranked = concurrently(
         spark,
         lambda: _skus(warehouse, as_of, DayRange.before(as_of, history_days)),
-        lambda: mark_top_skus(DealScores(warehouse, as_of, rule).per_sku(), top_percent),
+        lambda: mark_top_skus(score_deals(spark, data_dir, as_of, rule).per_sku(), top_percent),
     )
     top = ranked.where("is_top").select(F.col("sku").alias("ranked_as"), "deal_rank")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -34,8 +33,10 @@ SHEETS = {
     deals.REPORT_NAME: [MAIN_SHEET],
 }
 
+_MANIFEST_SCHEMA = "report_name string, sheet string, run_date string, row_count bigint"
 
-def _manifest(output: Location, day: date) -> DataFrame:
+
+def _row_counts(output: Location, day: date) -> DataFrame:
     """The number of rows in each stored sheet of the day."""
     # Every sheet starts with a zero, so that an empty one is listed too.
     zeros = [
@@ -43,9 +44,7 @@ def _manifest(output: Location, day: date) -> DataFrame:
         for name, sheets in SHEETS.items()
         for sheet in sheets
     ]
-    counts = literal_table(
-        output.spark, zeros, "report_name string, sheet string, run_date string, row_count bigint"
-    )
+    counts = literal_table(output.spark, zeros, _MANIFEST_SCHEMA)
     for name, sheets in SHEETS.items():
         stored = ReportFolder(output, name).read([day], sheets, StructType())
         ones = stored.withColumns({"report_name": F.lit(name), "row_count": F.lit(1)})
@@ -64,6 +63,7 @@ def daily_report_run(
     alert_rule: AlertRule = AlertRule(),
     target_rule: TargetRule = TargetRule(),
     deal_rule: DealRule = DealRule(),
+    csv_copy: bool = False,
     redo: bool = False,
 ) -> DataFrame:
     """Publish the alert, the target file and the deal ranking, and return the run's manifest.
@@ -75,18 +75,20 @@ def daily_report_run(
     """
     Warehouse(spark, data_dir).check(*SOURCES)
     output = output_folder(spark, output_dir)
+    reports = {
+        alerts.REPORT_NAME: partial(alerts.discount_alert_report, rule=alert_rule),
+        targets.REPORT_NAME: partial(
+            targets.category_target_report, rule=target_rule, csv_copy=csv_copy
+        ),
+        deals.REPORT_NAME: partial(deals.deal_ranking_report, rule=deal_rule, csv_copy=csv_copy),
+    }
+    due = [name for name in reports if redo or not ReportFolder(output, name).is_published(as_of)]
+    log.info("reports to publish for %s: %s", as_of, ", ".join(due) or "none")
 
-    def publish(name: str, job: Callable[..., DataFrame], rule: object) -> None:
-        if ReportFolder(output, name).is_published(as_of) and not redo:
-            log.info("skipping %s, which is already published for %s", name, as_of)
-        else:
-            job(spark, data_dir, output_dir=output.path, as_of=as_of, rule=rule)
-            log.info("published %s for %s", name, as_of)
-
-    concurrently(
-        spark,
-        partial(publish, alerts.REPORT_NAME, alerts.discount_alert_report, alert_rule),
-        partial(publish, targets.REPORT_NAME, targets.category_target_report, target_rule),
-        partial(publish, deals.REPORT_NAME, deals.deal_ranking_report, deal_rule),
-    )
-    return replace_table(_manifest(output, as_of), output / "manifest" / stamp(as_of))
+    manifest = output / "manifest" / stamp(as_of)
+    if due and manifest.exists():
+        # An earlier run's manifest must not vouch for sheets while they are being replaced.
+        replace_table(literal_table(spark, [], _MANIFEST_SCHEMA), manifest)
+    options = {"output_dir": output.path, "as_of": as_of}
+    concurrently(spark, *[partial(reports[name], spark, data_dir, **options) for name in due])
+    return replace_table(_row_counts(output, as_of), manifest)

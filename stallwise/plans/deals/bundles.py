@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.measures import ratio
 from stallwise.operators.pairs import repeated_pairs
-from stallwise.plans.deals.candidates import is_recent_sale
+from stallwise.plans.deals.candidates import recent_sales
 from stallwise.settings import DEFAULT_AS_OF, DealRule
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def deal_bundle_pairs(
     A confidence is the share of one sku's orders that also hold the other. ``lift`` compares the
     pair's orders with those to be expected if the two were bought independently.
     """
-    sales = Warehouse(spark, data_dir).latest_snapshot(as_of).where(is_recent_sale(as_of, rule))
+    sales = recent_sales(Warehouse(spark, data_dir), as_of, rule)
     contents = stage(sales.select("order_id", "sku").distinct().toDF("basket", "item"))
     basket_count = contents.select("basket").distinct().count()
     pairs = repeated_pairs(contents).toDF("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b")

@@ -54,9 +54,10 @@ def sales_start(as_of: date, rule: DealRule) -> Column:
     return moment(days_before(as_of, rule.sales_days))
 
 
-def is_recent_sale(as_of: date, rule: DealRule) -> Column:
+def recent_sales(warehouse: Warehouse, as_of: date, rule: DealRule) -> DataFrame:
     """There is no upper bound: a snapshot also holds what was fulfilled early the next morning."""
-    return is_retail_sale() & (F.col("fulfillment_create_date") >= sales_start(as_of, rule))
+    is_recent = F.col("fulfillment_create_date") >= sales_start(as_of, rule)
+    return warehouse.latest_snapshot(as_of).where(is_retail_sale() & is_recent)
 
 
 def recent_traffic(warehouse: Warehouse, as_of: date, rule: DealRule) -> DataFrame:
@@ -123,11 +124,10 @@ def has_volume() -> Column:
 
 
 def find_candidates(
-    warehouse: Warehouse, as_of: date, rule: DealRule, traffic: DataFrame
+    warehouse: Warehouse, rule: DealRule, sales: DataFrame, traffic: DataFrame
 ) -> DataFrame:
     """One row per listing with enough volume and campaign offer of its sku, with clean texts."""
     spark, data_dir = warehouse.spark, warehouse.data_dir
-    sales = warehouse.latest_snapshot(as_of).where(is_recent_sale(as_of, rule))
     skus = sellable_skus(spark, data_dir).join(page_views_per_sku(traffic), "sku")
     listings = sales_per_listing(sales).join(skus, "sku").withColumns(as_reported())
     offers = campaign_offers(spark, data_dir, rule=rule)
@@ -156,7 +156,8 @@ def deal_candidates(
 ) -> DataFrame:
     """The unscored deal candidates of all categories, with sales, traffic and campaign status."""
     warehouse = Warehouse(spark, data_dir)
-    return find_candidates(warehouse, as_of, rule, recent_traffic(warehouse, as_of, rule))
+    sales, traffic = recent_sales(warehouse, as_of, rule), recent_traffic(warehouse, as_of, rule)
+    return find_candidates(warehouse, rule, sales, traffic)
 
 
 def deal_candidate_extract(

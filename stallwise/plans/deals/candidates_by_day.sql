@@ -1,9 +1,11 @@
--- The deal candidates of the as-of day ('new') and of the day before ('old').
+-- The deal candidates of the as-of day ('new'), of the day before ('old'), and of two weeks ago
+-- as the latest snapshot tells them ('past').
 -- uses: sellable_rows, campaign_offers
-WITH days(side, ds, sales_from, traffic_from, traffic_to) AS (
+WITH days(side, ds, sales_from, sales_until, traffic_from, traffic_to) AS (
     VALUES
-        ('new', '20240314', TIMESTAMP '2024-01-15', '20240308', NULL),
-        ('old', '20240313', TIMESTAMP '2024-01-14', '20240307', '20240314')
+        ('new', '20240314', TIMESTAMP '2024-01-15', NULL, '20240308', NULL),
+        ('old', '20240313', TIMESTAMP '2024-01-14', NULL, '20240307', '20240314'),
+        ('past', '20240314', TIMESTAMP '2024-01-01', TIMESTAMP '2024-03-01', '20240223', '20240229')
 ),
 views AS (
     SELECT side, sku, sum(page_views)::BIGINT AS page_views
@@ -24,6 +26,7 @@ listings AS (
     JOIN days USING (ds)
     JOIN sellable_rows USING (sku)
     WHERE is_fulfilled = 1 AND b2b = 0 AND fulfillment_create_date >= sales_from
+        AND coalesce(fulfillment_create_date < sales_until, true)
     GROUP BY ALL
 )
 SELECT

@@ -12,8 +12,13 @@ from stallwise.operators.dedupe import top_rows
 from stallwise.operators.joins import lookup
 from stallwise.operators.ranking import number_rows, rank_descending
 from stallwise.operators.scoring import moment_columns, standard_score, weighted_sum
-from stallwise.plans.deals.candidates import CAMPAIGN_COLUMNS, recent_traffic
-from stallwise.plans.deals.report import DealScores, best_first, comparable
+from stallwise.plans.deals.candidates import (
+    CAMPAIGN_COLUMNS,
+    find_candidates,
+    recent_sales,
+    recent_traffic,
+)
+from stallwise.plans.deals.report import DealScores, best_first, comparable, score_deals
 from stallwise.session import concurrently
 from stallwise.settings import DEAL_METRICS, DEFAULT_AS_OF, DealRule
 from stallwise.sinks.tables import replace_table
@@ -36,7 +41,7 @@ def deal_score_within_category(
 
     In the ranking proper, expensive or busy categories take all the top places.
     """
-    deals = DealScores(Warehouse(spark, data_dir), as_of, rule)
+    deals = score_deals(spark, data_dir, as_of, rule)
     moments = deals.rows.groupBy("cat1").agg(*moment_columns(DEAL_METRICS))
     standardized = {m: standard_score(m, f"{m}_mean", f"{m}_std") for m in DEAL_METRICS}
     rescored = lookup(deals.scored_rows(), moments, ["cat1"]).select(
@@ -63,11 +68,13 @@ def deal_rank_movement(
     """
     warehouse = Warehouse(spark, data_dir)
     yesterday = days_before(as_of, 1)
+    old_sales = recent_sales(warehouse, yesterday, rule)
     old_traffic = recent_traffic(warehouse, yesterday, rule).where(F.col("ds") <= stamp(yesterday))
+    old_candidates = find_candidates(warehouse, rule, old_sales, old_traffic)
     old, new = concurrently(
         spark,
-        lambda: DealScores(warehouse, yesterday, rule, old_traffic).per_sku(),
-        lambda: DealScores(warehouse, as_of, rule).per_sku(),
+        lambda: DealScores(old_candidates, rule).per_sku(),
+        lambda: score_deals(spark, data_dir, as_of, rule).per_sku(),
     )
     both = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
 
@@ -128,7 +135,7 @@ def deal_weight_scenarios(
         literal_rows([row.asDict() for row in valid], "profile_name string, weights array<double>")
     )
 
-    deals = DealScores(warehouse, as_of, rule)
+    deals = score_deals(spark, data_dir, as_of, rule)
     weights = {metric: F.col("weights")[index] for index, metric in enumerate(DEAL_METRICS)}
     scores = (
         deals.rows.select("*", each_profile)

@@ -16,7 +16,7 @@ from stallwise.operators.dedupe import distinct_lines
 from stallwise.operators.scoring import deviation, standard_scores, weighted_sum
 from stallwise.plans.conditions import is_retail_sale
 from stallwise.plans.deals.candidates import ratio_metrics
-from stallwise.plans.deals.report import DealScores
+from stallwise.plans.deals.report import score_deals
 from stallwise.plans.deals.skus import SALES_COLUMNS, sales_totals, with_page_views
 from stallwise.settings import DEAL_METRICS, DEFAULT_AS_OF, DealRule
 from stallwise.sources.literals import literal_table
@@ -41,7 +41,7 @@ def deal_metric_moments(
 
     Metrics move together, so ``score_correlation`` can be far from what the weight suggests.
     """
-    deals = DealScores(Warehouse(spark, data_dir), as_of, rule)
+    deals = score_deals(spark, data_dir, as_of, rule)
     scored = deals.rows.withColumn("score", weighted_sum(deals.standardized, rule.weights))
     # A row without a value keeps each metric in the result when there are no candidates.
     positions = spark.range(len(DEAL_METRICS), numPartitions=1).toDF("position")
@@ -123,7 +123,7 @@ def clipped_metric_moments(
     Each pass drops the values that lie more than ``deviations`` standard deviations from the mean
     of those still left, until none does or ``max_passes`` passes have dropped some.
     """
-    rows = DealScores(Warehouse(spark, data_dir), as_of, rule).rows
+    rows = score_deals(spark, data_dir, as_of, rule).rows
     return clipped_moments(rows, deviations, max_passes)
 
 

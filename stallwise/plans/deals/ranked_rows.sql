@@ -1,4 +1,4 @@
--- The unscored rows of both days' rankings, numbered so that equal rows can be told apart.
+-- The unscored rows of each day's ranking, numbered so that equal rows can be told apart.
 -- uses: candidates_by_day
 SELECT
     row_number() OVER (ORDER BY candidates_by_day) AS row_no,

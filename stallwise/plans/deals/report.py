@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.functions.measures import add_up, or_zero
+from stallwise.functions.measures import add_up
 from stallwise.operators.scoring import standard_scores, weighted_sum
-from stallwise.plans.deals.candidates import find_candidates, ratio_metrics, recent_traffic
+from stallwise.plans.deals.candidates import deal_candidates, ratio_metrics
 from stallwise.settings import DEAL_METRICS, DEFAULT_AS_OF, DealRule
 from stallwise.sinks.reports import MAIN_SHEET, ReportFolder
 from stallwise.sources.scratch import output_folder, stage
-from stallwise.sources.warehouse import Warehouse
 
 REPORT_NAME = "deals"
 
@@ -35,18 +34,10 @@ class DealScores:
     listings or offers counts several times.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, as_of: date, rule: DealRule, traffic: DataFrame | None = None
-    ) -> None:
-        if traffic is None:
-            traffic = recent_traffic(warehouse, as_of, rule)
-        metrics = {name: F.col(name) for name in DEAL_METRICS} | ratio_metrics()
+    def __init__(self, candidates: DataFrame, rule: DealRule) -> None:
+        kept = candidates.where(~F.col("cat1").isin(*rule.dropped_categories))
         self.weights = rule.weights
-        self.rows = stage(
-            find_candidates(warehouse, as_of, rule, traffic)
-            .where(~F.col("cat1").isin(*rule.dropped_categories))
-            .withColumns({name: or_zero(value) for name, value in metrics.items()})
-        )
+        self.rows = stage(kept.withColumns(ratio_metrics()).fillna(0, DEAL_METRICS))
         self.standardized = standard_scores(self.rows, DEAL_METRICS)
 
     def sheet(self) -> DataFrame:
@@ -68,6 +59,10 @@ class DealScores:
         return self.scored_rows().groupBy("sku").agg(F.max("score").alias("score"))
 
 
+def score_deals(spark: SparkSession, data_dir: str, as_of: date, rule: DealRule) -> DealScores:
+    return DealScores(deal_candidates(spark, data_dir, as_of=as_of, rule=rule), rule)
+
+
 def deal_ranking(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +71,7 @@ def deal_ranking(
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """The scored deal candidates, highest score first, without publishing them."""
-    return DealScores(Warehouse(spark, data_dir), as_of, rule).sheet()
+    return score_deals(spark, data_dir, as_of, rule).sheet()
 
 
 def deal_ranking_report(
@@ -86,13 +81,16 @@ def deal_ranking_report(
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     rule: DealRule = DealRule(),
+    csv_copy: bool = False,
 ) -> DataFrame:
     """Publish the ranking of sellable skus as deal candidates, with their campaign status.
 
     ``rule`` holds the master campaign, the dropped categories and the weights, and refuses
-    weights that miss a metric or don't sum to 1.
+    weights that miss a metric or don't sum to 1. ``csv_copy`` adds the sheet as CSV.
     """
     sheet = deal_ranking(spark, data_dir, as_of=as_of, rule=rule)
     report = ReportFolder(output_folder(spark, output_dir), REPORT_NAME)
     with report.publishing([as_of]):
+        if csv_copy:
+            report.write_csv_copy(as_of, sheet)
         return report.write_sheet(as_of, MAIN_SHEET, sheet)

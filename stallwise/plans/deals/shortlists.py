@@ -7,27 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.functions.measures import ratio, whole_quotient
+from stallwise.functions.measures import ratio
 from stallwise.functions.text import clean_text, named
 from stallwise.operators.dedupe import first_rows, top_rows
 from stallwise.operators.quotas import Quota, select_within_quotas
 from stallwise.operators.ranking import number_rows
 from stallwise.plans.deals.candidates import NO_CAMPAIGN
-from stallwise.plans.deals.report import DealScores, best_first
+from stallwise.plans.deals.report import best_first, score_deals
 from stallwise.plans.targets.sales import PATH
 from stallwise.settings import DEFAULT_AS_OF, DealRule
 from stallwise.sources.warehouse import Warehouse
 
 
-def best_listings(deals: DealScores) -> DataFrame:
-    """Each sku with the score and the category path of its best row."""
-    rows = deals.scored_rows().select("sku", *PATH, "score")
-    return first_rows(rows, ["sku"], [F.desc("score"), *PATH])
-
-
 def mark_top_skus(skus: DataFrame, percent: int) -> DataFrame:
     """Add each sku's ``deal_rank``, and whether it ``is_top``: one of the best ``top_count``."""
-    top_count = whole_quotient(F.col("group_size") * percent + 99, F.lit(100))
+    top_count = F.ceil(F.col("group_size") * percent / 100)
     numbered = number_rows(skus, [], best_first(), "deal_rank").withColumn("top_count", top_count)
     return numbered.withColumn("is_top", F.col("deal_rank") <= top_count).drop("group_size")
 
@@ -41,7 +35,7 @@ def top_deals_per_category(
     top: int = 10,
 ) -> DataFrame:
     """List each top category's best skus that aren't in the campaign yet, to invite them."""
-    rows = DealScores(Warehouse(spark, data_dir), as_of, rule).scored_rows()
+    rows = score_deals(spark, data_dir, as_of, rule).scored_rows()
     has_offer = (F.col("campaign_name") != NO_CAMPAIGN) | (F.col("campaign_price") != NO_CAMPAIGN)
     outsiders = (
         rows.where(~has_offer)
@@ -69,7 +63,7 @@ def campaign_deal_coverage(
 
     A sku counts under every campaign name that it has, so coverages can add up to more than 1.
     """
-    deals = DealScores(Warehouse(spark, data_dir), as_of, rule)
+    deals = score_deals(spark, data_dir, as_of, rule)
     members = deals.rows.select("campaign_name", "sku").distinct()
     return (
         members.join(mark_top_skus(deals.per_sku(), top_percent), "sku")
@@ -106,9 +100,10 @@ def deal_slot_selection(
     The result is that of going down the ranking and taking every sku that still fits. A sku that
     several sellers have sold counts for the first of them by name.
     """
-    warehouse = Warehouse(spark, data_dir)
+    rows = score_deals(spark, data_dir, as_of, rule).scored_rows().select("sku", *PATH, "score")
+    best_rows = first_rows(rows, ["sku"], [F.desc("score"), *PATH])
     accepted = select_within_quotas(
-        best_listings(DealScores(warehouse, as_of, rule)).join(_sellers(warehouse, as_of), "sku"),
+        best_rows.join(_sellers(Warehouse(spark, data_dir), as_of), "sku"),
         F.struct((F.lit(0.0) - F.col("score")).alias("shortfall"), "sku"),
         Quota(PATH, per_category),
         Quota(["seller_name"], per_seller),

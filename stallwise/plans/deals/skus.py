@@ -15,9 +15,9 @@ from stallwise.plans.deals.candidates import (
     as_reported,
     campaign_offers,
     has_volume,
-    is_recent_sale,
     page_views_per_sku,
     ratio_metrics,
+    recent_sales,
     recent_traffic,
     sales_per_listing,
     sales_start,
@@ -55,7 +55,7 @@ def with_page_views(skus: DataFrame, traffic: DataFrame) -> DataFrame:
 
 def recent_sku_totals(warehouse: Warehouse, as_of: date, rule: DealRule) -> DataFrame:
     """Sales and page views of every recently sold sku, with each order line counted once."""
-    sales = warehouse.latest_snapshot(as_of).where(is_recent_sale(as_of, rule))
+    sales = recent_sales(warehouse, as_of, rule)
     sums = distinct_lines(sales, "sku", *SALES_COLUMNS).groupBy("sku").agg(*sales_totals())
     return with_page_views(sums, recent_traffic(warehouse, as_of, rule))
 
@@ -85,10 +85,10 @@ def deal_exclusion_reasons(
 ) -> DataFrame:
     """Tell for every traded sku whether it reached the ranking, or which condition stopped it."""
     warehouse = Warehouse(spark, data_dir)
-    snapshot = warehouse.latest_snapshot(as_of)
+    traded = warehouse.latest_snapshot(as_of).select("sku").distinct()
     may_get_deals = ~clean_name("cat1").isin(*rule.dropped_categories)
     verdicts = (
-        sales_per_listing(snapshot.where(is_recent_sale(as_of, rule)))
+        sales_per_listing(recent_sales(warehouse, as_of, rule))
         .join(sellable_skus(spark, data_dir), "sku", "left")
         .withColumns(as_reported())
         .groupBy("sku")
@@ -109,9 +109,7 @@ def deal_exclusion_reasons(
         .otherwise("ranked")
     )
     return (
-        snapshot.select("sku")
-        .distinct()
-        .join(verdicts, "sku", "left")
+        traded.join(verdicts, "sku", "left")
         .join(viewed.withColumn("has_traffic", F.lit(True)), "sku", "left")
         .select("sku", outcome.alias("outcome"), or_zero("recent_rows").alias("recent_rows"))
     )

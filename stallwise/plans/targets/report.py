@@ -141,16 +141,20 @@ def category_target_report(
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     rule: TargetRule = TargetRule(),
+    csv_copy: bool = False,
 ) -> DataFrame:
     """Publish the target file: monthly sales, totals, mixes and ratios at three category levels.
 
-    The written sheets are formatted and ordered by category. The rows that are returned hold the
-    same figures as numbers.
+    The written sheets are formatted and ordered by category, and ``csv_copy`` adds them as CSV.
+    The rows that are returned hold the same figures as numbers.
     """
     sheets = _sheets(spark, data_dir, as_of, rule, 1, 2, 3)
+    texts = formatted(sheets.orderBy("sheet", *PATH))
     report = ReportFolder(output_folder(spark, output_dir), REPORT_NAME)
     with report.publishing([as_of]):
-        report.write_sheets(as_of, SHEETS, formatted(sheets.orderBy("sheet", *PATH)))
+        report.write_sheets(as_of, SHEETS, texts)
+        if csv_copy:
+            report.write_csv_copy(as_of, texts)
     return sheets
 
 

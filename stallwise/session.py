@@ -45,7 +45,7 @@ def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     All steps run to their end, and the first one's failure is raised after that. They inherit
     the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor() as pool:
         outcomes = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwise.functions.days import stamp
+from stallwise.sinks.csv_files import write_csv
 from stallwise.sinks.tables import replace_partitions, replace_table
 from stallwise.sources.files import Location
 
@@ -44,6 +45,7 @@ class ReportFolder:
 
     def __init__(self, output: Location, report_name: str) -> None:
         self.folder = output / report_name
+        self.csv_folder = output / f"{report_name}_csv"
 
     def day_folder(self, day: date) -> Location:
         return self.folder / f"run_date={stamp(day)}"
@@ -82,6 +84,10 @@ class ReportFolder:
         with _emptying_unwritten([self.sheet_folder(day, sheet) for day in days], rows):
             replace_partitions(rows, self.folder, "run_date", "sheet")
 
+    def write_csv_copy(self, day: date, rows: DataFrame) -> None:
+        """Replace the day's copy for readers who work in a spreadsheet."""
+        write_csv(rows, self.csv_folder / f"run_date={stamp(day)}")
+
     def read(self, days: Iterable[date], sheets: Sequence[str], schema: StructType) -> DataFrame:
         """The columns in ``schema`` of the given sheets, with ``run_date`` and ``sheet``."""
         dated = StructType(list(schema)).add("run_date", "string").add("sheet", "string")

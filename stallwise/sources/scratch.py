@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.sources.files import Location
 
+_PLAIN_VALUES = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -43,10 +45,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return folder
 
 
-def _write_new_table(rows: DataFrame) -> tuple[DataFrame, Location]:
+def _write_new_table(rows: DataFrame, **options: str) -> tuple[DataFrame, Location]:
     spark = rows.sparkSession
     folder = shared_folder(spark) / f"stallwise-stage-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(folder.path)
+    rows.write.mode("errorifexists").options(**options).parquet(folder.path)
     scope = _made_in_scope.get()
     if scope is None:
         file_system, path = folder.resolve()
@@ -62,8 +64,11 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`stage`, and also return the table's size in bytes."""
-    staged, folder = _write_new_table(rows)
+    """Like :func:`stage`, and also return how many bytes the table's values take.
+
+    The values are stored plainly, because a compressed file can be a thousandth of their size.
+    """
+    staged, folder = _write_new_table(rows, **_PLAIN_VALUES)
     return staged, folder.size()
 
 

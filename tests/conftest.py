@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # A join that loses its condition is an error, instead of merely being slow.
+        "spark.sql.crossJoin.enabled": "false",
         # Clocks in this zone skip an hour on 2024-03-10, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -72,15 +75,19 @@ def output_dir(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def configure(spark, request):
+    """Changes a setting of the session until the test ends."""
+
+    def change(key: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, key, spark.conf.get(key)))
+        spark.conf.set(key, value)
+
+    return change
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
     """Makes small tables take the paths of large ones: no broadcasts, many slices, hot keys."""
-    conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("stallwise.operators.joins.BLOCK_ROWS", 5)
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    yield
-    for key in conf:
-        spark.conf.unset(key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -12,11 +13,19 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DecimalType, StructField
 
 from stallwise.definitions import definition
 from stallwise.sources.schemas import SCHEMAS
 
 
+def _widened(field: StructField) -> str:
+    """DuckDB multiplies decimals of up to 18 digits in 64 bits, where large amounts overflow."""
+    if isinstance(field.dataType, DecimalType) and field.dataType.precision == 18:
+        return f"{field.name}::DECIMAL(19, {field.dataType.scale}) AS {field.name}"
+    return field.name
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -24,7 +33,8 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                columns = ", ".join(map(_widened, SCHEMAS[name]))
+                connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM '{files}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -73,6 +83,12 @@ def stored_rows(folder: Path | str) -> list[dict]:
     return [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
 
 
+def exported_rows(folder: Path) -> list[dict]:
+    """The rows of a CSV folder in the order in which they are stored, read without Spark."""
+    texts = [part.read_bytes().decode() for part in sorted(folder.glob("*.csv"))]
+    return [row for text in texts for row in csv.DictReader(StringIO(text, newline=""))]
+
+
 def file_names(folder: Path | str) -> set[str]:
     """The data files below a folder. Every write gives its files new names."""
     return {str(path) for path in Path(folder).rglob("part-*")}

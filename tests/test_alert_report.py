@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -17,7 +16,7 @@ from stallwise.plans.alerts.report import (
 )
 from stallwise.settings import AlertRule
 from stallwise.sinks.reports import ReportFolder
-from tests.support import file_names, stored_rows, values
+from tests.support import exported_rows, file_names, stored_rows, values
 from tests.tables import alerting
 
 ALERTING = {
@@ -80,9 +79,8 @@ def test_a_rerun_replaces_its_own_day_and_no_other(spark, tables, output_dir):
 
     assert [row["sku"] for row in stored_rows(sheet(output_dir, "20240314"))] == ["old"]
     assert [row["sku"] for row in stored_rows(sheet(output_dir, "20240315"))] == ["new"]
-    (export,) = Path(output_dir, "alert_csv", "run_date=20240315").glob("*.csv")
-    header, row = csv.reader(export.read_text().splitlines())
-    assert (header, row[0]) == (list(ALERT_COLUMNS), "new")
+    (row,) = exported_rows(Path(output_dir, "alert_csv", "run_date=20240315"))
+    assert (tuple(row), row["sku"]) == (ALERT_COLUMNS, "new")
 
 
 def test_a_stopped_backfill_completes_only_the_missing_days(spark, tables, output_dir, monkeypatch):

@@ -8,12 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stallwise.plans.daily_run import daily_report_run
+from stallwise.plans.daily_run import SHEETS, daily_report_run
 from stallwise.settings import DEFAULT_AS_OF
 from stallwise.sinks.reports import ReportFolder
 from stallwise.sources.files import Location
 from stallwise.sources.warehouse import SourceError
-from tests.support import assert_matches_definition, file_names
+from tests.support import assert_matches_definition, file_names, stored_rows
 
 
 def test_nothing_is_written_if_a_source_has_the_wrong_columns(spark, tables, output_dir):
@@ -25,25 +25,42 @@ def test_nothing_is_written_if_a_source_has_the_wrong_columns(spark, tables, out
     assert not Path(output_dir).exists()
 
 
-def test_a_restart_redoes_only_the_half_written_report(spark, messy_dir, output_dir, monkeypatch):
+@pytest.fixture
+def stopped_run(spark, messy_dir, output_dir, monkeypatch):
+    """Starts a run that stops while it writes the target file."""
+
     def stop_after_one_sheet(report, day, sheets, rows):
         report.write_sheet(day, sheets[0], rows.limit(1).drop("sheet"))
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ReportFolder, "write_sheets", stop_after_one_sheet)
-        daily_report_run(spark, messy_dir, output_dir=output_dir)
+    def run(**options) -> None:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(ReportFolder, "write_sheets", stop_after_one_sheet)
+            daily_report_run(spark, messy_dir, output_dir=output_dir, **options)
+
+    return run
+
 
-    def published() -> list[str]:
-        output, names = Location(spark, output_dir), ["alert", "targets", "deals"]
-        return [name for name in names if ReportFolder(output, name).is_published(DEFAULT_AS_OF)]
+def published(spark, output_dir: str) -> list[str]:
+    output = Location(spark, output_dir)
+    return [name for name in SHEETS if ReportFolder(output, name).is_published(DEFAULT_AS_OF)]
 
-    assert published() == ["alert", "deals"]
+
+def test_a_restart_redoes_only_the_half_written_report(spark, messy_dir, output_dir, stopped_run):
+    stopped_run()
+    assert published(spark, output_dir) == ["alert", "deals"]
     assert not Path(output_dir, "manifest").exists()
     finished = file_names(Path(output_dir, "alert")) | file_names(Path(output_dir, "deals"))
 
     for _ in range(2):
         manifest = daily_report_run(spark, messy_dir, output_dir=output_dir)
         assert_matches_definition(manifest, "daily_report_run", messy_dir)
-    assert published() == ["alert", "targets", "deals"]
+    assert published(spark, output_dir) == ["alert", "targets", "deals"]
     assert finished < file_names(output_dir)
+
+
+def test_a_stopped_redo_withdraws_what_it_was_replacing(spark, empty_dir, output_dir, stopped_run):
+    daily_report_run(spark, empty_dir, output_dir=output_dir)
+    stopped_run(redo=True)
+    assert published(spark, output_dir) == ["alert", "deals"]
+    assert stored_rows(Path(output_dir, "manifest", "20240315")) == []

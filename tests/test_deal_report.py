@@ -16,7 +16,7 @@ from stallwise.plans.deals.metrics import deal_weight_fit
 from stallwise.plans.deals.report import deal_ranking, deal_ranking_report
 from stallwise.plans.deals.shortlists import deal_slot_selection
 from stallwise.settings import DEAL_METRICS, DealRule
-from tests.support import assert_same_rows, file_names, sql_rows, stored_rows, values
+from tests.support import assert_same_rows, exported_rows, file_names, sql_rows, stored_rows, values
 from tests.tables import entry, line, product, views
 
 BEST_ROWS_WITH_SELLERS = """
@@ -118,12 +118,14 @@ def test_the_sheet_has_the_best_first_and_leaves_other_days(spark, messy_dir, ou
     deal_ranking_report(spark, messy_dir, output_dir=output_dir, as_of=date(2024, 3, 14))
     earlier_files = file_names(output_dir)
     row_count = deal_ranking_report(spark, messy_dir, output_dir=output_dir).count()
-    deal_ranking_report(spark, messy_dir, output_dir=output_dir)
+    deal_ranking_report(spark, messy_dir, output_dir=output_dir, csv_copy=True)
 
     sheet = Path(output_dir, "deals", "run_date=20240315", "sheet=Output")
     scores = [row["score"] for row in stored_rows(sheet)]
     assert len(scores) == row_count > 10
     assert scores == sorted(scores, reverse=True)
+    copy = exported_rows(Path(output_dir, "deals_csv", "run_date=20240315"))
+    assert [float(row["score"]) for row in copy] == scores
     assert earlier_files < file_names(output_dir)
 
 

@@ -45,9 +45,9 @@ def test_zero_has_no_sign_and_null_stays_null(frame):
     assert rows.collect() == [("0.00", "0.00%"), (None, None)]
 
 
-def test_quotients_round_halves_away_from_zero(frame):
-    pairs = [(top, bottom) for top in range(-9, 10) for bottom in (1, 2, 3, 4)]
-    rows = frame(pairs, "top bigint, bottom bigint")
+def test_quotients_of_any_size_round_halves_away_from_zero(frame):
+    pairs = [(top, bottom) for top in [*range(-9, 10), 10**24 + 2] for bottom in (1, 2, 3, 4)]
+    rows = frame(pairs, "top decimal(38,0), bottom decimal(38,0)")
     quotients = rows.withColumn("quotient", rounded_quotient(F.col("top"), F.col("bottom")))
     expected = [(a, b, (Decimal(a) / b).quantize(1, ROUND_HALF_UP)) for a, b in pairs]
     assert values(quotients, "top", "bottom", "quotient") == expected

@@ -42,8 +42,8 @@ def busiest_task_share(rows) -> float:
 @pytest.mark.parametrize(
     ("setting", "size"), [("-1", -1), ("2048", 2048), ("10MB", 10 << 20), ("1g", 1 << 30)]
 )
-def test_broadcast_limit(spark, as_if_large, setting, size):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+def test_broadcast_limit(spark, configure, setting, size):
+    configure("spark.sql.autoBroadcastJoinThreshold", setting)
     assert broadcast_limit(spark) == size
 
 
@@ -52,6 +52,11 @@ def test_a_small_lookup_is_broadcast(frame):
     assert "BroadcastHashJoin" in plan_of(table.attach(frame([(0,)], "key int")))
 
 
+def test_a_lookup_that_merely_compresses_well_is_not_broadcast(spark):
+    rows = spark.range(10_000).withColumn("label", F.repeat(F.lit("x"), 10_000))
+    assert not Lookup(rows, ["id"]).is_small
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_spreads_its_hot_keys(frame, rng, as_if_large, how):
     facts = frame(enumerate(skewed_keys(rng, 600) + [None] * 300), "id int, key int")
@@ -63,6 +68,13 @@ def test_a_large_lookup_spreads_its_hot_keys(frame, rng, as_if_large, how):
     assert busiest_task_share(joined) < 0.3
 
 
+def test_a_large_lookup_spreads_the_copies_of_one_row(spark, frame, as_if_large):
+    copies = spark.range(4000, numPartitions=40).select((F.col("id") % 1).alias("key"))
+    joined = Lookup(frame([(0, "zero")], "key bigint, label string"), ["key"]).attach(copies)
+    assert joined.collect() == [(0, "zero")] * 4000
+    assert busiest_task_share(joined) < 0.35
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(frame, rng, as_if_large):
     left = frame(enumerate(skewed_keys(rng, 200) + [None]), "left_id int, key int")
     right = frame(enumerate(skewed_keys(rng, 90) + [None]), "right_id int, key int")

@@ -18,7 +18,10 @@ from stallwise.sources.warehouse import SourceError, Warehouse
 from stallwise.streaming.traffic import stream_sku_page_views
 from tests.support import assert_matches_definition, assert_same_rows, plan_of, values
 
-ODD_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', "a,b", "007", "#1", "null", "\n", "a\r\nb\r"]
+ODD_TEXTS = [
+    *[None, "", " ", '"', '""', "\\", '\\"', "a,b", "007", "#1", "null"],
+    *["\n", "\r", "a\r\nb\r", "\t", "\0", "a\0", "\N{BYTE ORDER MARK}"],
+]
 
 
 def test_a_partitioned_source_is_accepted_and_pruned(spark, messy_dir, tmp_path):

@@ -16,7 +16,7 @@ from stallwise.plans.targets.report import (
     target_level1,
 )
 from stallwise.plans.targets.trends import category_nmv_bridge
-from tests.support import file_names, stored_rows, values
+from tests.support import exported_rows, file_names, stored_rows, values
 from tests.tables import line
 
 
@@ -64,15 +64,25 @@ def test_categories_with_one_name_share_their_total(spark, tables, output_dir):
     ]
 
 
-def test_sheets_are_ordered_and_replaced_day_by_day(spark, messy_dir, empty_dir, output_dir):
-    category_target_report(spark, messy_dir, output_dir=output_dir, as_of=date(2024, 3, 14))
-    earlier_files = file_names(output_dir)
-    category_target_report(spark, messy_dir, output_dir=output_dir)
+@pytest.mark.parametrize("open_files", ["0", "4"], ids=["sorting writer", "concurrent writer"])
+def test_sheets_and_their_csv_copy_are_ordered(spark, messy_dir, output_dir, configure, open_files):
+    configure("spark.sql.maxConcurrentOutputFileWriters", open_files)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    category_target_report(spark, messy_dir, output_dir=output_dir, csv_copy=True)
+    totals = []
     for level, name in enumerate(SHEETS, start=1):
         rows = stored_rows(sheet(output_dir, name))
         paths = [[row[column] for column in SHEETS[:level]] for row in rows]
         assert len(paths) > 3 and paths == sorted(paths)
+        totals += [(name, row["gmv"]) for row in rows]
+    copy = exported_rows(Path(output_dir, "targets_csv", "run_date=20240315"))
+    assert [(row["sheet"], row["gmv"]) for row in copy] == totals
+
 
+def test_sheets_are_replaced_day_by_day(spark, messy_dir, empty_dir, output_dir):
+    category_target_report(spark, messy_dir, output_dir=output_dir, as_of=date(2024, 3, 14))
+    earlier_files = file_names(output_dir)
+    category_target_report(spark, messy_dir, output_dir=output_dir)
     category_target_report(spark, empty_dir, output_dir=output_dir)
     assert [stored_rows(sheet(output_dir, name)) for name in SHEETS] == [[], [], []]
     assert earlier_files < file_names(output_dir)
