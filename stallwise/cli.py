@@ -78,12 +78,18 @@ def job_arguments(job: Job, given: argparse.Namespace) -> dict[str, object]:
     }
 
 
+def _job_list() -> str:
+    lines = []
+    for topic, jobs in TOPICS.items():
+        lines += [topic, *[f"  {job.__name__:<30} {summary(job)}" for job in jobs]]
+    return "\n".join(lines)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for topic, jobs in TOPICS.items():
-            print(topic, *[f"  {job.__name__:<30} {summary(job)}" for job in jobs], sep="\n")
+        print(_job_list())
         return
 
     job = JOBS[given.command]

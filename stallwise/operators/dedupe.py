@@ -34,7 +34,9 @@ def distinct_lines(snapshot: DataFrame, *columns: Column | str) -> DataFrame:
 
     Rows of a snapshot that share a line_id are copies, so filters may come first.
     """
-    return snapshot.select("line_id", *columns).distinct()
+    lines = snapshot.select("line_id", *columns)
+    # An aggregate that spills sorts by its first key. distinct() would pick any column for that.
+    return lines.groupBy(lines.columns).count().select(lines.columns)
 
 
 def lines_by_id(snapshot: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.sources.scratch import stage, stage_and_measure
+from stallwise.sources.literals import literal_table
+from stallwise.sources.scratch import stage_and_measure
 
 # A key is hot when one side has more rows for it than this, and is then cut into such blocks.
 BLOCK_ROWS = 2_000
@@ -41,8 +42,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The hot keys, with the number of blocks that each side's rows are cut into."""
+def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hot keys, if any, with the number of blocks that each side's rows are cut into."""
     most_blocks = F.lit(4 * shuffle_partitions(left.sparkSession))
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_is_left"))
@@ -56,7 +57,10 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         F.least(F.floor(F.col(side) / BLOCK_ROWS) + 1, most_blocks).alias(f"{side}_blocks")
         for side in ("_left", "_right")
     ]
-    return stage(hottest.select(*keys, *blocks))
+    hot = hottest.select(*keys, *blocks)
+    found = [row.asDict() for row in hot.collect()]
+    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in hot.dtypes)
+    return literal_table(left.sparkSession, found, schema) if found else None
 
 
 def _in_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
@@ -78,18 +82,27 @@ def _in_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other
     )
 
 
+def _salted(
+    left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with their hot keys cut into blocks, and the columns to join them on."""
+    if hot is None:
+        return left, right, keys
+    left = _in_blocks(left, hot, keys, "_left", "_right")
+    return left, _in_blocks(right, hot, keys, "_right", "_left"), keys + _BLOCKS
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may have very many rows for a key.
 
     Both sides are read twice, once to count their keys, so stage any that is costly to compute.
     """
     keys = list(keys)
-    hot = _hot_keys(left, right, keys)
+    left, right, keys = _salted(left, right, keys, _hot_keys(left, right, keys))
     # A fixed number of tasks: adaptive execution would merge blocks by their size before the join.
     tasks = shuffle_partitions(left.sparkSession)
-    left = _in_blocks(left, hot, keys, "_left", "_right").repartition(tasks, *keys, *_BLOCKS)
-    right = _in_blocks(right, hot, keys, "_right", "_left").repartition(tasks, *keys, *_BLOCKS)
-    return left.join(right.hint("merge"), keys + _BLOCKS).drop(*_BLOCKS)
+    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right.hint("merge"), keys).drop(*_BLOCKS)
 
 
 class Lookup:
@@ -117,10 +130,8 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(table), keys, how)
         # Only the facts are cut into blocks, so each of them still meets all its matches at once.
-        hot = _hot_keys(facts, table.limit(0), keys)
-        facts = _in_blocks(facts, hot, keys, "_left", "_right")
-        table = _in_blocks(table, hot, keys, "_right", "_left")
-        return facts.join(table, keys + _BLOCKS, how).drop(*_BLOCKS)
+        facts, table, keys = _salted(facts, table, keys, _hot_keys(facts, table.limit(0), keys))
+        return facts.join(table, keys, how).drop(*_BLOCKS)
 
 
 def lookup(

@@ -33,7 +33,8 @@ def running_totals(
     """
     # Staging fixes the slice of every row; the ranges come from a sample and vary between runs.
     ranges = rows.repartitionByRange(*groups, *order)
-    sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
+    sliced = stage(ranges.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(0)}))
+    groups = groups or ["_all"]
     slice_keys = [*groups, "_slice"]
 
     # One row per slice and group, so this window sees at most one row per shuffle partition.
@@ -53,7 +54,7 @@ def running_totals(
         f"{name}_before": F.col(f"{name}_before") + _sum_before(amount, in_slice)
         for name, amount in amounts.items()
     }
-    return sliced.join(offsets, slice_keys).withColumns(before).drop("_slice")
+    return sliced.join(offsets, slice_keys).withColumns(before).drop("_slice", "_all")
 
 
 def number_rows(

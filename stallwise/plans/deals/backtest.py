@@ -37,11 +37,11 @@ def deal_ranking_backtest(
     """
     warehouse = Warehouse(spark, data_dir)
     horizon = DayRange.before(as_of, horizon_days)
+    past = DayRange.before(horizon.first, rule.sales_days)
     sales = warehouse.latest_snapshot(as_of).where(is_retail_sale())
-    was_recent = DayRange.before(horizon.first, rule.sales_days).holds("fulfillment_create_date")
-    was_known = F.col("ds") < stamp(horizon.first)
-    traffic = recent_traffic(warehouse, horizon.first, rule).where(was_known)
-    deals = DealScores(find_candidates(warehouse, rule, sales.where(was_recent), traffic), rule)
+    past_sales = sales.where(past.holds("fulfillment_create_date"))
+    traffic = recent_traffic(warehouse, horizon.first, rule).where(F.col("ds") <= stamp(past.last))
+    deals = DealScores(find_candidates(warehouse, rule, past_sales, traffic), rule)
 
     later_sales = sales.where(horizon.holds("fulfillment_create_date"))
     outcomes = (

@@ -100,7 +100,7 @@ def campaign_offers(
 def sales_per_listing(lines: DataFrame) -> DataFrame:
     """Sum sales per sku and the description it was sold under, which can change over time."""
     sums = [F.sum(term).alias(name) for name, term in sales_terms().items()]
-    listings = lines.groupBy(*CATEGORY_COLUMNS, *PRODUCT_COLUMNS)
+    listings = lines.groupBy(*PRODUCT_COLUMNS, *CATEGORY_COLUMNS)
     return listings.agg(*sums, F.count("*").alias("recent_rows"))
 
 

@@ -70,12 +70,16 @@ def target_base(
     )
 
 
+def _cell(measure: str, month: str) -> str:
+    return f"{measure}_{month.lower()}"
+
+
 def _month_columns(base: DataFrame, months: Sequence[str], levels: Sequence[int]) -> DataFrame:
     """A row per category of each level, with a column like ``gmv_nov`` per measure and month."""
-    cells = {f"{month}_{name}": f"{name}_{month}" for name in _MEASURES for month in months}
+    cells = {f"{month}_{name}": _cell(name, month) for name in _MEASURES for month in months}
     return (
-        by_level(base.withColumn("month", F.lower("month_name")), PATH, levels, "level")
-        .pivot("month", months)
+        by_level(base, PATH, levels, "level")
+        .pivot("month_name", months)
         .agg(*[F.sum(name).alias(name) for name in _MEASURES])
         .select(F.element_at(F.lit(list(SHEETS)), F.col("level")), *PATH, *cells)
         .toDF("sheet", *PATH, *cells.values())
@@ -90,10 +94,10 @@ def _namesakes(level: str) -> WindowSpec:
 
 def category_sheets(base: DataFrame, months: Sequence[date], levels: Sequence[int]) -> DataFrame:
     """The rows of the sheets for the given category levels, from :func:`target_base` rows."""
-    names = sorted(month_name(month).lower() for month in months)
+    names = sorted(map(month_name, months))
     namesakes = _namesakes("sheet")
     totals = {
-        measure: F.sum(F.expr(" + ".join(f"{measure}_{name}" for name in names))).over(namesakes)
+        measure: F.sum(F.expr(" + ".join(_cell(measure, name) for name in names))).over(namesakes)
         for measure in _MEASURES
     }
     ratios = {

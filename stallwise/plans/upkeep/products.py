@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,12 +97,12 @@ def missing_category_prediction(
     ]
     is_settled = F.col("updated_at") < moment(days_before(as_of, holdout_days))
     products = first_rows(Warehouse(spark, data_dir).table("sku_dim"), ["sku"], newest_first)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0))
+    splitter = RegexTokenizer(inputCol="product_name", outputCol="words", pattern=_WORD, gaps=False)
     skus = stage(
-        products.where(F.col("product_name").isNotNull()).select(
+        splitter.transform(products.where(F.col("product_name").isNotNull())).select(
             "sku",
             F.col("cat1").alias("known_cat1"),
-            words.alias("words"),
+            F.array_distinct("words").alias("words"),
             (F.col("cat1").isNotNull() & is_settled).eqNullSafe(True).alias("is_example"),
         )
     )

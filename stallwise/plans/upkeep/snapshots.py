@@ -47,6 +47,21 @@ def _newest(column: str) -> Column:
     return F.expr(f"if(in_new, new.{column}, old.{column}) AS {column}")
 
 
+def _control_totals(snapshots: DataFrame) -> DataFrame:
+    # In a single aggregate, every distinct id would carry all the sums through its shuffle.
+    by_ds = snapshots.groupBy("ds")
+    lines = by_ds.agg(
+        F.count("*").alias("row_count"), F.count_distinct("line_id").alias("line_count")
+    )
+    orders = by_ds.agg(F.count_distinct("order_id").alias("order_count"))
+    sums = by_ds.agg(
+        F.count_if(F.col("voucher_code").isNull()).alias("null_voucher_rows"),
+        converted_total("gmv").alias("gmv"),
+        converted_total("nmv").alias("nmv"),
+    )
+    return lines.join(orders, "ds").join(sums, "ds")
+
+
 def trade_snapshot_publish(
     spark: SparkSession,
     data_dir: str,
@@ -66,18 +81,7 @@ def trade_snapshot_publish(
         newest = snapshots.select("ds").distinct().orderBy(F.desc("ds")).first()
         if newest:
             replace_partitions(snapshots.where(F.col("ds") == newest.ds), table, "ds")
-    return (
-        read_table(table, snapshots.schema)
-        .groupBy("ds")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("line_id").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_if(F.col("voucher_code").isNull()).alias("null_voucher_rows"),
-            converted_total("gmv").alias("gmv"),
-            converted_total("nmv").alias("nmv"),
-        )
-    )
+    return _control_totals(read_table(table, snapshots.schema))
 
 
 def trade_snapshot_merge(

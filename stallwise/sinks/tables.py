@@ -29,5 +29,5 @@ def replace_table(rows: DataFrame, folder: Location) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, folder: Location, *columns: str) -> None:
     """Replace the partitions that ``rows`` fall into, and no others."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
     writer.partitionBy(*columns).parquet(folder.path)

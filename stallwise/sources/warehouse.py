@@ -32,6 +32,7 @@ class Warehouse:
         self._is_catalog = self.data_dir.startswith(CATALOG_PREFIX)
 
     def table(self, name: str) -> DataFrame:
+        self._require(name)
         if self._is_catalog:
             return self.spark.table(self._identifier(name)).to(SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
@@ -46,6 +47,7 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up every file that is added to it."""
+        self._require(name)
         # Loads can be delivered at any later time, so no file is too old to be read.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
@@ -61,6 +63,7 @@ class Warehouse:
 
         Reading with a declared schema would turn a missing column into nulls without a word.
         """
+        self._require(*names)
         problems = [problem for name in names for problem in self._problems(name)]
         if problems:
             raise SourceError("; ".join(problems))
@@ -76,6 +79,11 @@ class Warehouse:
             return self.spark.catalog.tableExists(self._identifier(name))
         return self._location(name).exists()
 
+    def _require(self, *names: str) -> None:
+        missing = [name for name in names if not self._exists(name)]
+        if missing:
+            raise SourceError(f"{self.data_dir} lacks {', '.join(missing)}")
+
     def _stored_types(self, name: str) -> dict[str, str]:
         if self._is_catalog:
             return dict(self.spark.table(self._identifier(name)).dtypes)
@@ -87,8 +95,6 @@ class Warehouse:
         return types
 
     def _problems(self, name: str) -> list[str]:
-        if not self._exists(name):
-            return [f"{name} is missing from {self.data_dir}"]
         found = self._stored_types(name)
         problems = []
         for field in SCHEMAS[name]:

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallwise.functions.days import day_of, hour_of
 from stallwise.functions.measures import ratio
@@ -16,7 +17,7 @@ from stallwise.plans.alerts.rule import is_alerting
 from stallwise.plans.conditions import is_retail
 from stallwise.settings import AlertRule
 from stallwise.sinks.tables import read_table, replace_partitions
-from stallwise.sinks.upserts import UpsertTable, sums_by
+from stallwise.sinks.upserts import UpsertTable
 from stallwise.sources.scratch import output_folder, stage
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming.runner import Pace, first_arrivals, run_streams
@@ -50,6 +51,12 @@ def stream_discount_alert(
     return read_table(folder / "alerts", alerts.schema)
 
 
+def _rates(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("order_count", "alert_orders")]
+    periods = counts.groupBy("seller_name", "period_start").agg(*sums)
+    return periods.withColumn("alert_rate", ratio("alert_orders", "order_count"))
+
+
 def stream_seller_alert_rate(
     spark: SparkSession,
     data_dir: str,
@@ -80,10 +87,10 @@ def stream_seller_alert_rate(
         F.col("alerts").cast("bigint").alias("alert_orders"),
     )
     folder = output_folder(spark, output_dir) / "seller_alert_rates"
-    table = UpsertTable(folder / "counts", counts.schema, sums_by("seller_name", "period_start"))
-    run_streams(folder, pace, counts=(counts, table.upsert))
-    alerting = table.read().where(F.col("alert_orders") > 0)
-    return alerting.withColumn("alert_rate", ratio("alert_orders", "order_count"))
+    schema = StructType(list(counts.schema)).add("alert_rate", "double")
+    table = UpsertTable(folder / "rates", schema, _rates)
+    run_streams(folder, pace, rates=(counts, table.upsert))
+    return table.read().where(F.col("alert_orders") > 0)
 
 
 def stream_voucher_bursts(

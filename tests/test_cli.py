@@ -51,10 +51,11 @@ def test_a_job_runs_with_the_rules_of_a_file(run, tables, tmp_path):
     assert [row["paid_price"] for row in stored_rows(saved)] == [4]
 
 
-def test_missing_sources_end_the_daily_run_with_a_message(run, tmp_path, capsys):
+@pytest.mark.parametrize("job", ["daily_report_run", "order_line_history", "stream_discount_alert"])
+def test_a_missing_source_ends_a_job_with_a_message(run, tmp_path, capsys, job):
     with pytest.raises(SystemExit, match="1"):
-        run("daily_report_run", "--data-dir", tmp_path, "--output-dir", tmp_path / "out")
-    assert "trade_hourly is missing" in capsys.readouterr().err
+        run(job, "--data-dir", tmp_path, "--output-dir", tmp_path / "out")
+    assert "lacks trade_hourly" in capsys.readouterr().err
 
 
 def test_rules_that_a_file_leaves_out_keep_their_values():

@@ -6,10 +6,14 @@ import re
 
 import pytest
 
+from stallwise.plans.alerts.discounts import discount_funding_split
 from stallwise.plans.alerts.report import alert_lines
 from stallwise.plans.alerts.tuning import alert_blind_spots, alert_filter_funnel
+from stallwise.plans.alerts.vouchers import voucher_exposure
+from stallwise.plans.campaigns.elasticity import price_elasticity
 from stallwise.plans.deals.candidates import deal_candidates
 from stallwise.plans.targets.report import target_base
+from stallwise.sources.warehouse import Warehouse
 from tests.support import plan_of
 
 
@@ -41,6 +45,21 @@ def test_older_loads_of_a_line_are_dropped_before_the_shuffle(spark, messy_dir):
     assert used.index("WindowGroupLimit") < used.index("Exchange")
 
 
+@pytest.fixture(scope="module")
+def bucketed(spark, messy_dir):
+    spark.sql("CREATE DATABASE bucketed")
+    writer = Warehouse(spark, messy_dir).table("trade_daily").write
+    writer.partitionBy("ds").bucketBy(2, "line_id").saveAsTable("bucketed.trade_daily")
+    return "catalog:bucketed"
+
+
+@pytest.mark.parametrize("job", [discount_funding_split, price_elasticity, voucher_exposure])
+def test_bucketed_lines_lose_their_copies_without_a_shuffle(spark, messy_dir, bucketed, job):
+    shuffle_of_lines = re.compile(r"hashpartitioning\(.*line_id")
+    assert shuffle_of_lines.search(plan_of(job(spark, messy_dir)))
+    assert not shuffle_of_lines.search(plan_of(job(spark, bucketed)))
+
+
 def test_order_lines_are_summed_before_any_join(spark, messy_dir, as_if_large):
     plan = plan_of(deal_candidates(spark, messy_dir))
     used = [name for name in operators(plan) if name not in ("Filter", "Project", "Sort")]

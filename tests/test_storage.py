@@ -40,7 +40,7 @@ def test_sources_can_be_catalog_tables_with_further_columns(spark, messy_dir):
         rows.write.saveAsTable(f"shop.{name}")
     for job in (target_base, stream_sku_page_views):
         assert_matches_definition(job(spark, "catalog:shop"), job.__name__, messy_dir)
-    with pytest.raises(SourceError, match="^sku_dim is missing from catalog:shop$"):
+    with pytest.raises(SourceError, match="^catalog:shop lacks sku_dim$"):
         Warehouse(spark, "catalog:shop").check("trade_daily", "sku_dim")
 
 
