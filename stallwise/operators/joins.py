@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.sources.literals import literal_table
-from stallwise.sources.scratch import stage_and_measure
+from stallwise.sources.scratch import stage, stage_and_measure
 
 # A key is hot when one side has more rows for it than this, and is then cut into such blocks.
 BLOCK_ROWS = 2_000
@@ -133,6 +133,13 @@ class Lookup:
         facts, table, keys = _salted(facts, table, keys, _hot_keys(facts, table.limit(0), keys))
         return facts.join(table, keys, how).drop(*_BLOCKS)
 
+    def thin_out(self, facts: DataFrame) -> DataFrame:
+        """Drop copies from ``facts`` if joining would shuffle them; a broadcast join won't.
+
+        Copies compress so well that one task may read them all, and then no salt tells them apart.
+        """
+        return facts if self.is_small else stage(facts.distinct())
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -19,7 +19,7 @@ from stallwise.functions.measures import (
 )
 from stallwise.functions.text import named
 from stallwise.operators.dedupe import distinct_lines
-from stallwise.operators.joins import lookup
+from stallwise.operators.joins import Lookup
 from stallwise.operators.ranking import exact_medians
 from stallwise.plans.conditions import is_retail, is_retail_sale
 from stallwise.settings import DEFAULT_AS_OF, AlertRule
@@ -79,8 +79,9 @@ def unit_price_outliers(
         F.col("median").cast("decimal(19,3)").alias("median_price"),
         F.col("group_size").alias("sku_lines"),
     )
+    usual = Lookup(usual_prices, ["sku"])
     return (
-        lookup(priced, usual_prices, ["sku"])
+        usual.attach(usual.thin_out(priced))
         .where(is_below_share("unit_price", "median_price", rule.threshold))
         .select(*priced.columns, "median_price", "sku_lines")
         .distinct()

@@ -42,9 +42,10 @@ def campaign_price_breaches(
         .where(is_retail() & F.col("unit_price").isNotNull())
         .select("line_id", "order_id", "sku", "order_create_date", "unit_price")
     )
+    in_force = index.match(index.cells.thin_out(lines), "order_create_date")
     price = from_minor_units("promo_price_minor")
     return (
-        first_rows(index.match(lines, "order_create_date"), ["line_id"], cheapest_first)
+        first_rows(in_force, ["line_id"], cheapest_first)
         .where(F.col("unit_price") != price)
         .select(
             "line_id",

@@ -71,7 +71,8 @@ def daily_report_run(
     The sources are checked before anything is written. The reports then run side by side, and
     one that fails doesn't hold up the others. Those already published for the day are skipped
     unless ``redo`` is set. The manifest is written last and has one row per sheet, with the
-    number of rows that the stored sheet holds.
+    number of rows that the stored sheet holds. The alert always has a CSV copy, and ``csv_copy``
+    gives the other two reports one as well.
     """
     Warehouse(spark, data_dir).check(*SOURCES)
     output = output_folder(spark, output_dir)

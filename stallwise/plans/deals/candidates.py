@@ -1,7 +1,7 @@
 """Deal candidates: sellable skus with recent sales and traffic, and their campaign status.
 
-Every source is aggregated before anything is joined, so no join sees order lines and a sku with
-a third of all sales is one row like any other.
+Every source is aggregated before anything is joined, so no join sees order lines. A sku with a
+third of all sales has, like any other, one row per description that it was sold under.
 """
 
 from __future__ import annotations

@@ -1,6 +1,9 @@
 -- uses: recent_sales, sellable_rows, recent_page_views
 WITH passing AS (
-    SELECT sku, coalesce(regexp_replace(cat1, '^[[:space:]()'',]+|[()'',]', '', 'g'), 'None') AS category
+    SELECT
+        sku,
+        coalesce(regexp_replace(cat1, '^[[:space:]()'',]+|[()'',]', '', 'g'), 'None')
+            AS category
     FROM recent_sales JOIN sellable_rows USING (sku)
     GROUP BY sku, cat1, cat2, cat3, cat4, product_id, product_name, business_type
     HAVING sum(net_item) > 1 AND sum(net_order) >= 1.5

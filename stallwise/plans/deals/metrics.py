@@ -19,7 +19,7 @@ from stallwise.plans.deals.candidates import ratio_metrics
 from stallwise.plans.deals.report import score_deals
 from stallwise.plans.deals.skus import SALES_COLUMNS, sales_totals, with_page_views
 from stallwise.settings import DEAL_METRICS, DEFAULT_AS_OF, DealRule
-from stallwise.sources.literals import literal_table
+from stallwise.sources.literals import literal_rows, literal_table
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
@@ -65,7 +65,7 @@ def deal_metric_moments(
 
 @dataclass
 class _Clipping:
-    """What is left of one metric."""
+    """What is left of one metric: its values from ``low`` through ``high``."""
 
     metric_name: str
     round_count: int = 0
@@ -73,34 +73,44 @@ class _Clipping:
     dropped_rows: int = 0
     mean_value: float | None = None
     std_value: float | None = None
+    low: float = -math.inf
+    high: float = math.inf
+
+    def record(self, count: int, mean: float, std: float | None) -> bool:
+        """Take the figures of the values that are left, and tell whether they are new."""
+        is_new = count != self.kept_rows
+        if count < self.kept_rows:
+            self.round_count += 1
+            self.dropped_rows += self.kept_rows - count
+        self.kept_rows, self.mean_value, self.std_value = count, mean, std
+        return is_new
+
+    def narrow(self, deviations: float) -> None:
+        self.low = max(self.low, self.mean_value - deviations * self.std_value)
+        self.high = min(self.high, self.mean_value + deviations * self.std_value)
 
 
 def clipped_moments(rows: DataFrame, deviations: float, max_passes: int) -> DataFrame:
     """Describe each deal metric of ``rows`` after repeatedly dropping its outliers.
 
     What remains of a metric is always an interval, so the only state is two bounds per metric,
-    and one aggregate per pass serves all eleven.
+    and one aggregate per pass serves all that aren't finished.
     """
     clippings = [_Clipping(metric) for metric in DEAL_METRICS]
-    lows, highs = np.full(len(clippings), -math.inf), np.full(len(clippings), math.inf)
     values, position = _metric_values(rows), F.col("position")
     moments = [F.count("value"), F.avg("value"), deviation("value")]
-    while (lows <= highs).any():
-        is_left = F.col("value").between(F.lit(lows)[position], F.lit(highs)[position])
-        described = values.where(is_left).groupBy(position).agg(*moments).collect()
-        # An empty interval takes a finished metric out of the following passes.
-        next_lows, next_highs = np.ones_like(lows), np.zeros_like(highs)
-        for index, count, mean, std in described:
+    unfinished = clippings
+    while unfinished:
+        # A finished metric has no bounds, so none of its values pass.
+        intervals = [asdict(clipping) if clipping in unfinished else {} for clipping in clippings]
+        bounds = literal_rows(intervals, "low double, high double")[position]
+        left = values.where(F.col("value").between(bounds["low"], bounds["high"]))
+        unfinished = []
+        for index, count, mean, std in left.groupBy(position).agg(*moments).collect():
             clipping = clippings[index]
-            is_unchanged = count == clipping.kept_rows
-            if count < clipping.kept_rows:
-                clipping.round_count += 1
-                clipping.dropped_rows += clipping.kept_rows - count
-            clipping.kept_rows, clipping.mean_value, clipping.std_value = count, mean, std
-            if std and not is_unchanged and clipping.round_count < max_passes:
-                next_lows[index] = max(lows[index], mean - deviations * std)
-                next_highs[index] = min(highs[index], mean + deviations * std)
-        lows, highs = next_lows, next_highs
+            if clipping.record(count, mean, std) and std and clipping.round_count < max_passes:
+                clipping.narrow(deviations)
+                unfinished.append(clipping)
 
     schema = (
         "metric_name string, round_count int, kept_rows bigint, dropped_rows bigint, "

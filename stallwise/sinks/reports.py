@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwise.functions.days import stamp
+from stallwise.session import concurrently
 from stallwise.sinks.csv_files import write_csv
 from stallwise.sinks.tables import replace_partitions, replace_table
 from stallwise.sources.files import Location
@@ -35,9 +37,9 @@ def _emptying_unwritten(sheets: Sequence[Location], rows: DataFrame) -> Iterator
     """
     old_files = [set(sheet.names()) for sheet in sheets]
     yield
-    for sheet, names in zip(sheets, old_files):
-        if set(sheet.names()) == names:
-            replace_table(rows.drop("run_date", "sheet").limit(0), sheet)
+    unwritten = [sheet for sheet, names in zip(sheets, old_files) if set(sheet.names()) == names]
+    empty = rows.drop("run_date", "sheet").limit(0)
+    concurrently(rows.sparkSession, *[partial(replace_table, empty, sheet) for sheet in unwritten])
 
 
 class ReportFolder:

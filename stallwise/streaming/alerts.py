@@ -18,10 +18,12 @@ from stallwise.plans.conditions import is_retail
 from stallwise.settings import AlertRule
 from stallwise.sinks.tables import read_table, replace_partitions
 from stallwise.sinks.upserts import UpsertTable
-from stallwise.sources.scratch import output_folder, stage
+from stallwise.sources.scratch import output_folder, stage_and_measure
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming.runner import Pace, first_arrivals, run_streams
 
+_BYTES_PER_TASK = 64 * 2**20
+
 
 def stream_discount_alert(
     spark: SparkSession,
@@ -42,8 +44,10 @@ def stream_discount_alert(
     folder = output_folder(spark, output_dir) / "live_alerts"
 
     def store(rows: DataFrame, batch: int) -> None:
-        # With ranges, a task writes to few days and a busy day is still shared by many tasks.
-        by_day = stage(rows).repartitionByRange("order_day", "order_id", "sku")
+        # Ranges of a set size give each day few files, and still share out a busy one.
+        staged, size = stage_and_measure(rows)
+        tasks = 1 + size // _BYTES_PER_TASK
+        by_day = staged.repartitionByRange(tasks, "order_day", "order_id", "sku")
         numbered = by_day.withColumn("batch", F.lit(batch))
         replace_partitions(numbered, folder / "alerts", "order_day", "batch")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from stallwise.sources.scratch import short_lived_stages
 
 Store = Callable[[DataFrame, int], None]
 
+# A stream's start changes the session's settings for a moment, so starts must not overlap.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -61,7 +65,7 @@ def _start(stream: DataFrame, store: Store, checkpoint: Location, pace: Pace) ->
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _state_on_disk(stream.sparkSession):
         return writer.start(checkpointLocation=checkpoint.path)
 
 

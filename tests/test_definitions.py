@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from stallwise.catalog import JOBS, TOPICS
@@ -26,9 +28,33 @@ SIZE_DEPENDENT = [
 ]
 
 
+def run_ahead(spark, request, test, data_dir: str) -> dict[str, Future]:
+    """Run the jobs of a test's selected cases side by side; one alone leaves most cores idle."""
+
+    def run(name: str):
+        result = JOBS[name](spark, data_dir)
+        result.collect()
+        return result
+
+    cases = [item for item in request.session.items if item.function is test]
+    names = [case.callspec.params["name"] for case in cases]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def dirty_runs(spark, request, messy_dir):
+    return run_ahead(spark, request, test_dirty_tables, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(spark, request, empty_dir):
+    return run_ahead(spark, request, test_empty_tables, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_dirty_tables(spark, messy_dir, name):
-    assert assert_matches_definition(JOBS[name](spark, messy_dir), name, messy_dir) > 0
+def test_dirty_tables(dirty_runs, messy_dir, name):
+    assert assert_matches_definition(dirty_runs[name].result(), name, messy_dir) > 0
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -37,8 +63,8 @@ def test_dirty_tables_on_the_paths_of_large_ones(spark, messy_dir, as_if_large,
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_empty_tables(empty_runs, empty_dir, name):
+    result = empty_runs[name].result()
     if has_definition(name):
         assert_matches_definition(result, name, empty_dir)
     else:

@@ -75,6 +75,13 @@ def test_a_large_lookup_spreads_the_copies_of_one_row(spark, frame, as_if_large)
     assert busiest_task_share(joined) < 0.35
 
 
+def test_copies_are_dropped_only_before_a_shuffled_lookup(frame, configure):
+    labels, copies = frame([(0, "zero")], "key int, label string"), frame([(0,)] * 9, "key int")
+    assert Lookup(labels, ["key"]).thin_out(copies).count() == 9
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert Lookup(labels, ["key"]).thin_out(copies).count() == 1
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(frame, rng, as_if_large):
     left = frame(enumerate(skewed_keys(rng, 200) + [None]), "left_id int, key int")
     right = frame(enumerate(skewed_keys(rng, 90) + [None]), "right_id int, key int")

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallwise.catalog import TOPICS
-from stallwise.streaming import runner
+from stallwise.sinks.upserts import UpsertTable
+from stallwise.streaming import runner, sales
 from stallwise.streaming.alerts import stream_voucher_bursts
 from stallwise.streaming.runner import Pace
 from stallwise.streaming.sales import stream_campaign_sell_through, stream_hourly_category_gmv
+from stallwise.streaming.traffic import stream_sku_page_views
 from tests.messy import messy_tables
 from tests.support import assert_matches_definition, values
-from tests.tables import alerting, entry, line, write_rows
+from tests.tables import alerting, entry, line, views, write_rows
 
 
 class Feed:
@@ -30,7 +35,10 @@ class Feed:
         self._deliveries += 1
         for name, rows in tables.items():
             path = Path(self.data_dir, f"{name}.parquet", f"{self._deliveries}.parquet")
-            write_rows(path, name, rows)
+            # A running stream must not see the file before it is complete.
+            hidden = path.with_name(f"_{path.name}")
+            write_rows(hidden, name, rows)
+            hidden.rename(path)
 
 
 @pytest.fixture
@@ -73,6 +81,37 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, feed, output_dir, mo
     assert assert_matches_definition(result, job.__name__, feed.data_dir) > 0
 
 
+def test_totals_survive_the_compaction_of_their_tables(spark, feed, output_dir, monkeypatch):
+    monkeypatch.setattr(sales, "UpsertTable", partial(UpsertTable, max_folders=2))
+    rows = messy_tables(seed=4)
+    feed.deliver(campaign_sku_dim=rows["campaign_sku_dim"])
+    for quarter in range(4):
+        feed.deliver(trade_hourly=rows["trade_hourly"][quarter::4])
+    options = {"output_dir": output_dir, "pace": Pace(files_per_batch=1)}
+    totals = stream_campaign_sell_through(spark, feed.data_dir, **options)
+    assert any("/whole=" in file for file in totals.inputFiles())
+    assert_matches_definition(totals, "stream_campaign_sell_through", feed.data_dir)
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, feed, output_dir):
+    feed.deliver(sku_traffic_daily=[views(page_views=3)])
+    options = {"output_dir": output_dir, "pace": Pace(poll_seconds=1)}
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_sku_page_views, spark, feed.data_dir, **options)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            feed.deliver(sku_traffic_daily=[views(page_views=4)])
+            # The first wait may end with a poll that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result(), "page_views") == [7]
+
+
 def test_a_late_use_unites_two_bursts(spark, feed, output_dir):
     def bursts_after(*times: str) -> list[tuple]:
         feed.deliver(trade_hourly=[alerting(order_create_date=f"2024-03-15 {at}") for at in times])
