@@ -46,13 +46,19 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 _WORDS_PER_CALL = 2_000
 
 
+def parse_ranks(ranks: bytes) -> dict[bytes, int]:
+    """The id of every token in a rank file, which has a line of base64 and rank for each."""
+    lines = map(bytes.split, ranks.strip().splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class ByteBpe:
-    """One vocabulary, applied to Arrow arrays. ``ranks`` has a line of base64 and rank per id."""
+    """The vocabulary of one rank file, applied to Arrow arrays."""
 
     def __init__(self, ranks: bytes) -> None:
         self.ids = {
-            base64.b64decode(token).decode("latin-1").translate(BYTE_TO_CHARACTER): int(rank)
-            for token, rank in map(bytes.split, ranks.strip().splitlines())
+            token.decode("latin-1").translate(BYTE_TO_CHARACTER): rank
+            for token, rank in parse_ranks(ranks).items()
         }
         spellings = [b""] * (max(self.ids.values()) + 1)
         for token, rank in self.ids.items():

@@ -2,8 +2,7 @@
 
 An item that may have k edits is cut into k + 1 pieces. An edit spoils one piece at most, so every
 occurrence holds one piece exactly. One automaton finds all pieces in a single pass over a text,
-and only the surroundings of a hit are verified (Myers, "A fast bit-vector algorithm for
-approximate string matching based on dynamic programming", 1999). No match is missed.
+and only the surroundings of a hit are verified, by bit-parallel edit distance. No match is missed.
 
 Texts and items are compared as folded words. An edit inserts, deletes or replaces one word.
 """
@@ -12,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import cached_property, reduce
 from itertools import pairwise
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.batches import map_texts
 from stallwise.llm.decisions import document_key, with_decisions
+from stallwise.llm.edit_distance import closest_match, match_start
 from stallwise.llm.folding import fold
 from stallwise.operators.ranking import running_totals
 from stallwise.sources.scratch import stage
@@ -30,7 +30,7 @@ from stallwise.sources.scratch import stage
 PART_BYTES = 4 << 20
 
 # Thai, kana and ideographs are written without spaces, so each of them counts as a word.
-_UNSPACED = re.compile("[฀-๿぀-ヿ㐀-鿿]")
+_UNSPACED = re.compile(r"[฀-๿぀-ヿ㐀-鿿]")
 
 _MATCH = "item_id long, item_words int, distance int, first_word int, end_word int"
 
@@ -40,27 +40,6 @@ def spaced_words(text: str) -> str:
     return fold(text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text))
 
 
-def closest_match(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
-    """The least edit distance of ``pattern`` to a run of ``words``, and where the first such ends."""
-    places: dict[str, int] = defaultdict(int)
-    for place, word in enumerate(pattern):
-        places[word] |= 1 << place
-    every, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    # Bit i of `rises` and `falls` says how the distance changes from row i to i + 1 of a column.
-    rises, falls, distance = every, 0, len(pattern)
-    best = distance, 0
-    for end, word in enumerate(words, start=1):
-        equal = places.get(word, 0)
-        unchanged = ((equal & rises) + rises ^ rises) | equal | falls
-        grows, shrinks = falls | ~(unchanged | rises), rises & unchanged
-        distance += bool(grows & last) - bool(shrinks & last)
-        rises = (shrinks << 1 | ~(unchanged | grows << 1)) & every
-        falls = grows << 1 & unchanged & every
-        if distance < best[0]:
-            best = distance, end
-    return best
-
-
 def _merged(starts: Iterable[int], length: int) -> Iterator[tuple[int, int]]:
     """Windows of one length as runs that don't overlap, cut off at 0."""
     first, *others = sorted(starts)
@@ -118,11 +97,11 @@ class ItemMatcher:
             tried = []
             for first, end in _merged([s - budget for s in starts], len(pattern) + 2 * budget):
                 distance, length = closest_match(pattern, words[first:end])
-                tried.append((distance, first + length, first))
-            distance, end, first = min(tried)
+                tried.append((distance, first + length))
+            distance, end = min(tried)
             if distance <= budget:
-                _, length = closest_match(pattern[::-1], words[first:end][::-1])
-                found.append((item_id, len(pattern), distance, end - length, end))
+                start = match_start(pattern, words, end)
+                found.append((item_id, len(pattern), distance, start, end))
         return found
 
 

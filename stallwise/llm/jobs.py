@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.byte_bpe import decode_documents, encode_documents
 from stallwise.llm.decontamination import find_contamination
+from stallwise.llm.html_text import extract_main_text
 from stallwise.llm.language_id import identify_languages, learn_languages
+from stallwise.llm.licenses import find_licenses
 from stallwise.llm.line_templates import TemplateRule, drop_recurring_lines
+from stallwise.llm.lm_scoring import score_documents, train_model
 from stallwise.llm.sharding import assign_shards
 from stallwise.llm.simhash import near_duplicate_groups
 from stallwise.llm.top_k import quantize, top_k
@@ -68,6 +71,12 @@ def line_dedup(
     return drop_recurring_lines(documents, rule, count_as="lines_dropped")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without its menus, adverts and comments."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_contamination(
     spark: SparkSession, data_dir: str, *, error_rate: float = 0.2
 ) -> DataFrame:
@@ -92,6 +101,27 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
 
 
+def lm_scores(spark: SparkSession, data_dir: str, *, ranks_path: str | None = None) -> DataFrame:
+    """Score every document with a language model, holding out a seventh from its training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = train_model(documents.where(~held_out), ranks_path or default_ranks_path())
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the license notices in the documents, with how their wording differs."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
+
+
 def hilbert_shards(
     spark: SparkSession, data_dir: str, *, shards: int = 24, law: str = "rows"
 ) -> DataFrame:
