@@ -93,6 +93,12 @@ def map_texts(
     return map_batches(rows.select(*dict.fromkeys([*keep, text])), work, schema)
 
 
+def by_position(rows: DataFrame, column: str) -> DataFrame:
+    """All but ``column`` named by position, since ``mapInArrow`` can't take a name with a dot."""
+    place = rows.columns.index(column)
+    return rows.toDF(*[column if n == place else f"c{n}" for n in range(len(rows.columns))])
+
+
 def filter_texts(rows: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose ``text`` passes ``accept``, with all their columns and without a shuffle."""
 
@@ -100,7 +106,8 @@ def filter_texts(rows: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> D
         for batch, texts in text_slices(batches):
             yield batch.filter(pa.array(accept(texts), pa.bool_()))
 
-    return map_batches(rows, work, rows.schema)
+    renamed = by_position(rows, "text")
+    return map_batches(renamed, work, renamed.schema).toDF(*rows.columns)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

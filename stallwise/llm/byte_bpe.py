@@ -21,6 +21,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from stallwise.llm.batches import (
+    by_position,
     cut_bytes,
     cut_lists,
     flat_bytes,
@@ -177,6 +178,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             yield batch.append_column("bytes", codec(ranks.value).decode(batch.column("ids")))
 
-    schema = StructType([*encoded.schema, StructField("bytes", BinaryType())])
-    text = F.make_valid_utf8(F.col("bytes").cast("string"))
-    return map_batches(encoded, work, schema).withColumn("text", text)
+    renamed = by_position(encoded, "ids")
+    schema = StructType([*renamed.schema, StructField("bytes", BinaryType())])
+    decoded = map_batches(renamed, work, schema).toDF(*encoded.columns, "bytes")
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))

@@ -121,6 +121,13 @@ class _LineReader(HTMLParser):
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
             self._after_break = self._after_break and data.isspace()
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """A broken ``<![`` is a comment to a browser, but an error to the standard library."""
+        try:
+            return super().parse_marked_section(start, report)
+        except AssertionError:
+            return self.parse_bogus_comment(start)
+
     def close(self) -> None:
         super().close()
         while self._open:
