@@ -7,6 +7,7 @@ UTF-8 as U+FFFD. A text is never cut: one that is longer than a slice makes its
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
@@ -36,7 +37,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as files:
         for module in package.rglob("*.py"):
             files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    file_system, path = (output_folder(spark, None) / "stallwise-modules.zip").resolve()
+    file_system, path = (output_folder(spark, None) / f"stallwise-{uuid.uuid4().hex}.zip").resolve()
     with closing(file_system.create(path)) as stream:
         stream.write(archive.getvalue())
     context.addPyFile(file_system.makeQualified(path).toString())

@@ -32,6 +32,6 @@ def closest_match(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, in
 
 
 def match_start(pattern: Sequence[str], words: Sequence[str], end: int) -> int:
-    """Where the shortest of the closest runs starts, given that the first of them ends at ``end``."""
+    """Where the shortest of the closest runs starts, if the first of them ends at ``end``."""
     before = words[max(end - 2 * len(pattern), 0) : end]
     return end - closest_match(pattern[::-1], before[::-1])[1]

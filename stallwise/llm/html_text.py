@@ -7,7 +7,7 @@ tag ratios", 2010). The dense lines then select the content region, whose edges
 of its element so that a heading or a last short paragraph isn't lost.
 
 Markup takes part as a weight on the ratio: text in links or in declared furniture counts for
-nothing, and text in a declared article or under the headline counts for more.
+nothing, and text in a declared article or under a headline counts for more.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from stallwise.llm.batches import map_texts
 from stallwise.llm.html_lines import PROSE, Block, Line, read_lines
 
-# The tags, and the words in a class, id or role, by which a page declares its furniture.
+# The tags, and the words in a class, id or role, by which a page declares furniture and content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
@@ -33,19 +33,21 @@ _FURNITURE_WORDS = frozenset(
     "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
-# Being in an article, and being under the headline, each multiply a line's text by this.
+# Being in an article, and being under a headline, each multiply a line's text by this.
 _EMPHASIS = 5
 
 
 @dataclass(slots=True)
 class _Place:
-    """Where a block lies. Its ``holder`` is the nearest block that groups lines."""
+    """Where a block lies: in the ``branch`` of the nearest ``holder`` that groups several lines."""
 
     holder: Block
+    branch: Block
     article: Block | None = None
     in_main: bool = False
     in_article_header: bool = False
@@ -80,18 +82,21 @@ def _frames(lines: list[Line], blocks: list[Block]) -> set[Block]:
 def _places(lines: list[Line], blocks: list[Block]) -> list[_Place]:
     """The place of every line."""
     frames = _frames(lines, blocks)
-    places = {blocks[0]: _Place(blocks[0])}
+    places = {blocks[0]: _Place(blocks[0], blocks[0])}
     for block in blocks[1:]:
         outer = places[block.parent]
-        signs = _names(block) & _FURNITURE_WORDS if block.attributes else set()
+        names = _names(block) if block.attributes else set()
+        signs = names & _FURNITURE_WORDS
         # An article within an article is a reader's comment on it.
         if block.tag in _FURNITURE_TAGS or block.tag == "article" and outer.article:
             signs.add(block.tag)
-        is_title = signs == {"header"} and outer.in_main
-        is_main = block.tag in ("article", "main") or block.attributes.get("role") == "main"
+        is_title = signs == {"header"} and bool(outer.in_main or names & _CONTENT_WORDS - {"main"})
+        is_main = block.tag in ("article", "main") or not names.isdisjoint(_CONTENT_WORDS)
         groups = block.end - block.first > 1 and (block.tag not in PROSE or block.tag == "td")
+        holder = block if groups or block.tag == "article" else outer.holder
         places[block] = _Place(
-            block if is_main or groups else outer.holder,
+            holder,
+            block if holder in (block, block.parent) else outer.branch,
             block if block.tag == "article" else outer.article,
             outer.in_main or is_main,
             outer.in_article_header or is_title and block not in frames,
@@ -109,9 +114,8 @@ def _may_be_content(line: Line, place: _Place) -> bool:
 
 def _weighted_text(lines: list[Line], places: list[_Place], eligible: list[int]) -> np.ndarray:
     """The characters that count in each line's ratio."""
-    headline = next((at for at, n in enumerate(eligible) if lines[n].block.tag == "h1"), None)
-    opening = [] if headline is None else eligible[headline : headline + 2]
-    headed = {places[n].holder for n in opening}
+    headlines = [at for at, n in enumerate(eligible) if lines[n].block.tag == "h1"]
+    headed = {places[n].holder for at in headlines for n in eligible[at : at + 2]}
     text = np.zeros(len(lines))
     for n in eligible:
         signs = places[n].in_main + (places[n].holder in headed)
@@ -147,16 +151,17 @@ def _region(lines: list[Line], places: list[_Place], dense: dict[int, float]) ->
     if article := places[peak].article:
         return range(article.first, article.end)
 
+    parent, usual = best.parent, places[peak].branch.kind
+
     def is_section(holder: Block) -> bool:
-        is_named = holder.tag == "section" or holder.attributes.get("class")
-        return holder is best or is_named and (holder.kind, holder.parent) == (best.kind, best.parent)
+        is_named = holder.tag == "section" or "class" in holder.attributes
+        return holder is best or is_named and holder.kind == best.kind and holder.parent is parent
 
     # Without an article to go by, the region ends where the holder's own running text does.
     own = [
         n
-        for n, (line, place) in enumerate(zip(lines, places))
-        if is_section(place.holder)
-        and (line.block.tag in PROSE or line.block.kind == lines[peak].block.kind)
+        for n, place in enumerate(places)
+        if is_section(place.holder) and (place.branch.tag in PROSE or place.branch.kind == usual)
     ]
     headlines = [n for n in range(max(own[0] - 3, 0), own[0] + 1) if lines[n].block.tag == "h1"]
     return range(headlines[-1] if headlines else own[0], own[-1] + 1)

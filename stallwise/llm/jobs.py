@@ -152,3 +152,17 @@ def hilbert_shards(
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+JOBS = [
+    top_k_search,
+    bpe_round_trip,
+    line_dedup,
+    page_texts,
+    benchmark_contamination,
+    simhash_groups,
+    language_predictions,
+    lm_scores,
+    license_findings,
+    hilbert_shards,
+]

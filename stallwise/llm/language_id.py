@@ -1,11 +1,11 @@
 """Language identification by cross-parsing entropy.
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. Naming
-a phrase costs the logarithm of the reference's length, so phrases times that cost per byte
+A text is cut greedily into the longest phrases that occur in a language's sample text. Naming
+a phrase costs the logarithm of the sample's length, so phrases times that cost per byte
 estimates the cross entropy (Ziv and Merhav, "A measure of relative entropy between individual
 sequences with application to universal classification", 1993). The lowest one wins.
 
-The suffix automaton of a reference accepts exactly its substrings, so parsing takes one table
+The suffix automaton of a sample accepts exactly its substrings, so parsing takes one table
 lookup per byte and language. Texts are folded, and parsed as UTF-8 so that any script fits.
 """
 
@@ -46,8 +46,8 @@ def symbols(text: str) -> bytes:
     return fold(text).encode().translate(None, b"0123456789")
 
 
-def suffix_automaton(reference: Sequence[int]) -> list[dict[int, int]]:
-    """The moves of each state. Exactly the substrings of ``reference`` lead on from state 0."""
+def suffix_automaton(sample: Sequence[int]) -> list[dict[int, int]]:
+    """The moves of each state. Exactly the substrings of ``sample`` lead on from state 0."""
     moves, links, lengths, last = [{}], [-1], [0], 0
 
     def add_state(its_moves: dict[int, int], link: int, length: int) -> int:
@@ -56,7 +56,7 @@ def suffix_automaton(reference: Sequence[int]) -> list[dict[int, int]]:
         lengths.append(length)
         return len(moves) - 1
 
-    for symbol in reference:
+    for symbol in sample:
         state, last = last, add_state({}, 0, lengths[last] + 1)
         while state >= 0 and symbol not in moves[state]:
             moves[state][symbol] = last
@@ -74,16 +74,16 @@ def suffix_automaton(reference: Sequence[int]) -> list[dict[int, int]]:
 
 
 class CrossParser:
-    """A reference's suffix automaton as one table, in which a dead end starts the next phrase."""
+    """A sample's suffix automaton as one table, in which a dead end starts the next phrase."""
 
-    def __init__(self, reference: bytes) -> None:
-        # A phrase is named by a place in the reference, or is one byte that the reference lacks.
-        self.phrase_bits = math.log2(len(reference) + 256)
-        alphabet = sorted(set(reference))
+    def __init__(self, sample: bytes) -> None:
+        # A phrase is named by a place in the sample, or is one byte that the sample lacks.
+        self.phrase_bits = math.log2(len(sample) + 256)
+        alphabet = sorted(set(sample))
         unknown, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
         self._columns = np.full(256, unknown, np.intp)
         self._columns[[*alphabet, *_PADDING]] = [*range(len(alphabet)), padding]
-        moves = suffix_automaton(self._columns[list(reference)].tolist())
+        moves = suffix_automaton(self._columns[list(sample)].tolist())
 
         # The first rows mean "a phrase has just begun with this symbol"; the automaton follows,
         # and the last row is where a lane waits before its first byte and after its last.
@@ -143,7 +143,7 @@ class LanguageModel:
         return names, scores, entropies
 
 
-def _references(labelled: DataFrame, passages: int) -> DataFrame:
+def _samples(labelled: DataFrame, passages: int) -> DataFrame:
     """Per ``lang``, ``passages`` drawn by hash from anywhere in as many documents as possible."""
     draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
@@ -164,22 +164,22 @@ def _references(labelled: DataFrame, passages: int) -> DataFrame:
         .withColumn("place", F.row_number().over(in_language))
         .where(F.col("place") <= passages)
         .groupBy("lang")
-        .agg(F.array_join(F.array_sort(F.collect_list("passage")), " ").alias("reference"))
+        .agg(F.array_join(F.array_sort(F.collect_list("passage")), " ").alias("sample"))
     )
 
 
 def learn_languages(labelled: DataFrame, *, passages: int = 256) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of documents; those without label or letter are left out.
+    """Learn from the ``text`` and ``lang`` of the documents that have a label and a letter.
 
-    ``passages`` bounds the sample: a language's reference is that many passages of about 200
-    characters, from at most that many rows. The draw doesn't depend on partitioning.
+    ``passages`` bounds what is learned from: a language's sample is that many passages of about
+    200 characters, from at most that many rows. The draw doesn't depend on partitioning.
     """
-    references = collect_small(_references(labelled, passages), MAX_LANGUAGES, "languages")
+    samples = collect_small(_samples(labelled, passages), MAX_LANGUAGES, "languages")
     parsers: dict[str, CrossParser] = {}
-    for language, reference in sorted(references):
-        parsers[language] = CrossParser(symbols(reference))
+    for language, sample in sorted(samples):
+        parsers[language] = CrossParser(symbols(sample))
         if sum(parser.table.nbytes for parser in parsers.values()) > MAX_MODEL_BYTES:
-            raise ValueError(f"{len(references)} languages don't fit with {passages} passages each")
+            raise ValueError(f"{len(samples)} languages don't fit with {passages} passages each")
     return LanguageModel(parsers)
 
 

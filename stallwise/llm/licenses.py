@@ -174,7 +174,7 @@ class LicenseScanner:
         """The winning templates with the bytes that each saves on the block, the most first."""
         size = self._plain.size(block)
         savings = [(size - wording.compressor.size(block), wording) for wording in self._wordings]
-        winners = [(n, wording) for n, wording in savings if n > _WINNING_SHARE * wording.own_saving]
+        winners = [(n, each) for n, each in savings if n > _WINNING_SHARE * each.own_saving]
         return sorted(winners, key=lambda winner: -winner[0])
 
     def _confirmed(self, words: Sequence[str], first: int, end: int) -> Iterator[_Match]:

@@ -41,19 +41,22 @@ class TemplateRule:
             raise ValueError("needs a depth from 1, a similarity up to 1, and two documents")
 
 
-def _masked(tokens: Column | str) -> Column:
+def _tokens() -> Column:
+    return F.regexp_extract_all("line", F.lit(r"\S+"), 0)
+
+
+def _masked(tokens: Column) -> Column:
     return F.regexp_replace(F.array_join(tokens, " "), _TOKEN_WITH_DIGIT, WILDCARD)
 
 
 def _lines(documents: DataFrame, depth: int) -> DataFrame:
-    """Every line that isn't blank, with its ``tokens`` and a hash of its path as ``leaf``."""
+    """Every ``line`` that isn't blank, with a hash of its path through the tree as ``leaf``."""
     lines = documents.select(document_key().alias("document"), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    tokens = F.regexp_extract_all("line", F.lit(r"\S+"), 0).alias("tokens")
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, depth)))
     filled = lines.where(F.col("line").rlike(r"\S"))
-    return filled.select("document", "line_no", tokens).withColumn("leaf", leaf)
+    return filled.withColumn("tokens", _tokens()).withColumn("leaf", leaf).drop("tokens")
 
 
 def _candidates(documents: DataFrame, rule: TemplateRule) -> DataFrame:
@@ -61,8 +64,13 @@ def _candidates(documents: DataFrame, rule: TemplateRule) -> DataFrame:
     lines = _lines(documents, rule.depth)
     busy = lines.groupBy("leaf").count().where(F.col("count") >= rule.min_documents)
     chosen = lookup(lines, busy.select("leaf"), ["leaf"], "left_semi")
-    masked = chosen.select("document", "line_no", "leaf", _masked("tokens").alias("wording"))
-    return stage(masked.withColumn("wording_id", F.xxhash64("wording")))
+    masked = chosen.select("document", "line_no", "leaf", _masked(_tokens()).alias("wording"))
+    return stage(masked.withColumn("wording_id", _identity("wording")))
+
+
+def _identity(text: str) -> Column:
+    """Stands for a text in joins. With its leaf's, the hash is too long for chance to repeat it."""
+    return F.struct("leaf", F.xxhash64(text).alias("hash"))
 
 
 def _generalized(rule: TemplateRule) -> Column:
@@ -106,9 +114,9 @@ def recurring_lines(documents: DataFrame, rule: TemplateRule = TemplateRule()) -
     once, since dropping their lines would leave none of them for deduplication to keep.
     """
     candidates = _candidates(documents, rule)
-    lines = candidates.select("document", "line_no", "wording_id")
+    lines = candidates.drop("wording")
     lines = stage(lookup(lines, _templates(candidates, rule), ["wording_id"]).drop("wording_id"))
-    lines = lines.withColumn("template_id", F.xxhash64("template"))
+    lines = lines.withColumn("template_id", _identity("template")).drop("leaf")
     recurring = (
         lines.groupBy("template_id")
         .agg(F.count_distinct("document.text_hash").alias("documents"))

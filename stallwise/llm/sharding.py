@@ -60,8 +60,8 @@ def _axes(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[pa.Tabl
         .sort_by("cell")
     )
     return [
-        cells.filter(pc.field("axis") == axis).select([name, "cell"]).rename_columns({name: "least"})
-        for axis, name in enumerate(dimensions, start=1)
+        pa.table({"least": cells[name], "cell": cells["cell"]}).filter(pc.equal(cells["axis"], n))
+        for n, name in enumerate(dimensions, start=1)
     ]
 
 
@@ -110,7 +110,8 @@ def assign_shards(
     rows = rows.toDF(*inner.values())
     index = _curve_index(rows, [inner[name] for name in dimensions], bits)
 
-    amounts = {"row": F.lit(1), "weight": F.greatest(inner[weight], F.lit(1)) if weight else F.lit(1)}
+    one = F.lit(1)
+    amounts = {"row": one, "weight": F.greatest(inner[weight], one) if weight else one}
     order = ["curve_index", inner[key]]
     ordered = running_totals(stage(rows.withColumn("curve_index", index)), [], order, amounts)
     shard = F.expr(f"cast(weight_before as decimal(28)) * {shards} div cast(weight_total as long)")

@@ -17,7 +17,8 @@ def test_slices_are_bounded_and_cut_no_text(monkeypatch):
     batch = pa.record_batch({"id": range(6), "text": texts})
     slices = list(text_slices([batch, batch[:0]]))
     assert [rows["id"].to_pylist() for rows, _ in slices] == [[0, 1, 2], [3], [4, 5]]
-    assert [flat_bytes(part)[0].tobytes() for _, part in slices] == [b"foursixsix", b"x" * 35, b"end"]
+    joined = [flat_bytes(part)[0].tobytes() for _, part in slices]
+    assert joined == [b"foursixsix", b"x" * 35, b"end"]
 
 
 def test_bytes_that_are_not_utf8_arrive_as_replacement_characters(spark):

@@ -50,7 +50,7 @@ def test_characters_of_all_planes_are_split_as_by_tiktoken(vocabulary, expected_
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
-def test_odd_long_and_repeated_rows_survive_the_round_trip(documents, rng, ranks_path, expected_ids):
+def test_odd_long_and_repeated_rows_come_back_whole(documents, rng, ranks_path, expected_ids):
     texts = [*ODD_TEXTS, prose(rng, 600_000), "ab" * 50_000, " " * 20_000]
     rows = [*enumerate(texts), (3, "Word"), (None, "no id")]
     decoded = decode_documents(encode_documents(documents(rows), ranks_path), ranks_path)
@@ -71,14 +71,15 @@ def test_tokens_that_split_a_character_share_its_span(documents, ranks_path):
 
 def test_cut_characters_and_unknown_ids_decode_to_replacements(frame, ranks_path, expected_ids):
     rows = [(1, expected_ids("a𐍈")[:-1]), (2, [-1, None, 10**6]), (3, None)]
-    encoded = frame(rows, "doc_id long, ids array<int>").selectExpr("*", "1 text", "2 bytes", "3 `a.b`")
+    encoded = frame(rows, "doc_id long, ids array<int>")
+    encoded = encoded.selectExpr("*", "1 text", "2 bytes", "3 `a.b`")
     decoded = values(decode_documents(encoded, ranks_path), "doc_id", "text", "bytes")
     unknown = "\N{REPLACEMENT CHARACTER}"
     assert [text for _, text, _ in decoded] == [f"a{unknown}", unknown * 3, ""]
     assert decoded[0][2] == "a𐍈".encode()[:-1]
 
 
-def test_the_digests_of_the_sample_table_and_of_an_empty_one(spark, sample_dir, corpus, expected_ids):
+def test_digests_of_the_sample_table_and_an_empty_one(spark, sample_dir, corpus, expected_ids):
     data_dir, expected = sample_dir("sf0.01"), []
     for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist():
         ids = expected_ids(row["text"])

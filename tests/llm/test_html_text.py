@@ -41,8 +41,13 @@ LAYOUTS = {
     "all in the body": f"<body><div>Log in</div><ul>{LINKS}</ul>{STORY}<div>© The Daily</div>",
     "form around everything": f"<form><nav>Home</nav><div>{STORY}</div><footer>©</footer></form>",
     "missing end tags": f"<nav><ul><li>a<li>b</nav><div>{STORY.replace('</p>', '<b>')}</div>",
-    "title in a header": "<article><header><h1>{}</h1><div>5 min</div></header><div><p>{}<p>{}</div>"
-    "<aside>Also</aside><div><p>{}<p>{}</div><ul>{links}</ul></article>".format(*BLOCKS, links=LINKS),
+    "title in a header": """<article><header><h1>{}</h1><div>5 min</div></header><div><p>{}<p>{}
+        </div><aside>Also</aside><div><p>{}<p>{}</div><ul>{}</ul>""".format(*BLOCKS, LINKS),
+    "title in a named header": """<div class="main-header"><h1>The Daily</h1></div>
+        <div><div class="entry-header"><h1>{}</h1><p>5 min</div>
+        <div class="entry-content"><p>{}<p>{}<p>{}<p>{}</div></div>""".format(*BLOCKS),
+    "boxes beside the paragraphs": f"""<div><div><p>This site stores data.</p></div>{STORY}
+        <div><p>{SECOND}</p></div><div><p>© The Daily</p></div></div>""",
     "sections": "<div><h1>{}</h1><div class=part><p>{}<p>{}</div><div><a href=x>Buy now</a></div>"
     "<div class=part><p>{}<p>{}</div></div><div>© The Daily</div>".format(*BLOCKS),
     "double breaks": f"<div><a href=x>Home</a></div><div>{'<br> <br>'.join(BLOCKS)}</div>",

@@ -61,7 +61,7 @@ def test_a_changed_wording_is_reported_with_its_lines_and_differences(scanner):
         ("All rights of the tenant are reserved under the terms of the lease.", []),
         (
             "All rights reserved. Licensed under CC BY-SA 4.0 or released under the GPLv2",
-            [(name, "exact") for name in ("LicenseRef-All-Rights-Reserved", "CC-BY-SA-4.0", "GPL-2.0")],
+            [(n, "exact") for n in ("LicenseRef-All-Rights-Reserved", "CC-BY-SA-4.0", "GPL-2.0")],
         ),
     ],
 )

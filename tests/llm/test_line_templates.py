@@ -21,7 +21,7 @@ def brute_force(texts: list[str], rule: TemplateRule) -> list[str]:
         tokens = ["<*>" if re.search("[0-9]", token) else token for token in line.split()]
         return [(len(tokens), *tokens[: rule.depth], *field) for field in enumerate(tokens)]
 
-    support = Counter(field for text in texts for line in text.split("\n") for field in fields(line))
+    support = Counter(f for text in texts for line in text.split("\n") for f in fields(line))
 
     def template(line: str) -> tuple | None:
         common = {f: support[f] * (support[f] >= rule.min_documents) for f in fields(line)}

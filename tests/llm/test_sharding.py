@@ -1,8 +1,7 @@
-"""The Hilbert curve's defining properties, the shards' balance, and the files that can be skipped."""
+"""The Hilbert curve's properties, the shards' balance, and the files that can be skipped."""
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -41,7 +40,8 @@ def test_shards_are_even_although_one_cell_is_hot(spark, corpus, rng, as_if_larg
     rows = [(n, "same", "en", "hot") for n in range(400)]
     for doc_id in range(400, 1003):
         text = rng.choice([*ODD_TEXTS, "x" * rng.randrange(300)])
-        rows.append((doc_id, text, rng.choice(["en", "de", None]), rng.choice([*"abcdé", "", None])))
+        source = rng.choice([*"abcdé", "", None])
+        rows.append((doc_id, text, rng.choice(["en", "de", None]), source))
     assigned = hilbert_shards(spark, corpus(documents=rows), law=law)
     shards = by_shard(assigned)
     assert [shard[0].shard for shard in shards] == list(range(24))
@@ -65,8 +65,8 @@ def test_the_assignment_does_not_depend_on_partitioning(documents, rng):
 
 
 def test_odd_rows_all_get_a_slot_and_keep_their_columns(documents):
-    rows = documents([(None, None), (None, None), *[(1, "a", "en", "s", 5)] * 3, (2, "b", "", "", -4)])
-    rows = rows.withColumn("rows", F.when(F.col("doc_id") == 1, math.nan).otherwise(F.col("doc_id")))
+    rows = documents([(None, None)] * 2 + [(1, "a", "en", "s", 5)] * 3 + [(2, "b", "", "", -4)])
+    rows = rows.withColumn("rows", F.expr("if(doc_id = 1, double('NaN'), doc_id)"))
     assigned = assign_shards(rows, ["lang", "rows", "count"], 50, weight="n_chars")
     added = ["curve_index", "shard", "slot"]
     assert assigned.columns == [*rows.drop(*added).columns, *added]

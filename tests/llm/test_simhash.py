@@ -81,8 +81,8 @@ def test_groups_of_drifting_copies_against_brute_force(spark, corpus, rng, reque
 
 def test_exactly_one_row_of_each_group_stays(documents, rng):
     long_text = prose(rng, 300_000)
-    kept = [(1, None), (3, "twice"), (3, "same id"), (None, "no id"), (5, "has one"), (7, long_text)]
-    dropped = [(2, " "), (3, "twice"), (4, "TWICE"), (None, "no id"), (None, "has one")]
+    kept = [(1, None), (3, "twice"), (3, "same id"), (None, "no id"), (5, "has id"), (7, long_text)]
+    dropped = [(2, " "), (3, "twice"), (4, "TWICE"), (None, "no id"), (None, "has id")]
     rows = documents([*dropped, (8, f"{long_text} more"), *kept])
     found = drop_near_duplicates(rows)
     assert found.columns == rows.columns
