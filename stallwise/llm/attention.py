@@ -47,8 +47,10 @@ class ModelShape:
     own_embeddings: int = 2048
 
     def __post_init__(self) -> None:
-        if min(self.width, self.classes) < 1 or not 0 <= self.overlap < self.window:
-            raise ValueError("a model needs a width, a class, and a window beyond its overlap")
+        if self.width < 2 or self.width % 2:
+            raise ValueError("the width must be even and positive")
+        if self.classes < 1 or not 0 <= self.overlap < self.window:
+            raise ValueError("a model needs a class, and a window beyond its overlap")
 
     @property
     def stride(self) -> int:
@@ -56,14 +58,17 @@ class ModelShape:
 
 
 class _Parts(NamedTuple):
+    """Views of the weights. The last column of ``output`` is its bias."""
+
     embeddings: np.ndarray
     query: np.ndarray
     value: np.ndarray
     output: np.ndarray
-    bias: np.ndarray
 
 
 class _Activations(NamedTuple):
+    """``inputs`` is by window, position and feature. The rest have a column per predicted id."""
+
     inputs: np.ndarray
     own: np.ndarray
     queries: np.ndarray
@@ -73,6 +78,16 @@ class _Activations(NamedTuple):
     odds: np.ndarray
 
 
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.ones(len(matrix), matrix.dtype) @ matrix
+
+
+def _tanh_slope(values: np.ndarray) -> np.ndarray:
+    """The derivative of tanh, from its values and in their place."""
+    values *= values
+    return np.subtract(1, values, out=values)
+
+
 class AttentionModel:
     """The fixed parts of a model. Its weights are one flat vector, which is easy to average.
 
@@ -97,18 +112,18 @@ class AttentionModel:
         self._rows = np.append(classes, len(class_shares))
         frequent = np.argsort(-counts, kind="stable")[: shape.own_embeddings]
         self._rows[frequent] = len(class_shares) + 1 + np.arange(len(frequent))
-        self._log_priors = np.log(class_shares).astype(np.float32)[:, None]
+        self._log_priors = np.log(class_shares).astype(np.float32)
 
         square, outputs = (shape.width, shape.width), len(class_shares)
         embeddings = (int(self._rows.max()) + 1, shape.width)
-        self._layout = [embeddings, square, square, (outputs, shape.width), (outputs, 1)]
+        self._layout = [embeddings, square, square, (outputs, shape.width + 1)]
 
     def initial_weights(self, seed: int = 0) -> np.ndarray:
         """Random weights with a silent output, under which subwords have their corpus shares."""
         size = sum(map(math.prod, self._layout))
         weights = np.random.default_rng(seed).normal(0, self.shape.width**-0.5, size)
         parts = self._parts(weights)
-        parts.output[:] = parts.bias[:] = 0
+        parts.output[:] = 0
         return weights.astype(np.float32)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,8 +146,8 @@ class AttentionModel:
         for first in range(0, len(windows), BATCH_WINDOWS):
             batch = windows[first : first + BATCH_WINDOWS]
             targets, odds = self._targets(batch), self._forward(parts, batch).odds
-            chosen = odds[self._classes[targets], np.arange(len(targets))] / odds.sum(axis=0)
-            logs = (np.log(chosen) + self._log_in_class[targets]) * (targets != self.padding)
+            chosen = odds.take(self._target_places(targets)) / _column_sums(odds)
+            logs = (np.log(chosen) + self._log_in_class.take(targets)) * (targets != self.padding)
             sums[first : first + BATCH_WINDOWS] = logs.reshape(len(batch), -1).sum(axis=1)
         return sums
 
@@ -141,32 +156,34 @@ class AttentionModel:
         gradient = np.zeros_like(weights)
         parts, slopes = self._parts(weights), self._parts(gradient)
         inputs, own, queries, attention, gathered, hidden, errors = self._forward(parts, batch)
-        per_window = (len(batch), self.shape.stride, self.shape.width)
-
-        targets = self._targets(batch)
-        counted = targets != self.padding
-        errors *= counted / errors.sum(axis=0)
-        errors[self._classes[targets], np.arange(len(targets))] -= counted
-        slopes.output[:] = errors @ hidden
-        slopes.bias[:, 0] = errors @ np.ones(len(targets), weights.dtype)
-
-        by_own = (errors.T @ parts.output) * (1 - hidden * hidden)
-        slopes.value[:] = gathered.T @ by_own
-        by_gathered = (by_own @ parts.value.T).reshape(per_window)
-        by_scores = self._products(inputs, by_gathered)
-        by_scores -= np.einsum("kws,kws->ws", by_scores, attention)
-        by_scores *= attention
 
-        by_queries = (by_scores.transpose(1, 2, 0) @ inputs).reshape(own.shape)
-        by_queries *= 1 - queries * queries
-        slopes.query[:] = own.T @ by_queries
-        by_own += by_queries @ parts.query.T
+        # The errors are left multiplied by their sums, which the narrower arrays then divide out.
+        targets, sums = self._targets(batch), _column_sums(errors)
+        errors.ravel()[self._target_places(targets)] -= sums
+        scale = (targets != self.padding) / sums
+        np.matmul(errors, (hidden * scale).T, out=slopes.output)
+        by_own = parts.output[:, :-1].T @ errors
+        by_own *= scale
+        by_own *= _tanh_slope(hidden[:-1])
+
+        np.matmul(by_own, gathered.T, out=slopes.value)
+        by_gathered = parts.value.T @ by_own
+        by_scores = self._times(inputs, by_gathered)
+        by_scores -= _column_sums(by_gathered * gathered)
+        by_scores *= attention
 
-        by_inputs = attention.transpose(1, 0, 2) @ by_gathered
-        by_inputs += by_scores.transpose(1, 0, 2) @ queries.reshape(per_window)
-        by_inputs[:, self.shape.overlap :] += by_own.reshape(per_window)
-        places = self._embedding_places.take(self._rows[batch[:, :-1]], axis=0)
-        np.add.at(gradient, places.ravel(), by_inputs.ravel())
+        by_inputs = self._by_window(attention) @ self._as_rows(by_own, parts.value)
+        by_inputs += self._by_window(by_scores) @ self._as_rows(queries, self._identity)
+        by_queries = self._times(inputs.transpose(0, 2, 1), by_scores)
+        by_queries *= _tanh_slope(queries)
+        np.matmul(by_queries, own.T, out=slopes.query)
+        by_own += parts.query.T @ by_queries
+        by_inputs[:, self.shape.overlap :] += self._as_rows(by_own, self._identity)
+
+        # Scattering costs per element, so two features travel as one complex number.
+        pair = np.result_type(weights, 1j)
+        places = self._pair_places.take(self._rows.take(batch[:, :-1]), axis=0).ravel()
+        np.add.at(slopes.embeddings.view(pair).ravel(), places, by_inputs.view(pair).ravel())
         return gradient
 
     def train(
@@ -183,9 +200,11 @@ class AttentionModel:
                 gradient = self.gradient(weights, windows[order[first : first + BATCH_WINDOWS]])
                 steps += 1
                 squares *= _MEMORY
-                squares += gradient * gradient + 1e-4
+                squares += np.square(gradient)
+                squares += 1e-4
                 gradient *= rate * math.sqrt((1 - _MEMORY**steps) / (1 - _MEMORY))
-                weights -= gradient / np.sqrt(squares)
+                gradient /= np.sqrt(squares)
+                weights -= gradient
                 weights.clip(-bound, bound, out=weights)
         return weights, seen
 
@@ -198,38 +217,59 @@ class AttentionModel:
     def _targets(self, batch: np.ndarray) -> np.ndarray:
         return batch[:, self.shape.overlap + 1 :].astype(np.intp).ravel()
 
+    def _target_places(self, targets: np.ndarray) -> np.ndarray:
+        """Where each target's class is in the flattened odds."""
+        return self._classes.take(targets) * len(targets) + np.arange(len(targets))
+
+    @cached_property
+    def _pair_places(self) -> np.ndarray:
+        rows, width = self._layout[0]
+        return np.arange(rows * width // 2).reshape(rows, -1)
+
     @cached_property
-    def _embedding_places(self) -> np.ndarray:
-        return np.arange(math.prod(self._layout[0])).reshape(self._layout[0])
+    def _identity(self) -> np.ndarray:
+        """Multiplying by this transposes a matrix faster than copying it does."""
+        return np.eye(self.shape.width, dtype=np.float32)
 
     @cached_property
     def _mask(self) -> np.ndarray:
-        """By key, window and query: 0 for a later position, and otherwise its weight by recency."""
+        """For each key and predicted id: 0 for a later position, else its weight by recency."""
         positions = np.arange(self.shape.window)
         back = positions[self.shape.overlap :] - positions[:, None]
         mask = np.where(back >= 0, np.maximum(_RECENCY ** np.abs(back), 1e-6), 0)
-        return np.repeat(mask[:, None].astype(np.float32), BATCH_WINDOWS, axis=1)
+        return np.tile(mask.astype(np.float32), BATCH_WINDOWS)
+
+    def _by_window(self, columns: np.ndarray) -> np.ndarray:
+        return columns.reshape(len(columns), -1, self.shape.stride).transpose(1, 0, 2)
+
+    def _as_rows(self, columns: np.ndarray, projection: np.ndarray) -> np.ndarray:
+        return (columns.T @ projection).reshape(-1, self.shape.stride, self.shape.width)
 
-    @staticmethod
-    def _products(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """The inner products within each window, by key, window and query."""
-        products = np.empty((keys.shape[1], *queries.shape[:2]), keys.dtype)
-        np.matmul(keys, queries.transpose(0, 2, 1), out=products.transpose(1, 0, 2))
+    def _times(self, matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Each window's matrix times that window's columns."""
+        products = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+        np.matmul(matrices, self._by_window(columns), out=self._by_window(products))
         return products
 
     def _forward(self, parts: _Parts, batch: np.ndarray) -> _Activations:
-        inputs = parts.embeddings.take(self._rows[batch[:, :-1]], axis=0)
-        own = inputs[:, self.shape.overlap :].reshape(-1, self.shape.width)
+        inputs = parts.embeddings.take(self._rows.take(batch[:, :-1]), axis=0)
+        own = self._identity @ inputs[:, self.shape.overlap :].reshape(-1, self.shape.width).T
         # With one head, a projection of the keys would fold into that of the queries.
-        queries = np.tanh(own @ parts.query)
-        in_bits = (queries * _BITS_PER_NAT).reshape(len(batch), self.shape.stride, -1)
-        attention = self._products(inputs, in_bits)
+        queries = parts.query @ own
+        np.tanh(queries, out=queries)
+        attention = self._times(inputs, queries * _BITS_PER_NAT)
         np.exp2(attention, out=attention)
-        attention *= self._mask[:, : len(batch)]
-        attention *= 1 / attention.sum(axis=0)
-        gathered = (attention.transpose(1, 2, 0) @ inputs).reshape(own.shape)
-        hidden = np.tanh(own + gathered @ parts.value)
-        odds = (parts.output * _BITS_PER_NAT) @ hidden.T
-        odds += (parts.bias + self._log_priors) * _BITS_PER_NAT
+        attention *= self._mask[:, : own.shape[1]]
+        attention *= 1 / _column_sums(attention)
+        gathered = self._times(inputs.transpose(0, 2, 1), attention)
+
+        mixed = parts.value @ gathered
+        mixed += own
+        hidden = np.empty((len(own) + 1, own.shape[1]), own.dtype)
+        np.tanh(mixed, out=hidden[:-1])
+        hidden[-1] = 1
+        output = parts.output * _BITS_PER_NAT
+        output[:, -1] += self._log_priors * _BITS_PER_NAT
+        odds = output @ hidden
         np.exp2(odds, out=odds)
         return _Activations(inputs, own, queries, attention, gathered, hidden, odds)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,6 @@ from stallwise.llm.attention import AttentionModel, ModelShape
 from stallwise.llm.batches import cut_lists, flat_lists, map_batches, map_texts, text_slices
 from stallwise.llm.byte_bpe import broadcast_ranks
 from stallwise.llm.subwords import Speller, speller, tokenize
-from stallwise.operators.joins import lookup
 from stallwise.sources.scratch import stage
 
 # The most frequent words are broadcast as long as they fit in this many bytes.
@@ -46,18 +45,25 @@ class _Reader:
     frequent: pa.StructArray
     model: AttentionModel
 
-    def find(self, words: pa.Array) -> pa.StructArray:
-        """Each word's entry among the frequent ones, or null."""
-        return self.frequent.take(pc.index_in(words, self.frequent.field("word")))
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each of some distinct words among the frequent ones, or -1."""
+        # This way round, it is the shorter list that has to become a hash table.
+        found = pc.fill_null(pc.index_in(self.frequent.field("word"), words), len(words))
+        places = np.full(len(words) + 1, -1)
+        places[found.to_numpy()] = np.arange(len(found))
+        return places[:-1]
+
+    def counts(self, places: np.ndarray) -> np.ndarray:
+        return np.append(self.frequent.field("count").to_numpy(), 0)[places]
 
     def windows(
-        self, tokens: pa.DictionaryArray, bounds: np.ndarray, entries: pa.StructArray
+        self, tokens: pa.DictionaryArray, bounds: np.ndarray, places: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The texts as the model's windows. Only the rare words still have to be spelled."""
-        is_rare = entries.is_null().to_numpy(zero_copy_only=False)
+        is_rare = places < 0
         rare = speller(self.ranks).spell(tokens.dictionary.filter(is_rare))
-        spellings = pa.concat_arrays([entries.field("ids").cast(rare.type), rare])
-        places = np.where(is_rare, len(entries) - 1 + is_rare.cumsum(), np.arange(len(entries)))
+        spellings = pa.concat_arrays([self.frequent.field("ids").cast(rare.type), rare])
+        places = np.where(is_rare, len(self.frequent) - 1 + is_rare.cumsum(), places)
         ids, id_bounds = flat_lists(spellings.take(places[tokens.indices.to_numpy()]))
         return self.model.windows(ids, id_bounds[bounds])
 
@@ -81,17 +87,21 @@ class CorpusModel:
 def _count_words(documents: DataFrame, ranks: Broadcast[bytes]) -> DataFrame:
     """Every distinct token as ``word``, with its ``count`` and subword ``ids``."""
 
+    def count_slice(texts):
+        tokens, _ = tokenize(texts)
+        return pa.table({"word": tokens.dictionary, "n": np.bincount(tokens.indices.to_numpy())})
+
     def count(batches):
-        for _, texts in text_slices(batches):
-            tokens, _ = tokenize(texts)
-            counts = np.bincount(tokens.indices.to_numpy())
-            yield pa.record_batch({"word": tokens.dictionary, "count": counts})
+        for some in batched((count_slice(texts) for _, texts in text_slices(batches)), 16):
+            words = pa.concat_tables(some).group_by("word", use_threads=False)
+            yield from words.aggregate([("n", "sum")]).to_batches()
 
     def spell(words):
         return [speller(ranks.value).spell(words)]
 
-    partial = map_batches(documents.select("text"), count, "word string, count long")
-    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    # The tasks have added up their own words, so Spark needn't try to before it shuffles.
+    partial = map_batches(documents.select("text"), count, "word string, n_sum long")
+    counts = partial.repartition("word").groupBy("word").agg(F.sum("n_sum").alias("count"))
     return stage(map_texts(counts, ["word", "count"], spell, "ids array<int>", text="word"))
 
 
@@ -178,20 +188,20 @@ def score_documents(documents: DataFrame, model: CorpusModel) -> DataFrame:
     def compute(texts):
         reader = shared.value
         tokens, bounds = tokenize(texts)
-        entries = reader.find(tokens.dictionary)
-        windows, firsts = reader.windows(tokens, bounds, entries)
+        places = reader.find(tokens.dictionary)
+        windows, firsts = reader.windows(tokens, bounds, places)
         scores = np.add.reduceat(reader.model.log_probabilities(weights, windows), firsts)
         predicted = windows[:, -reader.model.shape.stride :] != reader.model.padding
 
-        counts = pc.fill_null(pc.struct_field(entries, "count"), 0).to_numpy()
-        logs = np.log10(counts + 1.0)[tokens.indices.to_numpy()]
+        logs = np.log10(reader.counts(places) + 1.0)[tokens.indices.to_numpy()]
         rare = np.flatnonzero(logs == 0)
+        rare_words = tokens.dictionary.take(tokens.indices.take(rare))
         return [
             np.diff(bounds),
             np.add.reduceat(predicted.sum(axis=1), firsts),
             scores / math.log(10),
             np.add.reduceat(logs, bounds[:-1]),
-            cut_lists(tokens.take(rare).dictionary_decode(), np.searchsorted(rare, bounds)),
+            cut_lists(rare_words, np.searchsorted(rare, bounds)),
         ]
 
     added = "n_tokens long, n_subwords long, score double, logs double, rare array<string>"
@@ -200,8 +210,9 @@ def score_documents(documents: DataFrame, model: CorpusModel) -> DataFrame:
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
     rare_tokens = scored.select("row", F.explode("rare").alias("word"))
     rare_logs = F.sum(F.log10(F.col("count") + 1))
+    # Hot words are among the frequent ones. Adaptive execution splits any that new texts add.
     rare_sums = (
-        lookup(rare_tokens, model.rare_words, ["word"])
+        rare_tokens.join(model.rare_words.hint("shuffle_hash"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), rare_logs.alias("rare_logs"))
     )
