@@ -7,9 +7,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stallwise.plans import daily_run
-from stallwise.plans.alerts import anomalies, discounts, follow_up, fulfillment, tuning, vouchers
+from stallwise.plans.alerts import (
+    anomalies,
+    discounts,
+    follow_up,
+    fulfillment,
+    reruns,
+    reviews,
+    tuning,
+    vouchers,
+)
 from stallwise.plans.alerts import report as alert_report
-from stallwise.plans.campaigns import elasticity, performance, price_checks, recommendation
+from stallwise.plans.campaigns import (
+    elasticity,
+    performance,
+    price_checks,
+    recommendation,
+    response_backtest,
+)
 from stallwise.plans.deals import (
     backtest,
     bundles,
@@ -19,6 +34,7 @@ from stallwise.plans.deals import (
     segments,
     shortlists,
     skus,
+    stockouts,
 )
 from stallwise.plans.deals import report as deal_report
 from stallwise.plans.targets import breakdowns, forecast, planning, reach, trends
@@ -32,8 +48,10 @@ TOPICS: dict[str, list[Job]] = {
     "Reports": [
         daily_run.daily_report_run,
         alert_report.discount_alert_report,
+        reruns.alert_new_since_last_run,
         alert_report.discount_alert_backfill,
         target_report.category_target_report,
+        target_report.target_sheet_export,
         target_report.category_month_extract,
         deal_report.deal_ranking_report,
         candidates.deal_candidate_extract,
@@ -60,6 +78,7 @@ TOPICS: dict[str, list[Job]] = {
         follow_up.alert_seller_summary,
         follow_up.alert_rate_trend,
         follow_up.alert_audit_sample,
+        reviews.alert_review_precision,
         vouchers.voucher_exposure,
         vouchers.referral_rings,
         discounts.discount_funding_split,
@@ -87,6 +106,7 @@ TOPICS: dict[str, list[Job]] = {
         skus.sku_performance,
         skus.deal_exclusion_reasons,
         skus.viewed_unsold_skus,
+        stockouts.stockout_lost_sales,
         metrics.deal_metric_moments,
         metrics.clipped_metric_moments,
         metrics.deal_weight_fit,
@@ -107,6 +127,7 @@ TOPICS: dict[str, list[Job]] = {
         performance.campaign_stock_cover,
         elasticity.price_elasticity,
         recommendation.campaign_price_recommendation,
+        response_backtest.campaign_response_backtest,
     ],
     "Table upkeep": [
         exports.trade_export_load,

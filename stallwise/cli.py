@@ -9,23 +9,31 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, time
 from pathlib import Path
 
 from stallwise.catalog import JOBS, TOPICS, Job, summary
+from stallwise.clock import today
 from stallwise.session import build_session
 from stallwise.settings import RULE_SECTIONS, parse_rules
 from stallwise.sinks.csv_files import CSV_WRITE_OPTIONS
 from stallwise.sources.warehouse import SourceError
 from stallwise.streaming.runner import Pace
 
+
+def _time_or_none(text: str) -> time | None:
+    return None if text == "none" else time.fromisoformat(text)
+
+
 # How an option is read, by the type of its keyword argument.
 _READERS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    time | None: {"type": _time_or_none, "metavar": "HH:MM|none"},
     Sequence[int]: {"type": int, "nargs": "+"},
 }
 
@@ -45,7 +53,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument("--files-per-batch", type=int, help="default: all that are new")
             parser.add_argument("--poll-seconds", type=int, help="keep running, at this interval")
         elif option.annotation not in RULE_SECTIONS.values():
-            default = date.today() if option.name == "as_of" else option.default
+            default = today() if option.name == "as_of" else option.default
             reader = _READERS[option.annotation]
             parser.add_argument(flag, default=default, help=f"default: {default}", **reader)
     parser.add_argument("--rules", type=Path, help="a TOML file that changes the business rules")

@@ -66,6 +66,11 @@ def microseconds(column: str) -> Column:
     return F.expr(f"(`{column}` - timestamp_ntz'1970-01-01') div interval '0.000001' second")
 
 
+def elapsed(unit: str, start: Column, end: Column) -> Column:
+    """Whole units between two timestamps. ``timestamp_diff`` would use the session's zone."""
+    return F.call_function("div", end - start, F.expr(f"interval 1 {unit}"))
+
+
 @dataclass(frozen=True)
 class DayRange:
     """The days from ``first`` through ``last``, both included."""

@@ -55,9 +55,22 @@ def latest_lines(loads: DataFrame) -> DataFrame:
 def latest_lines_where(loads: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
     """The lines whose last load meets ``condition``, as ``line_id`` and ``columns``.
 
-    A load that fails the condition can still hide an earlier one, so it has to be shuffled,
-    but it travels without its values.
+    Candidates are found with the condition pushed down to the scan. A later load that fails it
+    can still hide one, so they are then held against a second scan of only line_id and loaded_at,
+    which covers just the loads since the first candidate and the candidates' range of ids.
     """
-    values = F.when(condition, F.struct(*columns)).alias("line")
-    latest = latest_lines(loads.select("line_id", "loaded_at", values))
-    return latest.where(F.col("line").isNotNull()).select("line_id", "line.*")
+    meeting = loads.where(condition)
+    since = F.min("loaded_at").cast("string")
+    first_load, lowest, highest = meeting.agg(since, F.min("line_id"), F.max("line_id")).first()
+    last_loads = (
+        loads.where(F.col("loaded_at") > F.lit(first_load).cast("timestamp_ntz"))
+        .where(F.col("line_id").between(lowest, highest))
+        .groupBy("line_id")
+        .agg(F.max("loaded_at").alias("last_load"))
+    )
+    return (
+        latest_lines(meeting.select("line_id", "loaded_at", F.struct(*columns).alias("line")))
+        .join(last_loads, "line_id", "left")
+        .where(F.isnull("last_load") | (F.col("last_load") == F.col("loaded_at")))
+        .select("line_id", "line.*")
+    )

@@ -7,7 +7,7 @@ only by their size before the join. These joins count their keys and salt the ho
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.sources.literals import literal_table
-from stallwise.sources.scratch import stage, stage_and_measure
+from stallwise.sources.scratch import stage_and_measure
 
 # A key is hot when one side has more rows for it than this, and is then cut into such blocks.
 BLOCK_ROWS = 2_000
 
-# Only the hottest keys are cut, which bounds the list that is broadcast. Every other key holds
-# less than 1/5000 of the rows and is joined in the ordinary way.
-MAX_HOT_KEYS = 5_000
+# Up to this many hot keys travel with the plan. More of them are kept in a table.
+LISTED_HOT_KEYS = 5_000
+
+# Rows find their key in such a table through a join whose own blocks are this many times larger.
+_COARSER = 1_000
 
 # Spark holds its broadcast threshold against compressed files. Plain values are measured here,
 # and may take this many times as much: 80 MB by default.
@@ -42,8 +44,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hot keys, if any, with the number of blocks that each side's rows are cut into."""
+def _block_counts(
+    left: DataFrame, right: DataFrame, keys: list[str], block_rows: int
+) -> Callable[[DataFrame], DataFrame] | None:
+    """If any key is hot, a function that tells rows into how many blocks each side is cut."""
     most_blocks = F.lit(4 * shuffle_partitions(left.sparkSession))
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_is_left"))
@@ -51,45 +55,49 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame |
     counts = sides.groupBy(keys).agg(
         F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
     )
-    size = F.greatest("_left", "_right")
-    hottest = counts.where(size > BLOCK_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS)
     blocks = [
-        F.least(F.floor(F.col(side) / BLOCK_ROWS) + 1, most_blocks).alias(f"{side}_blocks")
+        F.least(F.floor(F.col(side) / block_rows) + 1, most_blocks).alias(side)
         for side in ("_left", "_right")
     ]
-    hot = hottest.select(*keys, *blocks)
-    found = [row.asDict() for row in hot.collect()]
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in hot.dtypes)
-    return literal_table(left.sparkSession, found, schema) if found else None
+    is_hot = F.greatest("_left", "_right") > block_rows
+    hot = counts.where(is_hot).select(*keys, F.struct(*blocks).alias("_blocks"))
+
+    found = [row.asDict(recursive=True) for row in hot.take(LISTED_HOT_KEYS + 1)]
+    if not found:
+        return None
+    if len(found) <= LISTED_HOT_KEYS:
+        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in hot.dtypes)
+        listed = F.broadcast(literal_table(left.sparkSession, found, schema))
+        return lambda rows: rows.join(listed, keys, "left")
+    table = Lookup(hot.withColumnRenamed("_blocks", "_counts"), keys, block_rows * _COARSER)
+    return lambda rows: table.attach(rows, "left").withColumnRenamed("_counts", "_blocks")
 
 
-def _in_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+def _in_blocks(counted: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Put each row into one block of its own side and repeat it for every block of the other."""
+    columns = counted.drop("_blocks").columns
     # A hash, unlike a random number, picks the same block when a lost task is rerun. Including
     # the task's number spreads even the copies of one row.
-    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    own_blocks = F.col(f"{own}_blocks")
+    row_hash = F.xxhash64(F.spark_partition_id(), *columns)
+    own_blocks, other_blocks = F.col("_blocks")[own], F.col("_blocks")[other]
     own_block = (
         F.when(reduce(or_, [F.col(key).isNull() for key in keys]), row_hash)
         .when(own_blocks > 1, F.pmod(row_hash, own_blocks))
         .otherwise(0)
     )
-    other_blocks = F.sequence(F.lit(0), F.coalesce(F.col(f"{other}_blocks") - 1, F.lit(0)))
-    return rows.join(F.broadcast(hot), keys, "left").select(
-        *rows.columns,
-        own_block.alias(f"{own}_block"),
-        F.explode(other_blocks).alias(f"{other}_block"),
-    )
+    other_block = F.explode(F.sequence(F.lit(0), F.coalesce(other_blocks - 1, F.lit(0))))
+    blocks = [own_block.alias(f"{own}_block"), other_block.alias(f"{other}_block")]
+    return counted.select(*columns, *blocks)
 
 
 def _salted(
-    left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame | None
+    left: DataFrame, right: DataFrame, keys: list[str], counts: Callable | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with their hot keys cut into blocks, and the columns to join them on."""
-    if hot is None:
+    if counts is None:
         return left, right, keys
-    left = _in_blocks(left, hot, keys, "_left", "_right")
-    return left, _in_blocks(right, hot, keys, "_right", "_left"), keys + _BLOCKS
+    left = _in_blocks(counts(left), keys, "_left", "_right")
+    return left, _in_blocks(counts(right), keys, "_right", "_left"), keys + _BLOCKS
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,7 +106,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     Both sides are read twice, once to count their keys, so stage any that is costly to compute.
     """
     keys = list(keys)
-    left, right, keys = _salted(left, right, keys, _hot_keys(left, right, keys))
+    left, right, keys = _salted(left, right, keys, _block_counts(left, right, keys, BLOCK_ROWS))
     # A fixed number of tasks: adaptive execution would merge blocks by their size before the join.
     tasks = shuffle_partitions(left.sparkSession)
     left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
@@ -112,8 +120,8 @@ class Lookup:
     size, it is broadcast; if not, the join is shuffled with the hot keys salted.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], block_rows: int | None = None) -> None:
+        self.keys, self.block_rows = list(keys), block_rows or BLOCK_ROWS
         self.rows, size = stage_and_measure(rows)
         self.is_small = size <= PLAIN_SIZE_FACTOR * broadcast_limit(rows.sparkSession)
 
@@ -130,16 +138,10 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(table), keys, how)
         # Only the facts are cut into blocks, so each of them still meets all its matches at once.
-        facts, table, keys = _salted(facts, table, keys, _hot_keys(facts, table.limit(0), keys))
+        counts = _block_counts(facts, table.limit(0), keys, self.block_rows)
+        facts, table, keys = _salted(facts, table, keys, counts)
         return facts.join(table, keys, how).drop(*_BLOCKS)
 
-    def thin_out(self, facts: DataFrame) -> DataFrame:
-        """Drop copies from ``facts`` if joining would shuffle them; a broadcast join won't.
-
-        Copies compress so well that one task may read them all, and then no salt tells them apart.
-        """
-        return facts if self.is_small else stage(facts.distinct())
-
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -1,9 +1,15 @@
-"""Pairs of items that share several baskets, without listing the pairs of a giant basket.
+"""Pairs of items that share several baskets, without listing the pairs of large baskets.
+
+Two filters spare the work, and neither loses a pair.
 
 Two items that share two baskets also share one that is the largest basket of neither. So each
 item's largest basket is set aside while pairs are sought, and is only looked up afterwards for
 the pairs that were found. One basket with a million items thus costs a million rows, not the
-square of it. This is the prefix filter of set-similarity joins, and it loses no pair.
+square of it. This is the prefix filter of set-similarity joins.
+
+An item in a few large baskets is "sparse": it is cheaper to pair its baskets than to pair it with
+its neighbors. Two sparse items belong together only if they have a pair of baskets in common, so
+in all other baskets they needn't meet.
 """
 
 from __future__ import annotations
@@ -15,31 +21,63 @@ from stallwise.operators.joins import Lookup, lookup, spread_join
 from stallwise.sources.scratch import stage
 
 
-def repeated_pairs(contents: DataFrame) -> DataFrame:
-    """The pairs ``item_a < item_b`` that share at least two baskets.
-
-    ``contents`` holds distinct rows of ``basket`` and ``item`` and is read several times. The
-    result counts the ``shared`` baskets, and all that hold either item in ``baskets_a`` and
-    ``baskets_b``.
-    """
+def _items(contents: DataFrame) -> Lookup:
+    """Per item in several ``baskets``, its ``largest`` one and whether it ``is_sparse``."""
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    baskets, neighbors = F.count("*"), F.sum("size") - F.max("size")
     per_item = (
-        lookup(contents, sizes, ["basket"])
+        lookup(contents, sizes.where(F.col("size") > 1), ["basket"], "left")
+        .fillna(1, "size")
         .groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
+        .agg(
+            baskets.alias("baskets"),
+            F.max(F.struct("size", "basket")).alias("largest"),
+            (baskets < neighbors / baskets).alias("is_sparse"),
+        )
     )
-    items = Lookup(per_item, ["item"])
-    rest = stage(items.attach(contents).where(F.col("basket") != F.col("largest.basket")))
+    return Lookup(per_item.where(F.col("baskets") > 1), ["item"])
+
+
+def _with_sparse_partner(sparse: DataFrame) -> DataFrame:
+    """The rows of sparse items whose basket is one of two that they share with another such."""
+    ones, others = (sparse.select("item", F.col("basket").alias(name)) for name in ("one", "other"))
+    twins = stage(spread_join(ones, others, ["item"]).where(F.col("one") < F.col("other")))
+    shared = twins.groupBy("one", "other").count().where(F.col("count") > 1)
+    matched = lookup(twins, shared, ["one", "other"], "left_semi")
+    return matched.select(F.explode(F.array("one", "other")).alias("basket"), "item").distinct()
 
-    def side(suffix: str) -> DataFrame:
-        return rest.withColumnsRenamed({name: name + suffix for name in per_item.columns})
 
-    candidates = (
-        spread_join(side("_a"), side("_b"), ["basket"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy([name + suffix for suffix in ("_a", "_b") for name in per_item.columns])
-        .agg(F.count("*").alias("shared"))
+def _meetings(contents: DataFrame, items: Lookup) -> DataFrame:
+    """``item_a < item_b`` once per basket in which neither filter keeps the two apart."""
+    is_largest = (F.col("basket") == F.col("largest.basket")).alias("is_largest")
+    members = stage(items.attach(contents).select("basket", "item", "is_sparse", is_largest))
+    partnered = _with_sparse_partner(members.where("is_sparse")).withColumn("found", F.lit(True))
+    rest = stage(
+        members.where(~F.col("is_largest"))
+        .join(partnered, ["basket", "item"], "left")
+        .select("basket", "item", (F.col("is_sparse") & F.isnull("found")).alias("is_loner"))
     )
+    hosts = rest.where(~F.col("is_loner")).select("basket", F.col("item").alias("host"))
+    return (
+        spread_join(rest, hosts, ["basket"])
+        .where(F.col("is_loner") | (F.col("item") < F.col("host")))
+        .select(F.least("item", "host").alias("item_a"), F.greatest("item", "host").alias("item_b"))
+    )
+
+
+def repeated_pairs(contents: DataFrame) -> DataFrame:
+    """The pairs ``item_a < item_b`` that share at least two baskets.
+
+    ``contents`` holds distinct rows of ``basket`` and ``item`` and is read several times. The
+    result counts the ``shared`` baskets, and all that hold either item in ``baskets_a`` and
+    ``baskets_b``.
+    """
+    items = _items(contents)
+    met = _meetings(contents, items).groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
+    # A shuffled lookup reads its rows twice.
+    candidates = met if items.is_small else stage(met)
+    for suffix in ("_a", "_b"):
+        candidates = items.attach(candidates, names={n: n + suffix for n in items.rows.columns})
 
     # Of the two baskets set aside, only the smaller can hold the other item as well.
     a_is_smaller = F.col("largest_a") <= F.col("largest_b")

@@ -1,17 +1,27 @@
-"""Greedy selection under two quotas, without going through the rows one by one."""
+"""Greedy selection under two quotas, without going through the rows one by one.
+
+Every pass settles the rows whose fate is certain and hands on only the others, each with the room
+that its two groups have left. The number of passes is the longest chain of rows that wait for
+each other, which is short unless the ranking was made for it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.functions.measures import or_zero
 from stallwise.operators.dedupe import top_rows
-from stallwise.operators.joins import lookup
+from stallwise.operators.joins import Lookup
+from stallwise.session import concurrently
 from stallwise.sources.scratch import stage
 
+_ROOMS = ("_first_room", "_second_room")
+
 
 @dataclass(frozen=True)
 class Quota:
@@ -24,30 +34,66 @@ class Quota:
         if self.limit < 1:
             raise ValueError(f"a quota must allow at least one row, not {self.limit}")
 
-    def leaders(self, rows: DataFrame) -> DataFrame:
+    def leaders(self, rows: DataFrame, room: Column) -> DataFrame:
         """The rows that would be selected if this were the only quota, with their ``_place``."""
-        return top_rows(rows, self.columns, ["_priority"], self.limit, "_place")
+        placed = top_rows(rows, self.columns, ["_priority"], self.limit, "_place")
+        return placed.where(F.col("_place") <= room)
 
-    def overfull_groups(self, rows: DataFrame) -> DataFrame:
-        """The ``count`` of every group that has more rows than it may."""
-        counts = rows.groupBy(*self.columns).count().select("count")
-        return counts.where(F.col("count") > self.limit)
 
-
-def _without_outranked(rows: DataFrame, quota: Quota, other: Quota) -> DataFrame:
-    """Remove the rows whose group under ``quota`` is sure to be full when their turn comes.
+def _group_outcomes(others_leaders: DataFrame, quota: Quota, room: str) -> Lookup:
+    """Per group, how much room the pass has ``_taken``, and the ``_cutoff`` after which it is full.
 
     A leader under the other quota can be refused only because its group under this one is full.
-    So once ``limit`` such leaders of a group have had their turn, the group is full either way.
+    So once as many such leaders as there is room have had their turn, it is full either way.
     """
-    last_places = quota.leaders(other.leaders(rows)).where(F.col("_place") == quota.limit)
-    cutoffs = last_places.select(*quota.columns, F.col("_priority").alias("_cutoff"))
-    in_time = F.col("_cutoff").isNull() | (F.col("_priority") <= F.col("_cutoff"))
-    return lookup(rows, cutoffs, quota.columns, "left").where(in_time).select(rows.columns)
-
-
-def _break_a_quota(rows: DataFrame, first: Quota, second: Quota) -> bool:
-    return not first.overfull_groups(rows).union(second.overfull_groups(rows)).isEmpty()
+    cutoff = F.max(F.when(F.col("_place") == F.col(room), F.col("_priority"))).alias("_cutoff")
+    groups = quota.leaders(others_leaders, F.col(room)).groupBy(*quota.columns)
+    return Lookup(groups.agg(F.count_if("_accepted").alias("_taken"), cutoff), quota.columns)
+
+
+def _settle(undecided: DataFrame, first: Quota, second: Quota) -> tuple[DataFrame, DataFrame]:
+    """The rows that lead under both quotas and so are accepted, and those that are still open."""
+    flagged = [
+        quota.leaders(undecided, F.col(room)).withColumn("_leads", F.lit(room))
+        for quota, room in zip((first, second), _ROOMS)
+    ]
+    leaders = stage(
+        reduce(DataFrame.union, flagged)
+        .groupBy(undecided.columns)
+        .agg(F.collect_list("_leads").alias("_leads"), (F.count("*") == 2).alias("_accepted"))
+    )
+    of_first, of_second = (leaders.where(F.array_contains("_leads", room)) for room in _ROOMS)
+    outcomes = concurrently(
+        undecided.sparkSession,
+        lambda: _group_outcomes(of_second, first, _ROOMS[0]),
+        lambda: _group_outcomes(of_first, second, _ROOMS[1]),
+    )
+
+    accepted = leaders.where("_accepted").select(undecided.columns)
+    rest = undecided
+    for groups, room in zip(outcomes, _ROOMS):
+        rest = (
+            groups.attach(rest, "left")
+            .where(F.isnull("_cutoff") | (F.col("_priority") <= F.col("_cutoff")))
+            .withColumn(room, F.col(room) - or_zero("_taken"))
+            .select(undecided.columns)
+        )
+    return accepted, stage(rest.join(accepted, "_priority", "left_anti").select(undecided.columns))
+
+
+def selection_passes(
+    rows: DataFrame, priority: Column, first: Quota, second: Quota
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each pass, the rows that it accepts and the rows that it leaves to the next."""
+    both = Quota([*first.columns, *second.columns], min(first.limit, second.limit))
+    rooms = {room: F.lit(quota.limit).cast("long") for room, quota in zip(_ROOMS, (first, second))}
+    hopeful = both.leaders(rows.withColumn("_priority", priority), F.lit(both.limit))
+    undecided = stage(hopeful.drop("_place").withColumns(rooms))
+    while True:
+        accepted, undecided = _settle(undecided, first, second)
+        yield accepted.select(rows.columns), undecided.select(rows.columns)
+        if undecided.isEmpty():
+            return
 
 
 def select_within_quotas(
@@ -55,13 +101,7 @@ def select_within_quotas(
 ) -> DataFrame:
     """The rows that are accepted when each in turn is taken if both its quotas still have room.
 
-    Rows take turns by ascending ``priority``, which must be unique. Every pass removes rows that
-    are sure to be refused, among them the first that breaks a quota. When the rest break none,
-    they are the result.
+    Rows take turns by ascending ``priority``, which must be unique.
     """
-    both = Quota([*first.columns, *second.columns], min(first.limit, second.limit))
-    remaining = stage(both.leaders(rows.withColumn("_priority", priority)).drop("_place"))
-    while _break_a_quota(remaining, first, second):
-        remaining = _without_outranked(remaining, second, first)
-        remaining = stage(_without_outranked(remaining, first, second))
-    return remaining.drop("_priority")
+    passes = selection_passes(rows, priority, first, second)
+    return reduce(DataFrame.union, [accepted for accepted, _ in passes])

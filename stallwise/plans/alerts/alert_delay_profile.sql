@@ -2,7 +2,7 @@
 WITH first_alerts AS (
     SELECT
         coalesce(business_type, 'None') AS business_type,
-        least(greatest(date_sub('hour', order_create_date, loaded_at), 0), 48) AS delay_hours,
+        greatest(date_sub('hour', order_create_date, loaded_at), 0) AS delay_hours,
         loaded_at::DATE > order_create_date::DATE AS is_missed,
         (unit_price - paid_price) * exchange_rate AS gap
     FROM hourly_rows

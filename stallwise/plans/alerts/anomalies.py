@@ -14,13 +14,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange
 from stallwise.functions.measures import add_up, or_zero, ratio
 from stallwise.operators.dedupe import distinct_lines, latest_lines_where
 from stallwise.operators.joins import Lookup
 from stallwise.plans.alerts.rule import is_alerting, price_gap
 from stallwise.plans.conditions import is_retail
-from stallwise.settings import DEFAULT_AS_OF, AlertRule
+from stallwise.settings import AlertRule
 from stallwise.sources.schemas import DISCOUNTS
 from stallwise.sources.warehouse import Warehouse
 
@@ -38,13 +39,16 @@ MIN_VARIANCE = 0.02**2
 
 
 def _mix() -> list[Column]:
-    """The shares, limited to the whole price so that one mistyped price can't widen a profile."""
     amounts = {kind: or_zero(kind) for kind in DISCOUNTS}
     amounts["unexplained"] = price_gap() - add_up(amounts.values())
-    return [
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio(amount, "unit_price"))).alias(share)
-        for share, amount in amounts.items()
-    ]
+    return [ratio(amount, "unit_price").alias(share) for share, amount in amounts.items()]
+
+
+def _tamed(history: DataFrame) -> DataFrame:
+    """Past shares, limited to the whole price so that one mistyped price can't widen a profile."""
+    return history.withColumns(
+        {share: F.greatest(F.lit(-1.0), F.least(F.lit(1.0), share)) for share in SHARES}
+    )
 
 
 def _per_profile(lines: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def _per_profile(lines: DataFrame) -> DataFrame:
 def _profiles(history: DataFrame) -> DataFrame:
     """Per profile, its number of ``lines`` and the sum and sum of squares of every share."""
     return (
-        _per_profile(history)
+        _per_profile(_tamed(history))
         .groupBy("profile")
         .agg(
             F.count("*").alias("lines"),
@@ -93,7 +97,7 @@ def discount_anomaly_scores(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
     history_days: int = 60,
 ) -> DataFrame:
@@ -103,6 +107,7 @@ def discount_anomaly_scores(
     most to them. Lines without a voucher share one profile, as do lines without a seller. Lines
     without both prices have no mix and aren't scored.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     mix = _mix()
     has_mix = is_retail() & (F.col("unit_price") > 0) & F.col("paid_price").isNotNull()
@@ -112,7 +117,7 @@ def discount_anomaly_scores(
 
     shown = ["order_id", *PROFILES.values(), "unit_price", "paid_price"]
     lines = latest_lines_where(
-        warehouse.table("trade_hourly"),
+        warehouse.loads(as_of),
         has_mix & DayRange(as_of, as_of).holds("order_create_date"),
         *shown,
         is_alerting(rule).eqNullSafe(True).alias("is_alerting"),

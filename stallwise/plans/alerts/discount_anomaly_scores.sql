@@ -14,7 +14,8 @@ priced AS (
 ),
 shares AS (
     SELECT *,
-        greatest(-1, least(1, coalesce(amount, 0)::DOUBLE / unit_price)) AS value,
+        coalesce(amount, 0)::DOUBLE / unit_price AS raw_value,
+        if(is_today, raw_value, greatest(-1, least(1, raw_value))) AS value,
         unnest(['sku', 'seller', 'voucher']) AS profile,
         unnest([sku, seller_name, voucher_code]) AS owner
     FROM priced

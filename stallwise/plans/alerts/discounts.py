@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import month_of
 from stallwise.functions.measures import (
     MONEY,
@@ -19,21 +20,23 @@ from stallwise.functions.measures import (
 )
 from stallwise.functions.text import named
 from stallwise.operators.dedupe import distinct_lines
-from stallwise.operators.joins import Lookup
+from stallwise.operators.joins import lookup
 from stallwise.operators.ranking import exact_medians
 from stallwise.plans.conditions import is_retail, is_retail_sale
-from stallwise.settings import DEFAULT_AS_OF, AlertRule
+from stallwise.settings import AlertRule
 from stallwise.sources.schemas import DISCOUNTS
+from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
 
 def discount_funding_split(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Split each category's monthly discount spend into the six kinds of discount.
 
     ``stacked_lines`` counts the lines on which a discount came together with another.
     """
+    as_of = as_of or today()
     lines = distinct_lines(
         Warehouse(spark, data_dir).latest_snapshot(as_of).where(is_retail_sale()),
         *named("cat1"),
@@ -62,28 +65,25 @@ def unit_price_outliers(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
 ) -> DataFrame:
     """Find listing mistakes: lines whose unit price is itself far below the sku's median price.
 
     The alert compares with the unit price and can't see these. The same threshold applies here.
     """
+    as_of = as_of or today()
     snapshot = Warehouse(spark, data_dir).latest_snapshot(as_of)
-    priced = snapshot.where(is_retail() & (F.col("unit_price") > 0)).select(
-        "line_id", "order_id", "sku", "order_create_date", "unit_price"
-    )
-    medians = exact_medians(distinct_lines(priced, "sku", "unit_price"), ["sku"], "unit_price")
-    usual_prices = medians.select(
+    priced = snapshot.where(is_retail() & (F.col("unit_price") > 0))
+    lines = stage(distinct_lines(priced, "order_id", "sku", "order_create_date", "unit_price"))
+    usual_prices = exact_medians(lines, ["sku"], "unit_price").select(
         "sku",
         F.col("median").cast("decimal(19,3)").alias("median_price"),
         F.col("group_size").alias("sku_lines"),
     )
-    usual = Lookup(usual_prices, ["sku"])
     return (
-        usual.attach(usual.thin_out(priced))
+        lookup(lines, usual_prices, ["sku"])
         .where(is_below_share("unit_price", "median_price", rule.threshold))
-        .select(*priced.columns, "median_price", "sku_lines")
-        .distinct()
+        .select(*lines.columns, "median_price", "sku_lines")
         .withColumn("price_ratio", ratio("unit_price", "median_price"))
     )

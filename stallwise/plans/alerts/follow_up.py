@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange, day_of
 from stallwise.functions.measures import MONEY, converted, ratio, total
 from stallwise.functions.text import named
@@ -18,7 +19,7 @@ from stallwise.operators.grids import fill_with_zeros
 from stallwise.operators.ranking import rank_descending
 from stallwise.plans.alerts.rule import is_alerting, price_gap
 from stallwise.plans.conditions import is_retail
-from stallwise.settings import DEFAULT_AS_OF, AlertRule
+from stallwise.settings import AlertRule
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
@@ -27,16 +28,17 @@ def alert_seller_summary(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
 ) -> DataFrame:
     """Rank sellers by the money given away on the day's alerting lines.
 
     ``top_voucher`` is the code on most of a seller's alerting lines, the smallest in a tie.
     """
+    as_of = as_of or today()
     alerts = is_alerting(rule)
     lines = latest_lines_where(
-        Warehouse(spark, data_dir).table("trade_hourly"),
+        Warehouse(spark, data_dir).loads(as_of),
         DayRange(as_of, as_of).holds("order_create_date") & is_retail(),
         *named("seller_name"),
         F.when(alerts, F.col("voucher_code")).alias("code"),
@@ -76,7 +78,7 @@ def alert_rate_trend(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
     trend_days: int = 30,
     baseline_days: int = 7,
@@ -85,9 +87,10 @@ def alert_rate_trend(
 
     Days without lines are listed with zeros. The baseline uses only days inside the range.
     """
+    as_of = as_of or today()
     days = DayRange.ending(as_of, trend_days)
     lines = latest_lines_where(
-        Warehouse(spark, data_dir).table("trade_hourly"),
+        Warehouse(spark, data_dir).loads(as_of),
         days.holds("order_create_date") & is_retail(),
         *named("cat1"),
         day_of("order_create_date").alias("order_day"),
@@ -109,7 +112,7 @@ def alert_audit_sample(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
     sample_size: int = 20,
     seed: int = 0,
@@ -119,8 +122,9 @@ def alert_audit_sample(
     Lines are drawn by a seeded hash of their id, so the sample doesn't depend on the order of
     rows. Weighting a finding by ``sample_weight`` estimates it for all alerting lines.
     """
+    as_of = as_of or today()
     lines = latest_lines_where(
-        Warehouse(spark, data_dir).table("trade_hourly"),
+        Warehouse(spark, data_dir).loads(as_of),
         DayRange(as_of, as_of).holds("order_create_date") & is_alerting(rule),
         *named("cat1"),
         "order_id",

@@ -13,13 +13,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange, moment, shift_month
 from stallwise.functions.measures import or_zero, ratio, total
 from stallwise.functions.text import named
 from stallwise.operators.dedupe import distinct_lines
 from stallwise.operators.joins import Lookup
 from stallwise.plans.conditions import is_retail
-from stallwise.settings import DEFAULT_AS_OF
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
@@ -47,12 +47,13 @@ def _smoothed_rate(wider_rate: Column) -> Column:
 
 
 def fulfillment_risk(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Predict for last month's retail lines the probability of never being fulfilled.
 
     Only lines from before that month are learnt from, so ``is_unfulfilled`` tests the ``risk``.
     """
+    as_of = as_of or today()
     snapshot = Warehouse(spark, data_dir).latest_snapshot(as_of)
     month = DayRange.month(shift_month(as_of, -1))
     past = _labeled_lines(snapshot.where(F.col("order_create_date") < moment(month.first)))

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange, stamp, stamp_of
 from stallwise.functions.measures import CENTS, total
 from stallwise.functions.text import clean_text
 from stallwise.plans.alerts.rule import is_alerting
-from stallwise.settings import DEFAULT_AS_OF, AlertRule
+from stallwise.settings import AlertRule
 from stallwise.sinks.reports import MAIN_SHEET, ReportFolder
 from stallwise.sources.literals import literal_table
 from stallwise.sources.schemas import SCHEMAS
@@ -64,14 +65,15 @@ def alert_lines(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
 ) -> DataFrame:
     """The day's alerting rows as they stand now, without publishing them.
 
     Every load counts, so a line that was fulfilled between two loads appears in both states.
     """
-    loads = Warehouse(spark, data_dir).table("trade_hourly")
+    as_of = as_of or today()
+    loads = Warehouse(spark, data_dir).loads(as_of)
     return dated_alerts(loads, DayRange(as_of, as_of), rule).drop("run_date")
 
 
@@ -80,10 +82,11 @@ def discount_alert_report(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
 ) -> DataFrame:
     """Publish the day's deeply discounted retail lines as a dated sheet and as CSV."""
+    as_of = as_of or today()
     rows = alert_lines(spark, data_dir, as_of=as_of, rule=rule)
     report = ReportFolder(output_folder(spark, output_dir), REPORT_NAME)
     with report.publishing([as_of]):
@@ -98,7 +101,7 @@ def discount_alert_backfill(
     *,
     output_dir: str | None = None,
     first_day: date | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
     days_per_pass: int = 31,
     redo: bool = False,
@@ -108,7 +111,9 @@ def discount_alert_backfill(
     The range defaults to 30 days. One scan of the feed serves ``days_per_pass`` days, which are
     published before the next begin. Days that are already published are skipped unless ``redo``
     is set, so a stopped run resumes where it left off. The sums come from the stored sheets.
+    Unlike a replay of one day's report, a backfill includes the lines that were loaded late.
     """
+    as_of = as_of or today()
     days = (DayRange(first_day, as_of) if first_day else DayRange.ending(as_of, 30)).days()
     loads = Warehouse(spark, data_dir).table("trade_hourly")
     report = ReportFolder(output_folder(spark, output_dir), REPORT_NAME)

@@ -9,7 +9,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallwise.functions.days import DayRange, day_of, month_of
+from stallwise.clock import today
+from stallwise.functions.days import DayRange, day_of, elapsed, month_of
 from stallwise.functions.measures import CENTS, MONEY, converted, is_below_share, ratio, total
 from stallwise.functions.text import named, names_where
 from stallwise.operators.dedupe import distinct_lines, first_rows, latest_lines_where
@@ -21,7 +22,7 @@ from stallwise.plans.alerts.rule import (
     scope_tests,
 )
 from stallwise.plans.conditions import is_retail
-from stallwise.settings import DEFAULT_AS_OF, AlertRule
+from stallwise.settings import AlertRule
 from stallwise.sources.warehouse import Warehouse
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p25": 0.25, "p50": 0.5}
@@ -31,19 +32,20 @@ def alert_filter_funnel(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
 ) -> DataFrame:
     """Count the rows that each alert test removes, telling real failures from nulls.
 
     The tests apply in turn to all rows of the feed, and one scan counts them all.
     """
+    as_of = as_of or today()
     tests = {
         "same_day": DayRange(as_of, as_of).holds("order_create_date"),
         "deep_discount": is_deep_discount(rule),
         **scope_tests(rule),
     }
-    loads = Warehouse(spark, data_dir).table("trade_hourly")
+    loads = Warehouse(spark, data_dir).loads(as_of)
     outcomes = loads.select([test.alias(name) for name, test in tests.items()])
 
     steps, arrives = [], F.lit(True)
@@ -67,17 +69,18 @@ def alert_blind_spots(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
 ) -> DataFrame:
     """List the day's deeply discounted lines that escape the alert only through a null.
 
     Lines are taken in their latest state, and ``missing_fields`` names the null columns.
     """
+    as_of = as_of or today()
     is_today = DayRange(as_of, as_of).holds("order_create_date")
     nulls = {name: F.col(name).isNull() for name in ("b2b", "cat3", "voucher_code")}
     return latest_lines_where(
-        Warehouse(spark, data_dir).table("trade_hourly"),
+        Warehouse(spark, data_dir).loads(as_of),
         is_today & is_deep_discount(rule) & is_in_scope(rule).isNull(),
         "order_id",
         "sku",
@@ -93,22 +96,21 @@ def alert_delay_profile(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
     order_days: int = 29,
-    max_hours: int = 48,
 ) -> DataFrame:
     """Show how long alerting lines took to reach the feed, to tell when a day is worth replaying.
 
     Each line of the past ``order_days`` counts at its first alerting load, under its business
-    type and the whole hours since its order; ``max_hours`` stands for all longer delays too.
-    ``missed_lines`` came after their order day was over, so no alert on that day could show them,
-    and ``missed_gap`` is the money given away on them.
+    type and the whole hours since its order. ``missed_lines`` came after their order day was over,
+    so no alert on that day could show them, and ``missed_gap`` is the money given away on them.
     """
+    as_of = as_of or today()
     in_range = DayRange.before(as_of, order_days).holds("order_create_date")
-    loads = Warehouse(spark, data_dir).table("trade_hourly").where(in_range & is_alerting(rule))
-    hours = F.timestamp_diff("HOUR", "order_create_date", "loaded_at")
-    delay = F.least(F.greatest(hours, F.lit(0)), F.lit(max_hours))
+    loads = Warehouse(spark, data_dir).loads(as_of).where(in_range & is_alerting(rule))
+    hours = elapsed("hour", F.col("order_create_date"), F.col("loaded_at"))
+    delay = F.greatest(hours, F.lit(0))
     is_missed = day_of("loaded_at") > day_of("order_create_date")
     delays = (
         first_rows(loads, ["line_id"], ["loaded_at"])
@@ -128,7 +130,7 @@ def alert_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
     percents: Sequence[int] = (10, 20, 30, 40, 50, 60, 70, 80, 90),
 ) -> DataFrame:
@@ -137,6 +139,7 @@ def alert_threshold_sweep(
     A line or order that one threshold flags is flagged by all higher ones. So each is counted
     once, under the lowest that flags it, and only those counts are repeated per threshold.
     """
+    as_of = as_of or today()
     percents = sorted(set(percents))
     lowest = F.coalesce(
         *[
@@ -184,12 +187,13 @@ def alert_threshold_sweep(
 
 
 def approx_discount_quantiles(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, accuracy: int = 5_000
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, accuracy: int = 5_000
 ) -> DataFrame:
     """Estimate low quantiles of paid price over unit price, per category and order month.
 
     Each estimate is a ratio that occurs, and its rank is off by at most ``1 / accuracy``.
     """
+    as_of = as_of or today()
     is_priced = (F.col("unit_price") > 0) & F.col("paid_price").isNotNull()
     lines = distinct_lines(
         Warehouse(spark, data_dir).latest_snapshot(as_of).where(is_retail() & is_priced),

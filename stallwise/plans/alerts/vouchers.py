@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.measures import MONEY, converted, converted_total, or_zero, total
 from stallwise.operators.components import connected_components
 from stallwise.operators.dedupe import distinct_lines
 from stallwise.operators.joins import lookup
 from stallwise.plans.alerts.rule import is_alerting, is_referral
 from stallwise.plans.conditions import is_retail
-from stallwise.settings import DEFAULT_AS_OF, AlertRule
+from stallwise.settings import AlertRule
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
@@ -22,54 +23,55 @@ def voucher_exposure(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
 ) -> DataFrame:
     """Show the whole cost, reach and heaviest user of every voucher that has caused an alert.
 
-    The figures cover all retail lines with the code, whether or not they alert.
+    The figures cover all retail lines with the code, whether or not they alert. The codes are
+    found first, so the lines of all other vouchers are never shuffled.
     """
+    as_of = as_of or today()
     snapshot = Warehouse(spark, data_dir).latest_snapshot(as_of)
+    codes = snapshot.where(is_alerting(rule)).select("voucher_code").distinct()
     uses = snapshot.where(is_retail() & ~is_referral(rule))
     lines = distinct_lines(
-        uses,
+        lookup(uses, codes, ["voucher_code"], "left_semi"),
         "voucher_code",
+        "buyer_id",
         "order_id",
         "order_create_date",
         "voucher_discount",
         "exchange_rate",
         is_alerting(rule).alias("alerts"),
     )
-    costs = lines.groupBy("voucher_code").agg(
+    orders = lines.groupBy("voucher_code", "buyer_id", "order_id").agg(
         F.count("*").alias("line_count"),
         F.count_if("alerts").alias("alert_lines"),
         converted_total("voucher_discount").alias("voucher_cost"),
         F.min("order_create_date").alias("first_used"),
         F.max("order_create_date").alias("last_used"),
     )
-    orders = uses.groupBy("voucher_code").agg(F.count_distinct("order_id").alias("order_count"))
-    buyers = (
-        uses.where(F.col("buyer_id").isNotNull())
-        .groupBy("voucher_code", "buyer_id")
-        .agg(F.count_distinct("order_id").alias("orders"))
-        .groupBy("voucher_code")
-        .agg(F.count("*").alias("buyer_count"), F.max("orders").alias("max_buyer_orders"))
+    period = [F.min("first_used").alias("first_used"), F.max("last_used").alias("last_used")]
+    by_buyer_and_by_order = orders.groupingSets(
+        [["voucher_code", "buyer_id"], ["voucher_code", "order_id"]], *orders.columns[:3]
+    ).agg(
+        F.count("*").alias("orders"),
+        *[F.sum(name).alias(name) for name in ("line_count", "alert_lines", "voucher_cost")],
+        *period,
     )
-    return (
-        costs.where(F.col("alert_lines") > 0)
-        .join(orders, "voucher_code")
-        .join(buyers, "voucher_code", "left")
-        .select(
-            "voucher_code",
-            "line_count",
-            "alert_lines",
-            "order_count",
-            or_zero("buyer_count").alias("buyer_count"),
-            or_zero("max_buyer_orders").alias("max_buyer_orders"),
-            "voucher_cost",
-            "first_used",
-            "last_used",
-        )
+
+    def of_orders(name: str) -> Column:
+        return F.when(F.isnotnull("order_id"), F.col(name))
+
+    return by_buyer_and_by_order.groupBy("voucher_code").agg(
+        total(of_orders("line_count")).alias("line_count"),
+        total(of_orders("alert_lines")).alias("alert_lines"),
+        F.count("order_id").alias("order_count"),
+        F.count("buyer_id").alias("buyer_count"),
+        or_zero(F.max(F.when(F.isnotnull("buyer_id"), F.col("orders")))).alias("max_buyer_orders"),
+        total(of_orders("voucher_cost"), MONEY).alias("voucher_cost"),
+        *period,
     )
 
 
@@ -77,7 +79,7 @@ def referral_rings(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: AlertRule = AlertRule(),
 ) -> DataFrame:
     """Group buyers who are linked by chains of shared referral codes, which the alert skips.
@@ -85,6 +87,7 @@ def referral_rings(
     Each buyer gets the totals of the ring, whose id is its smallest buyer_id. Users of a code are
     linked to its smallest user and not to each other, so links grow with uses, not their square.
     """
+    as_of = as_of or today()
     snapshot = Warehouse(spark, data_dir).latest_snapshot(as_of)
     referrals = snapshot.where(is_referral(rule) & F.col("buyer_id").isNotNull())
     uses = stage(

@@ -45,11 +45,22 @@ usual AS (
     FROM sales
     GROUP BY sku
 ),
+days_left AS (
+    SELECT coalesce(first(days ORDER BY entries DESC, days), 7)
+    FROM (
+        SELECT
+            ceil(date_sub('second', TIMESTAMP '2024-03-15', ends_at) / 86400) AS days,
+            count(*) AS entries
+        FROM campaign_sku_dim
+        WHERE sku_status = 2 AND master_campaign_id = 10215 AND days > 0
+        GROUP BY days
+    )
+),
 histories AS (
     SELECT
         sku, regular_price, item_value,
         plain_items / (120 - count(covers)) AS plain_rate,
-        greatest(coalesce(plain_rate, campaign_items / 120) * 7, 0) AS demand,
+        greatest(coalesce(plain_rate, campaign_items / 120) * (FROM days_left), 0) AS demand,
         campaign_items - plain_rate * count(covers) AS extra,
         plain_rate * sum(covers * (1 - offer_price / regular_price)) AS exposure
     FROM usual LEFT JOIN offers USING (sku)

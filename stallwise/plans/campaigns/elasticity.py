@@ -8,12 +8,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import day_of
 from stallwise.functions.measures import in_whole_units, ratio, rounded_quotient
 from stallwise.functions.text import named
 from stallwise.operators.dedupe import distinct_lines
 from stallwise.plans.conditions import is_retail_sale
-from stallwise.settings import DEFAULT_AS_OF
 from stallwise.sources.warehouse import Warehouse
 
 # A unit price below this share of the list price, or above the list price, is taken for a typo.
@@ -26,13 +26,14 @@ def has_plausible_price() -> Column:
 
 
 def price_elasticity(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Estimate per category how strongly weekly unit sales react to price.
 
     The elasticity is the slope of log units on log price, with an intercept for each sku. Such a
     fit needs only each sku's sums of squares about its own means, which add up per category.
     """
+    as_of = as_of or today()
     sales = Warehouse(spark, data_dir).latest_snapshot(as_of)
     lines = distinct_lines(
         sales.where(is_retail_sale() & (F.col("net_item") > 0) & has_plausible_price()),

@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange, day_of, microseconds, moment
 from stallwise.functions.measures import ITEMS, MONEY, converted, or_zero, ratio, total
 from stallwise.operators.dedupe import distinct_lines
 from stallwise.operators.periods import PeriodIndex, tile
 from stallwise.plans.conditions import has_period, is_approved, is_approved_for, is_retail_sale
-from stallwise.settings import DEFAULT_AS_OF, DealRule
+from stallwise.settings import DealRule
 from stallwise.sources.warehouse import Warehouse
 
 
@@ -43,12 +44,13 @@ def _phases(periods: DataFrame) -> DataFrame:
 
 
 def campaign_uplift(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Compare the sales of each finished campaign's skus with the equally long period before it.
 
     A line counts for every campaign whose period holds its order time.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     periods = _finished_periods(warehouse, as_of)
     cells = tile(_phases(periods), "starts_at", "ends_at").drop("starts_at", "ends_at")
@@ -83,10 +85,11 @@ def campaign_stock_cover(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """Warn which skus of the current campaign will run out before it ends, at their recent pace."""
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     is_running = is_approved_for(rule.master_campaign_id) & (F.col("ends_at") > moment(as_of))
     last_moment = F.timestamp_add("MICROSECOND", F.lit(-1), F.max("ends_at"))

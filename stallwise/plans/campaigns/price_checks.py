@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.measures import CENTS, from_minor_units
-from stallwise.operators.dedupe import first_rows
+from stallwise.operators.dedupe import distinct_lines, first_rows
 from stallwise.operators.joins import spread_join
 from stallwise.operators.periods import CELL, PeriodIndex, tile
 from stallwise.plans.conditions import has_period, is_approved, is_retail
-from stallwise.settings import DEFAULT_AS_OF
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
@@ -26,23 +26,21 @@ def approved_offers(warehouse: Warehouse) -> DataFrame:
 
 
 def campaign_price_breaches(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """List retail lines whose unit price wasn't the campaign price in force when they were ordered.
 
     Where several approved prices were in force, the lowest applies.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     cheapest_first = ["promo_price_minor", "campaign_id"]
     cells = tile(approved_offers(warehouse), "starts_at", "ends_at").drop("starts_at", "ends_at")
     index = PeriodIndex(first_rows(cells, ["sku", *CELL], cheapest_first), "sku")
 
-    lines = (
-        warehouse.latest_snapshot(as_of)
-        .where(is_retail() & F.col("unit_price").isNotNull())
-        .select("line_id", "order_id", "sku", "order_create_date", "unit_price")
-    )
-    in_force = index.match(index.cells.thin_out(lines), "order_create_date")
+    priced = warehouse.latest_snapshot(as_of).where(is_retail() & F.col("unit_price").isNotNull())
+    lines = stage(distinct_lines(priced, "order_id", "sku", "order_create_date", "unit_price"))
+    in_force = index.match(lines, "order_create_date")
     price = from_minor_units("promo_price_minor")
     return (
         first_rows(in_force, ["line_id"], cheapest_first)

@@ -3,6 +3,7 @@
 At a discount ``d``, a sku is taken to sell ``1 + response * d`` times its usual items, each worth
 ``1 - d`` of its usual value. What is usual comes from the days on which the sku was in no
 campaign. The response is learnt per top category from the days on which skus were in one.
+``campaign_response_backtest`` tests that assumption on campaigns that it wasn't learnt from.
 """
 
 from __future__ import annotations
@@ -13,18 +14,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.functions.days import DayRange, day_of
+from stallwise.clock import today
+from stallwise.functions.days import DayRange, day_of, elapsed, moment
 from stallwise.functions.measures import CENTS, converted, or_zero, ratio, total
 from stallwise.functions.text import clean_name, clean_text
 from stallwise.operators.dedupe import distinct_lines
 from stallwise.operators.joins import lookup
 from stallwise.plans.campaigns.elasticity import has_plausible_price
 from stallwise.plans.campaigns.price_checks import approved_offers
-from stallwise.plans.conditions import is_retail_sale, is_sellable
+from stallwise.plans.conditions import is_approved_for, is_retail_sale, is_sellable
 from stallwise.plans.deals.report import score_deals
 from stallwise.plans.deals.shortlists import mark_top_skus
 from stallwise.session import concurrently
-from stallwise.settings import DEFAULT_AS_OF, DealRule
+from stallwise.settings import DealRule
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
@@ -33,7 +35,7 @@ from stallwise.sources.warehouse import Warehouse
 PRIOR_EXPOSURE = 100.0
 
 # An offer at the regular price has no exposure, apart from this much floating-point noise.
-_NOISE = 1e-9
+NOISE = 1e-9
 
 _SECONDS_PER_DAY = 86_400
 
@@ -74,19 +76,16 @@ def _offer_days(warehouse: Warehouse, days: DayRange) -> DataFrame:
         .select(
             "sku",
             "day",
+            "campaign_id",
             (F.col("promo_price_minor") / 100).alias("offer_price"),
-            (F.timestamp_diff("SECOND", start, end) / _SECONDS_PER_DAY).alias("covers"),
+            (elapsed("second", start, end) / _SECONDS_PER_DAY).alias("covers"),
         )
     )
 
 
-def _sku_histories(warehouse: Warehouse, as_of: date, days: DayRange) -> DataFrame:
-    """Per sku, its usual price, item value and daily items, and what its campaigns added.
-
-    ``extra`` is the items beyond the usual on campaign days, and ``exposure`` the usual items of
-    those days times their discount. A sku that sold only in campaigns is judged by those.
-    """
-    daily = (
+def sku_days(warehouse: Warehouse, as_of: date, days: DayRange) -> DataFrame:
+    """Per sku and day with a sale or an offer, the sums of its sales and its cheapest offer."""
+    return (
         _sales(warehouse, as_of, days)
         .unionByName(_offer_days(warehouse, days), allowMissingColumns=True)
         .groupBy("sku", "day")
@@ -95,8 +94,17 @@ def _sku_histories(warehouse: Warehouse, as_of: date, days: DayRange) -> DataFra
             F.count("unit_price").alias("priced_lines"),
             F.min("offer_price").alias("offer_price"),
             F.max("covers").alias("covers"),
+            F.min("campaign_id").alias("campaign_id"),
         )
     )
+
+
+def sku_histories(daily: DataFrame, days: DayRange) -> DataFrame:
+    """Per sku, its usual price, item value and daily items, and what its campaigns added.
+
+    ``extra`` is the items beyond the usual on campaign days, and ``exposure`` the usual items of
+    those days times their discount. A sku that sold only in campaigns is judged by those.
+    """
     is_plain = F.col("covers").isNull()
 
     def on_plain_days(name: str) -> Column:
@@ -112,6 +120,7 @@ def _sku_histories(warehouse: Warehouse, as_of: date, days: DayRange) -> DataFra
     return daily.groupBy("sku").agg(
         price.alias("regular_price"),
         usual_ratio("nmv", "net_item").alias("item_value"),
+        plain_items.alias("plain_items"),
         F.coalesce(plain_items, F.sum("items") / len(days)).alias("daily_items"),
         (total(F.when(~is_plain, F.col("items"))) - plain_items * F.count("covers")).alias("extra"),
         (plain_items * discounted_days).alias("exposure"),
@@ -129,8 +138,9 @@ def _skus(warehouse: Warehouse, as_of: date, days: DayRange) -> DataFrame:
         )
         .withColumn("cat1", clean_name("cat1"))
     )
-    skus = stage(products.join(_sku_histories(warehouse, as_of, days), "sku", "left"))
-    evidence = skus.where(F.col("exposure") > _NOISE)
+    histories = sku_histories(sku_days(warehouse, as_of, days), days)
+    skus = stage(products.join(histories, "sku", "left"))
+    evidence = skus.where(F.col("exposure") > NOISE)
     extra, exposure = F.sum("extra"), F.sum("exposure")
     overall = evidence.agg(or_zero(extra / exposure)).first()[0]
     blended = (extra + overall * PRIOR_EXPOSURE) / (exposure + PRIOR_EXPOSURE)
@@ -138,6 +148,15 @@ def _skus(warehouse: Warehouse, as_of: date, days: DayRange) -> DataFrame:
     return lookup(skus, responses, ["cat1"], "left").fillna(overall, "response")
 
 
+def _days_left(warehouse: Warehouse, as_of: date, rule: DealRule) -> int:
+    """The days until most of the current event's entries end; a week if none is running."""
+    entries = warehouse.table("campaign_sku_dim").where(is_approved_for(rule.master_campaign_id))
+    seconds = elapsed("second", moment(as_of), F.col("ends_at"))
+    ends = entries.where(seconds > 0).groupBy(F.ceil(seconds / _SECONDS_PER_DAY).alias("days"))
+    commonest = ends.count().orderBy(F.desc("count"), "days").first()
+    return commonest.days if commonest else 7
+
+
 def best_discount(response: Column, demand: Column, stock: Column, max_discount: float) -> Column:
     """The discount ``d`` that maximizes ``(1 - d) * min(stock, demand * (1 + response * d))``.
 
@@ -153,10 +172,10 @@ def campaign_price_recommendation(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     top_percent: int = 10,
-    campaign_days: int = 7,
+    campaign_days: int | None = None,
     history_days: int = 120,
     max_discount: float = 0.6,
 ) -> DataFrame:
@@ -164,18 +183,21 @@ def campaign_price_recommendation(
 
     Where a discount wouldn't pay, or the stock sells out anyway, that is the regular price.
     ``expected_nmv`` is what ``campaign_days`` should bring at the recommended price, and
-    ``regular_nmv`` at the regular one. A sku without a plausible price on any line gets no price.
+    ``regular_nmv`` at the regular one; by default those are the days that the current event has
+    left. A sku without a plausible price on any line gets no price.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
-    skus, ranked = concurrently(
+    days, skus, ranked = concurrently(
         spark,
+        lambda: campaign_days or _days_left(warehouse, as_of, rule),
         lambda: _skus(warehouse, as_of, DayRange.before(as_of, history_days)),
         lambda: mark_top_skus(score_deals(spark, data_dir, as_of, rule).per_sku(), top_percent),
     )
     top = ranked.where("is_top").select(F.col("sku").alias("ranked_as"), "deal_rank")
 
     response, stock, discount = F.col("response"), F.col("stock_available"), F.col("discount")
-    demand = F.greatest(F.col("daily_items") * campaign_days, F.lit(0.0))
+    demand = F.greatest(F.col("daily_items") * days, F.lit(0.0))
     expected_items = F.least(stock, demand * (1 + response * discount))
     return (
         skus.where(stock.isNotNull())

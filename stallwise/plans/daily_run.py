@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallwise.clock import today
 from stallwise.functions.days import stamp
 from stallwise.plans.alerts import report as alerts
 from stallwise.plans.deals import report as deals
 from stallwise.plans.targets import report as targets
 from stallwise.session import concurrently
-from stallwise.settings import DEFAULT_AS_OF, AlertRule, DealRule, TargetRule
+from stallwise.settings import AlertRule, DealRule, TargetRule
 from stallwise.sinks.reports import MAIN_SHEET, ReportFolder
 from stallwise.sinks.tables import replace_table
 from stallwise.sources.files import Location
@@ -59,7 +60,7 @@ def daily_report_run(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     alert_rule: AlertRule = AlertRule(),
     target_rule: TargetRule = TargetRule(),
     deal_rule: DealRule = DealRule(),
@@ -74,6 +75,7 @@ def daily_report_run(
     number of rows that the stored sheet holds. The alert always has a CSV copy, and ``csv_copy``
     gives the other two reports one as well.
     """
+    as_of = as_of or today()
     Warehouse(spark, data_dir).check(*SOURCES)
     output = output_folder(spark, output_dir)
     reports = {

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange, stamp
 from stallwise.functions.measures import MONEY, converted, ratio, total
 from stallwise.functions.text import clean_text
@@ -15,7 +16,7 @@ from stallwise.operators.ranking import number_rows
 from stallwise.plans.conditions import is_retail_sale
 from stallwise.plans.deals.candidates import find_candidates, recent_traffic
 from stallwise.plans.deals.report import DealScores, best_first
-from stallwise.settings import DEFAULT_AS_OF, DealRule
+from stallwise.settings import DealRule
 from stallwise.sources.warehouse import Warehouse
 
 
@@ -23,18 +24,19 @@ def deal_ranking_backtest(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     horizon_days: int = 14,
     bands: int = 10,
 ) -> DataFrame:
     """Rank the skus as of ``horizon_days`` ago, and show what each band of that ranking sold since.
 
-    The candidates are ranked twice, by the deal score and by their nmv alone, and each ranking is
-    cut into ``bands`` equal parts. The other ten metrics earn their weight if the score's
+    The candidates are ranked twice: by the deal score, and by the nmv of all their lines, each
+    once. Each ranking is cut into ``bands`` equal parts. The score earns its keep if its
     ``cumulative_share`` of later sales rises faster. The past is rebuilt from the latest snapshot
     and today's dimensions, so it knows of later returns and lacks skus that have sold out since.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     horizon = DayRange.before(as_of, horizon_days)
     past = DayRange.before(horizon.first, rule.sales_days)
@@ -43,17 +45,22 @@ def deal_ranking_backtest(
     traffic = recent_traffic(warehouse, horizon.first, rule).where(F.col("ds") <= stamp(past.last))
     deals = DealScores(find_candidates(warehouse, rule, past_sales, traffic), rule)
 
-    later_sales = sales.where(horizon.holds("fulfillment_create_date"))
+    periods = {"nmv_alone": past, "later_nmv": horizon}
+    both = sales.where(DayRange(past.first, horizon.last).holds("fulfillment_create_date"))
+    sums = [
+        total(F.when(days.holds("fulfillment_create_date"), converted("nmv"))).alias(name)
+        for name, days in periods.items()
+    ]
     outcomes = (
-        distinct_lines(later_sales, "sku", "nmv", "exchange_rate")
+        distinct_lines(both, "sku", "fulfillment_create_date", "nmv", "exchange_rate")
         .groupBy(clean_text("sku").alias("sku"))
-        .agg(F.sum(converted("nmv")).alias("later_nmv"))
+        .agg(*sums)
+        .withColumn("nmv_alone", F.col("nmv_alone").cast("double"))
     )
     rankings = (
-        deals.scored_rows()
-        .groupBy("sku")
-        .agg(F.max("score").alias("deal_score"), F.max("nmv").cast("double").alias("nmv_alone"))
-        .join(outcomes, "sku", "left")
+        deals.per_sku()
+        .withColumnRenamed("score", "deal_score")
+        .join(outcomes, "sku")
         .unpivot(["sku", "later_nmv"], ["deal_score", "nmv_alone"], "ranked_by", "score")
     )
 

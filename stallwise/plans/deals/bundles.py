@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.measures import ratio
 from stallwise.operators.pairs import repeated_pairs
 from stallwise.plans.deals.candidates import recent_sales
-from stallwise.settings import DEFAULT_AS_OF, DealRule
+from stallwise.settings import DealRule
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
@@ -19,7 +20,7 @@ def deal_bundle_pairs(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """Find the pairs of skus that share at least two recent retail orders, for bundle deals.
@@ -27,6 +28,7 @@ def deal_bundle_pairs(
     A confidence is the share of one sku's orders that also hold the other. ``lift`` compares the
     pair's orders with those to be expected if the two were bought independently.
     """
+    as_of = as_of or today()
     sales = recent_sales(Warehouse(spark, data_dir), as_of, rule)
     contents = stage(sales.select("order_id", "sku").distinct().toDF("basket", "item"))
     basket_count = contents.select("basket").distinct().count()

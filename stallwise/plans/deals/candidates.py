@@ -11,11 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import days_before, moment, stamp
 from stallwise.functions.measures import CENTS, ITEMS, converted, from_minor_units, ratio
 from stallwise.functions.text import clean_name, clean_text
 from stallwise.plans.conditions import is_approved_for, is_retail_sale, is_sellable
-from stallwise.settings import DEFAULT_AS_OF, DealRule
+from stallwise.settings import DealRule
 from stallwise.sinks.csv_files import read_csv, write_csv
 from stallwise.sources.scratch import output_folder
 from stallwise.sources.warehouse import Warehouse
@@ -62,7 +63,7 @@ def recent_sales(warehouse: Warehouse, as_of: date, rule: DealRule) -> DataFrame
 
 def recent_traffic(warehouse: Warehouse, as_of: date, rule: DealRule) -> DataFrame:
     first_day = stamp(days_before(as_of, rule.traffic_days))
-    traffic = warehouse.table("sku_traffic_daily")
+    traffic = warehouse.traffic(as_of)
     return traffic.where(F.col("sku").isNotNull() & (F.col("ds") >= first_day))
 
 
@@ -74,10 +75,11 @@ def recent_page_views(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """Each sku's page views of the last days, as the deal ranking counts them."""
+    as_of = as_of or today()
     return page_views_per_sku(recent_traffic(Warehouse(spark, data_dir), as_of, rule))
 
 
@@ -151,10 +153,11 @@ def deal_candidates(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """The unscored deal candidates of all categories, with sales, traffic and campaign status."""
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     sales, traffic = recent_sales(warehouse, as_of, rule), recent_traffic(warehouse, as_of, rule)
     return find_candidates(warehouse, rule, sales, traffic)
@@ -165,10 +168,11 @@ def deal_candidate_extract(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """Export the unscored deal candidates as CSV, and return them as read back."""
+    as_of = as_of or today()
     candidates = deal_candidates(spark, data_dir, as_of=as_of, rule=rule)
     folder = output_folder(spark, output_dir) / "deal_candidates_csv"
     write_csv(candidates, folder)

@@ -7,20 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.functions.days import days_before, stamp
+from stallwise.clock import today
+from stallwise.functions.days import days_before
 from stallwise.operators.dedupe import top_rows
 from stallwise.operators.joins import lookup
 from stallwise.operators.ranking import number_rows, rank_descending
 from stallwise.operators.scoring import moment_columns, standard_score, weighted_sum
-from stallwise.plans.deals.candidates import (
-    CAMPAIGN_COLUMNS,
-    find_candidates,
-    recent_sales,
-    recent_traffic,
-)
-from stallwise.plans.deals.report import DealScores, best_first, comparable, score_deals
+from stallwise.plans.deals.candidates import CAMPAIGN_COLUMNS
+from stallwise.plans.deals.report import best_first, comparable, score_deals
 from stallwise.session import concurrently
-from stallwise.settings import DEAL_METRICS, DEFAULT_AS_OF, DealRule
+from stallwise.settings import DEAL_METRICS, DealRule
 from stallwise.sinks.tables import replace_table
 from stallwise.sources.literals import collect_small, literal_rows
 from stallwise.sources.scratch import output_folder
@@ -34,13 +30,14 @@ def deal_score_within_category(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """Rescore the candidates against their own top category, and rank them within it.
 
     In the ranking proper, expensive or busy categories take all the top places.
     """
+    as_of = as_of or today()
     deals = score_deals(spark, data_dir, as_of, rule)
     moments = deals.rows.groupBy("cat1").agg(*moment_columns(DEAL_METRICS))
     standardized = {m: standard_score(m, f"{m}_mean", f"{m}_std") for m in DEAL_METRICS}
@@ -59,21 +56,17 @@ def deal_rank_movement(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """Compare the day's ranking with that of the day before: who entered, left, rose or fell.
 
     The earlier ranking is computed anew from its own snapshot and the traffic known at the time.
     """
-    warehouse = Warehouse(spark, data_dir)
-    yesterday = days_before(as_of, 1)
-    old_sales = recent_sales(warehouse, yesterday, rule)
-    old_traffic = recent_traffic(warehouse, yesterday, rule).where(F.col("ds") <= stamp(yesterday))
-    old_candidates = find_candidates(warehouse, rule, old_sales, old_traffic)
+    as_of = as_of or today()
     old, new = concurrently(
         spark,
-        lambda: DealScores(old_candidates, rule).per_sku(),
+        lambda: score_deals(spark, data_dir, days_before(as_of, 1), rule).per_sku(),
         lambda: score_deals(spark, data_dir, as_of, rule).per_sku(),
     )
     both = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
@@ -117,7 +110,7 @@ def deal_weight_scenarios(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     top: int = 100,
 ) -> DataFrame:
@@ -125,6 +118,7 @@ def deal_weight_scenarios(
 
     Profiles that can't be used are written to ``invalid_weight_profiles`` with the reason.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     profiles = check_profiles(warehouse.table("score_weights"))
     is_valid = F.col("reason").isNull()

@@ -1,11 +1,19 @@
--- uses: sku_scores, ranked_rows, snapshot_lines
-WITH places AS (
+-- uses: sku_scores, snapshot_lines
+WITH past_sales AS (
+    SELECT
+        regexp_replace(snapshot_lines.sku, '^[[:space:]()'',]+|[()'',]', '', 'g') AS sku,
+        coalesce(sum(nmv * exchange_rate), 0) AS past_nmv
+    FROM snapshot_lines
+    WHERE is_fulfilled = 1 AND b2b = 0
+        AND fulfillment_create_date::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-02-29'
+    GROUP BY 1
+),
+places AS (
     SELECT 'deal_score' AS ranked_by, sku, place FROM sku_scores WHERE side = 'past'
     UNION ALL
-    SELECT 'nmv_alone', sku, row_number() OVER (ORDER BY max(nmv) DESC, sku)
-    FROM ranked_rows
+    SELECT 'nmv_alone', sku, row_number() OVER (ORDER BY past_nmv DESC, sku)
+    FROM sku_scores JOIN past_sales USING (sku)
     WHERE side = 'past'
-    GROUP BY sku
 ),
 bands AS (
     SELECT *, ceil(10 * place / count(*) OVER (PARTITION BY ranked_by))::BIGINT AS band FROM places

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange
 from stallwise.functions.measures import or_zero, total
 from stallwise.operators.dedupe import distinct_lines
@@ -18,7 +19,7 @@ from stallwise.plans.conditions import is_retail_sale
 from stallwise.plans.deals.candidates import ratio_metrics
 from stallwise.plans.deals.report import score_deals
 from stallwise.plans.deals.skus import SALES_COLUMNS, sales_totals, with_page_views
-from stallwise.settings import DEAL_METRICS, DEFAULT_AS_OF, DealRule
+from stallwise.settings import DEAL_METRICS, DealRule
 from stallwise.sources.literals import literal_rows, literal_table
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
@@ -34,13 +35,14 @@ def deal_metric_moments(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """Show the mean and spread of each deal metric, and how closely the score follows it.
 
     Metrics move together, so ``score_correlation`` can be far from what the weight suggests.
     """
+    as_of = as_of or today()
     deals = score_deals(spark, data_dir, as_of, rule)
     scored = deals.rows.withColumn("score", weighted_sum(deals.standardized, rule.weights))
     # A row without a value keeps each metric in the result when there are no candidates.
@@ -123,7 +125,7 @@ def clipped_metric_moments(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     deviations: float = 3.0,
     max_passes: int = 30,
@@ -133,6 +135,7 @@ def clipped_metric_moments(
     Each pass drops the values that lie more than ``deviations`` standard deviations from the mean
     of those still left, until none does or ``max_passes`` passes have dropped some.
     """
+    as_of = as_of or today()
     rows = score_deals(spark, data_dir, as_of, rule).rows
     return clipped_moments(rows, deviations, max_passes)
 
@@ -141,7 +144,7 @@ def deal_weight_fit(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     horizon_days: int = 14,
     penalty: float = 0.1,
@@ -152,6 +155,7 @@ def deal_weight_fit(
     fitted to them by ridge regression on standard scores. Weights are the positive coefficients,
     scaled to sum to 1. Spark reduces the skus to the 12 by 12 sums of the normal equations.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     horizon = DayRange.before(as_of, horizon_days)
     past = DayRange.before(horizon.first, rule.sales_days)

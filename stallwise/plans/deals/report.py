@@ -7,15 +7,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.measures import add_up
 from stallwise.operators.scoring import standard_scores, weighted_sum
-from stallwise.plans.deals.candidates import deal_candidates, ratio_metrics
-from stallwise.settings import DEAL_METRICS, DEFAULT_AS_OF, DealRule
+from stallwise.plans.deals.candidates import (
+    CAMPAIGN_COLUMNS,
+    CATEGORY_COLUMNS,
+    deal_candidates,
+    ratio_metrics,
+)
+from stallwise.settings import DEAL_METRICS, DealRule
 from stallwise.sinks.reports import MAIN_SHEET, ReportFolder
 from stallwise.sources.scratch import output_folder, stage
 
 REPORT_NAME = "deals"
 
+# What tells the rows of one sku apart, so that their order is the same in every run.
+_ROW_KEY = (*CAMPAIGN_COLUMNS, *CATEGORY_COLUMNS, "business_type", "product_id", "product_name")
+
 
 def comparable(score: Column) -> Column:
     """A score rounded to six places, so that floating-point noise can't decide a rank."""
@@ -47,7 +56,7 @@ class DealScores:
             for metric, standard_score in self.standardized.items()
         }
         scored = self.rows.withColumns(parts).withColumn("score", add_up(map(F.col, parts)))
-        return scored.orderBy(*best_first(), "campaign_name", "campaign_price")
+        return scored.orderBy(*best_first(), *_ROW_KEY)
 
     def scored_rows(self) -> DataFrame:
         """The rows with their comparable ``score``."""
@@ -67,10 +76,11 @@ def deal_ranking(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """The scored deal candidates, highest score first, without publishing them."""
+    as_of = as_of or today()
     return score_deals(spark, data_dir, as_of, rule).sheet()
 
 
@@ -79,7 +89,7 @@ def deal_ranking_report(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     csv_copy: bool = False,
 ) -> DataFrame:
@@ -88,6 +98,7 @@ def deal_ranking_report(
     ``rule`` holds the master campaign, the dropped categories and the weights, and refuses
     weights that miss a metric or don't sum to 1. ``csv_copy`` adds the sheet as CSV.
     """
+    as_of = as_of or today()
     sheet = deal_ranking(spark, data_dir, as_of=as_of, rule=rule)
     report = ReportFolder(output_folder(spark, output_dir), REPORT_NAME)
     with report.publishing([as_of]):

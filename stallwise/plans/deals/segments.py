@@ -9,9 +9,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.operators.scoring import standard_scores
 from stallwise.plans.deals.skus import recent_sku_totals
-from stallwise.settings import DEFAULT_AS_OF, DealRule
+from stallwise.settings import DealRule
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ def sku_segments(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     segments: int = 6,
     seed: int = 0,
@@ -32,6 +33,7 @@ def sku_segments(
     This is k-means on the standardized logarithms of the four figures. Segments are numbered from
     1, in order of falling revenue at their center.
     """
+    as_of = as_of or today()
     totals = recent_sku_totals(Warehouse(spark, data_dir), as_of, rule)
     skus = stage(totals.select("sku", *FEATURES))
     if skus.isEmpty():

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.measures import ratio
 from stallwise.functions.text import clean_text, named
 from stallwise.operators.dedupe import first_rows, top_rows
@@ -15,7 +16,7 @@ from stallwise.operators.ranking import number_rows
 from stallwise.plans.deals.candidates import NO_CAMPAIGN
 from stallwise.plans.deals.report import best_first, score_deals
 from stallwise.plans.targets.sales import PATH
-from stallwise.settings import DEFAULT_AS_OF, DealRule
+from stallwise.settings import DealRule
 from stallwise.sources.warehouse import Warehouse
 
 
@@ -30,11 +31,12 @@ def top_deals_per_category(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     top: int = 10,
 ) -> DataFrame:
     """List each top category's best skus that aren't in the campaign yet, to invite them."""
+    as_of = as_of or today()
     rows = score_deals(spark, data_dir, as_of, rule).scored_rows()
     has_offer = (F.col("campaign_name") != NO_CAMPAIGN) | (F.col("campaign_price") != NO_CAMPAIGN)
     outsiders = (
@@ -55,7 +57,7 @@ def campaign_deal_coverage(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     top_percent: int = 10,
 ) -> DataFrame:
@@ -63,6 +65,7 @@ def campaign_deal_coverage(
 
     A sku counts under every campaign name that it has, so coverages can add up to more than 1.
     """
+    as_of = as_of or today()
     deals = score_deals(spark, data_dir, as_of, rule)
     members = deals.rows.select("campaign_name", "sku").distinct()
     return (
@@ -90,7 +93,7 @@ def deal_slot_selection(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     per_category: int = 20,
     per_seller: int = 3,
@@ -100,6 +103,7 @@ def deal_slot_selection(
     The result is that of going down the ranking and taking every sku that still fits. A sku that
     several sellers have sold counts for the first of them by name.
     """
+    as_of = as_of or today()
     rows = score_deals(spark, data_dir, as_of, rule).scored_rows().select("sku", *PATH, "score")
     best_rows = first_rows(rows, ["sku"], [F.desc("score"), *PATH])
     accepted = select_within_quotas(

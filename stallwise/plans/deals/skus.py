@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.measures import ITEMS, MONEY, ORDERS, or_zero, total
 from stallwise.functions.text import clean_name
 from stallwise.operators.dedupe import distinct_lines
@@ -24,7 +25,7 @@ from stallwise.plans.deals.candidates import (
     sales_terms,
     sellable_skus,
 )
-from stallwise.settings import DEFAULT_AS_OF, DealRule
+from stallwise.settings import DealRule
 from stallwise.sources.warehouse import Warehouse
 
 # The order-line columns that the six sales metrics are made from.
@@ -64,13 +65,14 @@ def sku_performance(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """Give the eleven deal metrics of every sellable sku with recent sales, however few.
 
     Unlike in the ranking, repeated order lines and repeated dimension rows inflate nothing.
     """
+    as_of = as_of or today()
     totals = recent_sku_totals(Warehouse(spark, data_dir), as_of, rule)
     sellable = totals.join(sellable_skus(spark, data_dir), "sku", "left_semi")
     return sellable.withColumns(ratio_metrics())
@@ -80,10 +82,11 @@ def deal_exclusion_reasons(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """Tell for every traded sku whether it reached the ranking, or which condition stopped it."""
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     traded = warehouse.latest_snapshot(as_of).select("sku").distinct()
     may_get_deals = ~clean_name("cat1").isin(*rule.dropped_categories)
@@ -119,10 +122,11 @@ def viewed_unsold_skus(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
 ) -> DataFrame:
     """List sellable skus that draw page views but had no recent sale, so the ranking lacks them."""
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     viewed_on = F.when(F.col("page_views") > 0, F.col("ds"))
     viewed = (

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import month_name_of
 from stallwise.functions.measures import MONEY, ratio
 from stallwise.functions.text import named
@@ -21,7 +22,7 @@ from stallwise.plans.targets.sales import (
     target_sales,
     target_window,
 )
-from stallwise.settings import DEFAULT_AS_OF, TargetRule
+from stallwise.settings import TargetRule
 from stallwise.sources.warehouse import Warehouse
 
 
@@ -29,13 +30,14 @@ def category_rollup(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Sum sales at all three category levels and overall, with each row's share of its parent.
 
     Equal names under different parents stay apart, so children add up exactly to their parent.
     """
+    as_of = as_of or today()
     sales = target_sales(Warehouse(spark, data_dir), as_of, rule)
     paths = sales.groupBy(named(*PATH)).agg(*line_totals())
     tree = by_level(paths, PATH, [0, 1, 2, 3], "cat_level").agg(*subtotals())
@@ -55,10 +57,11 @@ def category_sheet_unpivot(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Give planning tools a row per category path, month and measure, with zeros for no sales."""
+    as_of = as_of or today()
     sales = target_sales(Warehouse(spark, data_dir), as_of, rule)
     sums = sales.groupBy(*named(*PATH), sales_month()).agg(*line_totals())
     months = fill_with_zeros(sums, PATH, "month_start", target_window(as_of, rule).each_month())
@@ -74,7 +77,7 @@ def sku_abc_classes(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
     a_percent: int = 80,
     b_percent: int = 95,
@@ -84,6 +87,7 @@ def sku_abc_classes(
     A sku is in class A while the skus that sold more hold less than ``a_percent`` of the
     category, and in B while they hold less than ``b_percent``. Skus without gmv are left out.
     """
+    as_of = as_of or today()
     sales = target_sales(Warehouse(spark, data_dir), as_of, rule)
     skus = sales.groupBy("cat1", "sku").agg(*line_totals("gmv")).where(F.col("gmv") > 0)
     amounts = {"gmv": F.col("gmv"), "skus": F.lit(1)}

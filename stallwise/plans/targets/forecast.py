@@ -2,8 +2,9 @@
 
 The model is: a category's level, times the marketplace's trend, times its weekday pattern.
 Trend and pattern come from the daily totals of all categories, where there is least noise, and
-from medians, so that a few sale days don't bend them. The level is the category's share of the
-marketplace on a typical recent day.
+from medians, so that a few sale days don't bend them. The level is the category's mean share of
+the marketplace on recent days, with its best days cut back to an ordinary good one. Unlike a
+median, that stays above zero for a category that doesn't sell every other day.
 """
 
 from __future__ import annotations
@@ -14,17 +15,21 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange, days_before
 from stallwise.functions.measures import or_zero, ratio
 from stallwise.operators.grids import fill_with_zeros
 from stallwise.plans.targets.sales import line_totals, sales_day, target_sales, target_window
-from stallwise.settings import DEFAULT_AS_OF, TargetRule
+from stallwise.settings import TargetRule
 from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
 BASELINE_DAYS = 28
 LEVEL_DAYS = 42
 
+# No day counts for more than this quantile of the days on which the category sold anything.
+GOOD_DAY = 0.9
+
 
 def extend_daily_series(history: np.ndarray, horizon_days: int) -> np.ndarray:
     """Continue a daily series by a straight trend times a weekday pattern, both from medians."""
@@ -50,7 +55,7 @@ def category_gmv_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
     horizon_days: int = 14,
 ) -> DataFrame:
@@ -59,6 +64,7 @@ def category_gmv_forecast(
     Each day shows the forecast next to what really happened and to a plain baseline, which is
     the category's mean over the last four weeks that the forecast could see.
     """
+    as_of = as_of or today()
     window = target_window(as_of, rule)
     past = DayRange(window.first, days_before(window.last, horizon_days))
     if len(past) < BASELINE_DAYS:
@@ -78,10 +84,13 @@ def category_gmv_forecast(
         return day.between(days_before(past.last, count - 1), past.last)
 
     category = Window.partitionBy("cat1")
-    share = F.percentile(F.when(in_last(LEVEL_DAYS), ratio("gmv", marketplace)), 0.5)
+    day_share = F.when(in_last(LEVEL_DAYS), ratio("gmv", marketplace))
+    good_day = F.percentile(F.when(day_share > 0, day_share), GOOD_DAY).over(category)
+    share = F.avg(F.when(day_share > F.col("good_day"), F.col("good_day")).otherwise(day_share))
     baseline = F.sum(F.when(in_last(BASELINE_DAYS), F.col("gmv")))
     return (
-        daily.select(
+        daily.withColumn("good_day", good_day)
+        .select(
             "cat1",
             "sales_day",
             F.col("gmv").alias("actual_gmv"),

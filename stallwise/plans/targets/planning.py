@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange, shift_month
 from stallwise.functions.measures import (
     CENTS,
@@ -27,7 +28,7 @@ from stallwise.plans.targets.sales import (
     target_sales,
     target_window,
 )
-from stallwise.settings import DEFAULT_AS_OF, TargetRule
+from stallwise.settings import TargetRule
 from stallwise.sinks.tables import replace_table
 from stallwise.sources.literals import collect_small, literal_table
 from stallwise.sources.scratch import output_folder, stage
@@ -65,7 +66,7 @@ def category_target_attainment(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Compare each category's monthly gmv with its target, projecting the running month.
@@ -73,6 +74,7 @@ def category_target_attainment(
     All months of the target window are covered from their first day. Categories that have only
     sales, or only a target, are listed too.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     window = target_window(as_of, rule)
     months = window.months()
@@ -96,7 +98,7 @@ def category_target_allocation(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Spread next month's top-level targets over category paths by their sales, to the cent.
@@ -104,6 +106,7 @@ def category_target_allocation(
     Shares are rounded down, and the cents left over go to the largest remainders, so every target
     is met exactly. A target without sales keeps its whole amount on a row without a path.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     paths = _base_gmv(target_sales(warehouse, as_of, rule), *PATH)
     rows = _next_targets(warehouse, "cat1", as_of).join(paths, "cat1", "left")
@@ -151,7 +154,7 @@ def target_balancing(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
     iterations: int = 20,
 ) -> DataFrame:
@@ -162,6 +165,7 @@ def target_balancing(
     be met. Cells under the same two targets are always scaled alike, so the iterations run on one
     sum per pair of targets, a table that doesn't grow with the sales.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     cells = _base_gmv(target_sales(warehouse, as_of, rule), *PATH, "business_type")
     shown = cells.columns

@@ -11,13 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import day_of, days_before, moment
 from stallwise.functions.measures import or_zero, total
 from stallwise.functions.text import named
 from stallwise.operators.grids import by_level
 from stallwise.plans.conditions import is_retail_sale
 from stallwise.plans.targets.sales import PATH, target_sales, target_window
-from stallwise.settings import DEFAULT_AS_OF, TargetRule
+from stallwise.settings import TargetRule
 from stallwise.sources.warehouse import Warehouse
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six of them away.
@@ -32,10 +33,11 @@ def approx_category_reach(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Estimate the distinct orders, buyers and skus at every category level and overall."""
+    as_of = as_of or today()
     # A sketch ignores empty text, so skus enter it by their hash.
     ids = {"order_count": "order_id", "buyer_count": "buyer_id", "sku_count": F.xxhash64("sku")}
     paths = (
@@ -56,13 +58,14 @@ def approx_rolling_buyers(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Estimate each category's distinct retail buyers over the trailing 7 and 60 days.
 
     Every day of the target window gets a row, and early ones reach back before the window.
     """
+    as_of = as_of or today()
     lengths = (7, 60)
     window = target_window(as_of, rule)
     sales = (

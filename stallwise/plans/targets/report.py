@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import month_name, month_name_of
 from stallwise.functions.measures import ratio, total
 from stallwise.functions.text import clean_name, percent_text, thousands_text
@@ -25,9 +27,11 @@ from stallwise.plans.targets.sales import (
     target_sales,
     target_window,
 )
-from stallwise.settings import DEFAULT_AS_OF, TargetRule
-from stallwise.sinks.csv_files import read_csv, write_csv
-from stallwise.sinks.reports import ReportFolder
+from stallwise.session import concurrently
+from stallwise.settings import TargetRule
+from stallwise.sinks.csv_files import read_csv, write_csv, write_csv_file
+from stallwise.sinks.reports import ReportFolder, publishing
+from stallwise.sources.files import Location
 from stallwise.sources.scratch import output_folder
 from stallwise.sources.warehouse import Warehouse
 
@@ -45,7 +49,7 @@ def target_base(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """The monthly sums per category path that the target file is made from.
@@ -53,6 +57,7 @@ def target_base(
     Names are cleaned after grouping, so two spellings of a name are still two rows here. A sum
     is null if all its terms are.
     """
+    as_of = as_of or today()
     month_no = F.month("fulfillment_create_date").alias("month_no")
     sums = [
         F.sum(term).cast(MEASURE_TYPES[name]).alias(name) for name, term in measure_terms().items()
@@ -138,27 +143,72 @@ def _one_sheet(
     return rows.drop("sheet", *PATH[level:]).orderBy(*PATH[:level])
 
 
+def _export_sheets(texts: DataFrame, folder: Location) -> dict[str, list[str]]:
+    """Write each sheet as ``<sheet>.csv`` with only its own columns, and return those."""
+    sheets = {
+        sheet: texts.where(F.col("sheet") == sheet).drop("sheet", *PATH[level:])
+        for level, sheet in enumerate(SHEETS, start=1)
+    }
+    writes = [
+        partial(write_csv_file, rows, PATH[:level], folder / f"{sheet}.csv")
+        for level, (sheet, rows) in enumerate(sheets.items(), start=1)
+    ]
+    with publishing([folder]):
+        concurrently(folder.spark, *writes)
+    return {sheet: rows.columns for sheet, rows in sheets.items()}
+
+
+def _read_cells(folder: Location, sheet: str, header: Sequence[str]) -> DataFrame:
+    rows = read_csv(folder / f"{sheet}.csv", ", ".join(f"{name} string" for name in header))
+    # A file whose fields may hold line breaks is read by one task, which numbers its rows in order.
+    numbered = rows.withColumn("row_no", F.monotonically_increasing_id() + 1)
+    return numbered.select("row_no", F.posexplode(F.array(*header))).select(
+        F.lit(sheet).alias("sheet"),
+        "row_no",
+        (F.col("pos") + 1).alias("column_no"),
+        F.lit(list(header))[F.col("pos")].alias("column_name"),
+        F.col("col").alias("cell_text"),
+    )
+
+
+def target_sheet_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: date | None = None,
+    rule: TargetRule = TargetRule(),
+) -> DataFrame:
+    """Deliver the target file as one CSV file per sheet, and return every cell as read back."""
+    as_of = as_of or today()
+    texts = formatted(_sheets(spark, data_dir, as_of, rule, 1, 2, 3))
+    folder = ReportFolder(output_folder(spark, output_dir), REPORT_NAME).csv_day_folder(as_of)
+    headers = _export_sheets(texts, folder)
+    return reduce(DataFrame.union, [_read_cells(folder, *sheet) for sheet in headers.items()])
+
+
 def category_target_report(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
     csv_copy: bool = False,
 ) -> DataFrame:
     """Publish the target file: monthly sales, totals, mixes and ratios at three category levels.
 
-    The written sheets are formatted and ordered by category, and ``csv_copy`` adds them as CSV.
-    The rows that are returned hold the same figures as numbers.
+    The written sheets are formatted and ordered by category, and ``csv_copy`` adds a CSV file
+    of each. The rows that are returned hold the same figures as numbers.
     """
+    as_of = as_of or today()
     sheets = _sheets(spark, data_dir, as_of, rule, 1, 2, 3)
     texts = formatted(sheets.orderBy("sheet", *PATH))
     report = ReportFolder(output_folder(spark, output_dir), REPORT_NAME)
     with report.publishing([as_of]):
         report.write_sheets(as_of, SHEETS, texts)
         if csv_copy:
-            report.write_csv_copy(as_of, texts)
+            _export_sheets(texts, report.csv_day_folder(as_of))
     return sheets
 
 
@@ -166,10 +216,11 @@ def target_level1(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """The target file's sheet of top-level categories, as numbers and without publishing it."""
+    as_of = as_of or today()
     return _one_sheet(spark, data_dir, as_of, rule, 1)
 
 
@@ -177,10 +228,11 @@ def target_level2(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """The target file's sheet of second-level categories, as numbers and without publishing it."""
+    as_of = as_of or today()
     return _one_sheet(spark, data_dir, as_of, rule, 2)
 
 
@@ -188,10 +240,11 @@ def target_level3(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """The target file's sheet of full category paths, as numbers and without publishing it."""
+    as_of = as_of or today()
     return _one_sheet(spark, data_dir, as_of, rule, 3)
 
 
@@ -199,10 +252,11 @@ def category_sheet_formatted(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """The target file's totals, mixes and ratios, as the text that its readers see."""
+    as_of = as_of or today()
     sheets = _sheets(spark, data_dir, as_of, rule, 1, 2, 3)
     return formatted(sheets.select("sheet", *PATH, "gmv", "nmv", *_PERCENTAGES, "aiv", "aov"))
 
@@ -212,10 +266,11 @@ def category_month_extract(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Export the monthly sums behind the target file as CSV, and return them as read back."""
+    as_of = as_of or today()
     base = target_base(spark, data_dir, as_of=as_of, rule=rule)
     folder = output_folder(spark, output_dir) / "category_months_csv"
     write_csv(base, folder)
@@ -226,7 +281,7 @@ def category_leaf_totals(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Show where the target file overstates a category because others share its name.
@@ -234,6 +289,7 @@ def category_leaf_totals(
     ``own_gmv`` and ``own_share`` are the category's true figures. ``leaf_gmv`` and
     ``sheet_share`` are what the file shows, which differs wherever ``path_count`` exceeds 1.
     """
+    as_of = as_of or today()
     base = target_base(spark, data_dir, as_of=as_of, rule=rule)
     own = by_level(base, PATH, [2, 3], "cat_level").agg(total("gmv").alias("own_gmv"))
     namesakes = _namesakes("cat_level")

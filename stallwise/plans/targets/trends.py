@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange, days_before, shift_month, stamp
 from stallwise.functions.measures import (
     CENTS,
@@ -30,7 +31,7 @@ from stallwise.plans.targets.sales import (
     target_sales,
     target_window,
 )
-from stallwise.settings import DEFAULT_AS_OF, TargetRule
+from stallwise.settings import TargetRule
 from stallwise.sources.warehouse import Warehouse
 
 _CATEGORY = ("cat1", "cat2")
@@ -44,13 +45,14 @@ def category_daily_trend(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """List each category's daily gmv with its trailing-week and month-to-date sums.
 
     ``week_factor`` compares a week with the one before, once both lie wholly inside the window.
     """
+    as_of = as_of or today()
     sales = target_sales(Warehouse(spark, data_dir), as_of, rule)
     sums = sales.groupBy(*named(*_CATEGORY), sales_day()).agg(*line_totals("gmv"))
     daily = fill_with_zeros(sums, _CATEGORY, "sales_day", target_window(as_of, rule).each_day())
@@ -70,13 +72,14 @@ def category_month_growth(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Show each category's growth from month to month, and its rank within its top category.
 
     Months are compared by gmv per day, which is fair to the window's partial first and last ones.
     """
+    as_of = as_of or today()
     window = target_window(as_of, rule)
     day_counts = Counter(shift_month(day, 0) for day in window.days())
     days_of = F.map_from_arrays(F.lit(list(day_counts)), F.lit(list(day_counts.values())))
@@ -98,7 +101,7 @@ def category_nmv_bridge(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
 ) -> DataFrame:
     """Split each category's change in nmv between the last two full months into two effects.
@@ -106,6 +109,7 @@ def category_nmv_bridge(
     ``volume_effect`` is what the change in items would have brought at the old value per item,
     rounded to cents. ``value_effect`` is the rest, so the two add up exactly.
     """
+    as_of = as_of or today()
     old_month, new_month = shift_month(as_of, -2), shift_month(as_of, -1)
     days = DayRange(old_month, DayRange.month(new_month).last)
     sales = sales_in(Warehouse(spark, data_dir).latest_snapshot(as_of), days, rule)
@@ -138,7 +142,7 @@ def category_restatement(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: TargetRule = TargetRule(),
     days_back: int = 2,
 ) -> DataFrame:
@@ -147,6 +151,7 @@ def category_restatement(
     The latest snapshot is compared with the one ``days_back`` days older, on the days of the
     target window that both cover. Only categories and months that changed are listed.
     """
+    as_of = as_of or today()
     new_day, old_day = days_before(as_of, 1), days_before(as_of, 1 + days_back)
     snapshots = Warehouse(spark, data_dir).snapshots(old_day, new_day)
     sales = sales_in(snapshots, DayRange(target_window(as_of, rule).first, old_day), rule)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.settings import DEFAULT_AS_OF
+from stallwise.clock import today
 from stallwise.sources.warehouse import Warehouse
 
 KEY_KINDS = ("sku", "seller_name", "voucher_code")
@@ -24,7 +24,7 @@ def approx_frequent_values(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     min_share: float = 0.005,
     tolerance: float = 0.001,
 ) -> DataFrame:
@@ -35,6 +35,7 @@ def approx_frequent_values(
     One scan fills frequent-item sketches of a fixed size, so the many rare values are never
     shuffled.
     """
+    as_of = as_of or today()
     if not 0 < tolerance < min_share:
         raise ValueError(f"tolerance must lie between 0 and min_share, not {tolerance}")
     max_error = tolerance / 2

@@ -4,25 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import days_before, moment, shift_month
 from stallwise.functions.text import clean_text
 from stallwise.operators.dedupe import first_rows
 from stallwise.operators.joins import lookup
 from stallwise.plans.conditions import is_sellable
-from stallwise.settings import DEFAULT_AS_OF
-from stallwise.sinks.upserts import UpsertTable
+from stallwise.sinks.upserts import UpsertTable, by_hash
 from stallwise.sources.scratch import output_folder, stage
 from stallwise.sources.warehouse import Warehouse
 
-# The classifier keeps a number per category and hashed word. Fixing their product bounds the model
-# that is sent to the executors at 8 MB, whatever the size of the vocabulary.
-MODEL_NUMBERS = 2**20
+# What the classifier adds to the count of every word in every category.
+SMOOTHING = 0.02
 
 # Words, and single characters of the scripts that are written without spaces.
 _WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{M}&&[^\p{IsHan}]]+"
@@ -39,13 +35,16 @@ def sku_dim_upsert(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep a table with one current row per sku, so that repeated skus stop multiplying sales.
 
     Rows from before the month of ``as_of`` are loaded first, and the month's changes are upserted
     into them. An older row never overwrites a newer one, so loads may repeat or come in any order.
+    The table is ``current_skus``, and must always have the same number of ``buckets``.
     """
+    as_of = as_of or today()
     rows = (
         Warehouse(spark, data_dir)
         .table("sku_dim")
@@ -53,7 +52,7 @@ def sku_dim_upsert(
         .withColumn("is_sellable", is_sellable().eqNullSafe(True))
     )
     folder = output_folder(spark, output_dir) / "current_skus"
-    table = UpsertTable(folder, rows.schema, current_sku_rows)
+    table = UpsertTable(folder, rows.schema, ["sku"], current_sku_rows, by_hash("sku", buckets))
     is_change = F.col("updated_at") >= moment(shift_month(as_of, 0))
     table.upsert(rows.where(is_change.isNull() | ~is_change))
     table.upsert(rows.where(is_change))
@@ -81,15 +80,47 @@ def product_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _exact(logarithm: Column) -> Column:
+    """As a decimal, whose sums don't depend on the order of rows and so can't decide a tie."""
+    return logarithm.cast("decimal(18,9)")
+
+
+def _classify(examples: DataFrame, others: DataFrame) -> DataFrame:
+    """The naive Bayes ``label`` of each sku in ``others`` that has a word of some example.
+
+    The model is a table of counts per word and label, and stays distributed. A name chooses among
+    the labels with which it shares a word.
+    """
+    seen = examples.select(F.col("known_cat1").alias("label"), F.explode("words").alias("word"))
+    counts = stage(seen.groupBy("word", "label").count())
+    vocabulary = counts.select("word").distinct().count()
+    unseen = F.log(SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary))
+    priors = examples.groupBy(F.col("known_cat1").alias("label")).agg(
+        _exact(F.log(F.count("*"))).alias("prior")
+    )
+    labels = counts.groupBy("label").agg(_exact(unseen).alias("unseen")).join(priors, "label")
+
+    words = others.select("sku", F.explode("words").alias("word"))
+    evidence = stage(lookup(words, counts, ["word"]))
+    known = evidence.groupBy("sku").agg(F.count_distinct("word").cast("int").alias("known"))
+    gain = F.sum(_exact(F.log1p(F.col("count") / SMOOTHING))).alias("gain")
+    gains = stage(evidence.groupBy("sku", "label").agg(gain).join(known, "sku"))
+    score = F.col("prior") + F.col("known") * F.col("unseen") + F.col("gain")
+    best = first_rows(lookup(gains, labels, ["label"]), ["sku"], [score.desc(), "label"])
+    return best.select("sku", "label")
+
+
 def missing_category_prediction(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, holdout_days: int = 7
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, holdout_days: int = 7
 ) -> DataFrame:
     """Predict the top category from the product name, for skus that lack one.
 
     A naive Bayes classifier learns from the words in the names of categorized skus. Skus changed
     in the last ``holdout_days`` are predicted too and not learnt from, so comparing their
-    ``known_cat1`` with the prediction measures the accuracy.
+    ``known_cat1`` with the prediction measures the accuracy. A name without a known word gets the
+    most common category.
     """
+    as_of = as_of or today()
     newest_first = [
         F.desc_nulls_last("updated_at"),
         F.asc_nulls_last("product_name"),
@@ -97,26 +128,19 @@ def missing_category_prediction(
     ]
     is_settled = F.col("updated_at") < moment(days_before(as_of, holdout_days))
     products = first_rows(Warehouse(spark, data_dir).table("sku_dim"), ["sku"], newest_first)
-    splitter = RegexTokenizer(inputCol="product_name", outputCol="words", pattern=_WORD, gaps=False)
+    words = F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0)
     skus = stage(
-        splitter.transform(products.where(F.col("product_name").isNotNull())).select(
+        products.where(F.col("product_name").isNotNull()).select(
             "sku",
             F.col("cat1").alias("known_cat1"),
-            F.array_distinct("words").alias("words"),
+            F.array_distinct(words).alias("words"),
             (F.col("cat1").isNotNull() & is_settled).eqNullSafe(True).alias("is_example"),
         )
     )
     examples, others = skus.where("is_example"), skus.where(~F.col("is_example"))
-
-    indexer = StringIndexer(inputCol="known_cat1", outputCol="label").fit(examples)
-    labels = list(indexer.labelsArray[0])
-    if len(labels) < 2:
-        predicted = others.withColumn("prediction", F.lit(0))
-    else:
-        hasher = HashingTF(
-            inputCol="words", outputCol="features", numFeatures=MODEL_NUMBERS // len(labels)
-        )
-        classifier = Pipeline(stages=[hasher, NaiveBayes(smoothing=0.02)])
-        predicted = classifier.fit(indexer.transform(examples)).transform(others)
-    label = F.get(F.lit(labels).cast("array<string>"), F.col("prediction").cast("int"))
-    return predicted.select("sku", "known_cat1", label.alias("predicted_cat1"))
+    labels = examples.groupBy("known_cat1").count()
+    commonest = labels.orderBy(F.desc("count"), "known_cat1").first()
+    fallback = F.lit(commonest.known_cat1 if commonest else None)
+    return others.join(_classify(examples, others), "sku", "left").select(
+        "sku", "known_cat1", F.coalesce("label", fallback).alias("predicted_cat1")
+    )

@@ -8,22 +8,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwise.clock import today
 from stallwise.functions.days import DayRange, day_of, moment, stamp, stamp_of
 from stallwise.functions.measures import MONEY, add_up, or_zero, ratio, total
-from stallwise.functions.text import names_where
-from stallwise.operators.dedupe import latest_lines, lines_by_id
+from stallwise.operators.dedupe import first_rows, latest_lines, lines_by_id
+from stallwise.operators.joins import lookup
 from stallwise.plans.conditions import is_fulfilled, is_sellable
 from stallwise.plans.upkeep.snapshots import differs, nmv_change, side_by_side
-from stallwise.settings import DEFAULT_AS_OF
+from stallwise.settings import SNAPSHOT_HOUR
 from stallwise.sinks.tables import replace_table
 from stallwise.sources.literals import literal_table
 from stallwise.sources.schemas import DISCOUNTS
 from stallwise.sources.scratch import output_folder
 from stallwise.sources.warehouse import Warehouse
 
-# A snapshot shows the order lines as they stood at this hour of the next morning.
-SNAPSHOT_HOUR = 6
-
 # The rule that every row of a line beyond its first breaks.
 REPEATED_LINE = "repeated_line"
 
@@ -51,27 +49,41 @@ def _breaches() -> dict[str, Column]:
     }
 
 
+def _failing_rows(snapshots: DataFrame, breaches: dict[str, Column]) -> DataFrame:
+    """Whole rows with their ``broken_rules``, each standing for ``row_count`` equal ones."""
+    line = ["ds", "line_id"]
+    surplus = snapshots.groupBy(line).agg((F.count("*") - 1).alias("surplus"))
+    counted = lookup(snapshots, surplus.where(F.col("surplus") > 0), line, "left")
+    failing = counted.where(F.greatest(F.isnotnull("surplus"), *breaches.values()))
+
+    rules = F.array_compact(F.array(*[F.when(holds, name) for name, holds in breaches.items()]))
+    first_and_copies = [
+        F.struct(broken.alias("broken_rules"), count.cast("bigint").alias("row_count"))
+        for broken, count in [
+            (rules, F.lit(1)),
+            (F.array_prepend(rules, REPEATED_LINE), F.col("surplus")),
+        ]
+    ]
+    return (
+        first_rows(failing, line, line)
+        .select(*snapshots.columns, F.inline(F.array(*first_and_copies)))
+        .where((F.size("broken_rules") > 0) & F.isnotnull("row_count"))
+    )
+
+
 def trade_quality_checks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Count per snapshot the rows that break each of eight rules, and quarantine those rows.
 
-    ``trade_quarantine`` gets every row with a bad value as it is, with its ``broken_rules``. The
-    surplus copies of a line equal the one that stays, so they are recorded once, by ds and
-    line_id, with their ``row_count``. That way no whole row has to be shuffled.
+    ``trade_quarantine`` gets every failing row whole, with all its ``broken_rules``. The surplus
+    copies of a line are equal, so they are stored once with their ``row_count``. Only keys and
+    failing rows are shuffled, as long as the repeated keys are few enough to broadcast.
     """
     snapshots = Warehouse(spark, data_dir).table("trade_daily")
     breaches = _breaches()
-    bad_values = snapshots.where(F.greatest(*breaches.values())).withColumns(
-        {"broken_rules": F.split(names_where(breaches), ","), "row_count": F.lit(1)}
-    )
-    copies = (
-        snapshots.groupBy("ds", "line_id")
-        .agg(F.lit([REPEATED_LINE]).alias("broken_rules"), (F.count("*") - 1).alias("row_count"))
-        .where(F.col("row_count") > 0)
-    )
     folder = output_folder(spark, output_dir) / "trade_quarantine"
-    failed = replace_table(_stacked(bad_values, copies), folder).select(
+    failed = replace_table(_failing_rows(snapshots, breaches), folder).select(
         "ds", F.explode("broken_rules").alias("rule_name"), F.col("row_count").alias("failed_rows")
     )
     sizes = snapshots.groupBy("ds").agg(F.count("*").alias("checked_rows"))
@@ -88,7 +100,7 @@ def source_partition_check(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     feed_days: int = 30,
     snapshot_days: int = 3,
 ) -> DataFrame:
@@ -96,6 +108,7 @@ def source_partition_check(
 
     A day is compared with the nearest earlier expected day that has rows.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     feed, snapshots = DayRange.ending(as_of, feed_days), DayRange.before(as_of, snapshot_days)
     expected = {"sku_traffic_daily": feed, "trade_daily": snapshots, "trade_hourly": feed}
@@ -132,12 +145,13 @@ def source_partition_check(
 
 
 def sku_reference_audit(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Find skus that the product dimension lacks or repeats, and how that affects the ranking.
 
     ``surplus_rows`` is the number of order lines that joining to the sellable rows would add.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     one = F.lit(1)
     sellable = is_sellable().cast("int").alias("sellable_rows")
@@ -165,13 +179,14 @@ def sku_reference_audit(
 
 
 def hourly_daily_reconciliation(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, order_days: int = 29
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, order_days: int = 29
 ) -> DataFrame:
     """Check per order day that the hourly feed agrees with the latest snapshot.
 
     The feed is taken as it stood when the snapshot was made. ``nmv_gap`` is the snapshot's nmv
     minus the feed's.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     compared = ["paid_price", "nmv", "exchange_rate", "is_fulfilled"]
     columns = ["line_id", "order_create_date", *compared]

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallwise.functions.days import days_before, moment, stamp
+from stallwise.clock import is_replay, today
+from stallwise.functions.days import days_before, microseconds, moment, stamp
 from stallwise.functions.measures import MONEY, converted_total, or_zero
 from stallwise.functions.text import names_where
 from stallwise.operators.dedupe import latest_lines, lines_by_id
-from stallwise.settings import DEFAULT_AS_OF
+from stallwise.operators.joins import lookup
+from stallwise.settings import SNAPSHOT_HOUR
 from stallwise.sinks.tables import read_table, replace_partitions, replace_table
 from stallwise.sources.schemas import ORDER_LINE_COLUMNS
 from stallwise.sources.scratch import output_folder
@@ -89,15 +91,21 @@ def trade_snapshot_merge(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Build the day's snapshot by merging its hourly loads into the snapshot of the day before.
 
     A line's last load replaces its whole row or adds the line, and nothing is deleted. All
-    order-line columns are stored as the day's partition; the main ones are returned.
+    order-line columns are stored as the day's partition; the main ones are returned. A past day
+    gets what its snapshot stands for: the lines ordered by then, as of the next morning.
     """
+    as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
     loads = warehouse.table("trade_hourly").where(F.col("loaded_at") >= moment(as_of))
+    if is_replay(as_of):
+        next_day = as_of + timedelta(days=1)
+        is_known = F.col("loaded_at") <= moment(next_day, SNAPSHOT_HOUR)
+        loads = loads.where(is_known & (F.col("order_create_date") < moment(next_day)))
     lines = side_by_side(lines_by_id(warehouse.latest_snapshot(as_of)), latest_lines(loads))
     action = F.when(~F.col("in_new"), "keep").when(F.col("in_old"), "update").otherwise("insert")
     merged = lines.select("line_id", *map(_newest, _VALUE_COLUMNS), action.alias("merge_action"))
@@ -117,17 +125,26 @@ def trade_snapshot_merge(
     )
 
 
+def changed_line_ids(snapshots: DataFrame, is_new: Column) -> DataFrame:
+    """The line_id of each line that differs between two snapshots; only digests are shuffled.
+
+    JSON names every value, so null, empty and shifted texts all differ. It would cut times short.
+    """
+    values = [microseconds(n).alias(n) if n.endswith("_date") else n for n in _VALUE_COLUMNS]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("digest")
+    in_both = (F.bool_or(is_new) & F.bool_or(~is_new)).alias("in_both")
+    versions = snapshots.groupBy("line_id", digest).agg(in_both)
+    return versions.where(~F.col("in_both")).select("line_id").distinct()
+
+
 def _differing_lines(snapshots: DataFrame, is_new: Column) -> DataFrame:
     """The lines that differ between two snapshots, in the form of :func:`side_by_side`.
 
-    One aggregate on whole rows removes copies and unchanged lines alike, without sorting or
-    joining the snapshots. Only the few rows that are left get paired by line_id.
+    Whole rows are fetched, and paired by line_id, only for the few lines whose digests differ.
     """
-    one_sided = (
-        snapshots.groupBy(*ORDER_LINE_COLUMNS)
-        .agg(F.bool_or(~is_new).alias("in_old"), F.bool_or(is_new).alias("in_new"))
-        .where(F.col("in_old") != F.col("in_new"))
-        .select("line_id", "in_old", "in_new", F.struct(*_VALUE_COLUMNS).alias("line"))
+    changed = lookup(snapshots, changed_line_ids(snapshots, is_new), ["line_id"], "left_semi")
+    one_sided = changed.withColumns(
+        {"in_old": ~is_new, "in_new": is_new, "line": F.struct(*_VALUE_COLUMNS)}
     )
     sides = []
     for side in ("old", "new"):
@@ -141,12 +158,13 @@ def trade_snapshot_changes(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Turn the two latest snapshots into a feed of inserted, updated and deleted order lines.
 
     The feed is stored under the newer snapshot's ds. Updates name the columns that differ.
     """
+    as_of = as_of or today()
     old_day, new_day = days_before(as_of, 2), days_before(as_of, 1)
     snapshots = Warehouse(spark, data_dir).snapshots(old_day, new_day)
     differences = {name: differs(name) for name in sorted(_VALUE_COLUMNS)}

@@ -6,12 +6,8 @@ import math
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 from decimal import Decimal
 
-# The day that a job replays when it is called without ``as_of``. The command line uses today.
-DEFAULT_AS_OF = date(2024, 3, 15)
-
 # The eleven deal metrics, in report order, and the weight of each in the deal score.
 DEAL_WEIGHTS = {
     "orders": 0.25,
@@ -34,6 +30,9 @@ NO_DEAL_CATEGORIES = ("Groceries", "Digital Goods", "Stationery & Craft", "Motor
 # The sku_status of a campaign entry that has been approved.
 APPROVED = 2
 
+# A snapshot shows the order lines as they stood at this hour of the next morning.
+SNAPSHOT_HOUR = 6
+
 
 def _check_names(setting: str, names: Sequence[str]) -> None:
     """A single text would pass for a list of its characters."""

@@ -6,11 +6,13 @@ A null is an empty field and an empty text is ``""``. Quotes inside a field are
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stallwise.sources.files import Location
+from stallwise.sources.scratch import output_folder
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
@@ -28,6 +30,18 @@ def write_csv(rows: DataFrame, folder: Location) -> None:
     rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder.path)
 
 
+def write_csv_file(rows: DataFrame, order: Sequence[str], file: Location) -> None:
+    """Write one ordered file with one header, replacing the previous one.
+
+    One task writes it, so this is only for tables that are bounded and meant for a spreadsheet.
+    """
+    parts = output_folder(rows.sparkSession, None) / "csv"
+    writer = rows.repartition(1).sortWithinPartitions(*order).write
+    writer.options(**CSV_WRITE_OPTIONS | {"maxRecordsPerFile": "0"}).csv(parts.path)
+    (part,) = [name for name in parts.names() if name.endswith(".csv")]
+    (parts / part).copy_to(file)
+
+
 def read_csv(folder: Location, schema: StructType | str) -> DataFrame:
     """Read an export with a declared schema. A wrong header or a bad value is an error."""
     # Spark also reads every text that equals nullValue as null, even in quotes. With a marker

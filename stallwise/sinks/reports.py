@@ -8,7 +8,7 @@ stopped run left half written is never taken for a finished one.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from functools import partial
 
@@ -25,10 +25,27 @@ from stallwise.sources.files import Location
 # The name of the sheet in a report that has only one.
 MAIN_SHEET = "Output"
 
+_STATUS = "_STATUS"
 _WRITING = "writing"
 _PUBLISHED = "published"
 
 
+def is_published(folder: Location) -> bool:
+    return (folder / _STATUS).read_note() == _PUBLISHED
+
+
+@contextmanager
+def publishing(folders: Iterable[Location]) -> Iterator[None]:
+    """Withdraw the folders while the block writes them, and publish them if it succeeds."""
+    notes = [folder / _STATUS for folder in folders]
+    for note in notes:
+        if note.exists():
+            note.write_note(_WRITING)
+    yield
+    for note in notes:
+        note.write_note(_PUBLISHED)
+
+
 @contextmanager
 def _emptying_unwritten(sheets: Sequence[Location], rows: DataFrame) -> Iterator[None]:
     """Store an empty sheet wherever the block's partitioned write of ``rows`` had none for it.
@@ -52,22 +69,17 @@ class ReportFolder:
     def day_folder(self, day: date) -> Location:
         return self.folder / f"run_date={stamp(day)}"
 
+    def csv_day_folder(self, day: date) -> Location:
+        return self.csv_folder / f"run_date={stamp(day)}"
+
     def sheet_folder(self, day: date, sheet: str) -> Location:
         return self.day_folder(day) / f"sheet={sheet}"
 
     def is_published(self, day: date) -> bool:
-        return self._status(day).read_note() == _PUBLISHED
-
-    @contextmanager
-    def publishing(self, days: Iterable[date]) -> Iterator[None]:
-        """Withdraw the days while the block writes them, and publish them if it succeeds."""
-        notes = [self._status(day) for day in days]
-        for note in notes:
-            if note.exists():
-                note.write_note(_WRITING)
-        yield
-        for note in notes:
-            note.write_note(_PUBLISHED)
+        return is_published(self.day_folder(day))
+
+    def publishing(self, days: Iterable[date]) -> AbstractContextManager[None]:
+        return publishing(map(self.day_folder, days))
 
     def write_sheet(self, day: date, sheet: str, rows: DataFrame) -> DataFrame:
         """Replace one sheet and return it as stored."""
@@ -88,7 +100,7 @@ class ReportFolder:
 
     def write_csv_copy(self, day: date, rows: DataFrame) -> None:
         """Replace the day's copy for readers who work in a spreadsheet."""
-        write_csv(rows, self.csv_folder / f"run_date={stamp(day)}")
+        write_csv(rows, self.csv_day_folder(day))
 
     def read(self, days: Iterable[date], sheets: Sequence[str], schema: StructType) -> DataFrame:
         """The columns in ``schema`` of the given sheets, with ``run_date`` and ``sheet``."""
@@ -97,6 +109,3 @@ class ReportFolder:
         return reader.parquet(
             *[self.sheet_folder(day, sheet).path for day in days for sheet in sheets]
         )
-
-    def _status(self, day: date) -> Location:
-        return self.day_folder(day) / "_STATUS"

@@ -1,27 +1,52 @@
-"""Tables that are kept up to date batch by batch, on plain Parquet.
+"""Tables that are kept up to date batch by batch, and that any Parquet reader can read.
 
-Parquet can't change a row, and rewriting a table for every batch would cost far more than the
-batch. So batch ``n`` is stored in the folder ``changes=n``, and reading merges the folders. From
-time to time they are compacted into ``whole=n``, after which the folders up to batch ``n`` are no
-longer read. A folder counts only once it holds a note that says that it is complete.
+A table holds its current rows and nothing else, in folders by a partition number. A batch
+rewrites the partitions that it touches, and shuffles only the rows whose keys it has.
+
+Replacing several folders isn't atomic, so a batch is first written to ``<table>_pending`` and
+noted there as complete. It is then copied into the table, which can safely be repeated. After a
+stop at any point, the next batch first finishes that copy.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallwise.functions.days import stamp_of
 from stallwise.functions.measures import total
-from stallwise.sinks.tables import no_rows, replace_table
+from stallwise.sinks.tables import no_rows, read_table, replace_partitions, replace_table
 from stallwise.sources.files import Location
+from stallwise.sources.scratch import stage
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_FOLDER_NAME = re.compile(r"(?P<kind>changes|whole)=(?P<batch>[0-9]+)")
-_COMPLETE = "_COMPLETE"
+
+class Partitioning(NamedTuple):
+    """The ``name`` of the partition column, and its ``number``, which follows from a row's key."""
+
+    name: str
+    number: Column
+
+
+def by_day(column: str) -> Partitioning:
+    """For keys with a timestamp: a batch touches only the days that it has rows for."""
+    return Partitioning("day", stamp_of(column).try_cast("bigint"))
+
+
+def by_id_range(column: str, ids: int, ranges: int = 1024) -> Partitioning:
+    """For ids that rise over time. The numbers wrap around, which bounds the folders."""
+    return Partitioning("id_range", F.pmod(F.expr(f"`{column}` div {ids}"), F.lit(ranges)))
+
+
+def by_hash(column: str, buckets: int) -> Partitioning:
+    """For keys without an order in time: only a small batch spares some buckets."""
+    return Partitioning("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
 
 
 def sums_by(*keys: str) -> Merge:
@@ -37,62 +62,84 @@ def sums_by(*keys: str) -> Merge:
 class UpsertTable:
     """A table that takes numbered batches of changes, each exactly once, from a single writer.
 
-    ``merge`` reduces any rows of ``schema`` to the table's rows, for example to the newest one or
-    the sum per key. Its result must not depend on how the rows were split into batches.
+    ``merge`` reduces stored rows and changes that agree in ``keys``, which are never null, to the
+    table's new rows: for example to the newest one, or to their sum. The partitioning must stay
+    the same for as long as the table lives.
     """
 
     def __init__(
-        self, folder: Location, schema: StructType, merge: Merge, max_folders: int = 24
+        self,
+        folder: Location,
+        schema: StructType,
+        keys: Sequence[str],
+        merge: Merge,
+        partitioning: Partitioning,
     ) -> None:
-        if max_folders < 2:
-            raise ValueError(f"max_folders must be at least 2, not {max_folders}")
         self.folder = folder
         self.schema = schema.toNullable()
+        self.keys = list(keys)
         self.merge = merge
-        self.max_folders = max_folders
+        self._part = partitioning.name
+        self._number = F.coalesce(partitioning.number.cast("bigint"), F.lit(0))
+        self._stored_schema = StructType(list(self.schema)).add(self._part, "long")
+        self._pending = Location(folder.spark, f"{folder.path}_pending")
+
+    def read(self) -> DataFrame:
+        return read_table(self.folder, self._stored_schema).drop(self._part)
+
+    def rows_for(self, changes: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``changes``, read from their partitions alone."""
+        return self._split(changes, self._touched(changes))[0]
 
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
-        """Apply ``changes`` as batch number ``batch``, by default the next; return them merged.
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Apply ``changes`` as batch number ``batch``, by default the next.
 
-        A batch that is applied again takes the place of its first attempt.
+        If that is the last batch once more, as after a stream's restart, nothing changes.
         """
-        newest = max((number for number, _ in self._numbered_folders()), default=-1)
-        if batch is None:
-            batch = newest + 1
-        if batch < newest:
-            raise ValueError(f"{self.folder.path} is at batch {newest} and can't take {batch}")
-        earlier = self._current_folders(before=batch)
-        if len(earlier) >= self.max_folders:
-            self._store(self._scan(earlier), f"whole={batch - 1}")
-        return self._store(changes, f"changes={batch}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, or those that it had before the given batch."""
-        folders = self._current_folders(before)
-        if not folders:
-            return no_rows(self.folder.spark, self.schema)
-        return self._scan(folders) if len(folders) == 1 else self.merge(self._scan(folders))
-
-    def _store(self, rows: DataFrame, name: str) -> DataFrame:
-        stored = replace_table(self.merge(rows).to(self.schema), self.folder / name)
-        (self.folder / name / _COMPLETE).write_note("")
-        return stored
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*folders)
-
-    def _numbered_folders(self) -> list[tuple[int, str]]:
-        """The batch number and kind of every folder, newest first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
-        return sorted([(int(name["batch"]), name["kind"]) for name in names], reverse=True)
-
-    def _current_folders(self, before: int | None) -> list[str]:
-        """The complete folders, back to the newest that holds the whole table."""
-        folders = []
-        for batch, kind in self._numbered_folders():
-            folder = self.folder / f"{kind}={batch}"
-            if (before is None or batch < before) and (folder / _COMPLETE).exists():
-                folders.append(folder.path)
-                if kind == "whole":
-                    break
-        return folders
+        applied = self.recover()
+        batch = applied + 1 if batch is None else batch
+        if batch < applied:
+            raise ValueError(f"{self.folder.path} is at batch {applied} and can't take {batch}")
+        # Even a repeated batch is computed, because a stream's state advances only then.
+        changes = stage(self.merge(changes).to(self.schema))
+        if batch > applied:
+            self._prepare(changes, batch)
+            self.recover()
+
+    def recover(self) -> int:
+        """Copy the pending batch into the table unless that is done; return the last batch."""
+        applied_note = self.folder / "_APPLIED"
+        applied = int(applied_note.read_note() or -1)
+        batch, touched = json.loads((self._pending / "_COMPLETE").read_note() or "[-1, []]")
+        if batch <= applied:
+            return applied
+        folders = {f"{self._part}={number}" for number in touched}
+        emptied = folders - set(self._pending.names())
+        if emptied != folders:
+            rows = read_table(self._pending, self._stored_schema)
+            replace_partitions(rows, self.folder, self._part)
+        for name in emptied:
+            replace_table(no_rows(self.folder.spark, self.schema), self.folder / name)
+        applied_note.write_note(str(batch))
+        return batch
+
+    def _touched(self, changes: DataFrame) -> list[int]:
+        """The numbers of the partitions that ``changes`` fall into, which are one per folder."""
+        return [number for (number,) in changes.select(self._number).distinct().collect()]
+
+    def _split(self, changes: DataFrame, touched: list[int]) -> list[DataFrame]:
+        """The rows of the touched partitions: those with a key of ``changes``, and the others."""
+        stored = read_table(self.folder, self._stored_schema)
+        nearby = stored.where(F.col(self._part).isin(touched))
+        keys = changes.select(self.keys).distinct()
+        return [nearby.join(keys, self.keys, how).to(self.schema) for how in ("semi", "anti")]
+
+    def _prepare(self, changes: DataFrame, batch: int) -> None:
+        touched = self._touched(changes)
+        affected, others = self._split(changes, touched)
+        merged = self.merge(affected.union(changes)).to(self.schema)
+        merged, others = (rows.withColumn(self._part, self._number) for rows in (merged, others))
+        rows = others.union(merged.hint("rebalance", self._part))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
+        writer.partitionBy(self._part).parquet(self._pending.path)
+        (self._pending / "_COMPLETE").write_note(json.dumps([batch, touched]))

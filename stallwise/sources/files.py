@@ -35,6 +35,19 @@ class Location:
         file_system, path = self.resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def version(self) -> tuple[int, int]:
+        """A file's modification time and length, which change when it is replaced."""
+        file_system, path = self.resolve()
+        status = file_system.getFileStatus(path)
+        return status.getModificationTime(), status.getLen()
+
+    def copy_to(self, target: Location) -> None:
+        """Store this file's bytes at ``target``, replacing the file that is there."""
+        (file_system, path), (target_system, target_path) = self.resolve(), target.resolve()
+        with closing(file_system.open(path)) as source:
+            with closing(target_system.create(target_path, True)) as copy:
+                source.transferTo(copy)
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it doesn't exist."""
         file_system, path = self.resolve()

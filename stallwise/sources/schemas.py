@@ -95,4 +95,8 @@ SCHEMAS = {
         target_month=DateType(), target_kind=_TEXT, target_name=_TEXT, gmv_target=_AMOUNT
     ),
     "score_weights": _table(profile_name=_TEXT, metric_name=_TEXT, weight=DecimalType(9, 4)),
+    "discount_reviews": _table(
+        line_id=_LONG, reviewed_at=_TIME, is_abuse=_INT, review_reason=_TEXT
+    ),
+    "sku_stock_daily": _table(sku=_TEXT, opening_stock=_LONG, ds=_TEXT),
 }

@@ -3,16 +3,22 @@
 ``data_dir`` is a folder that holds each table as ``<name>.parquet``, which may be one file or a
 folder of files, partitioned by ``ds`` or not. It may also be ``catalog:<database>``, for tables
 that the session's catalog knows, in whatever format they have there.
+
+A declared schema would turn a missing column into nulls without a word, so every table's columns
+are checked when it is opened, and thus before any job writes.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.functions.days import days_before, stamp
+from stallwise.clock import is_replay
+from stallwise.functions.days import days_before, moment, stamp
 from stallwise.sources.files import Location
 from stallwise.sources.schemas import SCHEMAS
 
@@ -23,6 +29,24 @@ class SourceError(ValueError):
     """A source table is absent or doesn't have its declared columns."""
 
 
+@lru_cache(maxsize=256)
+def _file_types(spark: SparkSession, path: str, version: tuple[int, int]) -> dict[str, str]:
+    """The columns of one version of a file. Folder names have no type, and are read as text."""
+    return ({"ds": "string"} if "/ds=" in path else {}) | dict(spark.read.parquet(path).dtypes)
+
+
+def _check_types(name: str, found: dict[str, str]) -> None:
+    problems = []
+    for field in SCHEMAS[name]:
+        declared = field.dataType.simpleString()
+        if field.name not in found:
+            problems.append(f"{name} has no column {field.name}")
+        elif found[field.name] != declared:
+            problems.append(f"{name}.{field.name} is {found[field.name]}, not {declared}")
+    if problems:
+        raise SourceError("; ".join(problems))
+
+
 class Warehouse:
     """The source tables that ``data_dir`` names."""
 
@@ -32,10 +56,27 @@ class Warehouse:
         self._is_catalog = self.data_dir.startswith(CATALOG_PREFIX)
 
     def table(self, name: str) -> DataFrame:
+        """A whole table. Of a folder, the first and the last file by name are checked."""
         self._require(name)
         if self._is_catalog:
-            return self.spark.table(self._identifier(name)).to(SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
+            rows = self.spark.table(self._identifier(name))
+            _check_types(name, dict(rows.dtypes))
+            return rows.to(SCHEMAS[name])
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
+        files = sorted(rows.inputFiles())
+        for path in map(unquote, {*files[:1], *files[-1:]}):
+            _check_types(name, _file_types(self.spark, path, Location(self.spark, path).version()))
+        return rows
+
+    def loads(self, as_of: date) -> DataFrame:
+        """The hourly feed, which in a replay ends with the day."""
+        rows, midnight = self.table("trade_hourly"), moment(as_of + timedelta(days=1))
+        return rows.where(F.col("loaded_at") < midnight) if is_replay(as_of) else rows
+
+    def traffic(self, as_of: date) -> DataFrame:
+        """The page views, which in a replay end with the day."""
+        rows = self.table("sku_traffic_daily")
+        return rows.where(F.col("ds") <= stamp(as_of)) if is_replay(as_of) else rows
 
     def snapshots(self, *days: date) -> DataFrame:
         """The order lines as they stood after each of ``days``. Some lines come more than once."""
@@ -47,7 +88,7 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up every file that is added to it."""
-        self._require(name)
+        self.check(name)
         # Loads can be delivered at any later time, so no file is too old to be read.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
@@ -59,14 +100,10 @@ class Warehouse:
         return reader.schema(SCHEMAS[name]).parquet(location.path)
 
     def check(self, *names: str) -> None:
-        """Raise :class:`SourceError` unless the tables have all declared columns and types.
-
-        Reading with a declared schema would turn a missing column into nulls without a word.
-        """
+        """Raise :class:`SourceError` unless the tables have all declared columns and types."""
         self._require(*names)
-        problems = [problem for name in names for problem in self._problems(name)]
-        if problems:
-            raise SourceError("; ".join(problems))
+        for name in names:
+            self.table(name)
 
     def _identifier(self, name: str) -> str:
         return f"{self.data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
@@ -83,24 +120,3 @@ class Warehouse:
         missing = [name for name in names if not self._exists(name)]
         if missing:
             raise SourceError(f"{self.data_dir} lacks {', '.join(missing)}")
-
-    def _stored_types(self, name: str) -> dict[str, str]:
-        if self._is_catalog:
-            return dict(self.spark.table(self._identifier(name)).dtypes)
-        stored = self.spark.read.parquet(self._location(name).path)
-        types = dict(stored.dtypes)
-        if types.get("ds") == "int" and "/ds=" in stored.inputFiles()[0]:
-            # Folder names have no type, and the declared schema reads them as text.
-            types["ds"] = "string"
-        return types
-
-    def _problems(self, name: str) -> list[str]:
-        found = self._stored_types(name)
-        problems = []
-        for field in SCHEMAS[name]:
-            declared = field.dataType.simpleString()
-            if field.name not in found:
-                problems.append(f"{name} has no column {field.name}")
-            elif found[field.name] != declared:
-                problems.append(f"{name}.{field.name} is {found[field.name]}, not {declared}")
-        return problems

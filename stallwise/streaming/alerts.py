@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from stallwise.plans.alerts.rule import is_alerting
 from stallwise.plans.conditions import is_retail
 from stallwise.settings import AlertRule
 from stallwise.sinks.tables import read_table, replace_partitions
-from stallwise.sinks.upserts import UpsertTable
+from stallwise.sinks.upserts import UpsertTable, by_day, by_hash
 from stallwise.sources.scratch import output_folder, stage_and_measure
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming.runner import Pace, first_arrivals, run_streams
@@ -61,6 +61,44 @@ def _rates(counts: DataFrame) -> DataFrame:
     return periods.withColumn("alert_rate", ratio("alert_orders", "order_count"))
 
 
+def _first_sightings(loads: DataFrame, rule: AlertRule, period_hours: int) -> DataFrame:
+    """A count of 1 whenever a period sees a seller's order, or sees it alert, for the first time.
+
+    The state has one entry per seller and order, which lists its hours with the batches that
+    brought them. The periods are derived from that afterwards.
+    """
+    sighting = F.struct(
+        "batch",
+        hour_of("order_create_date").alias("hour"),
+        is_alerting(rule).eqNullSafe(True).alias("alerts"),
+    )
+    stamped = loads.where(is_retail()).withColumn("batch", F.current_timestamp())
+    orders = stamped.groupBy(*named("seller_name"), "order_id")
+
+    def periods_of(seen: Column) -> Column:
+        starts = [F.timestamp_add("HOUR", F.lit(-back), seen.hour) for back in range(period_hours)]
+        return F.array(
+            [
+                F.struct(start.alias("period_start"), role.alias("alerts"))
+                for start in starts
+                for role in (F.lit(False), seen.alerts)
+            ]
+        )
+
+    earlier = F.filter("sightings", lambda seen: seen.batch < F.col("batch"))
+    now, before = (F.flatten(F.transform(seen, periods_of)) for seen in ("sightings", earlier))
+    return (
+        orders.agg(F.collect_set(sighting).alias("sightings"), F.max("batch").alias("batch"))
+        .select("seller_name", F.inline(F.array_except(now, before)))
+        .select(
+            "seller_name",
+            "period_start",
+            (~F.col("alerts")).cast("bigint").alias("order_count"),
+            F.col("alerts").cast("bigint").alias("alert_orders"),
+        )
+    )
+
+
 def stream_seller_alert_rate(
     spark: SparkSession,
     data_dir: str,
@@ -72,27 +110,15 @@ def stream_seller_alert_rate(
 ) -> DataFrame:
     """Follow each seller's share of alerting retail orders, over periods that start every hour.
 
-    The stream remembers which orders each period has seen, and which of them as alerting. Every
-    first sighting adds 1 to a stored count. Periods with an alert are returned.
+    The table ``seller_alert_rates/rates`` has every period with an order, and those with an alert
+    are returned.
     """
     loads = Warehouse(spark, data_dir).stream("trade_hourly", pace.files_per_batch)
-    hour = hour_of("order_create_date")
-    starts = [F.timestamp_add("HOUR", F.lit(-back), hour) for back in range(period_hours)]
-    roles = F.when(is_alerting(rule), F.lit([False, True])).otherwise(F.lit([False]))
-    sightings = (
-        loads.where(is_retail())
-        .withColumn("period_start", F.explode(F.array(*starts)))
-        .select(*named("seller_name"), "period_start", "order_id", F.explode(roles).alias("alerts"))
-    )
-    counts = first_arrivals(sightings).select(
-        "seller_name",
-        "period_start",
-        (~F.col("alerts")).cast("bigint").alias("order_count"),
-        F.col("alerts").cast("bigint").alias("alert_orders"),
-    )
+    counts = _first_sightings(loads, rule, period_hours)
     folder = output_folder(spark, output_dir) / "seller_alert_rates"
     schema = StructType(list(counts.schema)).add("alert_rate", "double")
-    table = UpsertTable(folder / "rates", schema, _rates)
+    keys = ["seller_name", "period_start"]
+    table = UpsertTable(folder / "rates", schema, keys, _rates, by_day("period_start"))
     run_streams(folder, pace, rates=(counts, table.upsert))
     return table.read().where(F.col("alert_orders") > 0)
 
@@ -125,6 +151,7 @@ def stream_voucher_bursts(
         return merge_spans(spans, "voucher_code", "first_used", "last_used", "use_count", gap)
 
     folder = output_folder(spark, output_dir) / "voucher_bursts"
-    table = UpsertTable(folder / "bursts", uses.schema, into_bursts)
+    buckets = by_hash("voucher_code", 16)
+    table = UpsertTable(folder / "bursts", uses.schema, ["voucher_code"], into_bursts, buckets)
     run_streams(folder, pace, bursts=(uses, table.upsert))
     return table.read()

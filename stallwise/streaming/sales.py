@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallwise.functions.days import hour_of
+from stallwise.functions.days import day_of, hour_of
 from stallwise.functions.measures import ITEMS, MONEY, converted
 from stallwise.functions.text import named
 from stallwise.operators.dedupe import latest_lines
-from stallwise.operators.periods import PeriodIndex, tile
+from stallwise.operators.periods import CELL, PeriodIndex, tile
 from stallwise.plans.conditions import has_period, is_approved_for, is_retail
 from stallwise.settings import DealRule
 from stallwise.sinks.tables import replace_table
-from stallwise.sinks.upserts import UpsertTable, sums_by
-from stallwise.sources.scratch import output_folder
+from stallwise.sinks.upserts import UpsertTable, by_day, by_hash, by_id_range, sums_by
+from stallwise.sources.scratch import output_folder, stage
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming.runner import Pace, first_arrivals, run_streams
 
+# A table of order lines has this many consecutive ids in a partition.
+IDS_PER_PARTITION = 2**24
+
 _LINE_STATE = (
     "order_id",
     "sku",
@@ -61,7 +64,8 @@ def stream_order_line_upsert(
     load_times = [F.col("loaded_at").alias(f"{which}_loaded_at") for which in ("first", "last")]
     states = loads.select("line_id", *_LINE_STATE, *load_times)
     folder = output_folder(spark, output_dir) / "live_order_lines"
-    table = UpsertTable(folder / "lines", states.schema, _newest_states)
+    id_ranges = by_id_range("line_id", IDS_PER_PARTITION)
+    table = UpsertTable(folder / "lines", states.schema, ["line_id"], _newest_states, id_ranges)
     run_streams(folder, pace, lines=(states, table.upsert))
     return table.read()
 
@@ -93,7 +97,8 @@ def stream_hourly_category_gmv(
         converted("gmv").cast(MONEY).alias("gmv"),
     )
     folder = output_folder(spark, output_dir) / "hourly_gmv"
-    table = UpsertTable(folder / "totals", sales.schema, sums_by("hour_start", "cat1"))
+    keys = ["hour_start", "cat1"]
+    table = UpsertTable(folder / "totals", sales.schema, keys, sums_by(*keys), by_day("hour_start"))
 
     def set_aside(rows: DataFrame, batch: int) -> None:
         replace_table(rows, folder / "late_rows" / f"batch={batch}")
@@ -105,26 +110,34 @@ def stream_hourly_category_gmv(
 
 
 def _campaign_index(entries: DataFrame, master_campaign_id: int) -> PeriodIndex:
-    """When each sku is in each campaign, with overlaps cut away so that a line counts once."""
+    """When each sku is in each campaign, with overlaps cut away so that a line counts once.
+
+    A sku's periods are taken a starting day at a time, so that no task gets all of them.
+    """
     periods = (
         entries.where(is_approved_for(master_campaign_id) & has_period())
-        .groupBy("campaign_id", "sku", "starts_at")
+        .groupBy("campaign_id", "sku", day_of("starts_at").alias("day"), "starts_at")
         .agg(F.max("ends_at").alias("ends_at"))
     )
-    by_start = Window.partitionBy("campaign_id", "sku").orderBy("starts_at")
-    covered_until = F.max("ends_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    disjoint = periods.withColumn("starts_at", F.greatest("starts_at", covered_until))
-    return PeriodIndex(tile(disjoint, "starts_at", "ends_at").drop("starts_at", "ends_at"), "sku")
+
+    def latest_end_before(order: str, *groups: str) -> Column:
+        in_order = Window.partitionBy("campaign_id", "sku", *groups).orderBy(order)
+        return F.max("ends_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    day_keys = ["campaign_id", "sku", "day"]
+    days = periods.groupBy(day_keys).agg(F.max("ends_at").alias("ends_at"))
+    carried = days.select(*day_keys, latest_end_before("day").alias("carried_end"))
+    start = F.greatest("starts_at", "carried_end", latest_end_before("starts_at", "day"))
+    disjoint = periods.join(carried, day_keys).withColumn("starts_at", start)
+    cells = tile(disjoint, "starts_at", "ends_at")
+    return PeriodIndex(cells.select("campaign_id", "sku", *CELL), "sku")
 
 
 def _signed_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived versions that are news, with ``sign`` 1, and those they replace, with -1.
 
-    Both sides hold each line_id once. Ids rise over time, so their range spares reading most of
-    the stored lines.
+    Both sides hold each line_id once.
     """
-    lowest, highest = arrived.agg(F.min("line_id"), F.max("line_id")).first()
-    nearby = stored.where(F.col("line_id").between(lowest, highest))
 
     def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
         version = F.struct(*rows.columns, F.lit(sign).alias("sign"))
@@ -132,13 +145,19 @@ def _signed_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
     return (
         signed(arrived, 1, "new")
-        .join(signed(nearby, -1, "old"), "line_id", "left")
+        .join(signed(stored, -1, "old"), "line_id", "left")
         .where(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at")))
         .select(F.inline(F.array("new", "old")))
         .where(F.col("sign").isNotNull())
     )
 
 
+def _live_totals(rows: DataFrame) -> DataFrame:
+    """Sums per campaign and sku. Once all of its lines are taken back, a pair has no row."""
+    sums = sums_by("campaign_id", "sku")(rows)
+    return sums.where(F.greatest(*[F.col(name) != 0 for name in sums.columns[2:]]))
+
+
 def stream_campaign_sell_through(
     spark: SparkSession,
     data_dir: str,
@@ -158,8 +177,9 @@ def stream_campaign_sell_through(
     keys = ["campaign_id", "sku"]
     schema = f"campaign_id bigint, sku string, line_count bigint, net_items {ITEMS}, nmv {MONEY}"
     folder = output_folder(spark, output_dir) / "campaign_sell_through"
-    totals = UpsertTable(folder / "totals", StructType.fromDDL(schema), sums_by(*keys))
-    lines = UpsertTable(folder / "lines", loads.schema, latest_lines)
+    buckets, id_ranges = by_hash("sku", 16), by_id_range("line_id", IDS_PER_PARTITION)
+    totals = UpsertTable(folder / "totals", StructType.fromDDL(schema), keys, _live_totals, buckets)
+    lines = UpsertTable(folder / "lines", loads.schema, ["line_id"], latest_lines, id_ranges)
     sign = F.col("sign")
     amounts = {
         "line_count": sign,
@@ -168,9 +188,12 @@ def stream_campaign_sell_through(
     }
 
     def store(rows: DataFrame, batch: int) -> None:
-        changes = _signed_changes(lines.upsert(rows, batch), lines.read(before=batch))
+        arrived = stage(latest_lines(rows))
+        changes = _signed_changes(arrived, lines.rows_for(arrived))
         sums = index.totals(changes.where(is_retail()), "order_create_date", keys, amounts)
+        # The totals go first, so that the lines are still the old ones if they have to be redone.
         totals.upsert(sums, batch)
+        lines.upsert(arrived, batch)
 
     run_streams(folder, pace, totals=(loads, store))
-    return totals.read().where(F.col("line_count") > 0)
+    return totals.read()

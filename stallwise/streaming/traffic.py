@@ -7,47 +7,46 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.clock import is_replay, today
 from stallwise.functions.days import DayRange, days_before, stamp
 from stallwise.functions.measures import ratio, total
-from stallwise.settings import DEFAULT_AS_OF, DealRule
-from stallwise.sinks.upserts import UpsertTable
+from stallwise.settings import DealRule
+from stallwise.sinks.upserts import Partitioning, UpsertTable, sums_by
 from stallwise.sources.scratch import output_folder
 from stallwise.sources.warehouse import Warehouse
 from stallwise.streaming.runner import Pace, run_streams
 
 
-def _per_sku(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("sku").agg(
-        total("page_views").alias("page_views"),
-        total("prior_views").alias("prior_views"),
-        F.max("last_ds").alias("last_ds"),
-    )
-
-
 def stream_sku_page_views(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     rule: DealRule = DealRule(),
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each sku's page views for the day's deal ranking, next to those of the period before.
 
-    The two periods depend on ``as_of``, so each day has a table of its own.
+    The table ``live_page_views/views`` has a sum per sku and ds. The two periods are applied on
+    reading, so a run for a new day streams only the files that are new.
     """
+    as_of = as_of or today()
+    traffic = Warehouse(spark, data_dir).stream("sku_traffic_daily", pace.files_per_batch)
+    views = traffic.where(F.col("sku").isNotNull())
+    folder = output_folder(spark, output_dir) / "live_page_views"
+    keys, days = ["sku", "ds"], Partitioning("day", F.col("ds").try_cast("bigint"))
+    table = UpsertTable(folder / "views", views.schema, keys, sums_by(*keys), days)
+    run_streams(folder, pace, views=(views, table.upsert))
+
     first_day = days_before(as_of, rule.traffic_days)
     prior_days = DayRange.before(first_day, rule.traffic_days + 1)
-    traffic = Warehouse(spark, data_dir).stream("sku_traffic_daily", pace.files_per_batch)
-    views = traffic.where(F.col("sku").isNotNull()).select(
-        "sku",
-        F.when(F.col("ds") >= stamp(first_day), F.col("page_views")).alias("page_views"),
-        F.when(prior_days.holds_stamp(), F.col("page_views")).alias("prior_views"),
-        F.col("ds").alias("last_ds"),
+    recent = total(F.when(F.col("ds") >= stamp(first_day), F.col("page_views")))
+    prior = total(F.when(prior_days.holds_stamp(), F.col("page_views")))
+    known = table.read().where(F.col("ds") <= stamp(as_of)) if is_replay(as_of) else table.read()
+    return known.groupBy("sku").agg(
+        recent.alias("page_views"),
+        prior.alias("prior_views"),
+        ratio(recent, prior).alias("view_factor"),
+        F.max("ds").alias("last_ds"),
     )
-    folder = output_folder(spark, output_dir) / "live_page_views" / stamp(as_of)
-    table = UpsertTable(folder / "views", views.schema, _per_sku)
-    run_streams(folder, pace, views=(views, table.upsert))
-    factor = ratio("page_views", "prior_views").alias("view_factor")
-    return table.read().select("sku", "page_views", "prior_views", factor, "last_ds")

@@ -9,10 +9,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from stallwise.clock import pin_today
 from stallwise.session import build_session
 from stallwise.sources.literals import literal_table
 from tests.messy import messy_tables
-from tests.tables import write_tables
+from tests.tables import TODAY, write_tables
+
+
+@pytest.fixture(scope="session", autouse=True)
+def frozen_day():
+    pin_today(TODAY)
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +45,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the sample tables at a scale: sf0.001, sf0.01 or sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

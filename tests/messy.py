@@ -182,6 +182,27 @@ class _Maker(random.Random):
         }
         return self.with_nulls(row)
 
+    def reviews(self) -> list[dict]:
+        """Up to three per line, also of unknown lines, undecided or with an impossible verdict."""
+        return [
+            {
+                "line_id": line_id,
+                "reviewed_at": AS_OF - timedelta(hours=hours),
+                "is_abuse": self.choice([0, 0, 1, 1, None, 2]),
+                "review_reason": self.choice(["appeal", None]),
+            }
+            for line_id in self.sample(range(2600), 1500)
+            for hours in self.sample(range(100), self.randint(1, 3))
+        ] * 2
+
+    def stock_levels(self) -> list[dict]:
+        stamps = [f"{AS_OF - timedelta(days):%Y%m%d}" for days in range(-1, 70)]
+        return [
+            {"sku": sku, "opening_stock": self.choice([0, 0, -1, 1, 7, None]), "ds": ds}
+            for sku in [*SKUS, "unsold"]
+            for ds in self.sample([*stamps, "20240230", "late", ""], self.choice([1, 5, 70]))
+        ] * 2
+
 
 def _score_weights() -> list[dict]:
     standard = list(DEAL_WEIGHTS.items())
@@ -218,4 +239,6 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "gmv_targets": [make.target() for _ in range(50)],
         "score_weights": _score_weights(),
+        "discount_reviews": make.reviews(),
+        "sku_stock_daily": make.stock_levels(),
     }

@@ -29,12 +29,11 @@ def _widened(field: StructField) -> str:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                columns = ", ".join(map(_widened, SCHEMAS[name]))
-                connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            columns = ", ".join(map(_widened, SCHEMAS.get(path.stem, []))) or "*"
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT {columns} FROM '{files}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -83,9 +82,9 @@ def stored_rows(folder: Path | str) -> list[dict]:
     return [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
 
 
-def exported_rows(folder: Path) -> list[dict]:
+def exported_rows(folder: Path, files: str = "*.csv") -> list[dict]:
     """The rows of a CSV folder in the order in which they are stored, read without Spark."""
-    texts = [part.read_bytes().decode() for part in sorted(folder.glob("*.csv"))]
+    texts = [part.read_bytes().decode() for part in sorted(folder.glob(files))]
     return [row for text in texts for row in csv.DictReader(StringIO(text, newline=""))]
 
 

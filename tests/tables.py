@@ -14,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stallwise.sources.schemas import DISCOUNTS, SCHEMAS
 
+# The day on which all test tables stand.
+TODAY = date(2024, 3, 15)
+
 _new_ids = count(1_000_000)
 
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, time
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from stallwise.plans.alerts import reruns
 from stallwise.plans.alerts.report import (
     ALERT_COLUMNS,
     alert_lines,
     discount_alert_backfill,
     discount_alert_report,
 )
+from stallwise.plans.alerts.reruns import alert_new_since_last_run
 from stallwise.settings import AlertRule
 from stallwise.sinks.reports import ReportFolder
 from tests.support import exported_rows, file_names, stored_rows, values
@@ -71,7 +73,7 @@ def test_rows_are_made_distinct_before_they_are_cleaned(spark, tables):
 
 
 def test_a_rerun_replaces_its_own_day_and_no_other(spark, tables, output_dir):
-    yesterday = alerting(sku="old", order_create_date="2024-03-14 09:00")
+    yesterday = alerting(sku="old", order_create_date="2024-03-14", loaded_at="2024-03-14 01:00")
     morning = tables(trade_hourly=[yesterday, alerting(sku="withdrawn")])
     discount_alert_report(spark, morning, output_dir=output_dir, as_of=date(2024, 3, 14))
     discount_alert_report(spark, morning, output_dir=output_dir)
@@ -121,3 +123,42 @@ def test_replaying_a_day_that_lost_its_alerts_empties_it(spark, tables, output_d
     replayed = discount_alert_backfill(spark, tables(), redo=True, **options)
     assert values(replayed, "alert_rows") == [0]
     assert stored_rows(sheet(output_dir, "20240315")) == []
+
+
+def at(hour: int) -> dict:
+    return {"loaded_at": f"2024-03-15 {hour}:00"}
+
+
+def test_a_second_run_lists_only_what_the_first_lacked(spark, tables):
+    fulfilled, repriced = alerting(sku="fulfilled", is_fulfilled=0), alerting(sku="repriced")
+    respelt = alerting(sku="respelt", product_name="Lamp (Red)", cat2=None)
+    loads = [
+        *[fulfilled, fulfilled | at(13) | {"is_fulfilled": 1}],
+        *[repriced, repriced | at(13) | {"paid_price": 2}],
+        *[respelt, respelt | at(13) | {"product_name": "Lamp Red"}],
+        alerting(sku="at noon", **at(12)),
+        alerting(sku="loaded late", **at(13)),
+    ]
+    data_dir = tables(trade_hourly=loads)
+    assert values(alert_new_since_last_run(spark, data_dir), "sku") == ["loaded late", "repriced"]
+    assert alert_new_since_last_run(spark, data_dir, earlier_cutoff=None).count() == 6
+    morning = alert_new_since_last_run(spark, data_dir, earlier_cutoff=time(11), cutoff=time(12))
+    assert values(morning, "sku") == ["at noon"]
+    assert alert_new_since_last_run(spark, tables(trade_hourly=[alerting()])).isEmpty()
+
+
+def test_each_run_follows_the_one_before_even_when_repeated(spark, tables, output_dir, monkeypatch):
+    loads = [alerting(sku=f"at {hour}", **at(hour)) for hour in (11, 14, 17)]
+
+    def run(loaded: int) -> list[str]:
+        data_dir = tables(trade_hourly=loads[:loaded])
+        return values(alert_new_since_last_run(spark, data_dir, output_dir=output_dir), "sku")
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    assert run(2) == run(2) == ["at 14"]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(reruns, "new_rows", stop)
+        run(3)
+    assert run(3) == run(3) == ["at 17"]

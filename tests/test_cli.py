@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import time
 from decimal import Decimal
 
 import pytest
@@ -12,7 +12,7 @@ from stallwise.catalog import JOBS
 from stallwise.settings import DEAL_WEIGHTS, AlertRule, DealRule, TargetRule, parse_rules
 from stallwise.streaming.runner import Pace
 from tests.support import stored_rows
-from tests.tables import alerting
+from tests.tables import TODAY, alerting
 
 
 @pytest.fixture
@@ -34,12 +34,15 @@ def test_every_job_is_listed_with_a_summary(capsys):
 
 def test_options_become_keyword_arguments():
     assert arguments_of("alert_threshold_sweep", "--percents", "5", "25") == {
-        "as_of": date.today(),
+        "as_of": TODAY,
         "rule": AlertRule(),
         "percents": [5, 25],
     }
     streaming = arguments_of("stream_order_line_upsert", "--output-dir=out", "--poll-seconds=60")
     assert streaming == {"output_dir": "out", "pace": Pace(poll_seconds=60)}
+    cutoffs = ["--output-dir=out", "--earlier-cutoff=none", "--cutoff=15:30"]
+    rerun = arguments_of("alert_new_since_last_run", *cutoffs)
+    assert (rerun["earlier_cutoff"], rerun["cutoff"]) == (None, time(15, 30))
 
 
 def test_a_job_runs_with_the_rules_of_a_file(run, tables, tmp_path):

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallwise.plans.daily_run import SHEETS, daily_report_run
-from stallwise.settings import DEFAULT_AS_OF
 from stallwise.sinks.reports import ReportFolder
 from stallwise.sources.files import Location
 from stallwise.sources.warehouse import SourceError
 from tests.support import assert_matches_definition, file_names, stored_rows
+from tests.tables import TODAY
 
 
 def test_nothing_is_written_if_a_source_has_the_wrong_columns(spark, tables, output_dir):
@@ -43,7 +43,7 @@ def stopped_run(spark, messy_dir, output_dir, monkeypatch):
 
 def published(spark, output_dir: str) -> list[str]:
     output = Location(spark, output_dir)
-    return [name for name in SHEETS if ReportFolder(output, name).is_published(DEFAULT_AS_OF)]
+    return [name for name in SHEETS if ReportFolder(output, name).is_published(TODAY)]
 
 
 def test_a_restart_redoes_only_the_half_written_report(spark, messy_dir, output_dir, stopped_run):

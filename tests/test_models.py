@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,13 @@ from stallwise.plans.alerts.anomalies import discount_anomaly_scores
 from stallwise.plans.alerts.fulfillment import fulfillment_risk
 from stallwise.plans.campaigns.elasticity import price_elasticity
 from stallwise.plans.campaigns.recommendation import best_discount, campaign_price_recommendation
+from stallwise.plans.campaigns.response_backtest import campaign_response_backtest
 from stallwise.plans.deals.segments import FEATURES, sku_segments
 from stallwise.plans.targets.forecast import category_gmv_forecast, extend_daily_series
 from stallwise.plans.upkeep.products import missing_category_prediction
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, sql_rows, values
-from tests.tables import alerting, entry, line, product, views
+from tests.tables import alerting, entry, line, product, views, write_rows
 
 
 def as_pandas(rows) -> pd.DataFrame:
@@ -40,6 +42,35 @@ def test_the_forecast_beats_the_baseline(spark, sample_dir):
     assert (days.forecast_gmv - actual).abs().sum() < 0.9 * (days.baseline_gmv - actual).abs().sum()
 
 
+def test_the_forecast_beats_the_baseline_on_a_large_generated_marketplace(spark, tables):
+    rng = np.random.default_rng(5)
+    weekdays = np.resize([1.0, 1.1, 1.3, 1.2, 0.8, 0.8, 0.8], 120)
+    sale_days = np.where(np.isin(np.arange(120), [26, 56, 85]), 3, 1)
+    activity = weekdays * sale_days * np.linspace(1, 1.25, 120)
+    days = rng.choice(120, 125_000, p=activity / activity.sum())
+    assert (days < 106).sum() > 100_000
+    usual, calendar = line(), pd.date_range("2023-11-16", periods=120).to_pydatetime()
+    lines = [
+        usual | {"cat1": f"c{cat}", "gmv": gmv, "fulfillment_create_date": calendar[day]}
+        for day, cat, gmv in zip(
+            days.tolist(), rng.zipf(1.6, len(days)) % 30, rng.lognormal(3, 1, len(days)).round(2)
+        )
+    ]
+    found = as_pandas(category_gmv_forecast(spark, tables(trade_daily=lines)))
+    actual = found.actual_gmv.astype(float)
+    errors = found[["forecast_gmv", "baseline_gmv"]].sub(actual, axis=0).abs().sum()
+    assert errors.forecast_gmv < 0.9 * errors.baseline_gmv
+    assert found.forecast_gmv.sum() == pytest.approx(actual.sum(), rel=0.1)
+
+
+def test_a_category_that_sells_every_fourth_day_is_not_forecast_at_zero(spark, tables):
+    days = pd.date_range(end="2024-03-14", periods=120).to_pydatetime()
+    lines = [line(gmv=1000, fulfillment_create_date=day) for day in days]
+    lines += [line(cat1="Rare", gmv=40, fulfillment_create_date=day) for day in days[::4]]
+    rare = category_gmv_forecast(spark, tables(trade_daily=lines)).where("cat1 = 'Rare'")
+    assert values(rare, "forecast_gmv") == pytest.approx([10] * 14, rel=0.1)
+
+
 def test_the_forecast_does_not_see_the_days_it_predicts(spark, tables):
     lines = messy_tables(seed=3)["trade_daily"]
     march = datetime(2024, 3, 1)
@@ -124,6 +155,14 @@ def test_a_predicted_category_depends_on_the_name_alone(spark, tables):
     assert predicted(others) == dict.fromkeys("abcd", None)
 
 
+def test_words_stay_apart_however_many_categories_there_are(spark, tables):
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmnop", repeat=3)]
+    rows = [product(w, product_name=w, cat1=w, updated_at="2024-01-01") for w in words]
+    rows += [product(f"{word}?", product_name=f"{word} unseen", cat1=word) for word in words]
+    predicted = missing_category_prediction(spark, tables(sku_dim=rows))
+    assert values(predicted, "known_cat1", "predicted_cat1") == list(zip(words, words))
+
+
 def test_segments_are_tight_and_hold_their_nearest_skus(spark, sample_dir):
     skus = as_pandas(sku_segments(spark, sample_dir("sf0.1")))
     points = np.log1p(skus[list(FEATURES)].astype(float).clip(lower=0))
@@ -157,6 +196,15 @@ def test_a_discount_is_unusual_only_where_history_has_none_like_it(spark, tables
     assert [row[2:] for row in ranked[1:]] == [("bundle_discount", False), ("unexplained", False)]
 
 
+def test_a_discount_of_a_hundred_prices_outscores_one_of_two(spark, tables):
+    today = [alerting(line_id=n, voucher_discount=10 * n, paid_price=10 - 10 * n) for n in (2, 100)]
+    data_dir = tables(trade_daily=[line() for _ in range(20)], trade_hourly=today)
+    (_, twice), (_, hundredfold) = values(
+        discount_anomaly_scores(spark, data_dir), "line_id", "anomaly_score"
+    )
+    assert hundredfold == pytest.approx(50 * twice)
+
+
 def test_a_planted_elasticity_is_recovered(spark, tables):
     weeks = {"2024-03-03": (10, 4), "2024-03-04": (5, 16)}
     lines = [
@@ -197,3 +245,32 @@ def test_prices_are_cut_where_past_campaigns_paid_off_and_stock_allows(spark, ta
         values(advice, "sku", "response", "recommended_price", "expected_items", "expected_nmv"),
         [("ample", 3.0, Decimal("6.67"), 140.0, 2800 / 3), ("scarce", 3.0, 10, 50.0, 500.0)],
     )
+
+    event = [entry("other", ends_at=end) for end in ["2024-03-17 06:00"] * 2 + ["2999-01-01"]]
+    write_rows(Path(data_dir, "campaign_sku_dim.parquet"), "campaign_sku_dim", entries + event)
+    three_days = campaign_price_recommendation(spark, data_dir, top_percent=100)
+    assert values(three_days, "regular_nmv") == pytest.approx([300, 300])
+
+
+def test_the_price_response_beats_a_constant_uplift_on_held_out_campaigns(spark, sample_dir):
+    bands = as_pandas(campaign_response_backtest(spark, sample_dir("sf0.1")))
+    predictions = bands[["by_response", "by_constant_uplift"]]
+    errors = predictions.sub(bands.actual_items, axis=0).abs().sum()
+    assert errors.by_response < 0.8 * errors.by_constant_uplift
+
+
+def test_a_campaign_is_predicted_from_the_others_alone(spark, tables):
+    sold = {"2024-02-01": (900, 12), "2024-02-10": (600, 30)}
+    lines = [
+        line(order_create_date=day, net_item=sold.get(f"{day:%F}", (0, 10))[1])
+        for day in pd.date_range(end="2024-03-14", periods=120).to_pydatetime()
+    ]
+    entries = [
+        entry(campaign_id=price, promo_price_minor=price, starts_at=day, ends_at=day + timedelta(1))
+        for day, (price, _) in zip(map(datetime.fromisoformat, sold), sold.values())
+    ]
+    bands = campaign_response_backtest(spark, tables(trade_daily=lines, campaign_sku_dim=entries))
+    assert_same_rows(
+        bands.collect(),
+        [(900, 0, 1, 10.0, 12.0, 15.0, 30.0), (600, 40, 1, 10.0, 30.0, 18.0, 12.0)],
+    )

@@ -15,7 +15,7 @@ from stallwise.operators.components import connected_components
 from stallwise.operators.joins import Lookup, broadcast_limit, spread_join
 from stallwise.operators.pairs import repeated_pairs
 from stallwise.operators.periods import PeriodIndex, tile
-from stallwise.operators.quotas import Quota, select_within_quotas
+from stallwise.operators.quotas import Quota, select_within_quotas, selection_passes
 from stallwise.operators.ranking import exact_medians, number_rows, rank_descending
 from stallwise.operators.scoring import standard_scores
 from stallwise.operators.spans import merge_spans
@@ -75,11 +75,19 @@ def test_a_large_lookup_spreads_the_copies_of_one_row(spark, frame, as_if_large)
     assert busiest_task_share(joined) < 0.35
 
 
-def test_copies_are_dropped_only_before_a_shuffled_lookup(frame, configure):
-    labels, copies = frame([(0, "zero")], "key int, label string"), frame([(0,)] * 9, "key int")
-    assert Lookup(labels, ["key"]).thin_out(copies).count() == 9
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert Lookup(labels, ["key"]).thin_out(copies).count() == 1
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_every_hot_key_is_split_however_many_there_are(
+    spark, as_if_large, configure, monkeypatch, threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr("stallwise.operators.joins.LISTED_HOT_KEYS", 3)
+    rows = spark.range(20 * 40).select((F.col("id") % 20).alias("key"), "id")
+    joined = spread_join(rows, rows.toDF("key", "other_id"), ["key"])
+    per_key = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    found = per_key.agg(F.count_distinct("id", "other_id"), F.count("*"), F.count_distinct("task"))
+    assert [(pairs, rows, tasks > 4) for _, pairs, rows, tasks in found.collect()] == [
+        (1600, 1600, True)
+    ] * 20
 
 
 def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(frame, rng, as_if_large):
@@ -134,17 +142,33 @@ def test_components_of_a_chain_a_star_and_a_pair(frame, rng, request, chain_leng
     assert sorted(members.values()) == [sorted(chain), list(star), [5000, 5001]]
 
 
-def test_selection_within_quotas_equals_taking_turns(frame, rng):
-    rows = [(turn, shelf, rng.randrange(40)) for turn, shelf in enumerate(skewed_keys(rng, 500))]
-    shelves, sellers, expected = Counter(), Counter(), []
+def taking_turns(rows: list[tuple], per_shelf: int, per_seller: int) -> list[int]:
+    shelves, sellers, accepted = Counter(), Counter(), []
     for turn, shelf, seller in rows:
-        if shelves[shelf] < 3 and sellers[seller] < 2:
+        if shelves[shelf] < per_shelf and sellers[seller] < per_seller:
             shelves[shelf] += 1
             sellers[seller] += 1
-            expected.append(turn)
+            accepted.append(turn)
+    return accepted
+
+
+def test_selection_within_quotas_equals_taking_turns(frame, rng):
+    rows = [(turn, shelf, rng.randrange(40)) for turn, shelf in enumerate(skewed_keys(rng, 500))]
     candidates = frame(rows, "turn int, shelf int, seller int")
     quotas = Quota(["shelf"], 3), Quota(["seller"], 2)
-    assert values(select_within_quotas(candidates, F.col("turn"), *quotas), "turn") == expected
+    selected = select_within_quotas(candidates, F.col("turn"), *quotas)
+    assert values(selected, "turn") == taking_turns(rows, 3, 2)
+
+
+def test_a_chain_of_conflicts_does_not_drag_settled_rows_along(frame):
+    chain = [(turn, turn // 2, (turn + 1) // 2) for turn in range(20)]
+    rows = chain + [(turn, turn, turn) for turn in range(100, 600)]
+    candidates = frame(rows, "turn int, shelf int, seller int")
+    quotas = Quota(["shelf"], 1), Quota(["seller"], 1)
+    accepted, undecided = zip(*selection_passes(candidates, F.col("turn"), *quotas))
+    turns = sorted(turn for some in accepted for turn in values(some, "turn"))
+    assert turns == taking_turns(rows, 1, 1)
+    assert [rest.count() for rest in undecided] == list(range(18, -1, -2))
 
 
 def test_repeated_pairs_equal_counting_all_pairs(frame, rng, as_if_large):
@@ -162,6 +186,22 @@ def test_the_billions_of_pairs_in_a_giant_basket_are_never_listed(spark, frame):
     assert values(repeated_pairs(contents), "item_a", "item_b", "shared") == [(5, 77, 2)]
 
 
+def test_items_in_two_large_baskets_pair_their_baskets_instead(frame, monkeypatch):
+    # 100 rows and 100 columns of a grid are the baskets. Only item -1 shares two with another.
+    grid = [(basket, item) for item in range(10_000) for basket in (item // 100, 100 + item % 100)]
+    joined_rows = []
+
+    def counting_join(*arguments):
+        joined = spread_join(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("stallwise.operators.pairs.spread_join", counting_join)
+    pairs = repeated_pairs(frame([*grid, (0, -1), (107, -1)], "basket int, item int"))
+    assert values(pairs, "item_a", "item_b", "shared") == [(-1, 7, 2)]
+    assert sum(joined_rows) < 2.1 * len(grid)
+
+
 def test_moments_meet_exactly_the_periods_that_hold_them(frame, rng):
     def any_moment() -> datetime:
         reach = 10 ** rng.randrange(1, 17)

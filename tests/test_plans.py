@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stallwise.plans.alerts.anomalies import discount_anomaly_scores
 from stallwise.plans.alerts.discounts import discount_funding_split
 from stallwise.plans.alerts.report import alert_lines
 from stallwise.plans.alerts.tuning import alert_blind_spots, alert_filter_funnel
@@ -13,6 +15,7 @@ from stallwise.plans.alerts.vouchers import voucher_exposure
 from stallwise.plans.campaigns.elasticity import price_elasticity
 from stallwise.plans.deals.candidates import deal_candidates
 from stallwise.plans.targets.report import target_base
+from stallwise.plans.upkeep.snapshots import changed_line_ids
 from stallwise.sources.warehouse import Warehouse
 from tests.support import plan_of
 
@@ -25,7 +28,7 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("job", [alert_lines, alert_filter_funnel, alert_blind_spots, target_base])
+@pytest.mark.parametrize("job", [alert_lines, alert_filter_funnel, target_base])
 def test_one_scan_and_one_shuffle(spark, messy_dir, job):
     used = operators(plan_of(job(spark, messy_dir)))
     assert (used.count("Scan"), used.count("Exchange")) == (1, 1)
@@ -45,6 +48,31 @@ def test_older_loads_of_a_line_are_dropped_before_the_shuffle(spark, messy_dir):
     assert used.index("WindowGroupLimit") < used.index("Exchange")
 
 
+@pytest.mark.parametrize("job", [alert_blind_spots, discount_anomaly_scores])
+def test_one_day_of_the_feed_is_found_by_two_pruned_scans(spark, messy_dir, job):
+    plan = plan_of(job(spark, messy_dir))
+    scans = zip(*[listed(plan, heading) for heading in ("Location", "PushedFilters", "ReadSchema")])
+    (_, candidates, _), (_, later_loads, read) = [s for s in scans if "trade_hourly" in s[0]]
+    assert "GreaterThanOrEqual(order_create_date,2024-03-15" in candidates
+    assert "LessThan(order_create_date,2024-03-16" in candidates
+    assert "GreaterThan(loaded_at," in later_loads and "LessThanOrEqual(line_id," in later_loads
+    assert read == "struct<line_id:bigint,loaded_at:timestamp_ntz>"
+
+
+def test_snapshots_are_compared_by_a_narrow_shuffle(spark, messy_dir):
+    snapshots = Warehouse(spark, messy_dir).table("trade_daily")
+    plan = plan_of(changed_line_ids(snapshots, F.col("ds") == "20240314"))
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == ["4", "1"]
+
+
+def test_only_the_lines_of_alerting_vouchers_are_shuffled(spark, messy_dir):
+    plan = plan_of(voucher_exposure(spark, messy_dir))
+    used = operators(plan)
+    assert sum("trade_daily" in place for place in listed(plan, "Location")) == 1
+    assert used.index("BroadcastHashJoin") < used.index("Exchange")
+    assert used.count("Exchange") == 4
+
+
 @pytest.fixture(scope="module")
 def bucketed(spark, messy_dir):
     spark.sql("CREATE DATABASE bucketed")

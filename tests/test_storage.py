@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stallwise.plans.targets.report import target_base
 from stallwise.session import concurrently
 from stallwise.sinks.csv_files import read_csv, write_csv
-from stallwise.sinks.upserts import UpsertTable, sums_by
+from stallwise.sinks.upserts import UpsertTable, by_id_range, sums_by
 from stallwise.sources.files import Location
 from stallwise.sources.literals import collect_small
 from stallwise.sources.scratch import shared_folder, short_lived_stages, stage
 from stallwise.sources.warehouse import SourceError, Warehouse
 from stallwise.streaming.traffic import stream_sku_page_views
-from tests.support import assert_matches_definition, assert_same_rows, plan_of, values
+from tests.support import assert_matches_definition, assert_same_rows, file_names, plan_of, values
 
 ODD_TEXTS = [
     *[None, "", " ", '"', '""', "\\", '\\"', "a,b", "007", "#1", "null"],
@@ -83,26 +85,69 @@ def test_a_csv_export_reads_back_exactly_and_replaces_the_last(spark, frame, out
 
 @pytest.fixture
 def batch_of(frame):
-    return lambda amount: frame([("a", amount), ("a", amount)], "key string, amount bigint")
+    return lambda *rows: frame(rows, "key bigint, amount bigint")
 
 
 @pytest.fixture
 def sums(spark, batch_of, output_dir):
-    return UpsertTable(Location(spark, output_dir), batch_of(0).schema, sums_by("key"), 3)
+    """Sums per key, ten keys to a partition. A sum of zero has no row."""
 
+    def merge(rows):
+        return sums_by("key")(rows).where("amount <> 0")
 
-def test_every_batch_counts_once_across_compactions(sums, batch_of):
+    folder = Location(spark, output_dir) / "sums"
+    return UpsertTable(folder, batch_of().schema, ["key"], merge, by_id_range("key", 10))
+
+
+def plainly_read(table: UpsertTable) -> list[tuple]:
+    return values(table.folder.spark.read.parquet(table.folder.path), "key", "amount")
+
+
+def test_many_batches_leave_one_row_per_key_and_no_old_files(sums, batch_of, output_dir):
     assert sums.read().isEmpty()
-    for batch in (0, 0, 1, 2, 3, 3, 4, 5):
-        sums.upsert(batch_of(10**batch), batch)
-    assert values(sums.read(), "amount") == [222_222]
-    assert values(sums.read(before=5), "amount") == [22_222]
-    assert {Path(file).parent.name for file in sums.read().inputFiles()} == {"whole=4", "changes=5"}
-    with pytest.raises(ValueError, match="is at batch 5"):
-        sums.upsert(batch_of(1), 4)
-
-
-def test_a_half_written_batch_is_not_read(sums, batch_of, output_dir):
-    sums.upsert(batch_of(1))
-    batch_of(50).write.parquet(f"{output_dir}/changes=1")
-    assert values(sums.read(), "amount") == [2]
+    for batch in (0, *range(30), 29):
+        sums.upsert(batch_of((1, 1), (1, 1), (10 + batch % 2, batch)), batch)
+    assert plainly_read(sums) == [(1, 60), (10, 210), (11, 225)]
+    assert values(sums.read(), "key", "amount") == plainly_read(sums)
+    stored = [pq.ParquetFile(file).metadata.num_rows for file in file_names(output_dir)]
+    assert sum(stored) == 2 * 3
+    with pytest.raises(ValueError, match="is at batch 29"):
+        sums.upsert(batch_of((1, 1)), 28)
+
+
+def test_a_batch_rewrites_only_its_partitions_and_can_empty_one(sums, batch_of):
+    sums.upsert(batch_of((1, 5), (10, 5), (11, 5), (20, 5)))
+    untouched = file_names(Path(sums.folder.path, "id_range=0"))
+    sums.upsert(batch_of((10, 1), (20, -5)))
+    sums.upsert(batch_of())
+    assert plainly_read(sums) == [(1, 5), (10, 6), (11, 5)]
+    assert file_names(Path(sums.folder.path, "id_range=0")) == untouched
+
+
+def test_the_rows_for_a_batch_are_found_without_shuffling_the_table(spark, sums, batch_of):
+    sums.upsert(batch_of(*[(key, 1) for key in range(40)]))
+    found = sums.rows_for(stage(batch_of((2, 1), (35, 1))))
+    assert values(found, "key") == [2, 35]
+    plan = plan_of(found)
+    assert re.search(r"PartitionFilters: \[id_range#\d+L IN \((0,3|3,0)\)", plan)
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("note", ["_COMPLETE", "_APPLIED"])
+@pytest.mark.parametrize("leaves_it_empty", [False, True])
+def test_a_batch_counts_once_wherever_it_stops(sums, batch_of, monkeypatch, note, leaves_it_empty):
+    write_note = Location.write_note
+
+    def stop_at_note(location, text):
+        if not location.path.endswith(note):
+            return write_note(location, text)
+        if leaves_it_empty:
+            write_note(location, "")
+        raise InterruptedError
+
+    sums.upsert(batch_of((1, 1), (2, 1), (10, 1)), 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "write_note", stop_at_note)
+        sums.upsert(batch_of((1, 10), (20, 10)), 1)
+    sums.upsert(batch_of((1, 10), (20, 10)), 1)
+    assert plainly_read(sums) == [(1, 11), (2, 1), (10, 1), (20, 10)]

@@ -5,24 +5,32 @@ from __future__ import annotations
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
-from functools import partial
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallwise.catalog import TOPICS
-from stallwise.sinks.upserts import UpsertTable
 from stallwise.streaming import runner, sales
-from stallwise.streaming.alerts import stream_voucher_bursts
+from stallwise.streaming.alerts import stream_seller_alert_rate, stream_voucher_bursts
 from stallwise.streaming.runner import Pace
 from stallwise.streaming.sales import stream_campaign_sell_through, stream_hourly_category_gmv
 from stallwise.streaming.traffic import stream_sku_page_views
 from tests.messy import messy_tables
-from tests.support import assert_matches_definition, values
+from tests.support import assert_matches_definition, assert_same_rows, file_names, values
 from tests.tables import alerting, entry, line, views, write_rows
 
+# Where the jobs that return their table keep it, and which of its rows they return.
+TABLES = {
+    "stream_seller_alert_rate": ("seller_alert_rates/rates", "alert_orders > 0"),
+    "stream_voucher_bursts": ("voucher_bursts/bursts", "true"),
+    "stream_order_line_upsert": ("live_order_lines/lines", "true"),
+    "stream_hourly_category_gmv": ("hourly_gmv/totals", "true"),
+    "stream_campaign_sell_through": ("campaign_sell_through/totals", "true"),
+    "stream_discount_alert": ("live_alerts/alerts", "true"),
+}
+
 
 class Feed:
     """A folder of source tables that receives one file after the other."""
@@ -79,18 +87,56 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, feed, output_dir, mo
     feed.deliver(**{name: rows[name][2::3] for name in streamed})
     result = job(spark, feed.data_dir, output_dir=output_dir)
     assert assert_matches_definition(result, job.__name__, feed.data_dir) > 0
+    if job.__name__ in TABLES:
+        folder, returned = TABLES[job.__name__]
+        stored = spark.read.parquet(f"{output_dir}/{folder}").where(returned)
+        assert_same_rows(stored.select(result.columns).collect(), result.collect())
 
 
-def test_totals_survive_the_compaction_of_their_tables(spark, feed, output_dir, monkeypatch):
-    monkeypatch.setattr(sales, "UpsertTable", partial(UpsertTable, max_folders=2))
+def test_totals_hold_when_the_lines_lie_in_many_partitions(spark, feed, output_dir, monkeypatch):
+    monkeypatch.setattr(sales, "IDS_PER_PARTITION", 500)
     rows = messy_tables(seed=4)
     feed.deliver(campaign_sku_dim=rows["campaign_sku_dim"])
-    for quarter in range(4):
-        feed.deliver(trade_hourly=rows["trade_hourly"][quarter::4])
+    for third in range(3):
+        feed.deliver(trade_hourly=rows["trade_hourly"][third::3])
     options = {"output_dir": output_dir, "pace": Pace(files_per_batch=1)}
+    stream_campaign_sell_through(spark, feed.data_dir, **options)
+
+    lines = Path(output_dir, "campaign_sell_through", "lines")
+    before = file_names(lines)
+    late = {"order_create_date": "2024-03-12", "loaded_at": "2024-04-30"}
+    feed.deliver(trade_hourly=[line(line_id=4, **late), line(line_id=2400, **late)])
     totals = stream_campaign_sell_through(spark, feed.data_dir, **options)
-    assert any("/whole=" in file for file in totals.inputFiles())
     assert_matches_definition(totals, "stream_campaign_sell_through", feed.data_dir)
+    rewritten = {Path(file).parent.name for file in file_names(lines) - before}
+    assert rewritten == {"id_range=0", "id_range=4"}
+
+
+def test_a_new_day_streams_only_the_new_traffic(spark, feed, output_dir):
+    feed.deliver(sku_traffic_daily=[views("S1", 3, "20240307"), views("S1", 4, "20240314")])
+    yesterday = stream_sku_page_views(
+        spark, feed.data_dir, output_dir=output_dir, as_of=date(2024, 3, 14)
+    )
+    assert values(yesterday, "page_views", "prior_views") == [(7, 0)]
+    table = Path(output_dir, "live_page_views", "views")
+    before = file_names(table)
+
+    feed.deliver(sku_traffic_daily=[views("S1", 5, "20240315")])
+    today = stream_sku_page_views(spark, feed.data_dir, output_dir=output_dir)
+    assert values(today, "page_views", "prior_views") == [(9, 3)]
+    assert [Path(file).parent.name for file in file_names(table) ^ before] == ["day=20240315"]
+
+
+def test_an_order_counts_once_per_period_and_may_alert_later(spark, feed, output_dir):
+    def rates_after(*rows: dict) -> list[tuple]:
+        feed.deliver(trade_hourly=list(rows))
+        rates = stream_seller_alert_rate(spark, feed.data_dir, output_dir=output_dir)
+        found = values(rates, "period_start", "order_count", "alert_rate")
+        return [(start.hour, orders, rate) for start, orders, rate in found]
+
+    assert rates_after(*[alerting(order_id=order, paid_price=10) for order in (1, 2)]) == []
+    later_line = alerting(order_id=1, order_create_date="2024-03-15 11:00")
+    assert rates_after(later_line) == [(9, 2, 0.5), (10, 2, 0.5), (11, 1, 1.0)]
 
 
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, feed, output_dir):

@@ -14,6 +14,7 @@ from stallwise.plans.targets.report import (
     category_target_report,
     target_base,
     target_level1,
+    target_sheet_export,
 )
 from stallwise.plans.targets.trends import category_nmv_bridge
 from tests.support import exported_rows, file_names, stored_rows, values
@@ -69,14 +70,27 @@ def test_sheets_and_their_csv_copy_are_ordered(spark, messy_dir, output_dir, con
     configure("spark.sql.maxConcurrentOutputFileWriters", open_files)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     category_target_report(spark, messy_dir, output_dir=output_dir, csv_copy=True)
-    totals = []
     for level, name in enumerate(SHEETS, start=1):
         rows = stored_rows(sheet(output_dir, name))
         paths = [[row[column] for column in SHEETS[:level]] for row in rows]
         assert len(paths) > 3 and paths == sorted(paths)
-        totals += [(name, row["gmv"]) for row in rows]
-    copy = exported_rows(Path(output_dir, "targets_csv", "run_date=20240315"))
-    assert [(row["sheet"], row["gmv"]) for row in copy] == totals
+        copy = exported_rows(Path(output_dir, "targets_csv", "run_date=20240315"), f"{name}.csv")
+        assert [row["gmv"] for row in copy] == [row["gmv"] for row in rows]
+        assert list(copy[0])[: level + 1] == [*SHEETS[:level], "gmv_dec"]
+
+
+def test_exported_sheets_keep_odd_names_and_are_replaced(spark, tables, empty_dir, output_dir):
+    names = ["", '5" \n Lamps ', "商品"]
+    data_dir = tables(trade_daily=[line(cat1=name, gmv=1234.5, net_item=0) for name in names])
+    cells = target_sheet_export(spark, data_dir, output_dir=output_dir).where("sheet = 'cat1'")
+    assert values(cells.where("column_no = 1"), "row_no", "cell_text") == [*enumerate(names, 1)]
+    first = dict(values(cells.where("row_no = 1"), "column_name", "cell_text"))
+    shown = [first[name] for name in ("gmv_mar", "net_items", "orders", "gmv_catmix", "aiv")]
+    assert len(first) == 31 and shown == ["1,234.50", "0.00", "1.0000", "33.33%", None]
+
+    assert target_sheet_export(spark, empty_dir, output_dir=output_dir).isEmpty()
+    files = sorted(Path(output_dir, "targets_csv", "run_date=20240315").glob("*.csv"))
+    assert [(file.stem, file.read_text().count("\n")) for file in files] == [(s, 1) for s in SHEETS]
 
 
 def test_sheets_are_replaced_day_by_day(spark, messy_dir, empty_dir, output_dir):
