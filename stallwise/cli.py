@@ -29,6 +29,7 @@ def _time_or_none(text: str) -> time | None:
 _READERS = {
     int: {"type": int},
     int | None: {"type": int},
+    str | None: {},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},

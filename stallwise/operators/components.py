@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.operators.joins import Lookup, lookup
-from stallwise.sources.scratch import stage
+from stallwise.sources.scratch import stage, stage_result
 
 
 def _simple_edges(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -35,7 +35,10 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
     Nodes are whole numbers, and edges have no direction.
     """
-    edges = _simple_edges(edges, one_end, other_end)
+    return stage_result(lambda: _shrink_and_expand(_simple_edges(edges, one_end, other_end)))
+
+
+def _shrink_and_expand(edges: DataFrame) -> DataFrame:
     steps: list[Lookup] = []
     while not steps or not edges.isEmpty():
         leaders = _leaders(edges, len(steps))

@@ -18,7 +18,7 @@ from stallwise.functions.measures import or_zero
 from stallwise.operators.dedupe import top_rows
 from stallwise.operators.joins import Lookup
 from stallwise.session import concurrently
-from stallwise.sources.scratch import stage
+from stallwise.sources.scratch import stage, stage_result
 
 _ROOMS = ("_first_room", "_second_room")
 
@@ -104,4 +104,4 @@ def select_within_quotas(
     Rows take turns by ascending ``priority``, which must be unique.
     """
     passes = selection_passes(rows, priority, first, second)
-    return reduce(DataFrame.union, [accepted for accepted, _ in passes])
+    return stage_result(lambda: reduce(DataFrame.union, [accepted for accepted, _ in passes]))

@@ -174,6 +174,7 @@ def campaign_price_recommendation(
     *,
     as_of: date | None = None,
     rule: DealRule = DealRule(),
+    reports_dir: str | None = None,
     top_percent: int = 10,
     campaign_days: int | None = None,
     history_days: int = 120,
@@ -188,12 +189,13 @@ def campaign_price_recommendation(
     """
     as_of = as_of or today()
     warehouse = Warehouse(spark, data_dir)
-    days, skus, ranked = concurrently(
+    days, skus, deals = concurrently(
         spark,
         lambda: campaign_days or _days_left(warehouse, as_of, rule),
         lambda: _skus(warehouse, as_of, DayRange.before(as_of, history_days)),
-        lambda: mark_top_skus(score_deals(spark, data_dir, as_of, rule).per_sku(), top_percent),
+        lambda: score_deals(spark, data_dir, as_of, rule, reports_dir),
     )
+    ranked = mark_top_skus(deals.per_sku(), top_percent)
     top = ranked.where("is_top").select(F.col("sku").alias("ranked_as"), "deal_rank")
 
     response, stock, discount = F.col("response"), F.col("stock_available"), F.col("discount")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,14 @@ def deal_score_within_category(
     *,
     as_of: date | None = None,
     rule: DealRule = DealRule(),
+    reports_dir: str | None = None,
 ) -> DataFrame:
     """Rescore the candidates against their own top category, and rank them within it.
 
     In the ranking proper, expensive or busy categories take all the top places.
     """
     as_of = as_of or today()
-    deals = score_deals(spark, data_dir, as_of, rule)
+    deals = score_deals(spark, data_dir, as_of, rule, reports_dir)
     moments = deals.rows.groupBy("cat1").agg(*moment_columns(DEAL_METRICS))
     standardized = {m: standard_score(m, f"{m}_mean", f"{m}_std") for m in DEAL_METRICS}
     rescored = lookup(deals.scored_rows(), moments, ["cat1"]).select(
@@ -58,17 +60,18 @@ def deal_rank_movement(
     *,
     as_of: date | None = None,
     rule: DealRule = DealRule(),
+    reports_dir: str | None = None,
 ) -> DataFrame:
     """Compare the day's ranking with that of the day before: who entered, left, rose or fell.
 
     The earlier ranking is computed anew from its own snapshot and the traffic known at the time.
     """
     as_of = as_of or today()
-    old, new = concurrently(
-        spark,
-        lambda: score_deals(spark, data_dir, days_before(as_of, 1), rule).per_sku(),
-        lambda: score_deals(spark, data_dir, as_of, rule).per_sku(),
-    )
+    rankings = [
+        partial(score_deals, spark, data_dir, day, rule, reports_dir)
+        for day in (days_before(as_of, 1), as_of)
+    ]
+    old, new = (deals.per_sku() for deals in concurrently(spark, *rankings))
     both = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
 
     side_by_side = [
@@ -112,6 +115,7 @@ def deal_weight_scenarios(
     output_dir: str | None = None,
     as_of: date | None = None,
     rule: DealRule = DealRule(),
+    reports_dir: str | None = None,
     top: int = 100,
 ) -> DataFrame:
     """Show the ``top`` skus under each valid weight profile, next to their standard rank.
@@ -129,7 +133,7 @@ def deal_weight_scenarios(
         literal_rows([row.asDict() for row in valid], "profile_name string, weights array<double>")
     )
 
-    deals = score_deals(spark, data_dir, as_of, rule)
+    deals = score_deals(spark, data_dir, as_of, rule, reports_dir)
     weights = {metric: F.col("weights")[index] for index, metric in enumerate(DEAL_METRICS)}
     scores = (
         deals.rows.select("*", each_profile)

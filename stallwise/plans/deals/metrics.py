@@ -37,13 +37,14 @@ def deal_metric_moments(
     *,
     as_of: date | None = None,
     rule: DealRule = DealRule(),
+    reports_dir: str | None = None,
 ) -> DataFrame:
     """Show the mean and spread of each deal metric, and how closely the score follows it.
 
     Metrics move together, so ``score_correlation`` can be far from what the weight suggests.
     """
     as_of = as_of or today()
-    deals = score_deals(spark, data_dir, as_of, rule)
+    deals = score_deals(spark, data_dir, as_of, rule, reports_dir)
     scored = deals.rows.withColumn("score", weighted_sum(deals.standardized, rule.weights))
     # A row without a value keeps each metric in the result when there are no candidates.
     positions = spark.range(len(DEAL_METRICS), numPartitions=1).toDF("position")
@@ -127,6 +128,7 @@ def clipped_metric_moments(
     *,
     as_of: date | None = None,
     rule: DealRule = DealRule(),
+    reports_dir: str | None = None,
     deviations: float = 3.0,
     max_passes: int = 30,
 ) -> DataFrame:
@@ -136,7 +138,7 @@ def clipped_metric_moments(
     of those still left, until none does or ``max_passes`` passes have dropped some.
     """
     as_of = as_of or today()
-    rows = score_deals(spark, data_dir, as_of, rule).rows
+    rows = score_deals(spark, data_dir, as_of, rule, reports_dir).rows
     return clipped_moments(rows, deviations, max_passes)
 
 

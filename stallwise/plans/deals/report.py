@@ -18,7 +18,9 @@ from stallwise.plans.deals.candidates import (
 )
 from stallwise.settings import DEAL_METRICS, DealRule
 from stallwise.sinks.reports import MAIN_SHEET, ReportFolder
+from stallwise.sources.files import Location
 from stallwise.sources.scratch import output_folder, stage
+from stallwise.sources.warehouse import SourceError
 
 REPORT_NAME = "deals"
 
@@ -68,7 +70,24 @@ class DealScores:
         return self.scored_rows().groupBy("sku").agg(F.max("score").alias("score"))
 
 
-def score_deals(spark: SparkSession, data_dir: str, as_of: date, rule: DealRule) -> DealScores:
+def _published_candidates(report: ReportFolder, as_of: date) -> DataFrame:
+    if not report.is_published(as_of):
+        raise SourceError(f"{report.folder.path} has no published ranking for {as_of}")
+    sheet = report.folder.spark.read.parquet(report.sheet_folder(as_of, MAIN_SHEET).path)
+    return sheet.drop("score", *[f"{metric}_score" for metric in DEAL_METRICS])
+
+
+def score_deals(
+    spark: SparkSession, data_dir: str, as_of: date, rule: DealRule, reports_dir: str | None = None
+) -> DealScores:
+    """Score the day's candidates.
+
+    With ``reports_dir``, they are those of the sheet that was published there, which spares
+    reading the order lines.
+    """
+    if reports_dir:
+        report = ReportFolder(Location(spark, reports_dir), REPORT_NAME)
+        return DealScores(_published_candidates(report, as_of), rule)
     return DealScores(deal_candidates(spark, data_dir, as_of=as_of, rule=rule), rule)
 
 

@@ -33,11 +33,12 @@ def top_deals_per_category(
     *,
     as_of: date | None = None,
     rule: DealRule = DealRule(),
+    reports_dir: str | None = None,
     top: int = 10,
 ) -> DataFrame:
     """List each top category's best skus that aren't in the campaign yet, to invite them."""
     as_of = as_of or today()
-    rows = score_deals(spark, data_dir, as_of, rule).scored_rows()
+    rows = score_deals(spark, data_dir, as_of, rule, reports_dir).scored_rows()
     has_offer = (F.col("campaign_name") != NO_CAMPAIGN) | (F.col("campaign_price") != NO_CAMPAIGN)
     outsiders = (
         rows.where(~has_offer)
@@ -59,6 +60,7 @@ def campaign_deal_coverage(
     *,
     as_of: date | None = None,
     rule: DealRule = DealRule(),
+    reports_dir: str | None = None,
     top_percent: int = 10,
 ) -> DataFrame:
     """Measure how many of the best candidates each campaign holds, and how many are in none.
@@ -66,7 +68,7 @@ def campaign_deal_coverage(
     A sku counts under every campaign name that it has, so coverages can add up to more than 1.
     """
     as_of = as_of or today()
-    deals = score_deals(spark, data_dir, as_of, rule)
+    deals = score_deals(spark, data_dir, as_of, rule, reports_dir)
     members = deals.rows.select("campaign_name", "sku").distinct()
     return (
         members.join(mark_top_skus(deals.per_sku(), top_percent), "sku")
@@ -95,6 +97,7 @@ def deal_slot_selection(
     *,
     as_of: date | None = None,
     rule: DealRule = DealRule(),
+    reports_dir: str | None = None,
     per_category: int = 20,
     per_seller: int = 3,
 ) -> DataFrame:
@@ -104,8 +107,8 @@ def deal_slot_selection(
     several sellers have sold counts for the first of them by name.
     """
     as_of = as_of or today()
-    rows = score_deals(spark, data_dir, as_of, rule).scored_rows().select("sku", *PATH, "score")
-    best_rows = first_rows(rows, ["sku"], [F.desc("score"), *PATH])
+    rows = score_deals(spark, data_dir, as_of, rule, reports_dir).scored_rows()
+    best_rows = first_rows(rows.select("sku", *PATH, "score"), ["sku"], [F.desc("score"), *PATH])
     accepted = select_within_quotas(
         best_rows.join(_sellers(Warehouse(spark, data_dir), as_of), "sku"),
         F.struct((F.lit(0.0) - F.col("score")).alias("shortfall"), "sku"),

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,3 +84,10 @@ def short_lived_stages() -> Iterator[None]:
         for folder in folders:
             file_system, path = folder.resolve()
             file_system.delete(path, True)
+
+
+def stage_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and then remove the tables that it staged on the way."""
+    outside = copy_context()
+    with short_lived_stages():
+        return outside.run(stage, compute())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -10,13 +11,23 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from stallwise.catalog import JOBS
 from stallwise.plans.deals.candidates import deal_candidates
 from stallwise.plans.deals.comparisons import deal_weight_scenarios
 from stallwise.plans.deals.metrics import deal_weight_fit
 from stallwise.plans.deals.report import deal_ranking, deal_ranking_report
 from stallwise.plans.deals.shortlists import deal_slot_selection
 from stallwise.settings import DEAL_METRICS, DealRule
-from tests.support import assert_same_rows, exported_rows, file_names, sql_rows, stored_rows, values
+from stallwise.sources.warehouse import SourceError
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    exported_rows,
+    file_names,
+    sql_rows,
+    stored_rows,
+    values,
+)
 from tests.tables import entry, line, product, views
 
 BEST_ROWS_WITH_SELLERS = """
@@ -129,6 +140,17 @@ def test_the_sheet_has_the_best_first_and_leaves_other_days(spark, messy_dir, ou
     assert earlier_files < file_names(output_dir)
 
 
+def test_later_jobs_can_start_from_the_published_sheets(spark, messy_dir, empty_dir, output_dir):
+    assert sum("reports_dir" in inspect.signature(job).parameters for job in JOBS.values()) == 9
+    deal_ranking_report(spark, messy_dir, output_dir=output_dir)
+    with pytest.raises(SourceError, match="no published ranking for 2024-03-14"):
+        JOBS["deal_rank_movement"](spark, empty_dir, reports_dir=output_dir)
+    deal_ranking_report(spark, messy_dir, output_dir=output_dir, as_of=date(2024, 3, 14))
+    for name in ("deal_rank_movement", "top_deals_per_category"):
+        result = JOBS[name](spark, empty_dir, reports_dir=output_dir)
+        assert assert_matches_definition(result, name, messy_dir) > 0
+
+
 def test_unusable_weight_profiles_are_set_aside_with_a_reason(spark, messy_dir, output_dir):
     result = deal_weight_scenarios(spark, messy_dir, output_dir=output_dir, top=1)
     assert values(result, "profile_name") == ["contrarian", "standard"]

@@ -15,7 +15,7 @@ from stallwise.sinks.csv_files import read_csv, write_csv
 from stallwise.sinks.upserts import UpsertTable, by_id_range, sums_by
 from stallwise.sources.files import Location
 from stallwise.sources.literals import collect_small
-from stallwise.sources.scratch import shared_folder, short_lived_stages, stage
+from stallwise.sources.scratch import shared_folder, short_lived_stages, stage, stage_result
 from stallwise.sources.warehouse import SourceError, Warehouse
 from stallwise.streaming.traffic import stream_sku_page_views
 from tests.support import assert_matches_definition, assert_same_rows, file_names, plan_of, values
@@ -66,6 +66,14 @@ def test_only_the_tables_staged_in_a_block_are_removed_after_it(spark):
     assert values(lasting, "id") == [0, 1, 2]
 
 
+def test_a_result_outlives_the_tables_that_it_was_made_from(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = stage_result(lambda: stage(stage_result(lambda: stage(spark.range(3)))))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert values(result, "id") == [0, 1, 2]
+
+
 def test_collecting_more_than_expected_is_an_error_and_not_a_cut(spark):
     assert len(collect_small(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
