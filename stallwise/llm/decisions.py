@@ -11,6 +11,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def first_document(key: str) -> Column:
+    """An aggregate: the document key with the least id, or without an id if none has one."""
+    return F.min_by(key, F.struct(F.isnull(f"{key}.doc_id"), key))
+
+
 def with_decisions(documents: DataFrame, decisions: DataFrame) -> tuple[DataFrame, str]:
     """Add each document's decision, or null, under a name that ``documents`` doesn't use.
 

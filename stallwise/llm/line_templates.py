@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.decisions import document_key, with_decisions
+from stallwise.llm.decisions import document_key, first_document, with_decisions
 from stallwise.operators.joins import lookup
 from stallwise.sources.scratch import stage
 
@@ -30,11 +30,15 @@ _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """``depth`` leading tokens choose the leaf; a template in ``min_documents`` texts recurs."""
+    """``depth`` leading tokens choose the leaf; a template in ``min_documents`` texts recurs.
+
+    With ``keep_first``, a template stays in the text with the least id, and in that text's copies.
+    """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 10
+    keep_first: bool = False
 
     def __post_init__(self) -> None:
         if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -118,11 +122,16 @@ def recurring_lines(documents: DataFrame, rule: TemplateRule = TemplateRule()) -
     lines = stage(lookup(lines, _templates(candidates, rule), ["wording_id"]).drop("wording_id"))
     lines = lines.withColumn("template_id", _identity("template")).drop("leaf")
     recurring = (
-        lines.groupBy("template_id")
-        .agg(F.count_distinct("document.text_hash").alias("documents"))
+        lines.groupBy("template_id", "document.text_hash")
+        .agg(first_document("document").alias("first"))
+        .groupBy("template_id")
+        .agg(F.count("*").alias("documents"), first_document("first").alias("first"))
         .where(F.col("documents") >= rule.min_documents)
     )
-    return lookup(lines, recurring, ["template_id"]).drop("template_id")
+    found = lookup(lines, recurring, ["template_id"])
+    if rule.keep_first:
+        found = found.where(F.col("document.text_hash") != F.col("first.text_hash"))
+    return found.drop("template_id", "first")
 
 
 def drop_recurring_lines(

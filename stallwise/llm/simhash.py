@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.batches import as_bytes, map_batches, map_texts
-from stallwise.llm.decisions import document_key, with_decisions
+from stallwise.llm.decisions import document_key, first_document, with_decisions
 from stallwise.operators.components import connected_components
 from stallwise.operators.joins import lookup, shuffle_partitions
 from stallwise.sources.scratch import stage
@@ -162,16 +162,13 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame
     def compute(texts):
         return [[fingerprint(text, shingle_words) for text in as_bytes(texts)]]
 
-    def first_of(key: str) -> Column:
-        return F.min_by(key, F.struct(F.isnull(f"{key}.doc_id"), key)).alias("first")
-
     keyed = documents.select(document_key().alias("document"), "text")
     rows = stage(map_texts(keyed, ["document"], compute, "fingerprint long"))
     # Copies share a fingerprint, and from here on count as one however many they are.
-    distinct = stage(rows.groupBy("fingerprint").agg(first_of("document")))
+    distinct = stage(rows.groupBy("fingerprint").agg(first_document("document").alias("first")))
     components = connected_components(fingerprint_links(distinct, radius), "one", "other")
     linked = stage(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
-    firsts = linked.groupBy("component").agg(first_of("first"))
+    firsts = linked.groupBy("component").agg(first_document("first").alias("first"))
     groups = distinct.join(linked, "fingerprint", "left_anti").unionByName(
         lookup(linked.drop("first"), firsts, ["component"]).drop("component")
     )

@@ -21,14 +21,15 @@ from stallwise.llm.batches import flat_lists, map_batches
 from stallwise.operators.joins import shuffle_partitions
 from stallwise.sources.scratch import stage
 
-# A block holds about this many numbers: 4,000 vectors of 64 components.
-BLOCK_NUMBERS = 1 << 18
+# A block holds about this many numbers at most: 32,000 vectors of 64 components. Each is sent once
+# per block of the other side, so larger blocks mean less to shuffle.
+BLOCK_NUMBERS = 1 << 21
 
 # A histogram has 2 ** BIN_BITS bins, so each pass settles that many bits of the kth score.
 BIN_BITS = 10
 
-# A task holds the scores of this many queries against one block at a time.
-_STRIP_QUERIES = 64
+# A task holds about this many scores and bins at a time.
+_STRIP_NUMBERS = 1 << 19
 
 
 class _Strip(NamedTuple):
@@ -99,8 +100,9 @@ def _strips(batches: Iterator[pa.RecordBatch], bound: int) -> Iterator[_Strip]:
             shared = min(left.shape[1], right.shape[1])
             query_ids, floors = (queries.field(name).to_numpy() for name in ("id", "floor"))
             vec_ids = candidates.field("id").to_numpy()
-            for top in range(0, len(queries), _STRIP_QUERIES):
-                some = slice(top, top + _STRIP_QUERIES)
+            height = 1 + _STRIP_NUMBERS // (len(candidates) + 2**BIN_BITS)
+            for top in range(0, len(queries), height):
+                some = slice(top, top + height)
                 excess = (left[some, :shared] @ right[:, :shared].T).astype(np.int64)
                 excess -= floors[some, None]
                 excess[query_ids[some, None] == vec_ids] = -1
@@ -175,6 +177,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     if bound >= 2**62:
         raise ValueError("the scores could overflow a long; quantize with a smaller scale")
 
+    columns = max(columns, math.ceil(shuffle_partitions(queries.sparkSession) / rows))
     blocks = stage(_pack(candidates, columns))
     queries = queries.withColumn("floor", F.lit(-bound).cast("long"))
     for shift in reversed(range(0, (2 * bound).bit_length(), BIN_BITS)):

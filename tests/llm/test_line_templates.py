@@ -65,6 +65,12 @@ def test_copies_of_a_text_and_repeats_within_one_count_once(documents):
     assert values(cleaned, "doc_id", "text") == [*enumerate([*texts[:11], "", "a", "b"])]
 
 
+def test_the_first_text_can_keep_what_recurs(documents):
+    rows = [(None, "menu\na"), (5, "menu\nb"), (6, "menu\nc"), (7, "menu\nb")]
+    cleaned = drop_recurring_lines(documents(rows), TemplateRule(min_documents=3, keep_first=True))
+    assert values(cleaned, "doc_id", "text") == [(None, "a"), rows[1], (6, "c"), rows[3]]
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_a_corpus_with_a_hot_leaf_against_brute_force(documents, rng, request, is_large):
     if is_large:

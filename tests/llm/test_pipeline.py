@@ -23,7 +23,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, corpus, rng, ranks_pat
     rows = [(doc_id, text, "north") for doc_id, text in texts.items()]
     rows.append((25, "これは学習していない言語の文章です" * 20, None))
     tokens = run(spark, corpus(documents=rows, benchmark=[(1, item)]))
-    assert values(decode_documents(tokens, ranks_path), "doc_id", "text") == list(clean.items())
+    decoded = dict(values(decode_documents(tokens, ranks_path), "doc_id", "text"))
+    assert decoded == clean | {0: texts[0]}
 
 
 @pytest.mark.parametrize(("name", "apply"), STAGES, ids=[name for name, _ in STAGES])

@@ -41,6 +41,13 @@ def test_blocks_and_passes_find_what_sorting_does(frame, rng, monkeypatch, reach
     assert_same_rows(found.collect(), brute_force(queries, vectors, 7))
 
 
+def test_more_queries_than_a_task_scores_at_once(frame, rng):
+    queries = {vec_id: [rng.randint(-9, 9), rng.randint(-9, 9)] for vec_id in range(1500)}
+    candidates = dict(list(queries.items())[::100])
+    found = top_k(frame(queries.items(), VECTORS), frame(candidates.items(), VECTORS), 2)
+    assert_same_rows(found.collect(), brute_force(queries, candidates, 2))
+
+
 def test_odd_vectors_and_fewer_candidates_than_k(frame):
     usable = {1: [3, -1], 2: [], 3: [-2], 4: [1, 1, 9]}
     others = [(None, [5]), (5, None), (6, [1, None]), (1, [3, -1]), (3, [7])]
