@@ -7,6 +7,8 @@ that they were given.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from stallwise.llm.byte_bpe import encode_documents
 from stallwise.llm.decontamination import drop_contaminated
 from stallwise.llm.jobs import default_ranks_path, read_table
 from stallwise.llm.language_id import keep_identified, learn_languages
-from stallwise.llm.line_templates import drop_recurring_lines
+from stallwise.llm.line_templates import TemplateRule, drop_recurring_lines
 from stallwise.llm.simhash import drop_near_duplicates
-from stallwise.sources.scratch import stage
+from stallwise.sources.scratch import stage_result
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +32,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines whose template recurs, and bring ``n_chars`` up to date.
 
-    Every row stays. Those that end up empty are copies of each other to the next stage.
+    The first document with a template keeps it, or else nothing would be left of a text that has
+    many near copies. Every row stays; those that end up empty are copies to the next stage.
     """
-    cleaned = drop_recurring_lines(docs)
+    cleaned = drop_recurring_lines(docs, TemplateRule(keep_first=True))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -64,8 +67,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each writing Parquet to the cluster's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, each writing Parquet to the cluster's shared folder.
+
+    Only the last stage's table is kept, until the application ends.
+    """
+
+    def last_stage() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for _, apply in STAGES[:-1]:
+            docs = stage_result(partial(apply, spark, docs, sf_dir))
+        return STAGES[-1][1](spark, docs, sf_dir)
+
+    return stage_result(last_stage)
