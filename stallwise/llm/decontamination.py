@@ -4,6 +4,9 @@ An item that may have k edits is cut into k + 1 pieces. An edit spoils one piece
 occurrence holds one piece exactly. One automaton finds all pieces in a single pass over a text,
 and only the surroundings of a hit are verified, by bit-parallel edit distance. No match is missed.
 
+The same hits reveal long verbatim excerpts, such as what is left of an item after some of its
+lines were dropped as boilerplate.
+
 Texts and items are compared as folded words. An edit inserts, deletes or replaces one word.
 """
 
@@ -11,9 +14,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -32,7 +36,35 @@ PART_BYTES = 4 << 20
 # Thai, kana and ideographs are written without spaces, so each of them counts as a word.
 _UNSPACED = re.compile(r"[฀-๿぀-ヿ㐀-鿿]")
 
-_MATCH = "item_id long, item_words int, distance int, first_word int, end_word int"
+_MATCH = "item_id long, item_words int, kind string, distance int, first_word int, end_word int"
+
+
+@dataclass(frozen=True)
+class MatchRule:
+    """When a text counts as holding an item.
+
+    The whole item may have ``error_rate`` times its words as edits, rounded down. Failing that,
+    ``excerpt_words`` of its words in a row are enough, unless that is None. Items of fewer than
+    ``min_words`` words turn up everywhere by chance, and never count.
+    """
+
+    error_rate: float = 0.2
+    excerpt_words: int | None = 9
+    min_words: int = 4
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.error_rate < 1:
+            raise ValueError("the error rate must be from 0 to below 1")
+        if self.min_words < 1 or self.excerpt_words is not None and self.excerpt_words < 1:
+            raise ValueError("an item and an excerpt need at least one word")
+
+    def budget(self, words: int) -> int:
+        return int(words * self.error_rate)
+
+    def pieces(self, words: int) -> int:
+        """The budget plus one; more only if an excerpt could otherwise fit between two cuts."""
+        longest = (self.excerpt_words + 1) // 2 if self.excerpt_words else words
+        return max(self.budget(words) + 1, -(-words // longest))
 
 
 def spaced_words(text: str) -> str:
@@ -52,23 +84,45 @@ def _merged(starts: Iterable[int], length: int) -> Iterator[tuple[int, int]]:
     yield max(first, 0), end
 
 
+def _closest(
+    pattern: Sequence[str], words: Sequence[str], starts: set[int], budget: int
+) -> tuple[int, int]:
+    """The distance and end of the best match that begins within ``budget`` of one of the starts."""
+    tried = []
+    for first, end in _merged([start - budget for start in starts], len(pattern) + 2 * budget):
+        distance, length = closest_match(pattern, words[first:end])
+        tried.append((distance, first + length))
+    return min(tried)
+
+
+def _longest_run(pattern: Sequence[str], words: Sequence[str], starts: set[int]) -> tuple[int, int]:
+    """The span of the longest run of equal words, when the pattern is laid at one of the starts."""
+    runs = []
+    for start in starts:
+        overlap = range(max(start, 0), min(start + len(pattern), len(words)))
+        for is_equal, places in groupby(overlap, lambda at: words[at] == pattern[at - start]):
+            if is_equal:
+                first, *others = places
+                runs.append((-len(others) - 1, first))
+    minus_length, first = min(runs)
+    return first, first - minus_length
+
+
 class ItemMatcher:
     """Some benchmark items. Their automaton is built by the process that first uses it."""
 
-    def __init__(self, items: Iterable[tuple[int, str]], error_rate: float, min_words: int) -> None:
+    def __init__(self, items: Iterable[tuple[int, str]], rule: MatchRule) -> None:
         worded = [(item_id, spaced_words(text).split()) for item_id, text in items]
-        self.items = [
-            (item_id, words, int(len(words) * error_rate))
-            for item_id, words in worded
-            if len(words) >= min_words
-        ]
+        self.items = [(item_id, words) for item_id, words in worded if len(words) >= rule.min_words]
+        self.rule = rule
 
     @cached_property
     def _pieces(self) -> ahocorasick.Automaton:
         """Finds the pieces; each knows its items, and after how many of their words it ends."""
         owners = defaultdict(list)
-        for item, (_, words, budget) in enumerate(self.items):
-            cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
+        for item, (_, words) in enumerate(self.items):
+            pieces = self.rule.pieces(len(words))
+            cuts = [len(words) * piece // pieces for piece in range(pieces + 1)]
             for start, end in pairwise(cuts):
                 owners[f" {' '.join(words[start:end])} "].append((item, end))
         automaton = ahocorasick.Automaton()
@@ -87,21 +141,22 @@ class ItemMatcher:
                 starts[item].add(words_passed - end)
         return starts
 
-    def matches(self, text: str) -> list[tuple[int, int, int, int, int]]:
-        """The closest occurrence in ``text`` of every item that has one within its budget."""
+    def matches(self, text: str) -> list[tuple[int, int, str, int, int, int]]:
+        """For every item in ``text``, its closest occurrence or else its longest excerpt."""
         spaced = spaced_words(text)
         hits = self._hits(spaced)
         words, found = spaced.split() if hits else [], []
         for item, starts in hits.items():
-            item_id, pattern, budget = self.items[item]
-            tried = []
-            for first, end in _merged([s - budget for s in starts], len(pattern) + 2 * budget):
-                distance, length = closest_match(pattern, words[first:end])
-                tried.append((distance, first + length))
-            distance, end = min(tried)
+            item_id, pattern = self.items[item]
+            budget = self.rule.budget(len(pattern))
+            distance, end = _closest(pattern, words, starts, budget)
             if distance <= budget:
                 start = match_start(pattern, words, end)
-                found.append((item_id, len(pattern), distance, start, end))
+                found.append((item_id, len(pattern), "whole", distance, start, end))
+            elif self.rule.excerpt_words:
+                start, end = _longest_run(pattern, words, starts)
+                if end - start >= self.rule.excerpt_words:
+                    found.append((item_id, len(pattern), "excerpt", 0, start, end))
         return found
 
 
@@ -131,35 +186,30 @@ def _scan(keyed: DataFrame, matcher: ItemMatcher) -> DataFrame:
     return found
 
 
-def _matches(
-    documents: DataFrame, benchmark: DataFrame, error_rate: float, min_words: int
-) -> DataFrame:
-    if not 0 <= error_rate < 1 or min_words < 1:
-        raise ValueError("the error rate must be from 0 to below 1, and an item needs a word")
+def _matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     keyed = documents.select(document_key().alias("document"), "text")
-    scans = [_scan(keyed, ItemMatcher(part, error_rate, min_words)) for part in _parts(benchmark)]
+    scans = [_scan(keyed, ItemMatcher(part, rule)) for part in _parts(benchmark)]
     return reduce(DataFrame.union, scans)
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.2, min_words: int = 4
+    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """One row per document and item (``item_id``, ``text``) that occurs in it.
+    """One row per document and item (``item_id``, ``text``) that it holds.
 
-    An item may have ``error_rate`` times its ``item_words`` edits, rounded down. A row gives the
-    ``distance`` of the closest occurrence, the earliest if several tie, and its span from
-    ``first_word`` up to ``end_word``. Null texts match nothing, and neither do items of fewer
-    than ``min_words`` words, which turn up everywhere by chance. Repeated rows count once.
+    The ``kind`` is ``whole``, with the ``distance`` of the closest occurrence, or ``excerpt``.
+    Its span runs from ``first_word`` up to ``end_word``; of several that tie, it is the earliest.
+    Null and empty texts match nothing, and repeated rows count once.
     """
-    found = _matches(documents, benchmark, error_rate, min_words).distinct()
+    found = _matches(documents, benchmark, rule).distinct()
     return found.select("document.doc_id", *found.columns[1:])
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.2, min_words: int = 4
+    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    found = _matches(documents, benchmark, error_rate, min_words)
+    found = _matches(documents, benchmark, rule)
     decisions = found.groupBy("document").agg(F.count("*").alias("decision"))
     decided, items_found = with_decisions(documents, decisions)
     return decided.where(F.isnull(items_found)).drop(items_found)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm.byte_bpe import decode_documents, encode_documents
-from stallwise.llm.decontamination import find_contamination
+from stallwise.llm.decontamination import MatchRule, find_contamination
 from stallwise.llm.html_text import extract_main_text
 from stallwise.llm.language_id import identify_languages, learn_languages
 from stallwise.llm.licenses import find_licenses
@@ -78,11 +78,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(
-    spark: SparkSession, data_dir: str, *, error_rate: float = 0.2
+    spark: SparkSession, data_dir: str, *, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """List which documents hold which benchmark items, verbatim or slightly edited."""
+    """List which documents hold which benchmark items, slightly edited or in long excerpts."""
     documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark, error_rate=error_rate)
+    return find_contamination(documents, benchmark, rule)
 
 
 def simhash_groups(

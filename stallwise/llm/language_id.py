@@ -144,7 +144,7 @@ class LanguageModel:
 
 
 def _samples(labelled: DataFrame, passages: int) -> DataFrame:
-    """Per ``lang``, ``passages`` drawn by hash from anywhere in as many documents as possible."""
+    """Per ``lang``, distinct ``passages``, drawn by hash from as many documents as possible."""
     draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", draw.alias("draw"))
@@ -159,7 +159,8 @@ def _samples(labelled: DataFrame, passages: int) -> DataFrame:
     return (
         drawn.select("lang", "draw", pieces)
         .where(F.col("passage").rlike(r"\p{L}"))
-        .distinct()
+        .groupBy("lang", "passage")
+        .agg(F.min("draw").alias("draw"))
         .withColumn("turn", F.row_number().over(in_document))
         .withColumn("place", F.row_number().over(in_language))
         .where(F.col("place") <= passages)

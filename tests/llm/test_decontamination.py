@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
+from string import ascii_lowercase as LETTERS
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stallwise.llm import decontamination
-from stallwise.llm.decontamination import ItemMatcher, drop_contaminated, find_contamination
+from stallwise.llm.decontamination import (
+    ItemMatcher,
+    MatchRule,
+    drop_contaminated,
+    find_contamination,
+)
 from stallwise.llm.edit_distance import closest_match
 from stallwise.llm.jobs import benchmark_contamination
 from tests.llm.texts import ODD_TEXTS, prose, words
@@ -40,15 +48,22 @@ def test_bit_vectors_give_the_distances_of_the_full_table(pattern, text):
 @settings(deadline=None, max_examples=500, database=None)
 @given(st.lists(few_words(4, 16), max_size=4), few_words(10, 80), st.sampled_from([0, 0.2, 0.45]))
 def test_the_pieces_lose_no_match(items, text, error_rate):
-    matcher = ItemMatcher(enumerate(map(" ".join, items)), error_rate, min_words=1)
+    rule = MatchRule(error_rate, excerpt_words=6, min_words=1)
+    matcher = ItemMatcher(enumerate(map(" ".join, items)), rule)
     found = {match[0]: match[2:] for match in matcher.matches(" ".join(text))}
     for item_id, item in enumerate(items):
         row = last_row(item, text)
-        assert (item_id in found) == (min(row) <= int(len(item) * error_rate))
-        if item_id in found:
-            distance, start, end = found[item_id]
-            assert (distance, end) == (min(row), row.index(min(row)))
+        at, _, run = SequenceMatcher(None, text, item, autojunk=False).find_longest_match()
+        if min(row) <= int(len(item) * error_rate):
+            kind, distance, start, end = found[item_id]
+            assert (kind, distance, end) == ("whole", min(row), row.index(min(row)))
             assert last_row(item, text[start:end], start_anywhere=False)[-1] == distance
+        else:
+            assert found.get(item_id) == (("excerpt", 0, at, at + run) if run >= 6 else None)
+
+
+def test_the_usual_rule_cuts_an_item_into_its_budget_plus_one():
+    assert all(MatchRule().pieces(words) == words // 5 + 1 for words in range(1, 2000))
 
 
 def test_an_item_is_found_up_to_its_budget_of_edits(documents, frame):
@@ -57,11 +72,18 @@ def test_an_item_is_found_up_to_its_budget_of_edits(documents, frame):
         ITEM.replace("these", "those").replace("most", "very most"),
         ITEM.replace("these", "those").replace("most", "very most").replace("flows ", ""),
         "他问道：哪条河流经过的首都最多呢？没有人知道。",
+        f"Recite: {' '.join(LETTERS[3:12])}",
+        f"Recite: {' '.join(LETTERS[3:11])}",
     ]
-    benchmark = frame([(7, ITEM), (8, "哪条河流经过的首都最多"), (9, "Danube")], "item_id int, text string")
+    items = [(7, ITEM), (8, "哪条河流经过的首都最多"), (9, "Danube"), (10, " ".join(LETTERS))]
+    benchmark = frame(items, "item_id int, text string")
     found = find_contamination(documents(enumerate(texts)), benchmark)
-    expected = [(0, 7, 10, 0, 1, 11), (1, 7, 10, 2, 0, 11), (3, 8, 11, 0, 3, 14)]
-    assert values(found, *found.columns) == expected
+    assert values(found, *found.columns) == [
+        (0, 7, 10, "whole", 0, 1, 11),
+        (1, 7, 10, "whole", 2, 0, 11),
+        (3, 8, 11, "whole", 0, 3, 14),
+        (4, 10, 26, "excerpt", 0, 1, 10),
+    ]
 
 
 def test_a_benchmark_in_several_parts_finds_the_same(documents, frame, rng, monkeypatch):

@@ -82,6 +82,12 @@ def test_documents_in_no_learned_language_are_rejected(documents, labelled, rng)
     assert_same_rows(kept.collect(), documents(good).collect())
 
 
+def test_copies_of_one_text_do_not_crowd_out_the_sample(documents, labelled):
+    copies = [(doc_id, "the same banner again", "south") for doc_id in range(1000, 1400)]
+    once, often = (learn_languages(documents(labelled + rows)) for rows in (copies[:1], copies))
+    assert once.parsers["south"].phrase_bits == often.parsers["south"].phrase_bits
+
+
 def test_a_tie_goes_to_the_first_name(documents):
     rows = documents([(1, "same words", "b"), (2, "same words", "a")] * 700)
     found = identify_languages(rows.limit(1), learn_languages(rows))

@@ -27,6 +27,13 @@ def test_planted_cases_go_and_clean_documents_stay(spark, corpus, rng, ranks_pat
     assert decoded == clean | {0: texts[0]}
 
 
+def test_an_item_is_caught_even_after_line_dedup_took_its_inner_lines(spark, corpus, rng):
+    item = "\n".join(prose(rng, 12) for _ in range(4))
+    texts = [f"{prose(rng, 50)} {item} {prose(rng, 50)}" for _ in range(12)] + [prose(rng, 50)]
+    rows = [(doc_id, text, "north") for doc_id, text in enumerate(texts)]
+    assert values(run(spark, corpus(documents=rows, benchmark=[(1, item)])), "doc_id") == [12]
+
+
 @pytest.mark.parametrize(("name", "apply"), STAGES, ids=[name for name, _ in STAGES])
 def test_a_stage_takes_odd_rows_on_its_own(spark, corpus, documents, name, apply):
     rows = [(doc_id, text, "north", None, 0) for doc_id, text in enumerate(ODD_TEXTS)]
