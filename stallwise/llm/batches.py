@@ -88,7 +88,7 @@ def map_texts(
     def work(batches):
         for batch, texts in text_slices(batches, text):
             values = [pa.array(column, kind) for column, kind in zip(compute(texts), types)]
-            yield pa.record_batch([*batch.select(keep).columns, *values], [*keep, *new.names])
+            yield pa.record_batch([*map(batch.column, keep), *values], [*keep, *new.names])
 
     schema = StructType([*rows.select(*keep).schema, *new])
     return map_batches(rows.select(*dict.fromkeys([*keep, text])), work, schema)

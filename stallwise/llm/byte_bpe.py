@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Sequence
 from contextlib import closing
 from functools import cached_property, lru_cache
 
@@ -43,6 +44,9 @@ CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.it
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# A rank file is broadcast, so a larger one is refused. That leaves room for millions of ids.
+MAX_RANKS_BYTES = 64 << 20
+
 # The library keeps several hundred bytes per token until a call returns.
 _WORDS_PER_CALL = 2_000
 
@@ -136,18 +140,25 @@ def codec(ranks: bytes) -> ByteBpe:
 
 
 def broadcast_ranks(spark: SparkSession, ranks_path: str) -> Broadcast[bytes]:
-    """Send a rank file, about 17 bytes per id, to the executors. A bare path is a local one."""
+    """Send a rank file to the executors. A bare path is a local one."""
     if ":/" not in ranks_path:
         ranks_path = f"file://{os.path.abspath(ranks_path)}"
-    file_system, path = Location(spark, ranks_path).resolve()
+    file = Location(spark, ranks_path)
+    if file.size() > MAX_RANKS_BYTES:
+        raise ValueError(f"{ranks_path} is too large for a rank file")
+    file_system, path = file.resolve()
     with closing(file_system.open(path)) as stream:
         return spark.sparkContext.broadcast(bytes(stream.readAllBytes()))
 
 
 def encode_documents(
-    documents: DataFrame, ranks_path: str, *, with_offsets: bool = True
+    documents: DataFrame,
+    ranks_path: str,
+    *,
+    keep: Sequence[str] = ("doc_id",),
+    with_offsets: bool = True,
 ) -> DataFrame:
-    """Every row's ``doc_id`` and the ``ids`` of its whole text, without special tokens.
+    """Every row's ``keep`` columns and the ``ids`` of its whole text, without special tokens.
 
     ``starts`` and ``ends`` give each token's span in code points. Tokens that split a character
     all include that character in their span. A null or empty text has no tokens, and repeated
@@ -161,7 +172,7 @@ def encode_documents(
         return [ids, *vocabulary.character_spans(texts, ids)] if with_offsets else [ids]
 
     spans = ", starts array<int>, ends array<int>" if with_offsets else ""
-    return map_texts(documents, ["doc_id"], compute, "ids array<int>" + spans)
+    return map_texts(documents, keep, compute, "ids array<int>" + spans)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:

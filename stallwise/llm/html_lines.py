@@ -42,6 +42,9 @@ _ENDS = {
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses a number of thousands of digits, and eight are already beyond all characters.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False, slots=True)
 class Block:
@@ -129,6 +132,9 @@ class _LineReader(HTMLParser):
             return self.parse_bogus_comment(start)
 
     def close(self) -> None:
+        # Like a browser, drop a tag or comment that never ends. Retrying it takes quadratic time.
+        if self.rawdata.startswith("<"):
+            self.rawdata = ""
         super().close()
         while self._open:
             self._pop()
@@ -170,6 +176,6 @@ class _LineReader(HTMLParser):
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The page's lines that aren't blank, and its blocks, both in page order."""
     reader = _LineReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.close()
     return reader.lines, reader.blocks

@@ -60,7 +60,7 @@ class Template(NamedTuple):
 
 
 def standard_templates() -> list[Template]:
-    """The notices and headers of the common open licenses, and "all rights reserved"."""
+    """The tags, notices, titles and headers of common open licenses, and "all rights reserved"."""
     table = tomllib.loads(files(__package__).joinpath("license_templates.toml").read_text("utf-8"))
     notices = [
         Template(license_id, f"{opening} {name}")
@@ -68,7 +68,9 @@ def standard_templates() -> list[Template]:
         for name in names
         for opening in table["openings"]
     ]
-    return [*notices, *map(Template._make, table["texts"].items())]
+    tags = [Template(name, f"SPDX-License-[Identifier: {name}]") for name in table["names"]]
+    quoted = [Template(*entry) for kind in ("titles", "texts") for entry in table[kind].items()]
+    return [*tags, *notices, *quoted]
 
 
 class _Compressor:

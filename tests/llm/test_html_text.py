@@ -75,6 +75,12 @@ def test_references_white_space_and_unseen_text():
     assert main_text(page).split("\n") == expected
 
 
+def test_hostile_markup_neither_fails_nor_leaks():
+    assert main_text(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
+    for endless in ("<a ", "<!--", "<![", "</x"):
+        assert main_text("<p>Cut off" + endless * 50_000) == "Cut off"
+
+
 def test_smoothing_keeps_a_level_and_the_threshold_is_the_best_split():
     assert smooth(np.full(2, 3.0), sigma=2) == pytest.approx([3, 3])
     values = np.random.default_rng(0).exponential(size=40)

@@ -39,7 +39,10 @@ def test_a_stage_takes_odd_rows_on_its_own(spark, corpus, documents, name, apply
     rows = [(doc_id, text, "north", None, 0) for doc_id, text in enumerate(ODD_TEXTS)]
     docs = documents([*rows, *rows, (None, "Word and word", None), (None, None)])
     result = apply(spark, docs, corpus(benchmark=[(None, None)]))
-    assert result.columns == (["doc_id", "ids", "n_tokens"] if name == "byte_bpe" else docs.columns)
+    if name == "byte_bpe":
+        assert set(values(result, "is_lossless")) == {True}
+    else:
+        assert result.columns == docs.columns
     assert result.count() == {"language_id": 9, "simhash_near_dedup": 7}.get(name, 18)
     if name == "line_dedup":
         assert result.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
