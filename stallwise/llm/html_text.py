@@ -33,7 +33,8 @@ _FURNITURE_WORDS = frozenset(
     "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _STORY_WORDS | {"content", "main"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -49,7 +50,7 @@ class _Place:
     holder: Block
     branch: Block
     article: Block | None = None
-    in_main: bool = False
+    declared_as: frozenset[str] = frozenset()
     in_article_header: bool = False
     is_furniture: bool = False
 
@@ -90,15 +91,16 @@ def _places(lines: list[Line], blocks: list[Block]) -> list[_Place]:
         # An article within an article is a reader's comment on it.
         if block.tag in _FURNITURE_TAGS or block.tag == "article" and outer.article:
             signs.add(block.tag)
-        is_title = signs == {"header"} and bool(outer.in_main or names & _CONTENT_WORDS - {"main"})
-        is_main = block.tag in ("article", "main") or not names.isdisjoint(_CONTENT_WORDS)
+        declared_as = outer.declared_as | _CONTENT_WORDS & {block.tag, *names}
+        in_story = block.parent.tag == "main" or not declared_as.isdisjoint(_STORY_WORDS)
+        is_title = signs == {"header"} and in_story
         groups = block.end - block.first > 1 and (block.tag not in PROSE or block.tag == "td")
         holder = block if groups or block.tag == "article" else outer.holder
         places[block] = _Place(
             holder,
             block if holder in (block, block.parent) else outer.branch,
             block if block.tag == "article" else outer.article,
-            outer.in_main or is_main,
+            declared_as,
             outer.in_article_header or is_title and block not in frames,
             outer.is_furniture or bool(signs) and not is_title and block not in frames,
         )
@@ -118,7 +120,7 @@ def _weighted_text(lines: list[Line], places: list[_Place], eligible: list[int])
     headed = {places[n].holder for at in headlines for n in eligible[at : at + 2]}
     text = np.zeros(len(lines))
     for n in eligible:
-        signs = places[n].in_main + (places[n].holder in headed)
+        signs = bool(places[n].declared_as) + (places[n].holder in headed)
         text[n] = (len(lines[n].text) - lines[n].link_chars) * _EMPHASIS**signs
     return text
 
@@ -141,6 +143,20 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[spread.argmax() + 1]
 
 
+def _sections(best: Block, lines: list[Line], places: list[_Place]) -> set[Block]:
+    """The holders that make one text with ``best``: its like, and the one with the headline."""
+    headed = {place.holder for line, place in zip(lines, places) if line.block.tag == "h1"}
+    frame = best
+    while frame not in headed and frame.parent:
+        frame = frame.parent
+    is_framed = frame is not best and frame.end - frame.first < len(lines)
+    if not (is_framed or best.tag == "section" or "class" in best.attributes):
+        return {best}
+    siblings = {place.holder for place in places if place.holder.parent is best.parent}
+    alike = {holder for holder in siblings if holder.kind == best.kind}
+    return alike | {frame} if is_framed else alike
+
+
 def _region(lines: list[Line], places: list[_Place], dense: dict[int, float]) -> range:
     """The lines around the holder that has the most dense text. ``dense`` has that of each line."""
     votes: Counter[Block] = Counter()
@@ -151,20 +167,17 @@ def _region(lines: list[Line], places: list[_Place], dense: dict[int, float]) ->
     if article := places[peak].article:
         return range(article.first, article.end)
 
-    parent, usual = best.parent, places[peak].branch.kind
-
-    def is_section(holder: Block) -> bool:
-        is_named = holder.tag == "section" or "class" in holder.attributes
-        return holder is best or is_named and holder.kind == best.kind and holder.parent is parent
-
-    # Without an article to go by, the region ends where the holder's own running text does.
-    own = [
-        n
-        for n, place in enumerate(places)
-        if is_section(place.holder) and (place.branch.tag in PROSE or place.branch.kind == usual)
-    ]
-    headlines = [n for n in range(max(own[0] - 3, 0), own[0] + 1) if lines[n].block.tag == "h1"]
-    return range(headlines[-1] if headlines else own[0], own[-1] + 1)
+    # Without an article to go by, the region ends where the holder's own running text does. That
+    # is its paragraphs, and the boxes like the densest; if that has no like, the dense ones.
+    sections, usual = _sections(best, lines, places), places[peak].branch
+    held = {n: place.branch for n, place in enumerate(places) if place.holder in sections}
+    boxes = [n for n, branch in held.items() if branch.kind == usual.kind]
+    if len(boxes) == 1:
+        boxes = [n for n, branch in held.items() if branch.tag == usual.tag and n in dense]
+    own = [*boxes, *(n for n, branch in held.items() if branch.tag in PROSE)]
+    first, last = min(own), max(own)
+    headlines = [n for n in range(max(first - 3, 0), first + 1) if lines[n].block.tag == "h1"]
+    return range(headlines[-1] if headlines else first, last + 1)
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:

@@ -4,7 +4,8 @@ Lines descend a tree of fixed depth, first by their number of tokens and then by
 tokens (He, Zhu, Zheng and Lyu, "Drain: an online log parsing approach with fixed depth tree",
 2017). Within a leaf, a line's template is the line with its variable fields replaced by ``<*>``:
 
-* a token with a digit is always variable, as it is on the way down the tree;
+* a token with a digit is variable, as it is on the way down the tree, unless over two thirds of
+  the line's tokens have one: in a row of figures, they are the content;
 * of the other tokens, those that most lines of the leaf have in the same position are fixed,
   until they make up the share ``similarity``. Tokens under half as common as those are variable.
 
@@ -68,8 +69,13 @@ def _candidates(documents: DataFrame, rule: TemplateRule) -> DataFrame:
     lines = _lines(documents, rule.depth)
     busy = lines.groupBy("leaf").count().where(F.col("count") >= rule.min_documents)
     chosen = lookup(lines, busy.select("leaf"), ["leaf"], "left_semi")
-    masked = chosen.select("document", "line_no", "leaf", _masked(_tokens()).alias("wording"))
-    return stage(masked.withColumn("wording_id", _identity("wording")))
+    tokens = F.col("tokens")
+    is_figures = 3 * F.regexp_count("line", F.lit(_TOKEN_WITH_DIGIT)) > 2 * F.size(tokens)
+    wording = F.when(is_figures, F.array_join(tokens, " ")).otherwise(_masked(tokens))
+    worded = chosen.withColumn("tokens", _tokens()).select(
+        "document", "line_no", "leaf", wording.alias("wording")
+    )
+    return stage(worded.withColumn("wording_id", _identity("wording")))
 
 
 def _identity(text: str) -> Column:

@@ -50,6 +50,12 @@ LAYOUTS = {
         <div><p>{SECOND}</p></div><div><p>© The Daily</p></div></div>""",
     "sections": "<div><h1>{}</h1><div class=part><p>{}<p>{}</div><div><a href=x>Buy now</a></div>"
     "<div class=part><p>{}<p>{}</div></div><div>© The Daily</div>".format(*BLOCKS),
+    "nameless sections": """<div><a href=x>Home</a></div><div><h1>{}</h1><p>{}<div><p>{}<p>{}</div>
+        <p>{}</div><div>© The Daily</div>""".format(*BLOCKS),
+    "groups under a headline": """<div><a href=x>Home</a></div><div><h1>{}</h1><div><p>{}<p>{}</div>
+        <div><p>{}<p>{}</div></div><div><p>About us<p>© The Daily</div>""".format(*BLOCKS),
+    "a name for every box": """<div><ul>{}</ul></div><div><h1>{}</h1><div class=a>{}</div>
+        <div class=b>{}</div><div class=c>{}</div><div class=d>{}</div>""".format(LINKS, *BLOCKS),
     "double breaks": f"<div><a href=x>Home</a></div><div>{'<br> <br>'.join(BLOCKS)}</div>",
 }
 
@@ -59,6 +65,11 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_an_article_of_one_word_beats_the_name_of_the_site():
+    page = '<div id="content"><header><h1>The Daily Bugle</h1></header><article><p>Yes.</article>'
+    assert main_text(page) == "Yes."
+
+
 def test_the_ratio_decides_where_markup_says_nothing():
     tagged = "".join(f"<div>{re.sub(r'(\w+)', r'<i>\1</i>', FIRST)}</div>" for _ in range(4))
     plain = f"<div>{SECOND}</div>" * 3

@@ -19,7 +19,8 @@ RULE = TemplateRule(min_documents=3)
 def brute_force(texts: list[str], rule: TemplateRule) -> list[str]:
     def fields(line: str) -> list[tuple]:
         tokens = ["<*>" if re.search("[0-9]", token) else token for token in line.split()]
-        return [(len(tokens), *tokens[: rule.depth], *field) for field in enumerate(tokens)]
+        wording = line.split() if tokens.count("<*>") > 2 * len(tokens) / 3 else tokens
+        return [(len(tokens), *tokens[: rule.depth], *field) for field in enumerate(wording)]
 
     support = Counter(f for text in texts for line in text.split("\n") for f in fields(line))
 
@@ -65,6 +66,12 @@ def test_copies_of_a_text_and_repeats_within_one_count_once(documents):
     assert values(cleaned, "doc_id", "text") == [*enumerate([*texts[:11], "", "a", "b"])]
 
 
+def test_rows_of_figures_recur_only_if_the_figures_do(documents):
+    texts = [f"{n} {n}.5 x{n} Total\n1/2" for n in range(5)]
+    cleaned = drop_recurring_lines(documents(enumerate(texts)), RULE)
+    assert values(cleaned, "text") == [text.removesuffix("\n1/2") for text in texts]
+
+
 def test_the_first_text_can_keep_what_recurs(documents):
     rows = [(None, "menu\na"), (5, "menu\nb"), (6, "menu\nc"), (7, "menu\nb")]
     cleaned = drop_recurring_lines(documents(rows), TemplateRule(min_documents=3, keep_first=True))
