@@ -79,6 +79,7 @@ TOPICS: dict[str, list[Job]] = {
         follow_up.alert_rate_trend,
         follow_up.alert_audit_sample,
         reviews.alert_review_precision,
+        reviews.abuse_review_queue,
         vouchers.voucher_exposure,
         vouchers.referral_rings,
         discounts.discount_funding_split,

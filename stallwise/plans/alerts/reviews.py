@@ -1,25 +1,34 @@
-"""The alert against the review desk's verdicts.
+"""The alert against the review desk's verdicts, and what the desk should look at next.
 
 Reviewed lines aren't a random sample, so these figures describe the reviewed lines only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.functions.days import day_of
+from stallwise.clock import today
+from stallwise.functions.days import DayRange, day_of, moment
 from stallwise.functions.measures import MONEY, converted, ratio, total
 from stallwise.functions.text import named
-from stallwise.operators.dedupe import latest_lines
+from stallwise.operators.dedupe import latest_lines, latest_lines_where
+from stallwise.operators.joins import Lookup
 from stallwise.plans.alerts.rule import is_alerting, price_gap
+from stallwise.plans.conditions import is_retail
 from stallwise.settings import AlertRule
+from stallwise.sources.scratch import stage
 from stallwise.sources.warehouse import Warehouse
 
+# A group's rate of abuse starts from this many reviews at the rate of the next wider group.
+PRIOR_REVIEWS = 5
+
 
-def verdicts(warehouse: Warehouse) -> DataFrame:
+def verdicts(reviews: DataFrame) -> DataFrame:
     """Per line_id with a decided review, whether the latest such says that it ``is_abuse``."""
-    decided = warehouse.table("discount_reviews").where(F.col("is_abuse").isin(0, 1))
+    decided = reviews.where(F.col("is_abuse").isin(0, 1))
     latest = F.max_by("is_abuse", "reviewed_at") == 1
     return decided.groupBy("line_id").agg(latest.alias("is_abuse"))
 
@@ -46,7 +55,7 @@ def alert_review_precision(
     missed = F.count_if(~alerts & is_abuse)
     return (
         latest_lines(loads)
-        .join(verdicts(warehouse), "line_id", "left")
+        .join(verdicts(warehouse.table("discount_reviews")), "line_id", "left")
         .groupBy("week_start", "cat1")
         .agg(
             F.count_if(alerts).alias("alert_lines"),
@@ -58,3 +67,65 @@ def alert_review_precision(
             ratio(confirmed, confirmed + missed).alias("reviewed_recall"),
         )
     )
+
+
+def _abuse_rate(wider_rate: Column) -> Column:
+    return (F.sum("abused") + PRIOR_REVIEWS * wider_rate) / (F.sum("reviewed") + PRIOR_REVIEWS)
+
+
+def abuse_review_queue(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date | None = None,
+    rule: AlertRule = AlertRule(),
+    history_days: int = 60,
+) -> DataFrame:
+    """Rate the day's discounted retail lines by their risk of abuse, whether or not they alert.
+
+    The risk is the share of abuse among earlier reviewed lines that were discounted as deeply, in
+    tenths, with a voucher of the same family, which is its code without digits. Reviewing by
+    ``expected_loss`` finds the most money first. Only reviews from before the day are learnt
+    from, so ``is_abuse``, where the desk has decided since, tests the risk.
+    """
+    as_of = as_of or today()
+    warehouse = Warehouse(spark, data_dir)
+    reviews, is_today = warehouse.table("discount_reviews"), F.col("is_today")
+    is_priced = is_retail() & (F.col("unit_price") > 0) & F.isnotnull("paid_price")
+    digitless = F.regexp_replace("voucher_code", "[0-9]", "")
+    lines = latest_lines_where(
+        warehouse.loads(as_of),
+        is_priced & DayRange.ending(as_of, history_days + 1).holds("order_create_date"),
+        "order_id",
+        "sku",
+        "voucher_code",
+        is_alerting(rule).eqNullSafe(True).alias("is_alerting"),
+        (F.col("order_create_date") >= moment(as_of)).alias("is_today"),
+        F.expr("least(greatest(10 * paid_price div unit_price, 0), 10)").alias("tenths"),
+        F.concat_ws(":", F.lit("voucher"), digitless).alias("family"),
+        converted(price_gap()).alias("gap"),
+    )
+    lines = stage(lines)
+
+    labels = verdicts(reviews.where(F.col("reviewed_at") < moment(as_of)))
+    kin = ["tenths", "family"]
+    tallies = [F.count_if("is_abuse").alias("abused"), F.count("*").alias("reviewed")]
+    counts = stage(lines.where(~is_today).join(labels, "line_id").groupBy(kin).agg(*tallies))
+    overall = F.lit(counts.agg((total("abused") + 1) / (total("reviewed") + 2)).first()[0])
+    by_depth = _abuse_rate(overall).alias("by_depth")
+    depths = Lookup(counts.groupBy("tenths").agg(by_depth), ["tenths"])
+    by_family = _abuse_rate(F.max("by_depth")).alias("by_family")
+    families = Lookup(depths.attach(counts).groupBy(kin).agg(by_family), kin)
+
+    risk = F.coalesce("by_family", "by_depth", overall)
+    discounted = lines.where(is_today & (F.col("tenths") < 10))
+    return (
+        families.attach(depths.attach(discounted, "left"), "left")
+        .join(verdicts(reviews), "line_id", "left")
+        .select(
+            *["line_id", "order_id", "sku", "voucher_code", "is_alerting"],
+            risk.alias("abuse_risk"),
+            (risk * F.col("gap").cast("double")).alias("expected_loss"),
+            "is_abuse",
+        )
+    )

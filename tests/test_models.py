@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stallwise.plans.alerts.anomalies import discount_anomaly_scores
 from stallwise.plans.alerts.fulfillment import fulfillment_risk
+from stallwise.plans.alerts.reviews import abuse_review_queue
 from stallwise.plans.campaigns.elasticity import price_elasticity
 from stallwise.plans.campaigns.recommendation import best_discount, campaign_price_recommendation
 from stallwise.plans.campaigns.response_backtest import campaign_response_backtest
@@ -29,6 +30,11 @@ def as_pandas(rows) -> pd.DataFrame:
     return pd.DataFrame(rows.collect(), columns=rows.columns)
 
 
+def area_under_curve(scores: pd.Series, is_positive: pd.Series) -> float:
+    mean_rank = scores.rank()[is_positive].mean()
+    return (mean_rank - (is_positive.sum() + 1) / 2) / (~is_positive).sum()
+
+
 def test_a_series_is_continued_despite_a_sale_day():
     series = (1000 + 2 * np.arange(120)) * np.resize([1.2, 0.9, 0.8, 0.8, 0.9, 1.1, 1.3], 120)
     history = series[:106].copy()
@@ -96,11 +102,16 @@ def test_the_forecast_does_not_see_the_days_it_predicts(spark, tables):
 def test_risks_tell_unfulfilled_lines_apart_and_are_calibrated(spark, sample_dir):
     lines = as_pandas(fulfillment_risk(spark, sample_dir("sf0.1")))
     lost = lines.is_unfulfilled == 1
-    area_under_curve = (lines.risk.rank()[lost].mean() - (lost.sum() + 1) / 2) / (~lost).sum()
-    assert area_under_curve > 0.75
+    assert area_under_curve(lines.risk, lost) > 0.75
     assert lines.risk.mean() == pytest.approx(lost.mean(), abs=0.02)
 
 
+def test_the_abuse_risk_beats_the_alert_on_the_days_own_reviews(spark, sample_dir):
+    lines = as_pandas(abuse_review_queue(spark, sample_dir("sf0.1")).dropna(subset="is_abuse"))
+    by_alert = area_under_curve(lines.is_alerting, lines.is_abuse)
+    assert len(lines) > 400 and area_under_curve(lines.abuse_risk, lines.is_abuse) > by_alert + 0.05
+
+
 def test_risks_ignore_what_became_of_the_scored_lines(spark, tables):
     lines = messy_tables(seed=3)["trade_daily"]
 

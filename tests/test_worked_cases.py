@@ -203,3 +203,20 @@ def test_a_stockout_lasts_until_the_next_level_and_costs_the_stocked_days_averag
         ("S1", date(2024, 3, 5), date(2024, 3, 14), 10, 40, 2.0, 20.0),
         ("never", date(2024, 3, 13), date(2024, 3, 14), 2, 0, None, None),
     ]
+
+
+def test_the_risk_of_abuse_is_learnt_per_voucher_family_from_earlier_reviews(run):
+    def old(line_id: int, code: str) -> dict:
+        return alerting(line_id=line_id, voucher_code=code, order_create_date="2024-03-10")
+
+    loads = [old(1, "LEAK1"), old(2, "OK1"), old(3, "OK2"), alerting(line_id=9, paid_price=10)]
+    loads += [alerting(line_id=n, voucher_code=code) for n, code in {4: "LEAK7", 5: "OK"}.items()]
+    loads.append(alerting(line_id=6, voucher_code=None, paid_price=8))
+    before, today = "2024-03-11", "2024-03-15"
+    decided = {1: (1, before), 2: (0, before), 3: (1, today), 5: (1, today)}
+    reviews = [{"line_id": n, "is_abuse": v, "reviewed_at": at} for n, (v, at) in decided.items()]
+    queue = run("abuse_review_queue", trade_hourly=loads, discount_reviews=reviews)
+    assert_same_rows(
+        values(queue, "line_id", "abuse_risk", "expected_loss", "is_abuse"),
+        [(4, 3.5 / 6, 5.25, None), (5, 2.5 / 6, 3.75, True), (6, 0.5, 1.0, None)],
+    )
