@@ -30,6 +30,8 @@ _GROUPS = frozenset(
     "legend main menu nav search section summary".split()
 )
 
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -63,12 +65,16 @@ class Block:
 
 @dataclass(slots=True)
 class Line:
-    """A text, how many of its characters are in links, and the tags since the line before."""
+    """A text, how many of its characters are in links, and the tags since the line before.
+
+    A headline is a heading of the first level, or one that makes up a third of the page's title.
+    """
 
     text: str
     link_chars: int
     tags: int
     block: Block
+    is_headline: bool
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -90,6 +96,7 @@ class _LineReader(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = self._tags = 0
         self._after_break = False
+        self._title = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
@@ -123,6 +130,8 @@ class _LineReader(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
             self._after_break = self._after_break and data.isspace()
+        elif self._open[-1][0] == "title" and not self._title:
+            self._title = " ".join(data.split())
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """A broken ``<![`` is a comment to a browser, but an error to the standard library."""
@@ -167,8 +176,10 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            linked = min(self._link_chars, len(text))
-            self.lines.append(Line(text, linked, self._tags, self._open[-1][1]))
+            linked, block = min(self._link_chars, len(text)), self._open[-1][1]
+            is_title = 3 * len(text) >= len(self._title) and text in self._title
+            is_headline = block.tag == "h1" or block.tag in HEADINGS and is_title
+            self.lines.append(Line(text, linked, self._tags, block, is_headline))
             self._tags = 0
         self._pieces, self._link_chars, self._after_break = [], 0, False
 

@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from stallwise.llm.batches import map_texts
-from stallwise.llm.html_lines import PROSE, Block, Line, read_lines
+from stallwise.llm.html_lines import HEADINGS, PROSE, Block, Line, read_lines
 
 # The tags, and the words in a class, id or role, by which a page declares furniture and content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -37,8 +37,6 @@ _STORY_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _STORY_WORDS | {"content", "main"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-
 # Being in an article, and being under a headline, each multiply a line's text by this.
 _EMPHASIS = 5
 
@@ -66,7 +64,7 @@ def _frames(lines: list[Line], blocks: list[Block]) -> set[Block]:
     """The blocks around the content, which aren't furniture even if named "with-sidebar"."""
     chars, headlines, paragraphs = (
         [0, *accumulate(counts)]
-        for counts in zip(*[(len(x.text), x.block.tag == "h1", x.block.tag == "p") for x in lines])
+        for counts in zip(*[(len(x.text), x.is_headline, x.block.tag == "p") for x in lines])
     )
     frames = set()
     for block in blocks:
@@ -111,12 +109,12 @@ def _may_be_content(line: Line, place: _Place) -> bool:
     if place.is_furniture:
         return False
     is_link = line.block.tag != "p" and line.link_chars > 0.7 * len(line.text)
-    return line.block.tag in _HEADINGS or not (is_link or place.in_article_header)
+    return line.block.tag in HEADINGS or not (is_link or place.in_article_header)
 
 
 def _weighted_text(lines: list[Line], places: list[_Place], eligible: list[int]) -> np.ndarray:
     """The characters that count in each line's ratio."""
-    headlines = [at for at, n in enumerate(eligible) if lines[n].block.tag == "h1"]
+    headlines = [at for at, n in enumerate(eligible) if lines[n].is_headline]
     headed = {places[n].holder for at in headlines for n in eligible[at : at + 2]}
     text = np.zeros(len(lines))
     for n in eligible:
@@ -145,7 +143,7 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 def _sections(best: Block, lines: list[Line], places: list[_Place]) -> set[Block]:
     """The holders that make one text with ``best``: its like, and the one with the headline."""
-    headed = {place.holder for line, place in zip(lines, places) if line.block.tag == "h1"}
+    headed = {place.holder for line, place in zip(lines, places) if line.is_headline}
     frame = best
     while frame not in headed and frame.parent:
         frame = frame.parent
@@ -176,7 +174,7 @@ def _region(lines: list[Line], places: list[_Place], dense: dict[int, float]) ->
         boxes = [n for n, branch in held.items() if branch.tag == usual.tag and n in dense]
     own = [*boxes, *(n for n, branch in held.items() if branch.tag in PROSE)]
     first, last = min(own), max(own)
-    headlines = [n for n in range(max(first - 3, 0), first + 1) if lines[n].block.tag == "h1"]
+    headlines = [n for n in range(max(first - 3, 0), first + 1) if lines[n].is_headline]
     return range(headlines[-1] if headlines else first, last + 1)
 
 

@@ -70,6 +70,11 @@ def test_an_article_of_one_word_beats_the_name_of_the_site():
     assert main_text(page) == "Yes."
 
 
+def test_the_title_points_to_a_short_article_among_longer_boxes():
+    page = f"<title>Rain - Daily</title><div><h2>Rain</h2><p>{FIRST}</div><div><p>{COMMENT}<p>Kim"
+    assert main_text(page) == f"Rain\n{FIRST.strip()}"
+
+
 def test_the_ratio_decides_where_markup_says_nothing():
     tagged = "".join(f"<div>{re.sub(r'(\w+)', r'<i>\1</i>', FIRST)}</div>" for _ in range(4))
     plain = f"<div>{SECOND}</div>" * 3
