@@ -15,6 +15,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,22 +158,28 @@ def encode_documents(
     *,
     keep: Sequence[str] = ("doc_id",),
     with_offsets: bool = True,
+    verify: bool = False,
 ) -> DataFrame:
     """Every row's ``keep`` columns and the ``ids`` of its whole text, without special tokens.
 
     ``starts`` and ``ends`` give each token's span in code points. Tokens that split a character
-    all include that character in their span. A null or empty text has no tokens, and repeated
-    rows stay repeated. Nothing is shuffled.
+    all include that character in their span. ``verify`` decodes the ids on the spot, and adds
+    whether that ``is_lossless``. A null or empty text has no tokens, and repeated rows stay
+    repeated. Nothing is shuffled.
     """
     ranks = broadcast_ranks(documents.sparkSession, ranks_path)
 
     def compute(texts):
         vocabulary = codec(ranks.value)
         ids = vocabulary.encode(texts)
-        return [ids, *vocabulary.character_spans(texts, ids)] if with_offsets else [ids]
+        columns = [ids, *vocabulary.character_spans(texts, ids)] if with_offsets else [ids]
+        if verify:
+            columns.append(pc.equal(vocabulary.decode(ids), texts.cast(pa.binary())))
+        return columns
 
     spans = ", starts array<int>, ends array<int>" if with_offsets else ""
-    return map_texts(documents, keep, compute, "ids array<int>" + spans)
+    check = ", is_lossless boolean" if verify else ""
+    return map_texts(documents, keep, compute, f"ids array<int>{spans}{check}")
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
