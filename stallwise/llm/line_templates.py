@@ -95,38 +95,44 @@ def _generalized(rule: TemplateRule) -> Column:
 
 
 def _templates(candidates: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The ``template`` of each ``wording_id`` that has one."""
-    wordings = stage(candidates.groupBy("wording_id", "leaf", "wording").count())
-    wordings = wordings.withColumn("tokens", F.split("wording", " "))
-    fields = wordings.select("*", F.posexplode("tokens").alias("place", "token")).select(
-        "wording_id", "count", "place", F.xxhash64("leaf", "place", "token").alias("field")
+    """The ``template`` and ``template_id`` of each ``wording_id`` that has one."""
+    distinct = candidates.groupBy("wording_id", "leaf", "wording").count()
+    # Staging fixes the numbers, which are shorter than the ids and go with every token.
+    wordings = stage(distinct.withColumn("number", F.monotonically_increasing_id()))
+    tokens = F.split("wording", " ")
+    fields = wordings.select("*", F.posexplode(tokens).alias("place", "token")).select(
+        "number", "count", "place", F.xxhash64("leaf", "place", "token").alias("field")
     )
     common = (
         fields.groupBy("field")
         .agg(F.sum("count").alias("lines"))
         .where(F.col("lines") >= rule.min_documents)
     )
-    by_place = F.array_sort(F.collect_list(F.struct("place", "lines")))
-    supports = (
-        lookup(fields.drop("count"), common, ["field"], "left")
-        .fillna(0, ["lines"])
-        .groupBy("wording_id")
-        .agg(by_place["lines"].alias("support"))
+    found = (
+        lookup(fields.drop("count"), common, ["field"])
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("place", "lines")).alias("found"))
+    )
+    # The rare fields, which are most, don't travel back; they are filled in with no support.
+    rare = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "found.place")
+    zeros = F.transform(rare, lambda at: F.struct(at.alias("place"), F.lit(0).alias("lines")))
+    # A filter would be pushed into the join, and there split the wording anew for every token.
+    if_any = F.explode(F.array_compact(F.array(_generalized(rule))))
+    return (
+        wordings.join(found, "number")
+        .withColumn("tokens", tokens)
+        .withColumn("support", F.sort_array(F.concat("found", zeros))["lines"])
+        .select("wording_id", "leaf", if_any.alias("template"))
+        .select("wording_id", "template", _identity("template").alias("template_id"))
     )
-    supported = wordings.join(supports, "wording_id")
-    return supported.select("wording_id", _generalized(rule).alias("template")).dropna()
-
 
-def recurring_lines(documents: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """The lines whose template recurs: ``document``, ``line_no``, ``template`` and ``documents``.
 
-    ``documents`` counts the different texts that have the template. Copies of a whole text count
-    once, since dropping their lines would leave none of them for deduplication to keep.
-    """
+def _recurring(documents: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
+    """The lines to drop with their ``template_id``, and the result of :func:`_templates`."""
     candidates = _candidates(documents, rule)
-    lines = candidates.drop("wording")
-    lines = stage(lookup(lines, _templates(candidates, rule), ["wording_id"]).drop("wording_id"))
-    lines = lines.withColumn("template_id", _identity("template")).drop("leaf")
+    templates = stage(_templates(candidates, rule))
+    lines = lookup(candidates.drop("leaf", "wording"), templates.drop("template"), ["wording_id"])
+    lines = stage(lines.drop("wording_id"))
     recurring = (
         lines.groupBy("template_id", "document.text_hash")
         .agg(first_document("document").alias("first"))
@@ -137,7 +143,18 @@ def recurring_lines(documents: DataFrame, rule: TemplateRule = TemplateRule()) -
     found = lookup(lines, recurring, ["template_id"])
     if rule.keep_first:
         found = found.where(F.col("document.text_hash") != F.col("first.text_hash"))
-    return found.drop("template_id", "first")
+    return found.drop("first"), templates
+
+
+def recurring_lines(documents: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
+    """The lines whose template recurs: ``document``, ``line_no``, ``documents`` and ``template``.
+
+    ``documents`` counts the different texts that have the template. Copies of a whole text count
+    once, since dropping their lines would leave none of them for deduplication to keep.
+    """
+    lines, templates = _recurring(documents, rule)
+    texts = templates.drop("wording_id").distinct()
+    return lookup(lines, texts, ["template_id"]).drop("template_id")
 
 
 def drop_recurring_lines(
@@ -149,8 +166,8 @@ def drop_recurring_lines(
     null text stays null, and a text that was all boilerplate becomes empty. ``count_as`` names a
     column for the number of dropped lines. The texts are shuffled once, by document.
     """
-    dropped_lines = F.collect_set("line_no").alias("decision")
-    decisions = stage(recurring_lines(documents, rule).groupBy("document").agg(dropped_lines))
+    found, _ = _recurring(documents, rule)
+    decisions = stage(found.groupBy("document").agg(F.collect_set("line_no").alias("decision")))
     decided, dropped = with_decisions(documents, decisions)
 
     lines = f"{dropped}_lines"

@@ -102,6 +102,12 @@ def test_odd_rows_keep_their_place_and_their_columns(documents, rng):
     assert_same_rows(cleaned.collect(), documents(untouched + shortened).collect())
 
 
+def test_very_long_lines_can_recur_too(documents, rng):
+    shared = prose(rng, 50_000)
+    rows = documents([(n, f"{shared} {last}\nown {last}") for n, last in enumerate("abc")])
+    assert values(drop_recurring_lines(rows, RULE), "text") == ["own a", "own b", "own c"]
+
+
 def test_an_empty_table(spark, corpus):
     cleaned = line_dedup(spark, corpus())
     assert cleaned.columns == ["doc_id", "text", "lines_dropped"] and cleaned.isEmpty()
