@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm.byte_bpe import decode_documents, encode_documents
+from stallwise.llm.byte_bpe import encode_documents
 from stallwise.llm.decontamination import drop_contaminated
 from stallwise.llm.jobs import default_ranks_path, read_table
 from stallwise.llm.language_id import keep_identified, learn_languages
@@ -56,15 +56,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty, and has no tokens.
     """
-    ranks, digest = default_ranks_path(), F.sha2(F.coalesce("text", F.lit("")), 256)
-    signed = docs.select("doc_id", "text", digest.alias("digest"))
-    encoded = encode_documents(signed, ranks, keep=["doc_id", "digest"], with_offsets=False)
-    return decode_documents(encoded, ranks).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.sha2("bytes", 256) == F.col("digest")).alias("is_lossless"),
-    )
+    encoded = encode_documents(docs, default_ranks_path(), with_offsets=False, verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
