@@ -25,6 +25,9 @@ from stallwise.sources.scratch import stage
 # per block of the other side, so larger blocks mean less to shuffle.
 BLOCK_NUMBERS = 1 << 21
 
+# To keep all tasks busy, candidates are cut finer than that, but into no less than this.
+_SMALLEST_BLOCK = 1 << 16
+
 # A histogram has 2 ** BIN_BITS bins, so each pass settles that many bits of the kth score.
 BIN_BITS = 10
 
@@ -61,10 +64,17 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
 
 
 def _measure(vectors: DataFrame) -> tuple[int, float]:
-    """How many blocks the vectors need, and the greatest of their Euclidean lengths."""
+    """How many numbers the vectors hold, and the greatest of their Euclidean lengths."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     numbers, longest = vectors.agg(F.sum(F.size("vector") + 1), F.sqrt(F.max(square))).first()
-    return (numbers or 0) // BLOCK_NUMBERS + 1, longest or 0.0
+    return numbers or 0, longest or 0.0
+
+
+def _grid(query_numbers: int, candidate_numbers: int, tasks: int) -> tuple[int, int]:
+    """How many blocks of queries and of candidates there are."""
+    rows = query_numbers // BLOCK_NUMBERS + 1
+    for_all_tasks = min(math.ceil(tasks / rows), candidate_numbers // _SMALLEST_BLOCK)
+    return rows, max(candidate_numbers // BLOCK_NUMBERS + 1, for_all_tasks)
 
 
 def _pack(vectors: DataFrame, blocks: int) -> DataFrame:
@@ -172,12 +182,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _one_per_id(queries), _one_per_id(candidates)
-    (rows, query_length), (columns, candidate_length) = _measure(queries), _measure(candidates)
+    query_numbers, query_length = _measure(queries)
+    candidate_numbers, candidate_length = _measure(candidates)
     bound = math.ceil(query_length * candidate_length * (1 + 1e-9))
     if bound >= 2**62:
         raise ValueError("the scores could overflow a long; quantize with a smaller scale")
 
-    columns = max(columns, math.ceil(shuffle_partitions(queries.sparkSession) / rows))
+    tasks = shuffle_partitions(queries.sparkSession)
+    rows, columns = _grid(query_numbers, candidate_numbers, tasks)
     blocks = stage(_pack(candidates, columns))
     queries = queries.withColumn("floor", F.lit(-bound).cast("long"))
     for shift in reversed(range(0, (2 * bound).bit_length(), BIN_BITS)):
