@@ -152,7 +152,10 @@ class AttentionModel:
         return sums
 
     def gradient(self, weights: np.ndarray, batch: np.ndarray) -> np.ndarray:
-        """The gradient of minus the summed :meth:`log_probabilities` of one batch."""
+        """The gradient of minus the summed :meth:`log_probabilities` of one batch.
+
+        ``by_x`` is the derivative of that loss by the activation ``x``.
+        """
         gradient = np.zeros_like(weights)
         parts, slopes = self._parts(weights), self._parts(gradient)
         inputs, own, queries, attention, gathered, hidden, errors = self._forward(parts, batch)
