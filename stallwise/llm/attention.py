@@ -3,8 +3,9 @@
 The model has one block: every position attends to itself and to the earlier positions of its
 window, nearer ones weighing more (Press, Smith and Lewis, "Train short, test long", 2022), and
 what it gathers is added to its embedding. A softmax over the whole vocabulary would cost a
-hundred times the rest, so the block predicts the next subword's class, and the subword's share of
-its class comes from corpus counts (Goodman, "Classes for fast maximum entropy training", 2001).
+hundred times the rest, so the block predicts the next subword's class (Goodman, "Classes for fast
+maximum entropy training", 2001). The subword's share of its class comes from corpus counts, of
+the subword itself and of its pair with the one before.
 
 A text is cut into overlapping windows. The overlap is only context, so each subword is predicted
 exactly once. Arrays have their long axis last wherever numpy reduces or broadcasts over them.
@@ -26,6 +27,9 @@ from stallwise.llm.batches import offsets
 # Windows per step. The arrays of one step then stay in the processor's cache.
 BATCH_WINDOWS = 96
 
+# The table of pairs has a number for every two embeddings and is broadcast: 64 MB at most.
+MAX_EMBEDDINGS = 4096
+
 # Attention weighs a position down by this factor for every step that it lies back.
 _RECENCY = 0.6
 
@@ -51,6 +55,8 @@ class ModelShape:
             raise ValueError("the width must be even and positive")
         if self.classes < 1 or not 0 <= self.overlap < self.window:
             raise ValueError("a model needs a class, and a window beyond its overlap")
+        if not 0 <= self.own_embeddings < MAX_EMBEDDINGS - self.classes:
+            raise ValueError(f"classes and own embeddings must be fewer than {MAX_EMBEDDINGS}")
 
     @property
     def stride(self) -> int:
@@ -114,9 +120,10 @@ class AttentionModel:
         self._rows[frequent] = len(class_shares) + 1 + np.arange(len(frequent))
         self._log_priors = np.log(class_shares).astype(np.float32)
 
-        square, outputs = (shape.width, shape.width), len(class_shares)
-        embeddings = (int(self._rows.max()) + 1, shape.width)
-        self._layout = [embeddings, square, square, (outputs, shape.width + 1)]
+        rows, square = int(self._rows.max()) + 1, (shape.width, shape.width)
+        self._layout = [(rows, shape.width), square, square, (len(class_shares), shape.width + 1)]
+        # Pairs are told apart by embedding, so the shape alone bounds how many there are.
+        self.pair_kinds = rows * rows
 
     def initial_weights(self, seed: int = 0) -> np.ndarray:
         """Random weights with a silent output, under which subwords have their corpus shares."""
@@ -140,14 +147,44 @@ class AttentionModel:
         places = np.arange(firsts[-1]) * stride + np.repeat(np.arange(len(counts)) * lead, counts)
         return sliding_window_view(padded, lead + stride)[places], firsts[:-1]
 
-    def log_probabilities(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    def count_pairs(self, windows: np.ndarray, pair_counts: np.ndarray) -> None:
+        """Add every predicted id, with the one before it, to the ``pair_kinds`` counts."""
+        for first in range(0, len(windows), BATCH_WINDOWS):
+            np.add.at(pair_counts, self._pairs(windows[first : first + BATCH_WINDOWS]), 1)
+
+    def log_lifts(self, pair_counts: np.ndarray) -> np.ndarray:
+        """For each kind of pair, how its first subword changes the second's share of its class.
+
+        After a subword, the usual shares weigh as much as the different members of the class that
+        have followed it (Witten and Bell). So the shares still add up to 1, and none is 0.
+        """
+        rows = self._layout[0][0]
+        classes = np.zeros(rows, np.intp)
+        classes[self._rows] = self._classes
+        members = np.eye(len(self._log_priors), dtype=np.float32)[classes]
+        usual = np.bincount(self._rows[:-1], np.exp(self._log_in_class[:-1]), rows)
+
+        lifts = pair_counts.reshape(rows, rows).astype(np.float32)
+        lifts[:, self._rows[self.padding]] = 0
+        seen, different = lifts @ members, np.maximum(np.sign(lifts) @ members, 1)
+        np.divide(lifts, usual, out=lifts, where=usual > 0)
+        lifts += different[:, classes]
+        lifts /= (seen + different)[:, classes]
+        return np.log(lifts, out=lifts).ravel()
+
+    def log_probabilities(
+        self, weights: np.ndarray, windows: np.ndarray, log_lifts: np.ndarray | None = None
+    ) -> np.ndarray:
         """For each window, the natural logarithm of the probability of the ids that it predicts."""
         parts, sums = self._parts(weights), np.empty(len(windows))
         for first in range(0, len(windows), BATCH_WINDOWS):
             batch = windows[first : first + BATCH_WINDOWS]
             targets, odds = self._targets(batch), self._forward(parts, batch).odds
             chosen = odds.take(self._target_places(targets)) / _column_sums(odds)
-            logs = (np.log(chosen) + self._log_in_class.take(targets)) * (targets != self.padding)
+            logs = np.log(chosen) + self._log_in_class.take(targets)
+            if log_lifts is not None:
+                logs += log_lifts.take(self._pairs(batch))
+            logs *= targets != self.padding
             sums[first : first + BATCH_WINDOWS] = logs.reshape(len(batch), -1).sum(axis=1)
         return sums
 
@@ -184,9 +221,9 @@ class AttentionModel:
         by_inputs[:, self.shape.overlap :] += self._as_rows(by_own, self._identity)
 
         # Scattering costs per element, so two features travel as one complex number.
-        pair = np.result_type(weights, 1j)
-        places = self._pair_places.take(self._rows.take(batch[:, :-1]), axis=0).ravel()
-        np.add.at(slopes.embeddings.view(pair).ravel(), places, by_inputs.view(pair).ravel())
+        twin = np.result_type(weights, 1j)
+        places = self._twin_places.take(self._rows.take(batch[:, :-1]), axis=0).ravel()
+        np.add.at(slopes.embeddings.view(twin).ravel(), places, by_inputs.view(twin).ravel())
         return gradient
 
     def train(
@@ -220,12 +257,17 @@ class AttentionModel:
     def _targets(self, batch: np.ndarray) -> np.ndarray:
         return batch[:, self.shape.overlap + 1 :].astype(np.intp).ravel()
 
+    def _pairs(self, batch: np.ndarray) -> np.ndarray:
+        """The kind of pair that each target makes with the id before it."""
+        rows = self._rows.take(batch[:, self.shape.overlap :])
+        return (rows[:, :-1] * self._layout[0][0] + rows[:, 1:]).ravel()
+
     def _target_places(self, targets: np.ndarray) -> np.ndarray:
         """Where each target's class is in the flattened odds."""
         return self._classes.take(targets) * len(targets) + np.arange(len(targets))
 
     @cached_property
-    def _pair_places(self) -> np.ndarray:
+    def _twin_places(self) -> np.ndarray:
         rows, width = self._layout[0]
         return np.arange(rows * width // 2).reshape(rows, -1)
 

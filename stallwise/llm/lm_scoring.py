@@ -5,8 +5,8 @@ baseline, and the subword counts for the model in ``stallwise.llm.attention``.
 
 The model sees every training text. Tasks train copies of it on their own partitions, and Spark
 averages the copies (McDonald, Hall and Mann, "Distributed training strategies for the structured
-perceptron", 2010). Only bounded things are broadcast: the weights, and the most frequent words.
-All other words are looked up by a join.
+perceptron", 2010). The same pass counts the pairs of subwords. Only bounded things are broadcast:
+the weights, the table of pairs, and the most frequent words. All others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -67,10 +67,15 @@ class _Reader:
         ids, id_bounds = flat_lists(spellings.take(places[tokens.indices.to_numpy()]))
         return self.model.windows(ids, id_bounds[bounds])
 
-    def training_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def training_windows(
+        self, batches: Iterable[pa.RecordBatch], pair_counts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The windows of the texts, a slice at a time. Their pairs are added to ``pair_counts``."""
         for _, texts in text_slices(batches):
             tokens, bounds = tokenize(texts)
-            yield self.windows(tokens, bounds, self.find(tokens.dictionary))[0]
+            windows, _ = self.windows(tokens, bounds, self.find(tokens.dictionary))
+            self.model.count_pairs(windows, pair_counts)
+            yield windows
 
 
 @dataclass(frozen=True)
@@ -79,6 +84,7 @@ class CorpusModel:
 
     reader: Broadcast[_Reader]
     weights: np.ndarray
+    log_lifts: Broadcast[np.ndarray]
     rare_words: DataFrame
     tokens: int
     distinct_tokens: int
@@ -129,23 +135,29 @@ def _new_model(words: DataFrame, vocabulary: Speller, shape: ModelShape) -> Atte
 
 def _train_copies(
     texts: DataFrame, reader: Broadcast[_Reader], weights: np.ndarray, rate: float
-) -> np.ndarray:
-    """Train a copy of the weights on each partition, and average them by what each has seen."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Train a copy of the weights on each partition, and average them by what each has seen.
+
+    The texts' counts of pairs are returned too. Spark adds up one sparse vector for both: it has
+    the counts, then the weights times the windows seen, and last the number of those windows.
+    """
+    pair_kinds = reader.value.model.pair_kinds
 
     def train(batches):
-        windows = reader.value.training_windows(batches)
+        pair_counts = np.zeros(pair_kinds, np.int64)
+        windows = reader.value.training_windows(batches, pair_counts)
         trained, seen = reader.value.model.train(weights, windows, rate)
-        if seen:
-            places = np.arange(len(trained), dtype=np.int32)
-            columns = [places, trained, np.full(len(trained), seen)]
-            yield pa.record_batch(columns, ["place", "weight", "seen"])
+        for start, values in ((0, pair_counts), (pair_kinds, np.append(trained, 1.0) * seen)):
+            filled = np.flatnonzero(values)
+            yield pa.record_batch({"place": start + filled, "value": values[filled].astype(float)})
 
-    copies = map_batches(texts, train, "place int, weight float, seen long")
-    mean = F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")
-    means = copies.groupBy("place").agg(mean).toArrow()
-    averaged = weights.copy()
-    averaged[means.column(0).to_numpy()] = means.column(1).to_numpy()
-    return averaged
+    copies = map_batches(texts, train, "place long, value double")
+    # A task has each place once, so there is nothing to add up before the shuffle.
+    found = copies.repartition("place").groupBy("place").sum("value").toArrow()
+    sums = np.zeros(pair_kinds + len(weights) + 1)
+    sums[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    pair_counts, weighted, seen = sums[:pair_kinds], sums[pair_kinds:-1], sums[-1]
+    return (weighted / seen).astype(weights.dtype) if seen else weights, pair_counts
 
 
 def train_model(
@@ -163,16 +175,20 @@ def train_model(
     model = _new_model(words, speller(ranks.value), shape)
     frequent = words.where(F.col("count") >= least).select(F.struct("*")).toArrow().column(0)
     reader = _Reader(ranks.value, frequent.combine_chunks(), model)
-    shared = documents.sparkSession.sparkContext.broadcast(reader)
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    shared = broadcast(reader)
 
-    weights = model.initial_weights()
+    weights, pair_counts = model.initial_weights(), np.zeros(model.pair_kinds)
     for epoch in range(epochs):
         draw = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(2**20)) / 2**20
         for (low, high), rate in zip(pairwise([0, *_AVERAGE_AFTER]), _LEARNING_RATES):
             texts = documents.where((draw >= low) & (draw < high)).select("text")
-            weights = _train_copies(texts, shared, weights, rate / math.sqrt(epoch + 1))
+            weights, counted = _train_copies(texts, shared, weights, rate / math.sqrt(epoch + 1))
+            if epoch == 0:
+                pair_counts += counted
     rare = words.where(F.col("count") < least).select("word", "count")
-    return CorpusModel(shared, weights, rare, tokens, distinct)
+    log_lifts = broadcast(model.log_lifts(pair_counts))
+    return CorpusModel(shared, weights, log_lifts, rare, tokens, distinct)
 
 
 def score_documents(documents: DataFrame, model: CorpusModel) -> DataFrame:
@@ -183,14 +199,14 @@ def score_documents(documents: DataFrame, model: CorpusModel) -> DataFrame:
     is scored as the empty one, and repeated rows stay repeated. A model that was trained on
     nothing gives all subwords the same probability.
     """
-    shared, weights = model.reader, model.weights
+    shared, weights, log_lifts = model.reader, model.weights, model.log_lifts
 
     def compute(texts):
         reader = shared.value
         tokens, bounds = tokenize(texts)
         places = reader.find(tokens.dictionary)
         windows, firsts = reader.windows(tokens, bounds, places)
-        scores = np.add.reduceat(reader.model.log_probabilities(weights, windows), firsts)
+        scores = reader.model.log_probabilities(weights, windows, log_lifts.value)
         predicted = windows[:, -reader.model.shape.stride :] != reader.model.padding
 
         logs = np.log10(reader.counts(places) + 1.0)[tokens.indices.to_numpy()]
@@ -199,7 +215,7 @@ def score_documents(documents: DataFrame, model: CorpusModel) -> DataFrame:
         return [
             np.diff(bounds),
             np.add.reduceat(predicted.sum(axis=1), firsts),
-            scores / math.log(10),
+            np.add.reduceat(scores, firsts) / math.log(10),
             np.add.reduceat(logs, bounds[:-1]),
             cut_lists(rare_words, np.searchsorted(rare, bounds)),
         ]

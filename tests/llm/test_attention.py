@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -27,9 +28,15 @@ def windows_of(model, texts):
     return model.windows(np.concatenate(texts), offsets([len(text) for text in texts]))
 
 
-def scores(model, weights, texts) -> np.ndarray:
+def scores(model, weights, texts, log_lifts=None) -> np.ndarray:
     windows, firsts = windows_of(model, texts)
-    return np.add.reduceat(model.log_probabilities(weights, windows), firsts)
+    return np.add.reduceat(model.log_probabilities(weights, windows, log_lifts), firsts)
+
+
+def lifts_from(model, texts) -> np.ndarray:
+    pair_counts = np.zeros(model.pair_kinds, np.int64)
+    model.count_pairs(windows_of(model, texts)[0], pair_counts)
+    return model.log_lifts(pair_counts)
 
 
 def test_overlapping_windows_predict_every_id_once(model):
@@ -51,6 +58,20 @@ def test_all_texts_of_one_length_have_a_total_probability_of_one(model, weights,
     assert np.exp(scores(model, weights, texts)).sum() == pytest.approx(1, rel=1e-5)
 
 
+@pytest.mark.parametrize("own_embeddings", [0, 2, 9])
+def test_pairs_move_probability_to_what_was_seen_without_changing_the_total(own_embeddings):
+    shape = replace(SMALL, classes=2, own_embeddings=own_embeddings)
+    model = AttentionModel(np.array([9.0, 0, 4, 7]), np.array([2, 0, 1, 3]), shape)
+    weights, seen = model.initial_weights(), (2, 3, 0, 1, 2)
+    log_lifts, texts = lifts_from(model, [seen] * 5 + [(0,)]), list(product(range(4), repeat=5))
+    lifted = np.exp(scores(model, weights, texts, log_lifts))
+    assert lifted.sum() == pytest.approx(1, rel=1e-5) and lifted.min() > 0
+    if own_embeddings:
+        assert lifted[texts.index(seen)] > 20 * np.exp(scores(model, weights, [seen]))[0]
+    else:
+        assert lifted == pytest.approx(np.exp(scores(model, weights, texts)), rel=1e-5)
+
+
 def test_a_score_does_not_depend_on_the_neighbors_in_a_batch(model, weights):
     text = [3, 0, 2, 2, 1] * 200
     among_others = scores(model, weights, [[1, 1], text, [0]])[1]

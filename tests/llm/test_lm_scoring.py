@@ -58,6 +58,27 @@ def test_training_makes_held_out_prose_likelier_than_its_scrambled_copy(
     assert natural > 0.7 * per_subword(backwards, trained)
 
 
+def test_held_out_prose_is_likelier_than_its_own_words_in_another_order(
+    spark, sample_dir, ranks_path
+):
+    documents = read_table(spark, sample_dir("sf0.1"), "documents")
+    model = train_model(documents.where("doc_id >= 300"), ranks_path)
+    held_out = documents.where("doc_id < 300 AND length(text) > 500")
+    shuffled = F.array_join(F.shuffle(F.split("text", r"\s+"), seed=1), " ")
+    natural, mixed = (
+        dict(values(score_documents(rows, model), "doc_id", "score"))
+        for rows in (held_out, held_out.withColumn("text", shuffled))
+    )
+    assert sum(natural[doc_id] > mixed[doc_id] for doc_id in natural) > 0.9 * len(natural)
+
+
+def test_pairs_are_counted_once_however_the_texts_are_partitioned(documents, rng, ranks_path):
+    rows = documents(enumerate([*ODD_TEXTS, *[prose(rng, 80) for _ in range(30)]]))
+    whole = train_model(rows.coalesce(1), ranks_path).log_lifts.value
+    split = train_model(rows, ranks_path, epochs=2).log_lifts.value
+    assert whole.any() and (whole == split).all()
+
+
 def test_repeated_nameless_and_very_long_rows_are_scored_whole(documents, rng, ranks_path):
     rows = [(1, "same text"), (1, "same text"), (None, "SAME\ntext"), (2, prose(rng, 700_000))]
     model = train_model(documents(rows), ranks_path)
