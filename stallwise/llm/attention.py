@@ -14,9 +14,9 @@ exactly once. Arrays have their long axis last wherever numpy reduces or broadca
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,9 @@ _MEMORY = 0.99
 # numpy raises 2 to a power faster than e.
 _BITS_PER_NAT = 1 / math.log(2)
 
+# The output layer takes this many columns at a time, which BLAS multiplies without copying them.
+_STRIP = 768
+
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -81,11 +84,13 @@ class _Activations(NamedTuple):
     attention: np.ndarray
     gathered: np.ndarray
     hidden: np.ndarray
-    odds: np.ndarray
+
+
+_ones = cache(np.ones)
 
 
 def _column_sums(matrix: np.ndarray) -> np.ndarray:
-    return np.ones(len(matrix), matrix.dtype) @ matrix
+    return _ones(len(matrix), matrix.dtype) @ matrix
 
 
 def _tanh_slope(values: np.ndarray) -> np.ndarray:
@@ -179,9 +184,10 @@ class AttentionModel:
         parts, sums = self._parts(weights), np.empty(len(windows))
         for first in range(0, len(windows), BATCH_WINDOWS):
             batch = windows[first : first + BATCH_WINDOWS]
-            targets, odds = self._targets(batch), self._forward(parts, batch).odds
-            chosen = odds.take(self._target_places(targets)) / _column_sums(odds)
-            logs = np.log(chosen) + self._log_in_class.take(targets)
+            targets, hidden = self._targets(batch), self._forward(parts, batch).hidden
+            strips = self._class_odds(parts, hidden, targets)
+            chosen = [odds.take(places) / _column_sums(odds) for _, odds, places in strips]
+            logs = np.log(np.concatenate(chosen)) + self._log_in_class.take(targets)
             if log_lifts is not None:
                 logs += log_lifts.take(self._pairs(batch))
             logs *= targets != self.padding
@@ -195,22 +201,28 @@ class AttentionModel:
         """
         gradient = np.zeros_like(weights)
         parts, slopes = self._parts(weights), self._parts(gradient)
-        inputs, own, queries, attention, gathered, hidden, errors = self._forward(parts, batch)
+        inputs, own, queries, attention, gathered, hidden = self._forward(parts, batch)
 
         # The errors are left multiplied by their sums, which the narrower arrays then divide out.
-        targets, sums = self._targets(batch), _column_sums(errors)
-        errors.ravel()[self._target_places(targets)] -= sums
-        scale = (targets != self.padding) / sums
-        np.matmul(errors, (hidden * scale).T, out=slopes.output)
-        by_own = parts.output[:, :-1].T @ errors
+        targets, by_own = self._targets(batch), np.empty_like(own)
+        scale = (targets != self.padding).astype(own.dtype)
+        for strip, errors, places in self._class_odds(parts, hidden, targets):
+            sums = _column_sums(errors)
+            np.subtract.at(errors.ravel(), places, sums)
+            scale[strip] /= sums
+            slopes.output[:] += errors @ (hidden[:, strip] * scale[strip]).T
+            np.matmul(parts.output[:, :-1].T, errors, out=by_own[:, strip])
         by_own *= scale
         by_own *= _tanh_slope(hidden[:-1])
 
         np.matmul(by_own, gathered.T, out=slopes.value)
-        by_gathered = parts.value.T @ by_own
+        by_gathered = np.matmul(parts.value.T, by_own, out=hidden[:-1])
         by_scores = self._times(inputs, by_gathered)
-        by_scores -= _column_sums(by_gathered * gathered)
+        by_gathered *= gathered
+        by_scores -= _column_sums(by_gathered)
         by_scores *= attention
+        # The next arrays then take memory that is still in the processor's cache.
+        del errors, hidden, gathered, by_gathered
 
         by_inputs = self._by_window(attention) @ self._as_rows(by_own, parts.value)
         by_inputs += self._by_window(by_scores) @ self._as_rows(queries, self._identity)
@@ -262,9 +274,16 @@ class AttentionModel:
         rows = self._rows.take(batch[:, self.shape.overlap :])
         return (rows[:, :-1] * self._layout[0][0] + rows[:, 1:]).ravel()
 
-    def _target_places(self, targets: np.ndarray) -> np.ndarray:
-        """Where each target's class is in the flattened odds."""
-        return self._classes.take(targets) * len(targets) + np.arange(len(targets))
+    def _class_odds(
+        self, parts: _Parts, hidden: np.ndarray, targets: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Strips of columns, each with its odds and the flat places of its targets' classes."""
+        output = parts.output * _BITS_PER_NAT
+        output[:, -1] += self._log_priors * _BITS_PER_NAT
+        for first in range(0, len(targets), _STRIP):
+            strip = slice(first, first + _STRIP)
+            odds, classes = output @ hidden[:, strip], self._classes.take(targets[strip])
+            yield strip, np.exp2(odds, out=odds), classes * len(classes) + np.arange(len(classes))
 
     @cached_property
     def _twin_places(self) -> np.ndarray:
@@ -308,13 +327,9 @@ class AttentionModel:
         attention *= 1 / _column_sums(attention)
         gathered = self._times(inputs.transpose(0, 2, 1), attention)
 
-        mixed = parts.value @ gathered
-        mixed += own
         hidden = np.empty((len(own) + 1, own.shape[1]), own.dtype)
-        np.tanh(mixed, out=hidden[:-1])
+        mixed = np.matmul(parts.value, gathered, out=hidden[:-1])
+        mixed += own
+        np.tanh(mixed, out=mixed)
         hidden[-1] = 1
-        output = parts.output * _BITS_PER_NAT
-        output[:, -1] += self._log_priors * _BITS_PER_NAT
-        odds = output @ hidden
-        np.exp2(odds, out=odds)
-        return _Activations(inputs, own, queries, attention, gathered, hidden, odds)
+        return _Activations(inputs, own, queries, attention, gathered, hidden)
