@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from stallwise.plans import daily_run
 from stallwise.plans.alerts import (
     anomalies,
+    cohorts,
     discounts,
     follow_up,
     fulfillment,
@@ -20,6 +21,7 @@ from stallwise.plans.alerts import (
 from stallwise.plans.alerts import report as alert_report
 from stallwise.plans.campaigns import (
     elasticity,
+    markdowns,
     performance,
     price_checks,
     recommendation,
@@ -37,7 +39,7 @@ from stallwise.plans.deals import (
     stockouts,
 )
 from stallwise.plans.deals import report as deal_report
-from stallwise.plans.targets import breakdowns, forecast, planning, reach, trends
+from stallwise.plans.targets import backlog, breakdowns, forecast, planning, reach, trends
 from stallwise.plans.targets import report as target_report
 from stallwise.plans.upkeep import exports, hot_values, products, quality, snapshots
 from stallwise.streaming import alerts, sales, traffic
@@ -82,6 +84,7 @@ TOPICS: dict[str, list[Job]] = {
         reviews.abuse_review_queue,
         vouchers.voucher_exposure,
         vouchers.referral_rings,
+        cohorts.discount_cohort_retention,
         discounts.discount_funding_split,
         discounts.unit_price_outliers,
         anomalies.discount_anomaly_scores,
@@ -102,6 +105,7 @@ TOPICS: dict[str, list[Job]] = {
         reach.approx_category_reach,
         reach.approx_rolling_buyers,
         forecast.category_gmv_forecast,
+        backlog.category_open_gmv,
     ],
     "Deals": [
         skus.sku_performance,
@@ -124,6 +128,7 @@ TOPICS: dict[str, list[Job]] = {
     "Campaigns": [
         price_checks.campaign_price_breaches,
         price_checks.campaign_price_conflicts,
+        markdowns.campaign_markdown_audit,
         performance.campaign_uplift,
         performance.campaign_stock_cover,
         elasticity.price_elasticity,

@@ -15,6 +15,7 @@ DEFINED = [name for name in JOBS if has_definition(name)]
 # The jobs whose joins or ranks take another path once their tables are large.
 SIZE_DEPENDENT = [
     "alert_seller_summary",
+    "campaign_markdown_audit",
     "campaign_price_breaches",
     "campaign_price_conflicts",
     "campaign_uplift",
