@@ -100,7 +100,7 @@ def by_position(rows: DataFrame, column: str) -> DataFrame:
     return rows.toDF(*[column if n == place else f"c{n}" for n in range(len(rows.columns))])
 
 
-def filter_texts(rows: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def filter_texts(rows: DataFrame, accept: Callable[[pa.Array], Sequence[bool]]) -> DataFrame:
     """The rows whose ``text`` passes ``accept``, with all their columns and without a shuffle."""
 
     def work(batches):

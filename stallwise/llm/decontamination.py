@@ -23,7 +23,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import map_texts
+from stallwise.llm.batches import filter_texts, map_texts
 from stallwise.llm.decisions import document_key, with_decisions
 from stallwise.llm.edit_distance import closest_match, match_start
 from stallwise.llm.folding import fold
@@ -174,8 +174,9 @@ def _parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield items.where(in_part).select("item_id", "text").collect()
 
 
-def _scan(keyed: DataFrame, matcher: ItemMatcher) -> DataFrame:
-    shared = keyed.sparkSession.sparkContext.broadcast(matcher)
+def _scan(documents: DataFrame, matcher: ItemMatcher) -> DataFrame:
+    keyed = documents.select(document_key().alias("document"), "text")
+    shared = documents.sparkSession.sparkContext.broadcast(matcher)
 
     def compute(texts):
         return [[shared.value.matches(text) for text in texts.to_pylist()]]
@@ -186,12 +187,6 @@ def _scan(keyed: DataFrame, matcher: ItemMatcher) -> DataFrame:
     return found
 
 
-def _matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    keyed = documents.select(document_key().alias("document"), "text")
-    scans = [_scan(keyed, ItemMatcher(part, rule)) for part in _parts(benchmark)]
-    return reduce(DataFrame.union, scans)
-
-
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
@@ -201,15 +196,28 @@ def find_contamination(
     Its span runs from ``first_word`` up to ``end_word``; of several that tie, it is the earliest.
     Null and empty texts match nothing, and repeated rows count once.
     """
-    found = _matches(documents, benchmark, rule).distinct()
+    scans = [_scan(documents, ItemMatcher(part, rule)) for part in _parts(benchmark)]
+    found = reduce(DataFrame.union, scans).distinct()
     return found.select("document.doc_id", *found.columns[1:])
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    found = _matches(documents, benchmark, rule)
-    decisions = found.groupBy("document").agg(F.count("*").alias("decision"))
-    decided, items_found = with_decisions(documents, decisions)
-    return decided.where(F.isnull(items_found)).drop(items_found)
+    """The rows, with all their columns, in which :func:`find_contamination` finds no item.
+
+    The benchmark's first part filters the texts where they are read, so they are shuffled only if
+    there are further parts. Null and empty texts stay, and repeated rows stay or go together.
+    """
+    matchers = (ItemMatcher(part, rule) for part in _parts(benchmark))
+    first = documents.sparkSession.sparkContext.broadcast(next(matchers))
+    if scans := [_scan(documents, matcher) for matcher in matchers]:
+        found = reduce(DataFrame.union, scans)
+        decisions = found.groupBy("document").agg(F.count("*").alias("decision"))
+        decided, items_found = with_decisions(documents, decisions)
+        documents = decided.where(F.isnull(items_found)).drop(items_found)
+
+    def is_clean(texts):
+        return [not first.value.matches(text) for text in texts.to_pylist()]
+
+    return filter_texts(documents, is_clean)

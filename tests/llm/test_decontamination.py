@@ -17,9 +17,9 @@ from stallwise.llm.decontamination import (
     find_contamination,
 )
 from stallwise.llm.edit_distance import closest_match
-from stallwise.llm.jobs import benchmark_contamination
+from stallwise.llm.jobs import benchmark_contamination, read_table
 from tests.llm.texts import ODD_TEXTS, prose, words
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, plan_of, values
 
 ITEM = "Which of these rivers flows through the most capital cities?"
 
@@ -93,6 +93,15 @@ def test_a_benchmark_in_several_parts_finds_the_same(documents, frame, rng, monk
     benchmark = frame(enumerate(map(" ".join, items)), "item_id long, text string")
     found = find_contamination(documents(enumerate(texts)), benchmark)
     assert values(found, "doc_id", "item_id", "distance") == [(n, n, 1) for n in range(13)]
+    kept = drop_contaminated(documents(enumerate(texts)), benchmark)
+    assert_same_rows(kept.collect(), documents([(13, texts[13])]).collect())
+
+
+def test_a_benchmark_of_one_part_filters_the_texts_in_one_scan(spark, corpus):
+    data_dir = corpus(documents=[(1, ITEM), (2, "Clean")], benchmark=[(1, ITEM)])
+    kept = drop_contaminated(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+    assert values(kept, "doc_id") == [2]
+    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("Location:") == 1
 
 
 @pytest.mark.parametrize("items", [[], [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, "?")]])
