@@ -17,9 +17,11 @@ from stallwise.llm.decontamination import drop_contaminated
 from stallwise.llm.jobs import default_ranks_path, read_table
 from stallwise.llm.language_id import keep_identified, learn_languages
 from stallwise.llm.line_templates import TemplateRule, drop_recurring_lines
-from stallwise.llm.simhash import drop_near_duplicates
+from stallwise.llm.simhash import drop_near_duplicates, find_originals
 from stallwise.sources.scratch import stage_result
 
+_NEARNESS = {"shingle_words": 4, "radius": 4}
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages that the labelled ones show.
@@ -34,8 +36,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The first document with a template keeps it, or else nothing would be left of a text that has
     many near copies. Every row stays; those that end up empty are copies to the next stage.
+
+    A long line recurs in two texts, unless they are near copies. The next stage drops such a copy
+    whole, and wouldn't recognize it by its edited lines alone.
     """
-    cleaned = drop_recurring_lines(docs, TemplateRule(keep_first=True))
+    originals = stage_result(partial(find_originals, docs, **_NEARNESS))
+    cleaned = drop_recurring_lines(docs, TemplateRule(keep_first=True), originals=originals)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -43,7 +49,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact or near copies."""
-    return drop_near_duplicates(docs, shingle_words=4, radius=4)
+    return drop_near_duplicates(docs, **_NEARNESS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

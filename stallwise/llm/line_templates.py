@@ -11,17 +11,20 @@ tokens (He, Zhu, Zheng and Lyu, "Drain: an online log parsing approach with fixe
 
 Fields are told apart by counts instead of by merging lines one after the other. So the result
 doesn't depend on the order of lines, and no leaf, however large, has to meet in one task.
+
+It takes many texts to tell a template, or a short line, from chance. A long line doesn't repeat by
+chance, so it recurs as soon as two texts have it word for word, digits included.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.llm.decisions import document_key, first_document, with_decisions
-from stallwise.operators.joins import lookup
+from stallwise.operators.joins import BLOCK_ROWS, lookup
 from stallwise.sources.scratch import stage
 
 WILDCARD = "<*>"
@@ -33,6 +36,9 @@ _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 class TemplateRule:
     """``depth`` leading tokens choose the leaf; a template in ``min_documents`` texts recurs.
 
+    A line of ``long_tokens`` tokens recurs if just two texts have it word for word. So does one
+    of ``long_chars`` characters, since not every script puts spaces between its words.
+
     With ``keep_first``, a template stays in the text with the least id, and in that text's copies.
     """
 
@@ -40,10 +46,14 @@ class TemplateRule:
     similarity: float = 0.7
     min_documents: int = 10
     keep_first: bool = False
+    long_tokens: int = 5
+    long_chars: int = 40
 
     def __post_init__(self) -> None:
         if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError("needs a depth from 1, a similarity up to 1, and two documents")
+        if self.long_tokens < 1 or self.long_chars < 1:
+            raise ValueError("a long line needs a token and a character")
 
 
 def _tokens() -> Column:
@@ -55,19 +65,27 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines(documents: DataFrame, depth: int) -> DataFrame:
-    """Every ``line`` that isn't blank, with a hash of its path through the tree as ``leaf``."""
+    """Every ``line`` that isn't blank, its ``tokens``, and a hash of its path as ``leaf``."""
     lines = documents.select(document_key().alias("document"), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, depth)))
     filled = lines.where(F.col("line").rlike(r"\S"))
-    return filled.withColumn("tokens", _tokens()).withColumn("leaf", leaf).drop("tokens")
+    return filled.withColumn("tokens", _tokens()).withColumn("leaf", leaf)
+
 
+def _outline(documents: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The lines without their text. The long ones have a ``hash`` of their tokens."""
+    spelled = F.array_join("tokens", " ")
+    is_long = (F.size("tokens") >= rule.long_tokens) | (F.length(spelled) >= rule.long_chars)
+    hashed = F.when(is_long, F.xxhash64(spelled)).alias("hash")
+    return stage(_lines(documents, rule.depth).select("document", "line_no", "leaf", hashed))
 
-def _candidates(documents: DataFrame, rule: TemplateRule) -> DataFrame:
+
+def _candidates(documents: DataFrame, outline: DataFrame, rule: TemplateRule) -> DataFrame:
     """The lines of the leaves that are large enough to hold a recurring template."""
-    lines = _lines(documents, rule.depth)
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= rule.min_documents)
+    lines = _lines(documents, rule.depth).drop("tokens")
+    busy = outline.groupBy("leaf").count().where(F.col("count") >= rule.min_documents)
     chosen = lookup(lines, busy.select("leaf"), ["leaf"], "left_semi")
     tokens = F.col("tokens")
     is_figures = 3 * F.regexp_count("line", F.lit(_TOKEN_WITH_DIGIT)) > 2 * F.size(tokens)
@@ -127,46 +145,84 @@ def _templates(candidates: DataFrame, rule: TemplateRule) -> DataFrame:
     )
 
 
-def _recurring(documents: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
-    """The lines to drop with their ``template_id``, and the result of :func:`_templates`."""
-    candidates = _candidates(documents, rule)
+def _repeats(outline: DataFrame, originals: DataFrame | None) -> DataFrame:
+    """The long lines that occur twice, each its own template, and the text that each counts for."""
+    lines = outline.where(F.isnotnull("hash"))
+    hot = lines.groupBy("hash").count().where(F.col("count") > BLOCK_ROWS)
+    # Equal lines meet in one task to be counted, except the hot ones, which are known to repeat.
+    equal = Window.partitionBy("hash", F.when(F.isnotnull("count"), F.xxhash64("document")))
+    count = F.coalesce("count", F.count("*").over(equal))
+    lines = lookup(lines, hot, ["hash"], "left").withColumn("count", count).where("count > 1")
+    owner = F.col("document.text_hash")
+    if originals is not None:
+        lines, owner = lines.join(originals, "document", "left"), F.coalesce("original", owner)
+    return lines.withColumns({"template_id": F.struct("leaf", "hash"), "owner": owner})
+
+
+def _recurring(
+    documents: DataFrame, rule: TemplateRule, originals: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The lines to drop with their ``template_id``, and the result of :func:`_templates`.
+
+    A line comes twice if its template recurs and it ``is_verbatim`` in another text as well.
+    """
+    outline = _outline(documents, rule)
+    candidates = _candidates(documents, outline, rule)
     templates = stage(_templates(candidates, rule))
     lines = lookup(candidates.drop("leaf", "wording"), templates.drop("template"), ["wording_id"])
-    lines = stage(lines.drop("wording_id"))
+    lines = lines.withColumns({"owner": F.col("document.text_hash"), "is_verbatim": F.lit(False)})
+    repeats = _repeats(outline, originals).withColumn("is_verbatim", F.lit(True))
+    keys = ["template_id", "is_verbatim"]
+    columns = ["document", "line_no", "owner", *keys]
+    lines = stage(lines.select(columns).union(repeats.select(columns)))
+    needed = F.when(F.col("is_verbatim"), 2).otherwise(rule.min_documents)
     recurring = (
-        lines.groupBy("template_id", "document.text_hash")
-        .agg(first_document("document").alias("first"))
-        .groupBy("template_id")
+        lines.groupBy(*keys, "owner")
+        .agg(F.struct(F.min("document.doc_id").alias("doc_id"), "owner").alias("first"))
+        .groupBy(keys)
         .agg(F.count("*").alias("documents"), first_document("first").alias("first"))
-        .where(F.col("documents") >= rule.min_documents)
+        .where(F.col("documents") >= needed)
     )
-    found = lookup(lines, recurring, ["template_id"])
+    found = lookup(lines, recurring, keys)
     if rule.keep_first:
-        found = found.where(F.col("document.text_hash") != F.col("first.text_hash"))
-    return found.drop("first"), templates
+        found = found.where(F.col("owner") != F.col("first.owner"))
+    return found.drop("first", "owner"), templates
 
 
 def recurring_lines(documents: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """The lines whose template recurs: ``document``, ``line_no``, ``documents`` and ``template``.
 
     ``documents`` counts the different texts that have the template. Copies of a whole text count
-    once, since dropping their lines would leave none of them for deduplication to keep.
+    once, since dropping their lines would leave none of them for deduplication to keep. A long
+    line that recurs only word for word is its own template.
     """
     lines, templates = _recurring(documents, rule)
+    place = ["document", "line_no"]
     texts = templates.drop("wording_id").distinct()
-    return lookup(lines, texts, ["template_id"]).drop("template_id")
+    templated = lookup(lines.where(~F.col("is_verbatim")), texts, ["template_id"])
+    repeats = lines.where("is_verbatim").join(templated, place, "left_anti").distinct()
+    spelled = _lines(documents, rule.depth).withColumn("template", F.array_join("tokens", " "))
+    columns = [*place, "documents", "template"]
+    return templated.select(columns).union(spelled.join(repeats, place).select(columns))
 
 
 def drop_recurring_lines(
-    documents: DataFrame, rule: TemplateRule = TemplateRule(), *, count_as: str | None = None
+    documents: DataFrame,
+    rule: TemplateRule = TemplateRule(),
+    *,
+    count_as: str | None = None,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """Every row with all its columns, and its ``text`` without the :func:`recurring_lines`.
 
     Lines end at line feeds. All other lines, blank ones too, stay as they were and in order. A
     null text stays null, and a text that was all boilerplate becomes empty. ``count_as`` names a
     column for the number of dropped lines. The texts are shuffled once, by document.
+
+    ``originals`` gives some ``document`` keys, once each, the text hash of their ``original``.
+    Where long lines are compared word for word, such a document counts as a copy of that text.
     """
-    found, _ = _recurring(documents, rule)
+    found, _ = _recurring(documents, rule, originals)
     decisions = stage(found.groupBy("document").agg(F.collect_set("line_no").alias("decision")))
     decided, dropped = with_decisions(documents, decisions)
 

@@ -190,6 +190,16 @@ def near_duplicate_groups(
     )
 
 
+def find_originals(documents: DataFrame, *, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """Each ``document`` that differs from its group's first text, whose hash is ``original``."""
+    return (
+        _grouped(documents, shingle_words, radius)
+        .select("document", F.col("first.text_hash").alias("original"))
+        .where(F.col("document.text_hash") != F.col("original"))
+        .distinct()
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame, *, shingle_words: int = 4, radius: int = 4
 ) -> DataFrame:

@@ -31,14 +31,19 @@ def brute_force(texts: list[str], rule: TemplateRule) -> list[str]:
         if common and weakest:
             return tuple(f[-1] if 2 * n > weakest else "<*>" for f, n in common.items())
 
-    owners = defaultdict(set)
+    owners, quoters = defaultdict(set), defaultdict(set)
     for text in texts:
         for found in filter(None, map(template, text.split("\n"))):
             owners[found].add(text)
-    return [
-        "\n".join(x for x in text.split("\n") if len(owners[template(x)]) < rule.min_documents)
-        for text in texts
-    ]
+        for tokens in map(str.split, text.split("\n")):
+            if len(tokens) >= rule.long_tokens or len(" ".join(tokens)) >= rule.long_chars:
+                quoters[tuple(tokens)].add(text)
+
+    def stays(line: str) -> bool:
+        is_repeated = len(quoters[tuple(line.split())]) > 1
+        return len(owners[template(line)]) < rule.min_documents and not is_repeated
+
+    return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
 
 
 def test_names_and_numbers_become_variable_fields(documents, rng):
@@ -66,6 +71,19 @@ def test_copies_of_a_text_and_repeats_within_one_count_once(documents):
     assert values(cleaned, "doc_id", "text") == [*enumerate([*texts[:11], "", "a", "b"])]
 
 
+@pytest.mark.parametrize("block_rows", [1, 100])
+def test_a_long_line_recurs_in_two_texts(documents, rng, monkeypatch, block_rows):
+    monkeypatch.setattr("stallwise.llm.line_templates.BLOCK_ROWS", block_rows)
+    shared = [prose(rng, 60), "one two and 3 more", "空白のない長い行です" * 4]
+    own = [f"just four short words\nThe invoice came to {n} crowns" for n in (10, 20)]
+    texts = ["\n".join([*shared, own[0]]), "\n ".join([own[1], *shared])]
+    copies = ["\n".join([prose(rng, 9)] * 2)] * 3
+    rows = documents(enumerate(texts + copies))
+    assert values(drop_recurring_lines(rows), "doc_id", "text") == [*enumerate(own + copies)]
+    found = values(recurring_lines(rows), "template", "documents")
+    assert found == sorted((line, 2) for line in shared * 2)
+
+
 def test_rows_of_figures_recur_only_if_the_figures_do(documents):
     texts = [f"{n} {n}.5 x{n} Total\n1/2" for n in range(5)]
     cleaned = drop_recurring_lines(documents(enumerate(texts)), RULE)

@@ -27,6 +27,16 @@ def test_planted_cases_go_and_clean_documents_stay(spark, corpus, rng, ranks_pat
     assert decoded == clean | {0: texts[0]}
 
 
+def test_a_paragraph_of_two_texts_stays_once_and_a_near_copy_leaves_no_rest(
+    spark, corpus, rng, ranks_path
+):
+    shared, own = prose(rng, 60), prose(rng, 80)
+    first = "\n".join([shared, *(prose(rng, 100) for _ in range(20))])
+    rows = [(1, first, "north"), (2, f"{own}\n{shared}", "north"), (3, f"{first} ulak", "north")]
+    tokens = run(spark, corpus(documents=rows))
+    assert values(decode_documents(tokens, ranks_path), "doc_id", "text") == [(1, first), (2, own)]
+
+
 def test_an_item_is_caught_even_after_line_dedup_took_its_inner_lines(spark, corpus, rng):
     item = "\n".join(prose(rng, 12) for _ in range(4))
     texts = [f"{prose(rng, 50)} {item} {prose(rng, 50)}" for _ in range(12)] + [prose(rng, 50)]
