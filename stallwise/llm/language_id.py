@@ -77,6 +77,7 @@ class CrossParser:
     """A sample's suffix automaton as one table, in which a dead end starts the next phrase."""
 
     def __init__(self, sample: bytes) -> None:
+        self.sample = sample
         # A phrase is named by a place in the sample, or is one byte that the sample lacks.
         self.phrase_bits = math.log2(len(sample) + 256)
         alphabet = sorted(set(sample))
@@ -127,9 +128,16 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ma.MaskedArray]:
         """Each text's language, score and entropy."""
+        return self.measure(texts)[:3]
+
+    def measure(
+        self, texts: pa.Array
+    ) -> tuple[np.ndarray, np.ndarray, np.ma.MaskedArray, np.ma.MaskedArray]:
+        """Each text's language, score and entropy, and its number of phrases in that language."""
         texts = texts.to_pylist()
         names = np.full(len(texts), UNDETERMINED, object)
         scores, entropies = np.zeros(len(texts)), np.ma.masked_all(len(texts))
+        phrases = np.ma.array(np.ones(len(texts)), mask=True)
         lettered = [place for place, text in enumerate(texts) if any(map(str.isalpha, text))]
         if lettered and self.parsers:
             parsed = [symbols(texts[place]) for place in lettered]
@@ -140,7 +148,30 @@ class LanguageModel:
             odds = 0.25 ** ((bits - bits.min(axis=0)) / phrase_bits)
             scores[lettered] = 1 / odds.sum(axis=0)
             entropies[lettered] = bits.min(axis=0) / [len(text) for text in parsed]
-        return names, scores, entropies
+            costs = np.array([parser.phrase_bits for parser in self.parsers.values()])
+            phrases[lettered] = bits.min(axis=0) / costs[bits.argmin(axis=0)]
+        return names, scores, entropies, phrases
+
+
+def _entropies(parser: CrossParser, text: bytes) -> np.ndarray:
+    """The bits per byte of each of the equal pieces, none over a lane, that make up ``text``."""
+    pieces = np.array_split(np.frombuffer(text, np.uint8), len(text) // LANE_BYTES + 1)
+    bits = LanguageModel({UNDETERMINED: parser}).bits([piece.tobytes() for piece in pieces])
+    return bits[0] / [len(piece) for piece in pieces]
+
+
+def entropy_limit(parser: CrossParser) -> float:
+    """The most bits per byte that a long text in the sample's language may take.
+
+    That is halfway from the language's unseen text to its letters in random order, and no less
+    than what 19 in 20 unseen passages take. Each half of the sample is unseen to the other half.
+    """
+    middle = len(parser.sample) // 2
+    one, other = parser.sample[:middle], parser.sample[middle:]
+    unseen = np.append(_entropies(CrossParser(one), other), _entropies(CrossParser(other), one))
+    letters = np.random.default_rng(0).permutation(list(parser.sample.decode()))
+    chance = _entropies(parser, "".join(letters).encode())
+    return max((np.median(unseen) + np.median(chance)) / 2, np.quantile(unseen, 0.95))
 
 
 def _samples(labelled: DataFrame, passages: int) -> DataFrame:
@@ -203,11 +234,15 @@ def keep_identified(
 
     Rejected are those that are ``und``, that fit three or more languages about equally
     (``min_score``), or that no language describes in fewer bits than raw bytes (``max_entropy``).
+    So are those over the :func:`entropy_limit` of the language that fits best. The last phrase
+    isn't held against that limit, since the text's end cuts it off, which matters to short texts.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    limits = {language: entropy_limit(parser) for language, parser in model.parsers.items()}
 
     def accept(texts):
-        _, scores, entropies = shared.value.predict(texts)
-        return (scores >= min_score) & (entropies <= max_entropy).filled(False)
+        names, scores, entropies, phrases = shared.value.measure(texts)
+        fits = entropies * (1 - 1 / phrases) <= [limits.get(name, 0) for name in names]
+        return (scores >= min_score) & (fits & (entropies <= max_entropy)).filled(False)
 
     return filter_texts(documents, accept)

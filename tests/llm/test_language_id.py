@@ -21,6 +21,14 @@ from stallwise.llm.language_id import (
 from tests.llm.texts import ODD_TEXTS, SYLLABLES, prose
 from tests.support import assert_same_rows, values
 
+# Made up for the tests: Italian, Dutch, Indonesian and filler text.
+UNLEARNED = [
+    "Il fiume è salito per tutta la notte e al mattino la città bassa era sommersa dall'acqua.",
+    "De rivier steeg de hele nacht en tegen de ochtend stond de benedenstad volledig onder water.",
+    "Sungai itu naik sepanjang malam dan pada pagi hari kota bagian bawah sudah terendam air.",
+    "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt.",
+]
+
 
 def greedy_phrases(text: str, known: str) -> int:
     count = start = 0
@@ -82,6 +90,22 @@ def test_documents_in_no_learned_language_are_rejected(documents, labelled, rng)
     assert_same_rows(kept.collect(), documents(good).collect())
 
 
+def test_an_unlearned_language_in_a_known_script_goes_and_short_texts_stay(
+    documents, labelled, rng
+):
+    good = [prose(rng, n, lang) for lang in SYLLABLES for n in (1, 2, 3, 10, 400) for _ in range(9)]
+    model = learn_languages(documents(labelled))
+    kept = keep_identified(documents(enumerate(good + UNLEARNED)), model)
+    assert values(kept, "doc_id", "text") == [*enumerate(good)]
+
+
+def test_the_sample_keeps_its_own_languages_and_no_others(spark, sample_dir, documents):
+    own = read_table(spark, sample_dir("sf0.1"), "documents")
+    model = learn_languages(own)
+    assert keep_identified(documents(enumerate(UNLEARNED)), model).isEmpty()
+    assert keep_identified(own, model).count() > 0.998 * own.count()
+
+
 def test_copies_of_one_text_do_not_crowd_out_the_sample(documents, labelled):
     copies = [(doc_id, "the same banner again", "south") for doc_id in range(1000, 1400)]
     once, often = (learn_languages(documents(labelled + rows)) for rows in (copies[:1], copies))
