@@ -4,7 +4,8 @@ Running text has many characters per tag, and menus and other furniture have few
 each line is smoothed with a Gaussian, so that a short line profits from long neighbors, and the
 values are clustered into two by a threshold (Weninger, Hsu and Han, "CETR: content extraction via
 tag ratios", 2010). The dense lines then select the content region, whose edges are moved to those
-of its element so that a heading or a last short paragraph isn't lost.
+of its element so that a heading or a last short paragraph isn't lost. A story that is spread
+over several articles has a region in each.
 
 Markup takes part as a weight on the ratio: text in links or in declared furniture counts for
 nothing, and text in a declared article or under a headline counts for more.
@@ -105,10 +106,14 @@ def _places(lines: list[Line], blocks: list[Block]) -> list[_Place]:
     return [places[line.block] for line in lines]
 
 
+def _is_mostly_link(line: Line) -> bool:
+    return line.link_chars > 0.7 * len(line.text)
+
+
 def _may_be_content(line: Line, place: _Place) -> bool:
     if place.is_furniture:
         return False
-    is_link = line.block.tag != "p" and line.link_chars > 0.7 * len(line.text)
+    is_link = line.block.tag != "p" and _is_mostly_link(line)
     return line.block.tag in HEADINGS or not (is_link or place.in_article_header)
 
 
@@ -155,7 +160,33 @@ def _sections(best: Block, lines: list[Line], places: list[_Place]) -> set[Block
     return alike | {frame} if is_framed else alike
 
 
-def _region(lines: list[Line], places: list[_Place], dense: dict[int, float]) -> range:
+def _side_by_side(one: Block, other: Block) -> bool:
+    """Whether two blocks are siblings, or are wrapped alike in siblings."""
+    one, other = one.parent, other.parent
+    while one is not other and one and other and one.kind == other.kind:
+        one, other = one.parent, other.parent
+    return one is other
+
+
+def _parts(
+    best: Block, lines: list[Line], places: list[_Place], dense: dict[int, float]
+) -> set[Block]:
+    """The articles that make one story with ``best``: beside it, the dense ones and its like."""
+    parts = {best}
+    for article in {place.article for place in places} - {best, None}:
+        span = range(article.first, article.end)
+        links = [lines[n] for n in span if lines[n].link_chars]
+        # A heading that is a link, or any such line in thin text, leads to another story.
+        if any(n in dense for n in span):
+            is_part = not any(x.block.tag in HEADINGS and _is_mostly_link(x) for x in links)
+        else:
+            is_part = article.kind == best.kind and not any(map(_is_mostly_link, links))
+        if is_part and _side_by_side(article, best):
+            parts.add(article)
+    return parts
+
+
+def _regions(lines: list[Line], places: list[_Place], dense: dict[int, float]) -> list[range]:
     """The lines around the holder that has the most dense text. ``dense`` has that of each line."""
     votes: Counter[Block] = Counter()
     for n, text in dense.items():
@@ -163,7 +194,7 @@ def _region(lines: list[Line], places: list[_Place], dense: dict[int, float]) ->
     best = max(votes, key=votes.get)
     peak = max((n for n in dense if places[n].holder is best), key=dense.get)
     if article := places[peak].article:
-        return range(article.first, article.end)
+        return [range(part.first, part.end) for part in _parts(article, lines, places, dense)]
 
     # Without an article to go by, the region ends where the holder's own running text does. That
     # is its paragraphs, and the boxes like the densest; if that has no like, the dense ones.
@@ -175,11 +206,11 @@ def _region(lines: list[Line], places: list[_Place], dense: dict[int, float]) ->
     own = [*boxes, *(n for n, branch in held.items() if branch.tag in PROSE)]
     first, last = min(own), max(own)
     headlines = [n for n in range(max(first - 3, 0), first + 1) if lines[n].is_headline]
-    return range(headlines[-1] if headlines else first, last + 1)
+    return [range(headlines[-1] if headlines else first, last + 1)]
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
-    """The blocks of a page's content region, one per line."""
+    """The blocks of a page's content regions, one per line and in page order."""
     lines, blocks = read_lines(html)
     if not lines:
         return ""
@@ -191,8 +222,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # Logarithms keep one very long paragraph from becoming a cluster of its own.
     density = smooth(np.log1p(text / [max(line.tags, 1) for line in lines]), sigma) * (text > 0)
     dense = np.flatnonzero(density >= cluster_threshold(density))
-    region = _region(lines, places, dict(zip(dense.tolist(), text[dense].tolist())))
-    return "\n".join(lines[n].text for n in eligible if n in region)
+    content = set().union(*_regions(lines, places, dict(zip(dense.tolist(), text[dense].tolist()))))
+    return "\n".join(lines[n].text for n in eligible if n in content)
 
 
 def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
@@ -201,7 +232,7 @@ def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds. ``sigma`` is the width of the smoothing, in lines. Broken markup is read
     as far as it goes. A page that is null, empty or all furniture gives the empty text, and of
-    two equally dense regions the first wins. Nothing is shuffled.
+    two equally dense, unrelated regions the first wins. Nothing is shuffled.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")

@@ -65,6 +65,21 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("around", ["{}", f"<nav>{LINKS}</nav><main>{{}}</main><footer>©</footer>"])
+@pytest.mark.parametrize("part", ["<article>{}</article>", "<div><article>{}</article></div>"])
+def test_a_story_in_several_articles_is_found_whole_and_alone(around, part):
+    story = "<h1>{}</h1><p>{}|<p>{}<p>{}|<p>{}".format(*BLOCKS).split("|")
+    teaser = f"<h2><a href=x>Drought</a></h2><p>{SECOND}"
+    others = f"<article class=comment><p>{COMMENT}</article><section><article><p>{SECOND}</section>"
+    page = around.format("".join(map(part.format, [*story, teaser])) + others)
+    assert main_text(page).split("\n") == BLOCKS
+
+
+def test_dense_articles_of_a_story_may_differ_in_kind():
+    story = "<article class=lead><h1>{}</h1><p>{}</article><article class=rest><p>{}<p>{}<p>{}"
+    assert main_text(f"<nav>{LINKS}</nav>{story.format(*BLOCKS)}").split("\n") == BLOCKS
+
+
 def test_an_article_of_one_word_beats_the_name_of_the_site():
     page = '<div id="content"><header><h1>The Daily Bugle</h1></header><article><p>Yes.</article>'
     assert main_text(page) == "Yes."
