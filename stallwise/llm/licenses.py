@@ -180,13 +180,18 @@ class LicenseScanner:
         return sorted(winners, key=lambda winner: -winner[0])
 
     def _confirmed(self, words: Sequence[str], first: int, end: int) -> Iterator[_Match]:
-        """A long block is taken in overlapping windows, one of which holds any match whole."""
+        """A long block is taken in overlapping windows, one of which holds any match whole.
+
+        Each edit can cut a sound word off from all pairs, so a winner is sought up to twice its
+        budget beyond the window. Ranking does without that margin, which drowns a short notice.
+        """
         stride = max(len(wording.words) + wording.budget for wording in self._wordings)
         for offset in range(first, end, stride):
-            window = words[offset : min(offset + 2 * stride, end)]
-            for saved, wording in self.ranking(window):
-                for edits, start, stop in wording.occurrences(window):
-                    yield _Match(wording, saved, edits, offset + start, offset + stop)
+            limit = min(offset + 2 * stride, end)
+            for saved, wording in self.ranking(words[offset:limit]):
+                low, high = max(offset - 2 * wording.budget, 0), limit + 2 * wording.budget
+                for edits, start, stop in wording.occurrences(words[low:high]):
+                    yield _Match(wording, saved, edits, low + start, low + stop)
 
     def findings(self, text: str) -> list[tuple]:
         """The notices in ``text``, in its order. Of overlapping ones, the fullest match stays."""

@@ -69,6 +69,16 @@ def test_the_exact_wording_decides(scanner, text, expected):
     assert verdicts(scanner, text) == expected
 
 
+def test_words_that_an_edit_cuts_off_from_all_pairs_still_count(scanner, rng):
+    for notice in ("Licensed per the MIT License", "Licensed under the MIT software License"):
+        for document in (notice, f"{prose(rng, 90)}\n{notice}\n{prose(rng, 90)}"):
+            assert verdicts(scanner, document) == [("MIT", "reworded")], document
+    changed = fold(TEXTS["MIT"]).split()
+    changed[1:4:2], changed[-16::2] = ["other"] * 2, ["other"] * 8
+    (finding,) = scanner.findings(f"{prose(rng, 90)} {' '.join(changed)} {prose(rng, 90)}")
+    assert (finding[0], finding[5]) == ("MIT", 10)
+
+
 def test_a_block_of_many_notices_gives_each_once(scanner):
     found = scanner.findings("\n".join([TEXTS["MIT"], "Released under the ISC License."] * 40))
     assert [finding[:2] for finding in found] == [("MIT", "exact"), ("ISC", "exact")] * 40
