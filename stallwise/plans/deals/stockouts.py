stockout_lost_sales: shuffle stock per sku, not per day

Symptom: stockout_lost_sales wrote and read 87 MB of shuffle for 66 MB of input.
Evidence: 3.5 million sku-day rows crossed two shuffles, 47 MB to pick each day's level and 34 MB for the sku's window, though few of them start or end a stockout.
Fix: Gather each sku's days before one shuffle by sku, keep its starting level and the days on which it runs out or is restocked, and bring the daily sales to the same partitions.
Effect: at 1 GB of input CPU 527 -> 536 s, shuffle 1.00 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 1984 -> 1143 s, shuffle 6.62 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.76 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 607 -> 483 s, shuffle 0.99 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.16 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -1,30 +1,55 @@
 """Days without stock, which the deal ranking mistakes for days without demand.
 
-Stock levels and sales are each reduced to a row per sku and day before they meet, so a sku's
-window never holds more rows than the period has days.
+Stock levels are reduced to the days on which a sku runs out or is restocked, and sales to a row
+per sku and day, before they meet. A sku's window thus holds at most two rows per day of the period.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallwise.clock import today
 from stallwise.functions.days import DayRange, day_of, stamp
 from stallwise.functions.measures import converted, or_zero, ratio
-from stallwise.operators.dedupe import distinct_lines
+from stallwise.operators.dedupe import distinct_lines, first_rows
 from stallwise.plans.conditions import is_retail_sale
 from stallwise.settings import DealRule
 from stallwise.sources.warehouse import Warehouse
 
 
+def _changes(levels: DataFrame) -> DataFrame:
+    """Each sku's first level, and those with which it runs out or is restocked.
+
+    A task sends one row per sku through the shuffle. Its sets hold each ds once, however often
+    the sku's rows are repeated.
+    """
+
+    def is_stocked(ds: Column) -> Column:
+        return ~F.array_contains("out_on", ds)
+
+    def is_change(ds: Column, index: Column) -> Column:
+        return (index == 0) | (is_stocked(ds) != is_stocked(F.get("read_on", index - 1)))
+
+    return (
+        levels.groupBy("sku")
+        .agg(
+            F.sort_array(F.collect_set("ds")).alias("read_on"),
+            F.collect_set(F.when(~F.col("is_stocked"), F.col("ds"))).alias("out_on"),
+        )
+        .withColumn("ds", F.explode(F.filter("read_on", is_change)))
+        .select("sku", "ds", is_stocked(F.col("ds")).alias("is_stocked"))
+    )
+
+
 def _readings(warehouse: Warehouse, days: DayRange) -> DataFrame:
     """Per sku and ``day_no`` on which a stock level takes effect, whether it ``is_stocked``.
 
     A level takes effect on the first of the days whose stamp isn't below its ds. All that are
-    older than the period thus meet on day 0, where the newest wins.
+    older than the period thus meet on day 0, where the newest wins. Of the later ones, only the
+    changes are needed.
     """
     stamps = [stamp(day) for day in days.days()]
     ds, calendar = F.col("ds"), F.lit(stamps)
@@ -33,11 +58,17 @@ def _readings(warehouse: Warehouse, days: DayRange) -> DataFrame:
         .when(ds.isin(stamps), F.array_position(calendar, ds) - 1)
         .otherwise(F.size(F.filter(calendar, lambda day: day < ds)))
     )
-    return (
+    levels = (
         warehouse.table("sku_stock_daily")
         .where(F.isnotnull("opening_stock") & (ds <= stamps[-1]))
+        .select("sku", "ds", (F.col("opening_stock") > 0).alias("is_stocked"))
+    )
+    # Older levels are reduced apart, so that a sku's sets don't grow with the table's history.
+    at_start = first_rows(levels.where(ds <= stamps[0]), ["sku"], [ds.desc()])
+    return (
+        at_start.unionByName(_changes(levels.where(ds > stamps[0])))
         .groupBy("sku", day_no.cast("int").alias("day_no"))
-        .agg(F.max_by(F.col("opening_stock") > 0, "ds").alias("is_stocked"))
+        .agg(F.max_by("is_stocked", "ds").alias("is_stocked"))
     )
 
 
@@ -64,8 +95,9 @@ def stockout_lost_sales(
     """
     as_of = as_of or today()
     warehouse, days = Warehouse(spark, data_dir), DayRange.before(as_of, rule.sales_days)
+    # The readings are partitioned by sku. With the sales alike, their union needs no shuffle.
     events = _readings(warehouse, days).unionByName(
-        _daily_sales(warehouse, as_of, days), allowMissingColumns=True
+        _daily_sales(warehouse, as_of, days).repartition("sku"), allowMissingColumns=True
     )
     sku = Window.partitionBy("sku")
     # A day's stock level comes before its sales.

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stallwise.functions.days import DayRange, stamp
 from stallwise.plans.alerts.anomalies import discount_anomaly_scores
 from stallwise.plans.alerts.discounts import discount_funding_split
 from stallwise.plans.alerts.report import alert_lines
@@ -14,10 +15,12 @@ from stallwise.plans.alerts.tuning import alert_blind_spots, alert_filter_funnel
 from stallwise.plans.alerts.vouchers import voucher_exposure
 from stallwise.plans.campaigns.elasticity import price_elasticity
 from stallwise.plans.deals.candidates import deal_candidates
+from stallwise.plans.deals.stockouts import stockout_lost_sales
 from stallwise.plans.targets.report import target_base
 from stallwise.plans.upkeep.snapshots import changed_line_ids
 from stallwise.sources.warehouse import Warehouse
 from tests.support import plan_of
+from tests.tables import TODAY, line
 
 
 def listed(plan: str, heading: str) -> list[str]:
@@ -73,6 +76,18 @@ def test_only_the_lines_of_alerting_vouchers_are_shuffled(spark, messy_dir):
     assert used.count("Exchange") == 4
 
 
+def test_a_stockout_shuffles_no_row_per_day_of_stock(spark, tables, as_if_large):
+    stock = [
+        {"sku": "S1", "opening_stock": day.day % 10, "ds": stamp(day)}
+        for day in DayRange.before(TODAY, 120).days()
+    ]
+    spells = stockout_lost_sales(spark, tables(sku_stock_daily=stock * 3, trade_daily=[line()]))
+    assert len(spells.collect()) == 5
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan_of(spells))
+    # The level at the start, all later levels, and the one sale by line, by day and by sku.
+    assert shuffled == ["1"] * 5
+
+
 @pytest.fixture(scope="module")
 def bucketed(spark, messy_dir):
     spark.sql("CREATE DATABASE bucketed")

@@ -205,6 +205,51 @@ def test_a_stockout_lasts_until_the_next_level_and_costs_the_stocked_days_averag
     ]
 
 
+def stock_levels(sku: str | None, levels: dict) -> list[dict]:
+    return [{"sku": sku, "opening_stock": units, "ds": ds} for ds, units in levels.items()]
+
+
+def test_a_stockout_runs_through_equal_levels_gaps_and_the_start_of_the_period(run, as_if_large):
+    stock = [
+        *stock_levels("across", {"20240114": 5, "20240115": 0, "20240116": 0, "20240119": 2}),
+        *stock_levels("flicker", {"20240311": 1, "20240312": 0, "20240313": 1, "20240314": -1}),
+        *stock_levels("old", {"20200101": 4, "20200102": 0, "20200103": None}),
+        *stock_levels("refilled", {"20231231": 0, "20240116": 3, "20240117": 2}),
+        *stock_levels("steady", {"20231230": 0, "20231231": 7, "20240201": 7}),
+        *stock_levels("unknown", {"20240201": None}),
+    ]
+    spells = run("stockout_lost_sales", sku_stock_daily=stock + stock[::-1])
+    assert values(spells, *spells.columns) == [
+        ("across", date(2024, 1, 15), date(2024, 1, 18), 4, 56, 0.0, 0.0),
+        ("flicker", date(2024, 3, 12), date(2024, 3, 12), 1, 2, 0.0, 0.0),
+        ("flicker", date(2024, 3, 14), date(2024, 3, 14), 1, 2, 0.0, 0.0),
+        ("old", date(2024, 1, 15), date(2024, 3, 14), 60, 0, None, None),
+        ("refilled", date(2024, 1, 15), date(2024, 1, 15), 1, 59, 0.0, 0.0),
+    ]
+
+
+def test_a_stockout_orders_stamps_that_are_no_days_as_text(run):
+    # The broken stamps are made up for the test.
+    levels = {None: 0, "": 0, "2024-02-20": 5, "20240132": 0, "20240201": 5}
+    levels |= {"20240210": 5, "20240210a": 5, "20240210b": 0, "20240213": 1}
+    levels |= {"20240229": 1, "20240230": 0, "20240301": 1, "20240314x": 0}
+    spells = run("stockout_lost_sales", sku_stock_daily=stock_levels("S1", levels))
+    assert values(spells, "first_day", "last_day", "stocked_days") == [
+        (date(2024, 2, 11), date(2024, 2, 12), 58)
+    ]
+
+
+def test_a_stockout_of_a_null_or_empty_sku_costs_its_own_sales(run):
+    levels = {"20240301": 1, "20240302": 1, "20240305": 0}
+    stock = stock_levels(None, levels) + stock_levels("", levels)
+    lines = [line(sku=None, net_item=2), line(sku="", net_item=None, nmv=6), line(sku="unlisted")]
+    spells = run("stockout_lost_sales", trade_daily=lines * 2, sku_stock_daily=stock)
+    assert values(spells, "sku", "out_days", "stocked_days", "lost_items", "lost_nmv") == [
+        (None, 10, 4, 5.0, 25.0),
+        ("", 10, 4, 0.0, 15.0),
+    ]
+
+
 def test_the_risk_of_abuse_is_learnt_per_voucher_family_from_earlier_reviews(run):
     def old(line_id: int, code: str) -> dict:
         return alerting(line_id=line_id, voucher_code=code, order_create_date="2024-03-10")
